@@ -1,0 +1,107 @@
+"""Aggregates along an order, for keys too busy for one task.
+
+A window function sends all rows of a key to one task. These operators cut the order into blocks
+instead, so that a task sorts one block of one key and only a summary of each block travels further.
+Keys and order columns must not be null.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clicktally.functions.columns import or_zero
+from clicktally.functions.times import floor_div
+
+# A trailing sum copies one span of rows into the next block, so longer blocks copy less.
+_SPANS_PER_BLOCK = 12
+
+
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate of ``value`` whose results over two stretches of rows can be combined."""
+
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def greatest_of(value: Column | str) -> Fold:
+    """The greatest value; null if there is none."""
+    return Fold(value, F.max, F.greatest)
+
+
+def least_of(value: Column | str) -> Fold:
+    """The least value; null if there is none."""
+    return Fold(value, F.min, F.least)
+
+
+def sum_of(value: Column | str) -> Fold:
+    """The sum of the values; 0 if there are none."""
+    return Fold(value, F.sum, lambda before, within: or_zero(before) + or_zero(within))
+
+
+def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], block: int, **folds: Fold) -> DataFrame:
+    """Add each fold over the rows of the same key up to this one; rows that tie in ``order`` all count.
+
+    A block is a range of ``block`` values of the first order column, which must be an integer.
+    """
+    blocked = rows.withColumn("_block", F.call_function("div", F.col(order[0]), F.lit(block)))
+    keys = [*by, "_block"]
+    totals = blocked.groupBy(*keys).agg(
+        *[fold.aggregate(fold.value).alias(f"_total_{name}") for name, fold in folds.items()]
+    )
+    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *keys,
+        *[
+            fold.aggregate(f"_total_{name}").over(earlier_blocks).alias(f"_before_{name}")
+            for name, fold in folds.items()
+        ],
+    )
+    within_block = Window.partitionBy(*keys).orderBy(*order)
+    return blocked.join(carried, keys, "left").select(
+        *rows.columns,
+        *[
+            fold.combine(F.col(f"_before_{name}"), fold.aggregate(fold.value).over(within_block)).alias(name)
+            for name, fold in folds.items()
+        ],
+    )
+
+
+def as_of(probes: DataFrame, facts: DataFrame, by: Sequence[str], at: str, block: int, **folds: Fold) -> DataFrame:
+    """Add to each probe the folds over the facts of its key whose ``at`` is not after its own.
+
+    Probes and facts are merged into one sequence rather than paired, and equal probes are answered
+    once. The folds are null for a probe with a null key or position.
+    """
+    point = [*by, at]
+    questions = probes.select(*point).dropna().distinct().withColumn("_asked", F.lit(True))
+    sequence = running(facts.unionByName(questions, allowMissingColumns=True), by, [at], block, **folds)
+    return probes.join(sequence.where("_asked").select(*point, *folds), point, "left")
+
+
+def trailing_sum(rows: DataFrame, by: Sequence[str], time: str, value: str, span: int, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows from ``span`` before this row's time up to it, inclusive."""
+    block = span * _SPANS_PER_BLOCK
+    own_block = floor_div(time, block)
+    blocked = rows.withColumn("_block", F.explode(F.sequence(own_block, floor_div(F.col(time) + span, block))))
+    ordered = Window.partitionBy(*by, "_block").orderBy(time)
+    # Two growing frames take one pass, whereas Spark adds up a moving frame afresh for every row.
+    so_far = F.sum(value).over(ordered)
+    expired = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, -span - 1))
+    return blocked.withColumn(name, so_far - or_zero(expired)).where(F.col("_block") == own_block).drop("_block")
+
+
+def top_with_share(counts: DataFrame, within: Sequence[str], item: str, limit: int) -> DataFrame:
+    """The ``limit`` items with the greatest ``count`` in each group, with their ``rank`` and ``share``.
+
+    Ties go to the first item in code point order. Totals are aggregated apart from the ranking, which
+    lets Spark cut every task's rows down to the limit before it brings a group together.
+    """
+    ranking = Window.partitionBy(*within).orderBy(F.desc("count"), item)
+    leaders = counts.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= limit)
+    totals = counts.groupBy(*within).agg(F.sum("count").alias("total"))
+    share = F.col("count") / F.col("total")
+    return leaders.join(totals, list(within)).select(*within, "rank", item, "count", share.alias("share"))

@@ -1,0 +1,39 @@
+"""Publisher, counter and consumer running at the same time."""
+
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from clicktally.operators.windows import FIVE_SECONDS, Windows
+from clicktally.plans.count_table import CountTable
+from clicktally.sources.batches import Quarantine
+from clicktally.sources.logs import Log
+from clicktally.streaming.clocked import ClickSource
+from clicktally.streaming.consumers import start_upserts
+from clicktally.streaming.counter import ClickCounter
+from clicktally.streaming.intake import start_publisher
+from clicktally.streaming.sinks import to_count_log
+
+
+def start_live_counting(
+    outbox: DataFrame, click_log: Log, count_log: Log, table: CountTable, state: str, windows: Windows = FIVE_SECONDS
+) -> list[StreamingQuery]:
+    """Send a stream of typed clicks through both logs into ``table``; every stage flushes once a second.
+
+    Clicks are counted by the time at which they were sent. The queries are returned in the order in
+    which data flows. If one cannot start, the others are stopped.
+    """
+    source = ClickSource(click_log, Quarantine(click_log.spark, f"{state}/quarantine"))
+    stages = (
+        lambda: start_publisher(outbox, click_log, f"{state}/publisher"),
+        ClickCounter(source, f"{state}/counter", [to_count_log(count_log)], windows).start,
+        lambda: start_upserts(count_log, table, f"{state}/consumer"),
+    )
+    queries = []
+    with ExitStack() as on_failure:
+        for start in stages:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
