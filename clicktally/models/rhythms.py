@@ -31,7 +31,7 @@ def cluster_rhythms(clicks: DataFrame, clusters: int = 4, min_clicks: int = 20,
     best of several ``attempts`` is kept.
     """
     profiles = materialize(hourly_profiles(clicks).where(F.col("count") >= min_clicks))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.select("seller_id", "count", "peak_hour", F.lit(0).alias("cluster"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     starts = [

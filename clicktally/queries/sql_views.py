@@ -40,7 +40,7 @@ def _text_field(name: str) -> str:
 DECODED = rf"""
 leading_values AS (
     SELECT *, epoch_ms(record_ts) AS record_ms,
-           regexp_extract(try(decode(record_value)), '^{_SPACE}({_json_value(2)})', 1) AS json_text
+           regexp_extract(try(decode(record_value)), '^{_SPACE}({_json_value(3)})', 1) AS json_text
     FROM click_records
 ),
 members AS (
@@ -50,8 +50,8 @@ members AS (
         SELECT *, unnest(names) AS name, unnest(sources) AS source, generate_subscripts(names, 1) AS place
         FROM (
             SELECT partition_id, record_offset, record_ms,
-                   regexp_extract_all(json_text, '({_STRING}){_SPACE}:{_SPACE}{_json_value(1)}', 1) AS names,
-                   regexp_extract_all(json_text, '{_STRING}{_SPACE}:{_SPACE}({_json_value(1)})', 1) AS sources
+                   regexp_extract_all(json_text, '({_STRING}){_SPACE}:{_SPACE}{_json_value(2)}', 1) AS names,
+                   regexp_extract_all(json_text, '{_STRING}{_SPACE}:{_SPACE}({_json_value(2)})', 1) AS sources
             FROM leading_values WHERE json_text LIKE '{{%'
         )
     )

@@ -8,6 +8,7 @@ from clicktally.operators.changelog import WINDOW_KEY, latest_counts, latest_rec
 from clicktally.operators.clicks import TimeSource, archived_clicks
 from clicktally.operators.windows import Windows
 from clicktally.plans.count_table import CountTable
+from clicktally.plans.counting import Lateness
 from clicktally.plans.publishing import send_clicks
 from clicktally.queries.counts import LAST_30_SECONDS
 from clicktally.queries.sql_views import LOGGED_CLICKS, ON_TIME_COUNTS, count_json, floored, sessions_of
@@ -17,7 +18,8 @@ from clicktally.sources.dataset import Dataset
 from clicktally.sources.logs import FolderLog, Log
 from clicktally.sources.replay import Replay
 from clicktally.sources.workspace import new_workspace
-from clicktally.streaming.aggregates import HeavyAds, start_keeping_counter, start_watermark_counter
+from clicktally.streaming.aggregates import HeavyAds, start_watermark_counter
+from clicktally.streaming.application import start_counting, start_live_counting
 from clicktally.streaming.clocked import ClickSource
 from clicktally.streaming.counter import (
     COUNT_UPDATE,
@@ -27,8 +29,6 @@ from clicktally.streaming.counter import (
     FinalCounter,
     open_windows,
 )
-from clicktally.streaming.intake import click_stream, start_quarantine
-from clicktally.streaming.live import start_live_counting
 from clicktally.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, finish
 from clicktally.streaming.sessions import SessionTracker
 from clicktally.streaming.sinks import to_count_log, to_report
@@ -162,9 +162,9 @@ def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_heavy_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the ads with at least 0.2% of the stream's clicks, in state of a fixed size."""
     run = CounterFolders(spark)
-    clicks = click_stream(run.source(Dataset(spark, data_dir).click_log(in_any_order=True)), ("seller_id", "ad_id"))
+    source = run.source(Dataset(spark, data_dir).click_log(in_any_order=True))
     heavy_ads = HeavyAds(spark, run.state)
-    heavy_ads.start(clicks, UNTIL_CAUGHT_UP).awaitTermination()
+    heavy_ads.start(source, UNTIL_CAUGHT_UP).awaitTermination()
     return heavy_ads.read()
 
 
@@ -174,10 +174,7 @@ def publish_count_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     click_log = FolderLog(spark, f"{run.root}/clicks")
     send_clicks(Dataset(spark, data_dir).click_outbox(), click_log)
     source = ClickSource(click_log, run.quarantine, TimeSource.PAYLOAD)
-    finish(
-        start_keeping_counter(click_stream(source), f"{run.state}/counter", run.sinks, trigger=WITHOUT_PAUSE),
-        start_quarantine(source, f"{run.state}/quarantine", WITHOUT_PAUSE),
-    )
+    finish(*start_counting(source, run.state, run.sinks, lateness=Lateness.KEEP, trigger=WITHOUT_PAUSE))
     return run.published_counts()
 
 

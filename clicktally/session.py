@@ -1,22 +1,25 @@
 """The Spark session that the command line uses. The library itself works in any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Streaming state is kept off the heap, and each batch uploads only its changes.
-_STATE_SETTINGS = {
+RECOMMENDED_SETTINGS = {
+    # Streaming state is kept off the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Clicks and counts shuffle as about 20 bytes each, so a megabyte of them is work for several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A join on a busy key is split even where that costs another shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def build_session(name: str = "clicktally") -> SparkSession:
     """Start or join a session. Whatever ``spark-submit`` or the cluster has set is left as it is."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    configured = SparkConf()
-    for key, value in _STATE_SETTINGS.items():
+    configured = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -24,6 +24,10 @@ class Log(ABC):
         self.spark = spark
         self.schema = schema
 
+    def create(self) -> "Log":
+        """Prepare an empty log for a stream to wait on. Topics are made on the broker, so they need nothing."""
+        return self
+
     @abstractmethod
     def read(self) -> DataFrame:
         """All records that are in the log now."""
@@ -68,7 +72,6 @@ class FolderLog(Log):
         self._stream_options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
     def create(self) -> "FolderLog":
-        """Make the log exist, so that a stream can wait for its first records."""
         self._folder.create()
         return self
 

@@ -10,7 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_windows
 from clicktally.schemas import LONG, TEXT, schema_of
 from clicktally.sources.tables import SnapshotTable
+from clicktally.streaming.clocked import ClickSource
+from clicktally.streaming.intake import click_stream
 from clicktally.streaming.running import EVERY_SECOND, Sink, Trigger, deliver, start_batches
+from clicktally.streaming.state import StateFolder
 
 
 def start_watermark_counter(
@@ -64,20 +67,22 @@ class HeavyAds:
     _COUNTERS_PER_SHARE = 16
 
     def __init__(self, spark: SparkSession, state: str, share: float = 0.002):
-        self._checkpoint = f"{state}/checkpoint"
-        self._ads = SnapshotTable(spark, f"{state}/ads", self._SCHEMA)
+        self._state = StateFolder(spark, state)
+        self._checkpoint = self._state.path_of("checkpoint")
+        self._ads = SnapshotTable(spark, self._state.path_of("ads"), self._SCHEMA)
         self._share = share
 
     def read(self) -> DataFrame:
         """The list after the newest micro-batch."""
         return self._ads.read()
 
-    def start(self, clicks: DataFrame, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+    def start(self, source: ClickSource, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
         candidates, counters = ceil(2 / self._share), ceil(self._COUNTERS_PER_SHARE / self._share)
         ad = F.to_json(F.struct("seller_id", "ad_id"))
         sketch = F.call_function("approx_top_k", ad, F.lit(candidates), F.lit(counters))
         heavy = (
-            clicks.where(F.col("ad_id").isNotNull())
+            click_stream(source, self._state, ("seller_id", "ad_id"))
+            .where(F.col("ad_id").isNotNull())
             .agg(sketch.alias("top"), F.count("*").alias("clicks"))
             .select("clicks", F.inline("top"))
             .where(F.col("count") >= 0.75 * self._share * F.col("clicks"))

@@ -12,6 +12,7 @@ from clicktally.actions import side_by_side
 from clicktally.operators.clicks import TimeSource, decode_events, logged_clicks
 from clicktally.operators.decode import rejected, require_valid
 from clicktally.operators.lateness import with_stream_time
+from clicktally.operators.windows import Windows
 from clicktally.sources.batches import Quarantine
 from clicktally.sources.logs import Log
 from clicktally.streaming.running import EVERY_SECOND, MicroBatch, Trigger, start_batches
@@ -32,6 +33,15 @@ class ClickSource:
     time: TimeSource = TimeSource.RECORD
     partitions: int = 0
 
+    def events(self, state: StateFolder, fields: Sequence[str]) -> DataFrame:
+        """The stream of decoded records, from the offsets chosen at the last reset of ``state``."""
+        return decode_events(state.from_start(self.log.read_stream()), fields, self.time)
+
+    def settings(self, job: str, windows: Windows) -> str:
+        """Names everything that a job's saved state depends on."""
+        shape = f"size{windows.size_ms}_advance{windows.step_ms}_grace{windows.grace_ms}"
+        return f"{job}_{shape}_by_{TimeSource(self.time).value}_time"
+
 
 @dataclass(frozen=True)
 class ClockedBatch:
@@ -57,7 +67,7 @@ class ClockedJob(ABC):
         self._source = source
         self._spark = source.log.spark
         self._state = StateFolder(self._spark, state)
-        self._settings = f"{settings}_by_{TimeSource(source.time).value}_time"
+        self._settings = settings
         self._fields = fields
         self._checkpoint = self._state.path_of("checkpoint")
         self._clocks = self._state.clocks()
@@ -71,8 +81,7 @@ class ClockedJob(ABC):
         if self._checkpoint != self._state.path_of("checkpoint"):
             raise ValueError("the state was reset after this job was made; make the job again")
         self._state.claim(self._settings)
-        events = decode_events(self._state.from_start(self._source.log.read_stream()), self._fields, self._source.time)
-        return start_batches(events, self._checkpoint, self._handle, trigger)
+        return start_batches(self._source.events(self._state, self._fields), self._checkpoint, self._handle, trigger)
 
     def _handle(self, batch: MicroBatch) -> None:
         events, quarantine = batch.rows, self._source.quarantine

@@ -22,10 +22,6 @@ _SAVED_COUNT = schema_of(PARTITION_COUNT, rescued=LONG, closes_ms=LONG, changed=
 _SEEN_CLICK = schema_of(CLICK, event_ms=LONG, window_start=LONG, window_end=LONG)
 
 
-def _describe(job: str, windows: Windows) -> str:
-    return f"{job}_size{windows.size_ms}_advance{windows.step_ms}_grace{windows.grace_ms}"
-
-
 def _counted(batch: ClockedBatch, windows: Windows) -> DataFrame:
     """A row for each click and window in which it counts. Windows start in 1970 at the earliest."""
     return on_time(judge_lateness(batch.clicks, windows)).where(F.col("window_start") >= 0)
@@ -46,7 +42,7 @@ class ClickCounter(ClockedJob):
     _FIELDS = ("seller_id",)
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
-        super().__init__(source, state, _describe(self._NAME, windows), self._FIELDS)
+        super().__init__(source, state, source.settings(self._NAME, windows), self._FIELDS)
         self._sinks = sinks
         self._windows = windows
         self._counts = _saved_counts(self._spark, self._state)
@@ -107,7 +103,7 @@ class FinalCounter(ClockedJob):
     """
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
-        super().__init__(source, state, _describe("final_counts", windows))
+        super().__init__(source, state, source.settings("final_counts", windows))
         self._sinks = sinks
         self._windows = windows
         self._open = SnapshotTable(self._spark, self._state.path_of("open"), PARTITION_COUNT)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktally.operators.clicks import decode_events, logged_clicks
+from clicktally.operators.clicks import logged_clicks
 from clicktally.operators.decode import fail_on_rejected, rejected
 from clicktally.plans.ingest import ingest
 from clicktally.plans.publishing import send_clicks
@@ -13,6 +13,7 @@ from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.logs import Log
 from clicktally.streaming.clocked import ClickSource
 from clicktally.streaming.running import EVERY_SECOND, Trigger, start_batches
+from clicktally.streaming.state import StateFolder
 
 
 def start_publisher(clicks: DataFrame, target: Log, checkpoint: str, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
@@ -43,17 +44,17 @@ def start_ingest(
     )
 
 
-def click_stream(source: ClickSource, fields: Sequence[str] = ("seller_id",)) -> DataFrame:
+def click_stream(source: ClickSource, state: StateFolder, fields: Sequence[str] = ("seller_id",)) -> DataFrame:
     """The clicks of a log, for a streaming aggregate.
 
     If the source has a quarantine, bad records are passed over and ``start_quarantine`` keeps them.
     Otherwise the first one fails the query.
     """
-    events = decode_events(source.log.read_stream(), fields, source.time)
+    events = source.events(state, fields)
     return logged_clicks(fail_on_rejected(events) if source.quarantine is None else events)
 
 
-def start_quarantine(source: ClickSource, checkpoint: str, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+def start_quarantine(source: ClickSource, state: StateFolder, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
     """Put the bad records of a log in its quarantine. An aggregate has no side output, hence a query of its own."""
-    bad = rejected(decode_events(source.log.read_stream(), (), source.time))
+    bad, checkpoint = rejected(source.events(state, fields=())), state.path_of("quarantine_checkpoint")
     return start_batches(bad, checkpoint, lambda batch: source.quarantine.add(batch.rows, batch.label), trigger)

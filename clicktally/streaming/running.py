@@ -1,9 +1,11 @@
 """Starting, finishing and stopping streaming queries."""
 
+import signal
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,9 @@ EVERY_SECOND: Trigger = {"processingTime": "1 second"}
 WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+_POLL_S = 0.1
+
 Sink = Callable[[DataFrame, str], None]
 """Takes the rows of a micro-batch and its label. After a crash it is called again with the same two."""
 
@@ -33,16 +38,18 @@ def start_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[MicroBatch], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch. Progress is saved in ``checkpoint`` after it returns."""
+    # Spark cannot cache a micro-batch that is sorted by a column of the source, unless that column was renamed.
+    renamed = stream.toDF(*[f"_{name}" for name in stream.columns])
 
-    def handle_batch(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(batch.toDF(*stream.columns)) as rows:
             if mode != "append":
                 # Spark saves an aggregate's state as its rows are read, and a retried sink may skip them.
                 rows.write.format("noop").mode("append").save()
             handle(MicroBatch(rows, number, f"{query_id}-{number:010d}"))
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = renamed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()
 
 
@@ -61,10 +68,32 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def run_until_stopped(*queries: StreamingQuery) -> None:
+    """Wait until the queries end, one fails, or the process is interrupted or terminated; then stop them all."""
+    asked_to_stop = Event()
+    handlers = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in _STOP_SIGNALS}
+    try:
+        running = list(queries)
+        while running and not asked_to_stop.is_set():
+            running = [query for query in running if not query.awaitTermination(_POLL_S)]
+    finally:
+        stop_gently(queries)
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def stop_gently(queries: Sequence[StreamingQuery], timeout_s: float = 10) -> None:
     """Give running micro-batches ``timeout_s`` to finish, then stop. One that is cut short is redone at restart."""
     deadline = time.monotonic() + timeout_s
     for query in queries:
+        finished = _last_progress_time(query)
         while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
-            time.sleep(0.02)
+            if _last_progress_time(query) != finished:
+                break
+            time.sleep(_POLL_S)
         query.stop()
+
+
+def _last_progress_time(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress.timestamp if progress else None

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.operators.windows import SESSION_GAP_MS, count_sessions
+from clicktally.operators.windows import SESSION_GAP_MS, Windows, count_sessions
 from clicktally.schemas import LONG, TEXT, schema_of
 from clicktally.streaming.clocked import ClickSource, ClockedBatch, ClockedJob
 from clicktally.streaming.state import WindowTable
@@ -19,7 +19,7 @@ class SessionTracker(ClockedJob):
     """
 
     def __init__(self, source: ClickSource, state: str, gap_ms: int = SESSION_GAP_MS):
-        super().__init__(source, state, f"sessions_gap{gap_ms}")
+        super().__init__(source, state, source.settings("sessions", Windows(gap_ms)))
         self._gap_ms = gap_ms
         closes_at = F.col("session_end") + 2 * gap_ms + 1
         self._sessions = WindowTable(self._spark, self._state.path_of("sessions"), _SESSION, closes_at)
