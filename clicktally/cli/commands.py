@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.functions.times import DAY_MS
 from clicktally.operators.changelog import read_updates
+from clicktally.operators.clicks import archived_clicks
 from clicktally.operators.windows import SESSION_GAP_MS, WINDOW_MS, Windows
 from clicktally.plans import count_log
 from clicktally.plans.count_table import CountTable
@@ -16,12 +17,13 @@ from clicktally.plans.publishing import send_clicks, send_counts
 from clicktally.queries.catalog import all_queries
 from clicktally.schemas import ARCHIVED_CLICK, CLICK, COUNT_RECORD, OFFSET_COMMIT
 from clicktally.sources.batches import BatchTable, Quarantine
-from clicktally.sources.logs import Log, open_log
+from clicktally.sources.logs import FolderLog, Log, open_log
 from clicktally.streaming import counter, positions
-from clicktally.streaming.alerts import THRESHOLD_ALERT, start_threshold_alerts
+from clicktally.streaming.aggregates import HeavyAds
+from clicktally.streaming.alerts import THRESHOLD_ALERT, SilenceWatch, start_threshold_alerts
 from clicktally.streaming.application import start_counting, start_live_counting
 from clicktally.streaming.clocked import ClickSource
-from clicktally.streaming.consumers import CountMonitor, start_upserts
+from clicktally.streaming.consumers import CountMonitor, Leaderboard, start_upserts
 from clicktally.streaming.intake import start_ingest, start_landing
 from clicktally.streaming.running import EVERY_SECOND, UNTIL_CAUGHT_UP, Trigger, run_until_stopped
 from clicktally.streaming.sessions import SessionTracker
@@ -47,6 +49,10 @@ def _quarantine(spark: SparkSession, path: str | None) -> Quarantine | None:
     return Quarantine(spark, path) if path else None
 
 
+def _click_source(spark: SparkSession, address: str, quarantine: str | None, **options) -> ClickSource:
+    return ClickSource(open_log(spark, address), _quarantine(spark, quarantine), **options)
+
+
 def _count_log(spark: SparkSession, address: str) -> Log:
     return open_log(spark, address, COUNT_RECORD)
 
@@ -77,7 +83,7 @@ def count(
 ):
     """Count a click stream per seller and window and publish every change. Reports go to STATE/report by default."""
     queries = start_counting(
-        ClickSource(open_log(spark, source), _quarantine(spark, quarantine), time, partitions),
+        _click_source(spark, source, quarantine, time=time, partitions=partitions),
         state,
         [to_count_log(_count_log(spark, sink)), to_report(report or f"{state}/report")],
         Windows(window_ms, advance_ms, grace_ms),
@@ -130,16 +136,51 @@ def open_windows(spark, state, output=None):
 @command
 def live(spark, clicks, table, state, source=CLICK_TOPIC, sink=COUNT_TOPIC, window_ms=WINDOW_MS):
     """Run publisher, counter and consumer at once: from CLICKS through SOURCE and SINK into TABLE."""
-    outbox = spark.readStream.schema(CLICK).option("recursiveFileLookup", True).parquet(clicks)
+    outbox = FolderLog(spark, clicks, CLICK).read_stream()
     logs = open_log(spark, source).create(), _count_log(spark, sink).create()
     run_until_stopped(*start_live_counting(outbox, *logs, CountTable(spark, table), state, Windows(window_ms)))
 
 
 @command
-def sessions(spark, state, source=CLICK_TOPIC, quarantine=None, gap_ms=SESSION_GAP_MS, until_caught_up=False):
-    """Keep a table of seller sessions current."""
-    tracker = SessionTracker(ClickSource(open_log(spark, source), _quarantine(spark, quarantine)), state, gap_ms)
+def count_final(spark, output, state, source=CLICK_TOPIC, quarantine=None, window_ms=WINDOW_MS, until_caught_up=False):
+    """Append each partition's count of a window to a table once, when the window closes."""
+    sinks = [BatchTable(spark, output, counter.PARTITION_COUNT).append]
+    job = counter.FinalCounter(_click_source(spark, source, quarantine), state, sinks, Windows(window_ms))
+    run_until_stopped(job.start(_trigger(until_caught_up)))
+
+
+@command
+def sessions(
+    spark, state, source=CLICK_TOPIC, quarantine=None, gap_ms=SESSION_GAP_MS, output=None, until_caught_up=False
+):
+    """Keep a table of seller sessions current; show or write it on stopping."""
+    tracker = SessionTracker(_click_source(spark, source, quarantine), state, gap_ms)
     run_until_stopped(tracker.start(_trigger(until_caught_up)))
+    _write_or_show(tracker.sessions(), output)
+
+
+@command
+def heavy_ads(spark, state, source=CLICK_TOPIC, output=None, until_caught_up=False):
+    """Track the most clicked ads; show or write them on stopping."""
+    job = HeavyAds(spark, state)
+    run_until_stopped(job.start(open_log(spark, source), _trigger(until_caught_up)))
+    _write_or_show(job.read(), output)
+
+
+@command
+def leaderboard(spark, state, source=COUNT_TOPIC, unescaped=False, output=None, until_caught_up=False):
+    """Keep the top twenty sellers of a count log current; show or write them on stopping."""
+    job = Leaderboard(spark, state)
+    run_until_stopped(job.start(_count_log(spark, source), _trigger(until_caught_up), escaped=not unescaped))
+    _write_or_show(job.read(), output)
+
+
+@command
+def silences(spark, archive, state, output=None, until_caught_up=False):
+    """Watch a growing archive for sellers whose clicks stop; show or write the silences on stopping."""
+    job, history = SilenceWatch(spark, state), FolderLog(spark, archive, ARCHIVED_CLICK).read_stream()
+    run_until_stopped(job.start(archived_clicks(history), _trigger(until_caught_up)))
+    _write_or_show(job.silences(), output)
 
 
 @command

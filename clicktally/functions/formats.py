@@ -34,14 +34,21 @@ def window_key() -> Column:
     return _fill(_WINDOW_KEY, "seller_id", "window_start")
 
 
-def seller_of_window_key(key: Column | str) -> Column:
-    """The seller in a key made by ``window_key``."""
-    return F.regexp_replace(key, r"@[0-9]++\z", "")
+def split_window_key(key: Column | str) -> tuple[Column, Column]:
+    """The seller and the text of the window start in a key made by ``window_key``."""
+    start = F.substring_index(key, "@", -1)
+    return F.left(key, F.length(key) - F.length(start) - 1), start
 
 
 def count_value(*, escaped: bool = True) -> Column:
     """The value of a count record. Older counters left the seller unescaped, which can break the JSON."""
-    return json_value(WINDOW_COUNT) if escaped else _fill(_COUNT_VALUE, *WINDOW_COUNT.names)
+    literal = _fill(_COUNT_VALUE, *WINDOW_COUNT.names)
+    return F.when(needs_escaping("seller_id"), json_value(WINDOW_COUNT)).otherwise(literal) if escaped else literal
+
+
+def needs_escaping(text: str) -> Column:
+    """Whether a text holds a quote, backslash or control character."""
+    return F.col(text).rlike(r'["\\\x00-\x1f]')
 
 
 def report_line() -> Column:

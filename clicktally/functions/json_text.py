@@ -24,6 +24,9 @@ from clicktally.schemas import TEXT, schema_of
 # The field of a parsed object that is not null when its text could not be parsed.
 UNPARSED = "_unparsed"
 
+# What a string may hold as it is. Java tests listed characters in one step, but ranges one after another.
+UNESCAPED_CHARACTER = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(0x20)) + "]"
+
 # Switch off the extensions to standard JSON that Spark accepts by default.
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -123,7 +126,7 @@ def token_long(token: Column) -> Column:
 
 
 def _whole_part(number: Column) -> Column:
-    """Cut a number at its decimal point by moving digits, since a cast to double or decimal would round."""
+    """Cut a number at its decimal point by moving digits, since a double or decimal cannot hold them all."""
     digits = F.regexp_replace(number, r"\A[-0.]++|\.|[eE:].*", "")
     exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0.0))
     whole_digits = F.length(digits) - F.length(F.regexp_extract(number, r"\.([0-9]+)", 1)) + exponent

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.formats import page_path
-from clicktally.functions.times import MINUTE_MS
+from clicktally.functions.times import DAY_MS, MINUTE_MS, floor_to
+from clicktally.operators.blocked import overall, sum_of
 from clicktally.operators.windows import Windows, assign_windows
 from clicktally.sources.workspace import materialize
 
@@ -32,11 +33,11 @@ def score_windows(clicks: DataFrame, size_ms: int = MINUTE_MS, threshold: float
     everyone = windows.agg(
         *[F.avg(name).alias(name) for name in SIGNALS], *[F.avg(_square(name)).alias(f"{name}2") for name in SIGNALS]
     ).first()
-    habits = windows.groupBy("seller_id").agg(
-        F.count("*").alias("windows"),
-        *[F.sum(name).alias(f"sum_{name}") for name in SIGNALS],
-        *[F.sum(_square(name)).alias(f"sum_{name}2") for name in SIGNALS],
-    )
+    habits = {
+        "windows": sum_of(F.lit(1)),
+        **{f"sum_{name}": sum_of(name) for name in SIGNALS},
+        **{f"sum_{name}2": sum_of(_square(name)) for name in SIGNALS},
+    }
 
     def usual(moment: str, own: Column) -> Column:
         """A mean without the window itself, so that a flood does not raise its own bar."""
@@ -51,7 +52,7 @@ def score_windows(clicks: DataFrame, size_ms: int = MINUTE_MS, threshold: float
     excess = {name: F.abs("delay_z") if name == "delay" else F.greatest(f"{name}_z", F.lit(0.0)) for name in SIGNALS}
     strongest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items()])
     return (
-        windows.join(habits, "seller_id")
+        overall(windows.withColumn("day", floor_to("window_start", DAY_MS)), ["seller_id"], "day", **habits)
         .select("seller_id", "window_start", "window_end", "count", *[deviation(n).alias(f"{n}_z") for n in SIGNALS])
         .withColumn("score", F.sqrt(reduce(add, [size * size for size in excess.values()])))
         .withColumns({"main_signal": strongest["name"], "suspicious": F.col("score") >= threshold})

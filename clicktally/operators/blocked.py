@@ -1,19 +1,22 @@
-"""Aggregates along an order, for keys too busy for one task.
+"""Window aggregates for keys too busy for one task.
 
-A window function sends all rows of a key to one task. These operators cut the order into blocks
-instead, so that a task sorts one block of one key and only a summary of each block travels further.
+A window function sends all rows of a key to one task. These operators cut a key into blocks instead,
+so that a task handles one block of one key and only a summary of each block travels further.
 Keys and order columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero
 from clicktally.functions.times import floor_div
 
+OFFSETS_PER_BLOCK = 16_384
+_HASH_BLOCKS = 1_024
+
 # A trailing sum copies one span of rows into the next block, so longer blocks copy less.
 _SPANS_PER_BLOCK = 12
 
@@ -49,27 +52,35 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], block: int
     """
     blocked = rows.withColumn("_block", F.call_function("div", F.col(order[0]), F.lit(block)))
     keys = [*by, "_block"]
-    totals = blocked.groupBy(*keys).agg(
-        *[fold.aggregate(fold.value).alias(f"_total_{name}") for name, fold in folds.items()]
-    )
     earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        *keys,
-        *[
-            fold.aggregate(f"_total_{name}").over(earlier_blocks).alias(f"_before_{name}")
-            for name, fold in folds.items()
-        ],
-    )
+    carried = _across_blocks(blocked, by, earlier_blocks, folds)
     within_block = Window.partitionBy(*keys).orderBy(*order)
     return blocked.join(carried, keys, "left").select(
         *rows.columns,
         *[
-            fold.combine(F.col(f"_before_{name}"), fold.aggregate(fold.value).over(within_block)).alias(name)
+            fold.combine(F.col(f"_{name}"), fold.aggregate(fold.value).over(within_block)).alias(name)
             for name, fold in folds.items()
         ],
     )
 
 
+def overall(rows: DataFrame, by: Sequence[str], spread: str, **folds: Fold) -> DataFrame:
+    """Add each fold over all rows of the same key. A key is cut into blocks by a hash of the column ``spread``."""
+    blocked = rows.withColumn("_block", F.pmod(F.xxhash64(spread), F.lit(_HASH_BLOCKS)))
+    totals = _across_blocks(blocked, by, Window.partitionBy(*by), folds)
+    return blocked.join(totals, [*by, "_block"], "left").select(
+        *rows.columns, *[F.col(f"_{name}").alias(name) for name in folds]
+    )
+
+
+def _across_blocks(blocked: DataFrame, by: Sequence[str], blocks: WindowSpec, folds: dict[str, Fold]) -> DataFrame:
+    """For each block, every fold over the ``blocks`` in its frame, as ``_<name>``."""
+    totals = blocked.groupBy(*by, "_block").agg(
+        *[fold.aggregate(fold.value).alias(f"_{name}") for name, fold in folds.items()]
+    )
+    return totals.withColumns({f"_{name}": fold.aggregate(f"_{name}").over(blocks) for name, fold in folds.items()})
+
+
 def as_of(probes: DataFrame, facts: DataFrame, by: Sequence[str], at: str, block: int, **folds: Fold) -> DataFrame:
     """Add to each probe the folds over the facts of its key whose ``at`` is not after its own.
 

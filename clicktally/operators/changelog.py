@@ -5,11 +5,15 @@ overcounts. The *latest* update of a window is the one with the greatest partiti
 not always the largest, because counts start low again after a reset.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.columns import evaluated_once, or_zero
-from clicktally.functions.formats import count_value, seller_of_window_key, window_key
+from clicktally.functions.formats import count_value, split_window_key, window_key
+from clicktally.operators.blocked import OFFSETS_PER_BLOCK
 from clicktally.operators.decode import accepted
 from clicktally.schemas import POSITION, WINDOW_COUNT
 
@@ -24,18 +28,20 @@ def decode_updates(records: DataFrame, *, escaped: bool = True) -> DataFrame:
     wrote sellers as they were and numbers of at most 18 digits. As those values need not be JSON, the
     seller is taken from the key and the numbers from the end of the value.
     """
-    number = "([0-9]{1,19}+)" if escaped else "([0-9]{1,18}+)"
-    numbers = rf'\A{number},"window_start":{number},"window_end":{number}\}}'
-    ending = F.substring_index(F.col("record_value").cast("string"), '"count":', -1)
-    fields = {
-        name: F.regexp_extract(ending, numbers, group).try_cast("long")
-        for group, name in enumerate(("count", "window_start", "window_end"), start=1)
-    }
-    is_update = (F.col("record_key") == window_key()) & (
-        F.col("record_value").cast("string") == count_value(escaped=escaped)
+    value = F.col("record_value").cast("string")
+    seller, start = split_window_key("record_key")
+    count, end = (F.substring_index(F.substring_index(value, ":", -n), stop, 1) for n, stop in ((3, ","), (1, "}")))
+    numbers = {"count": count, "window_start": start, "window_end": end}
+    parsed = records.select(
+        "*", evaluated_once(seller_id=seller, **{name: text.try_cast("long") for name, text in numbers.items()})
     )
-    parsed = records.select("*", evaluated_once(seller_id=seller_of_window_key("record_key"), **fields))
-    return parsed.withColumn("reason", F.when(is_update, None).otherwise("not_update"))
+    greatest = 2**63 - 1 if escaped else 10**18 - 1
+    checks = [
+        *[F.col(name).between(0, greatest) for name in numbers],
+        F.col("record_key") == window_key(),
+        value == count_value(escaped=escaped),
+    ]
+    return parsed.withColumn("reason", F.when(reduce(and_, checks), None).otherwise("not_update"))
 
 
 def read_updates(records: DataFrame, *, escaped: bool = True) -> DataFrame:
@@ -65,7 +71,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy("record_key").agg(F.max_by("record_value", F.struct(*POSITION.names)).alias("record_value"))
 
 
-def deltas(updates: DataFrame, offsets_per_block: int = 1 << 20) -> DataFrame:
+def deltas(updates: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Turn running counts into increments that add up to each window's latest count.
 
     ``kind`` is ``first``, ``rise``, ``repeat`` or ``fall``. A window may be repeated any number of

@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from clicktally.functions import json_text
 from clicktally.functions.columns import evaluated_once, or_zero
-from clicktally.functions.formats import json_value, window_key
-from clicktally.schemas import CLICK, CLICK_PAYLOAD, WINDOW_COUNT
+from clicktally.functions.formats import count_value, json_value, window_key
+from clicktally.schemas import CLICK, CLICK_PAYLOAD
 
 
 def encode_rows(rows: DataFrame, schema: StructType, key: Column) -> DataFrame:
@@ -21,7 +21,7 @@ def encode_rows(rows: DataFrame, schema: StructType, key: Column) -> DataFrame:
 
 def encode_counts(counts: DataFrame) -> DataFrame:
     """Count records keyed by seller and window start."""
-    return encode_rows(counts, WINDOW_COUNT, window_key())
+    return counts.select(window_key().alias("record_key"), count_value().alias("record_value"))
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:
@@ -68,5 +68,5 @@ def _has_unknown_field(text: Column, kind: DataType) -> Column:
     if isinstance(kind, MapType):
         return F.exists(F.map_values(members), lambda member: _has_unknown_field(member, kind.valueType))
     here = F.size(F.array_except(F.json_object_keys(text), F.lit(kind.names))) > 0
-    below = [_has_unknown_field(members[field.name], field.dataType) for field in kind if _holds_objects(field.dataType)]
-    return reduce(or_, below, here)
+    nested = [field for field in kind if _holds_objects(field.dataType)]
+    return reduce(or_, [_has_unknown_field(members[field.name], field.dataType) for field in nested], here)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.formats import page_path
+from clicktally.operators.blocked import least_of, overall, sum_of
 from clicktally.sources.workspace import materialize
 
 
@@ -15,17 +16,15 @@ def seller_groups(clicks: DataFrame, product_prefix: str = "/goods/") -> DataFra
     """
     product_page = F.when(F.col("page_url").startswith(product_prefix), page_path("page_url")).alias("page")
     visits = materialize(clicks.select("seller_id", product_page).distinct())
-    first_sellers = visits.groupBy("page").agg(F.min("seller_id").alias("low"))
-    links = visits.join(first_sellers, "page").select(F.col("seller_id").alias("high"), "low")
-    roots = connected_components(links).toDF("seller_id", "root")
+    links = overall(visits.dropna(), ["page"], "seller_id", low=least_of("seller_id"))
+    roots = connected_components(links.select(F.col("seller_id").alias("high"), "low")).toDF("seller_id", "root")
     members = (
         visits.select("seller_id")
         .distinct()
         .join(roots, "seller_id", "left")
         .select("seller_id", F.coalesce("root", "seller_id").alias("group_id"))
     )
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return members.join(sizes, "group_id", "left").fillna({"group_size": 1}).select("seller_id", "group_id", "group_size")
+    return overall(members, ["group_id"], "seller_id", group_size=sum_of(F.lit(1)))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,29 +32,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until only stars are left (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014). Chains shrink geometrically, the number of links never
-    grows, and a hub's neighbours meet only in a minimum, which tasks work out in parts.
+    grows, and the neighbours of a hub are spread over many tasks.
     """
-    links = links.where(F.col("high") != F.col("low")).distinct()
-    while not _only_stars(links := materialize(links)):
-        links = _small_star(_large_star(links))
-    return links.select("high", "low")
-
-
-def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    links = materialize(links.where(F.col("high") != F.col("low")).select("high", "low").distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Attach each node's greater neighbours to its least one."""
-    moved = links.join(_least_neighbours(links, "low"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    """Attach each node's greater neighbours to the least of it and its neighbours."""
+    both_ways = links.union(links.select("low", "high")).toDF("node", "neighbour")
+    moved = overall(both_ways, ["node"], "neighbour", least=least_of(F.least("node", "neighbour")))
+    return moved.where(F.col("neighbour") > F.col("node")).select("neighbour", "least").toDF("high", "low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_least_neighbours(links, "high"), "high", "left")
-    return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
+    return overall(links, ["high"], "low", least=least_of("low")).select(node, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

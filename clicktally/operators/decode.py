@@ -17,7 +17,7 @@ _TEXT_FIELDS = ("seller_id", "ad_id", "page_url")
 _TOKENS = schema_of(**dict.fromkeys(CLICK_PAYLOAD.names, TEXT))
 
 # A payload exactly as the publisher writes it, with nothing to unescape. Nearly all records look like this.
-_PLAIN_TEXT = r'(?:"[^"\\\x00-\x1f]*+"|null)'
+_PLAIN_TEXT = f'(?:"{json_text.UNESCAPED_CHARACTER}*"|null)'
 _PLAIN_PAYLOAD = (
     rf'\A\{{"seller_id":{_PLAIN_TEXT},"ad_id":{_PLAIN_TEXT},'
     rf'"timestamp":(?:0|[1-9][0-9]{{0,17}}),"page_url":{_PLAIN_TEXT}\}}\z'
@@ -58,18 +58,22 @@ def decode_records(
     return parsed.select(*records.columns, "record_ms", _decoded_columns(tuple(fields), ignore_unknown_fields))
 
 
+def is_plain_payload(value: Column) -> Column:
+    """Whether a record value is a valid click in the publisher's own layout, without escapes."""
+    return F.coalesce(json_text.utf8_text(value).rlike(_PLAIN_PAYLOAD), F.lit(False))
+
+
 @cache
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
     """Working columns; each step uses those before it. Only the step that calls the parser is not compiled."""
-    text, plain = F.col("_text"), F.col("_plain")
+    value, plain = F.col("record_value"), F.col("_plain")
     time_token = F.col("_tokens.timestamp")
     return (
-        {"record_ms": F.unix_millis("record_ts"), "_text": json_text.utf8_text(F.col("record_value"))},
-        {"_plain": text.isNotNull() & text.rlike(_PLAIN_PAYLOAD)},
-        {"_tagged": F.when(~plain, json_text.tag_scalars(text))},
+        {"record_ms": F.unix_millis("record_ts"), "_plain": is_plain_payload(value)},
+        {"_tagged": F.when(~plain, json_text.tag_scalars(json_text.utf8_text(value)))},
         {
             "_tokens": json_text.parse_object(F.col("_tagged"), _TOKENS),
-            "_no_object": F.when(~plain, json_text.why_no_object(F.col("record_value"))),
+            "_no_object": F.when(~plain, json_text.why_no_object(value)),
         },
         {"_time": F.when(time_token.isNull(), 0).otherwise(json_text.token_long(time_token))},
     )
@@ -92,15 +96,19 @@ def _payload_fault(ignore_unknown_fields: bool) -> Column:
 
 
 def _field(name: str) -> Column:
-    """A field of the click. The strings of a plain payload hold no quotes, so a quoted name occurs only once."""
-    text = F.col("_text")
-    if name in _TEXT_FIELDS:
-        sliced = F.when(text.contains(f'"{name}":"'), F.regexp_extract(text, f'"{name}":"([^"]*+)', 1))
-        parsed = json_text.token_text(F.col("_tokens")[name])
-    else:
-        sliced = F.regexp_extract(text, '"timestamp":([0-9]++)', 1).try_cast("long")
-        parsed = F.col("_time")
-    return F.when(F.col("_plain"), sliced).otherwise(parsed)
+    parsed = json_text.token_text(F.col("_tokens")[name]) if name in _TEXT_FIELDS else F.col("_time")
+    return F.when(F.col("_plain"), _sliced_field(name)).otherwise(parsed)
+
+
+def _sliced_field(name: str) -> Column:
+    """A field of a plain payload. Its strings hold no quotes, so each value ends where the next name begins."""
+    following = CLICK_PAYLOAD.names[CLICK.names.index(name) + 1 :]
+    text = F.col("record_value").cast("string")
+    head = F.substring_index(text, f',"{following[0]}":', 1) if following else text
+    if name not in _TEXT_FIELDS:
+        return F.substring_index(head, ":", -1).try_cast("long")
+    last_string = F.substring_index(F.substring_index(head, '"', -2), '"', 1)
+    return F.when(head.endswith('"' if following else '"}'), last_string)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

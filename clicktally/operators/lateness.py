@@ -3,50 +3,95 @@
 A clock shows the greatest event time read so far, the current click included: its *stream time*.
 A click is late if its window had closed by then. Wall time closes nothing, and a click that is out
 of order inside an open window is on time.
+
+Counting never sorts the clicks. It is enough to know at which position each window closed, and that
+follows from the *pace* of the clock: the first position seen in each slot of time. The pace is an
+ordinary aggregate whose size depends on the time that the clicks span, not on their number.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.functions.times import MINUTE_MS, SECOND_MS, floor_to
-from clicktally.operators.ordered import greatest_of, running
+from clicktally.functions.times import SECOND_MS, floor_to
+from clicktally.operators.blocked import OFFSETS_PER_BLOCK, greatest_of, running
 from clicktally.operators.windows import BY_SELLER, FIVE_SECONDS, Windows, assign_windows, count_assigned
 
-OFFSETS_PER_BLOCK = 16_384
-
 
 @dataclass(frozen=True)
 class Clock:
-    """One clock for each value of ``by``, which reads its clicks in ``order``.
-
-    One task sorts the clicks within ``block`` consecutive values of the first order column.
-    """
+    """One clock for each value of ``by``, which reads its clicks in ``order``. None of these may be null."""
 
     by: tuple[str, ...]
     order: tuple[str, ...] = ("record_offset",)
-    block: int = OFFSETS_PER_BLOCK
-
 
-PARTITION_CLOCK = Clock(by=("partition_id",))
-SELLER_CLOCK = Clock(by=("seller_id",), order=("arrival_ms", "partition_id", "record_offset"), block=MINUTE_MS)
-
-
-def with_stream_time(clicks: DataFrame, clock: Clock = PARTITION_CLOCK, name: str = "stream_time_ms") -> DataFrame:
-    """Add the time that the clock shows once it has read the click."""
-    return running(clicks, clock.by, clock.order, clock.block, **{name: greatest_of("event_ms")})
+    def position(self) -> Column:
+        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
 
-def judge_lateness(timed: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
-    """Add windows and ``is_late`` to clicks that have their ``stream_time_ms``."""
-    return assign_windows(timed, windows).withColumn("is_late", windows.closes_at() <= F.col("stream_time_ms"))
-
+PARTITION_CLOCK = Clock(by=("partition_id",))
+SELLER_CLOCK = Clock(by=("seller_id",), order=("arrival_ms", "partition_id", "record_offset"))
+
+
+def time_slot(windows: Windows) -> Column:
+    """The latest time, up to a click's own, at which a window starts, ends or closes."""
+    shifts = sorted({shift % windows.step_ms for shift in (0, windows.size_ms, windows.size_ms + windows.grace_ms)})
+    edges = [floor_to(F.col("event_ms") - shift, windows.step_ms) + shift for shift in shifts]
+    return (F.greatest(*edges) if len(edges) > 1 else edges[0]).alias("slot")
+
+
+def pace_of(clicks: DataFrame, windows: Windows = FIVE_SECONDS, clock: Clock = PARTITION_CLOCK) -> DataFrame:
+    """For each clock and ``slot`` of time, the ``first`` position of a click in it."""
+    return clicks.groupBy(*clock.by, time_slot(windows)).agg(F.min(clock.position()).alias("first"))
+
+
+def _closings(pace: DataFrame, windows: Windows, clock: Clock) -> DataFrame:
+    """For each clock and window with a click, the positions at which the clock passed its end and closed it."""
+    slot, start = F.col("slot"), F.col("start")
+    delays = {"_ended_at": windows.size_ms, "_closed_at": windows.size_ms + windows.grace_ms}
+    # A slot marks the newest window that it has passed; the running minimum hands that on to all older ones.
+    passed = F.array(*[floor_to(slot - delay, windows.step_ms) for delay in set(delays.values())])
+    marks = (
+        pace.repartition(*clock.by)
+        .withColumn("start", F.explode(F.concat(passed, windows.starts_holding(slot))))
+        .groupBy(*clock.by, "start")
+        .agg(
+            F.max(slot < start + windows.size_ms).alias("has_clicks"),
+            *[F.min(F.when(slot >= start + delay, F.col("first"))).alias(name) for name, delay in delays.items()],
+        )
+    )
+    newest_first = Window.partitionBy(*clock.by).orderBy(start.desc())
+    return (
+        marks.withColumns({name: F.min(name).over(newest_first) for name in delays})
+        .where("has_clicks")
+        .select(*clock.by, F.call_function("div", start, F.lit(windows.step_ms)).alias("_window"), *delays)
+    )
+
+
+def mark_late(
+    clicks: DataFrame, windows: Windows = FIVE_SECONDS, clock: Clock = PARTITION_CLOCK, pace: DataFrame | None = None
+) -> DataFrame:
+    """Add ``window_start``, ``window_end``, ``is_late``, and ``past_end``: whether it is late without grace.
 
-def mark_late(clicks: DataFrame, windows: Windows = FIVE_SECONDS, clock: Clock = PARTITION_CLOCK) -> DataFrame:
-    """Add ``stream_time_ms``, ``window_start``, ``window_end`` and ``is_late`` to clicks."""
-    return judge_lateness(with_stream_time(clicks, clock), windows)
+    Pass a ``pace`` that is stored or cached to save a pass over the clicks. Spark then knows its size
+    and, if that is small, joins it to the clicks without shuffling them.
+    """
+    closings = _closings(pace_of(clicks, windows, clock) if pace is None else pace, windows, clock)
+    verdicts = {
+        verdict: F.coalesce(clock.position() >= F.col(name), F.lit(False))
+        for verdict, name in (("is_late", "_closed_at"), ("past_end", "_ended_at"))
+    }
+    # Nothing later groups by the window's number, so Spark is free to split a crowded window in this join.
+    number = F.call_function("div", F.col("window_start"), F.lit(windows.step_ms))
+    return (
+        assign_windows(clicks, windows)
+        .withColumn("_window", number)
+        .join(closings, [*clock.by, "_window"], "left")
+        .withColumns(verdicts)
+        .drop("_window", "_ended_at", "_closed_at")
+    )
 
 
 def on_time(marked: DataFrame) -> DataFrame:
@@ -61,6 +106,17 @@ def count_on_time(
     return count_assigned(on_time(mark_late(clicks, windows, clock)), keys)
 
 
+def with_stream_time(clicks: DataFrame) -> DataFrame:
+    """Add the exact ``stream_time_ms`` of each click's partition. This does sort the clicks, block by block."""
+    clock = PARTITION_CLOCK
+    return running(clicks, clock.by, clock.order, OFFSETS_PER_BLOCK, stream_time_ms=greatest_of("event_ms"))
+
+
+def judge_lateness(timed: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
+    """Add windows and ``is_late`` to clicks that already have their ``stream_time_ms``."""
+    return assign_windows(timed, windows).withColumn("is_late", windows.closes_at() <= F.col("stream_time_ms"))
+
+
 def running_updates(clicks: DataFrame, windows: Windows = FIVE_SECONDS, interval_ms: int = SECOND_MS) -> DataFrame:
     """The updates of a counter that publishes each changed window at the end of every ``interval_ms``.
 

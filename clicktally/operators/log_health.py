@@ -6,8 +6,11 @@ from pyspark.sql.types import StructType
 
 from clicktally.functions import json_text
 from clicktally.functions.columns import evaluated_once, or_zero, sum_where
-from clicktally.operators.decode import decode_records, rejected
+from clicktally.operators.decode import decode_records, is_plain_payload, rejected
 from clicktally.schemas import CLICK, CLICK_PAYLOAD, POSITION
+from clicktally.sources.workspace import materialize
+
+_USUAL_SHAPE = '{"seller_id":"","ad_id":"","timestamp":0,"page_url":""}'
 
 
 def inventory(records: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def find_blockages(records: DataFrame) -> DataFrame:
     )
     blocked = F.count_if(F.col("record_offset") >= F.col("bad_offset"))
     return (
-        records.join(blockages, "partition_id", "left")
+        records.join(materialize(blockages), "partition_id", "left")
         .groupBy("partition_id", "bad_offset", "reason")
         .agg((F.count("*") - blocked).alias("clean_records"), blocked.alias("blocked_records"))
     )
@@ -64,12 +67,14 @@ def profile_fields(records: DataFrame) -> DataFrame:
     Of a repeated name only the last value counts. Payloads are first reduced to their shapes, of which
     senders produce few, so each shape is parsed once.
     """
-    text = json_text.utf8_text(F.col("record_value"))
+    value = F.col("record_value")
+    is_usual = is_plain_payload(value) & ~value.cast("string").contains('":null')
+    blanked = F.when(is_usual, _USUAL_SHAPE).otherwise(json_text.blank_scalars(json_text.utf8_text(value)))
     seen = [F.sum("records").alias("records"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")]
     record_ms = F.unix_millis("record_ts")
     shapes = (
         records.withColumns({"records": F.lit(1), "first_ms": record_ms, "last_ms": record_ms})
-        .groupBy(json_text.blank_scalars(text).alias("shape"))
+        .groupBy(blanked.alias("shape"))
         .agg(*seen)
     )
     shape, index, name = F.col("shape"), F.col("index"), F.col("field_name")

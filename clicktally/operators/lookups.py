@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero
 from clicktally.functions.times import HOUR_MS, floor_to
+from clicktally.operators.blocked import as_of, greatest_of, sum_of
 from clicktally.operators.changelog import WINDOW_KEY
-from clicktally.operators.ordered import as_of, greatest_of, sum_of
 from clicktally.operators.windows import BY_SELLER, WINDOW_MS
 from clicktally.schemas import POSITION
 
@@ -30,7 +30,7 @@ def answer_ranges(lookups: DataFrame, counts: DataFrame) -> DataFrame:
     stored = F.col("count").isNotNull()
     answered = as_of(
         lookups.select("lookup_id", "seller_id", "from_ms", F.inline(F.array(*edges))),
-        counts.join(lookups.select("seller_id").distinct(), "seller_id", "left_semi"),
+        counts,
         BY_SELLER,
         "window_start",
         HOUR_MS,
@@ -54,10 +54,8 @@ def answer_as_of(lookups: DataFrame, updates: DataFrame, size_ms: int = WINDOW_M
     """
     requests = lookups.select("lookup_id", "seller_id", floor_to("to_ms", size_ms).alias("window_start"), "asked_ts")
     moments = F.array(F.unix_millis("asked_ts"), F.lit(_END_OF_TIME))
-    published = (
-        updates.join(requests.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_semi")
-        .groupBy(*WINDOW_KEY, F.unix_millis("record_ts").alias("moment"))
-        .agg(F.max(F.struct(*POSITION.names, "count")).alias("update"))
+    published = updates.groupBy(*WINDOW_KEY, F.unix_millis("record_ts").alias("moment")).agg(
+        F.max(F.struct(*POSITION.names, "count")).alias("update")
     )
     answered = as_of(
         requests.withColumn("moment", F.explode(moments)),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero, sum_where
+from clicktally.operators.blocked import OFFSETS_PER_BLOCK, greatest_of, running
 from clicktally.operators.clicks import logged_clicks
-from clicktally.operators.lateness import PARTITION_CLOCK, Clock, judge_lateness, mark_late, with_stream_time
-from clicktally.operators.ordered import greatest_of, running
+from clicktally.operators.lateness import PARTITION_CLOCK, Clock, judge_lateness, mark_late, pace_of, with_stream_time
 from clicktally.operators.windows import FIVE_SECONDS, WINDOW_MS, Windows
 
 
@@ -33,7 +33,7 @@ def sweep_grace(clicks: DataFrame, graces_ms: Sequence[int], size_ms: int = WIND
     # On-time clicks only add to the total, so they share one group, which each task reduces to one row.
     late_window = [F.when(F.col("is_late"), F.col(name)) for name in ("seller_id", "window_start")]
     per_window = (
-        mark_late(clicks, Windows(size_ms))
+        judge_lateness(with_stream_time(clicks), Windows(size_ms))
         .groupBy(*late_window)
         .agg(
             F.sum("copies").alias("clicks"),
@@ -55,14 +55,15 @@ def sweep_grace(clicks: DataFrame, graces_ms: Sequence[int], size_ms: int = WIND
 def loss_by_seller(clicks: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
     """Each seller's late clicks, how many only other sellers made late, and its wholly lost windows."""
     own_clock = Clock(by=(*PARTITION_CLOCK.by, "seller_id"))
+    by_own_clock = mark_late(clicks, windows, own_clock).withColumnRenamed("is_late", "own_fault")
     late = F.col("is_late")
     per_window = (
-        mark_late(with_stream_time(clicks, own_clock, "own_time_ms"), windows)
+        mark_late(by_own_clock, windows, pace=pace_of(clicks, windows))
         .groupBy("seller_id", "window_start")
         .agg(
             F.sum("copies").alias("clicks"),
             sum_where(late, "copies").alias("late"),
-            sum_where(late & (windows.closes_at() > F.col("own_time_ms")), "copies").alias("by_others"),
+            sum_where(late & ~F.col("own_fault"), "copies").alias("by_others"),
         )
     )
     return per_window.groupBy("seller_id").agg(
@@ -81,7 +82,7 @@ def blame_clock_jumps(clicks: DataFrame, windows: Windows = FIVE_SECONDS) -> Dat
     """
     clock = PARTITION_CLOCK
     setter = F.struct("event_ms", F.bitwise_not("record_offset").alias("inverse_offset"), "arrival_ms", "seller_id")
-    timed = running(clicks, clock.by, clock.order, clock.block, culprit=greatest_of(setter))
+    timed = running(clicks, clock.by, clock.order, OFFSETS_PER_BLOCK, culprit=greatest_of(setter))
     ahead_ms = F.col("culprit.event_ms") - F.col("culprit.arrival_ms")
     return (
         judge_lateness(timed.withColumn("stream_time_ms", F.col("culprit.event_ms")), windows)

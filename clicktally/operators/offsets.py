@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero
 from clicktally.functions.times import floor_to
-from clicktally.operators.lateness import OFFSETS_PER_BLOCK
-from clicktally.operators.ordered import as_of, greatest_of, least_of, sum_of
+from clicktally.operators.blocked import OFFSETS_PER_BLOCK, as_of, greatest_of, least_of, sum_of
+from clicktally.sources.workspace import materialize
 
 _READER = ["group_name", "partition_id"]
 _LOWEST_OFFSET = -(2**63)
@@ -37,19 +37,20 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     Records dated before 1970 count, but do not widen the span. The log is summed up from its end in
     blocks, once for all readers; only the blocks in which a reader stands keep single offsets.
     """
-    committed = current_commits(commits)
+    committed = materialize(current_commits(commits))
     block = floor_to("record_offset", OFFSETS_PER_BLOCK)
     occupied = committed.select("partition_id", floor_to("next_offset", OFFSETS_PER_BLOCK).alias("block")).distinct()
     record_ms = F.when(F.unix_millis("record_ts") >= 0, F.unix_millis("record_ts"))
     start = F.when(F.col("occupied"), F.col("record_offset")).otherwise(F.col("block"))
-    stretches = (
+    stretches = materialize(
         records.withColumn("block", block)
         .join(occupied.withColumn("occupied", F.lit(True)), ["partition_id", "block"], "left")
         .groupBy("partition_id", F.bitwise_not(start).alias("from_end"))
         .agg(F.count("*").alias("records"), F.min(record_ms).alias("min_ms"), F.max(record_ms).alias("max_ms"))
     )
+    # Every reader is expected on every partition of the log, so the result itself has a row for each pair.
     readers = committed.agg(F.collect_set("group_name")).scalar()
-    expected = records.select("partition_id").distinct().withColumn("group_name", F.explode(readers))
+    expected = stretches.select("partition_id").distinct().withColumn("group_name", F.explode(readers))
     positions = expected.join(committed, _READER, "full")
     unread = as_of(
         positions.withColumn("from_end", F.bitwise_not(F.coalesce("next_offset", F.lit(_LOWEST_OFFSET)))),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero
 from clicktally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
-from clicktally.operators.ordered import trailing_sum
+from clicktally.operators.blocked import trailing_sum
 from clicktally.operators.windows import BY_SELLER, WINDOW_MS
 
 CALENDAR_GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
@@ -59,7 +59,8 @@ def fill_empty_windows(counts: DataFrame, size_ms: int = WINDOW_MS, period_ms: i
 def daily_progress(counts: DataFrame) -> DataFrame:
     """Add the seller's ``day_total`` so far and ``yesterday_total`` up to the same time of day.
 
-    Each row is repeated a day later, so that one pass over a seller's day gives both sums.
+    Each row is repeated a day later, so that one pass over a seller's day gives both sums. However
+    many clicks a seller has, its day holds only so many windows.
     """
     days_later = F.col("days_later")
     timeline = counts.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumn(
@@ -144,7 +145,7 @@ def smooth(counts: DataFrame, weight: float = 0.1, size_ms: int = WINDOW_MS) ->
         .agg((F.sum("scaled") * decay(F.lit(block_ms))).alias("end_value"))
         .withColumn("skipped_ms", F.explode(F.lit([0, block_ms])))
         .withColumn("block", block + block_ms + skipped_ms)
-        .select("seller_id", block, block.alias("window_start"), (F.col("end_value") * decay(skipped_ms)).alias("scaled"))
+        .withColumns({"window_start": block, "scaled": F.col("end_value") * decay(skipped_ms)})
     )
     so_far = F.sum("scaled").over(Window.partitionBy("seller_id", "block").orderBy("window_start"))
     return (

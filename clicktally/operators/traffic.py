@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.formats import page_path
 from clicktally.functions.times import DAY_MS, HOUR_MS, floor_to, utc_date, week_start
-from clicktally.operators.ordered import top_with_share
+from clicktally.operators.blocked import top_with_share
 from clicktally.operators.windows import WINDOW_MS
 
 # A distinct-count sketch has 2^14 registers: at most 16 KB, with a standard error below 1%.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.times import SECOND_MS, epoch_ms, floor_to
-from clicktally.operators.ordered import trailing_sum
+from clicktally.operators.blocked import trailing_sum
 
 BY_SELLER = ("seller_id",)
 WINDOW_MS = 5 * SECOND_MS
@@ -41,6 +41,11 @@ class Windows:
     def overlap(self) -> bool:
         return self.step_ms < self.size_ms
 
+    def starts_holding(self, ms: Column) -> Column:
+        """The starts of all windows that hold a time, as an array."""
+        step = self.step_ms
+        return F.sequence(floor_to(ms - self.size_ms, step) + step, floor_to(ms, step), F.lit(step))
+
     def closes_at(self) -> Column:
         """The clock time from which the window of a row takes no more clicks."""
         return F.col("window_end") + self.grace_ms
@@ -51,11 +56,8 @@ FIVE_SECONDS = Windows()
 
 def assign_windows(events: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
     """Add ``window_start`` and ``window_end``, with one row for each window that holds the event."""
-    step = windows.step_ms
-    start = floor_to("event_ms", step)
-    if windows.overlap:
-        earliest = floor_to(F.col("event_ms") - windows.size_ms, step) + step
-        start = F.explode(F.sequence(earliest, start, F.lit(step)))
+    ms = F.col("event_ms")
+    start = F.explode(windows.starts_holding(ms)) if windows.overlap else floor_to(ms, windows.size_ms)
     return events.withColumn("window_start", start).withColumn("window_end", F.col("window_start") + windows.size_ms)
 
 

@@ -1,7 +1,5 @@
 """Counting a whole log or archive in one batch job."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -10,13 +8,14 @@ from pyspark.sql import functions as F
 from clicktally.actions import cached, side_by_side
 from clicktally.operators.clicks import TimeSource, collapse_copies, decode_events, logged_clicks
 from clicktally.operators.decode import rejected, require_valid
-from clicktally.operators.lateness import count_on_time, judge_lateness, mark_late, on_time, with_stream_time
+from clicktally.operators.lateness import judge_lateness, mark_late, on_time, pace_of, with_stream_time
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_assigned, count_windows
 from clicktally.plans.count_table import CountTable
 from clicktally.schemas import POSITION
 from clicktally.sources.batches import Quarantine
 from clicktally.sources.logs import Log
 from clicktally.sources.tables import write_table
+from clicktally.sources.workspace import materialize
 
 
 class Lateness(str, Enum):
@@ -43,11 +42,13 @@ def count_click_log(
 
     Without a ``quarantine``, one bad record raises ``BadRecordError`` and nothing is written.
     """
-    policies = {Lateness.STRICT: count_on_time, Lateness.KEEP: count_windows}
-    if Lateness(lateness) not in policies:
+    if Lateness(lateness) is Lateness.WATERMARK:
         raise ValueError("a watermark needs a stream; count a whole log with strict or keep")
-    with _validated_clicks(source, time, quarantine, Quarantine.label_for(output)) as clicks:
-        return write_table(policies[Lateness(lateness)](clicks, windows), output)
+    with cached(decode_events(source.read_for_decoding(), time=time)) as events:
+        if Lateness(lateness) is Lateness.KEEP:
+            _deal_with_bad_records(events, quarantine, output)
+            return write_table(count_windows(logged_clicks(events), windows), output)
+        return write_table(count_assigned(on_time(_judge(events, windows, quarantine, output))), output)
 
 
 def count_and_keep_late(
@@ -59,27 +60,32 @@ def count_and_keep_late(
     quarantine: Quarantine | None = None,
 ) -> DataFrame:
     """Load the on-time counts of a raw log into ``table``; write its late clicks apart and return them."""
-    with (
-        _validated_clicks(source, TimeSource.RECORD, quarantine, Quarantine.label_for(late_output)) as clicks,
-        cached(mark_late(clicks, windows)) as marked,
-    ):
+    with cached(decode_events(source.read_for_decoding())) as events:
+        marked = _judge(events, windows, quarantine, late_output)
         late, _ = side_by_side(
             source.spark,
-            lambda: write_table(marked.where("is_late"), late_output),
+            lambda: write_table(marked.where("is_late").drop("is_late", "past_end"), late_output),
             lambda: table.load(count_assigned(on_time(marked))),
         )
         return late
 
 
-@contextmanager
-def _validated_clicks(source: Log, time: TimeSource, quarantine: Quarantine | None, label: str) -> Iterator[DataFrame]:
-    """Decode a log once, deal with its bad records, and hold its clicks for the length of a block."""
-    with cached(decode_events(source.read(), time=time)) as events:
-        if quarantine is None:
-            require_valid(events)
-        else:
-            quarantine.add(rejected(events), label)
-        yield logged_clicks(events)
+def _deal_with_bad_records(events: DataFrame, quarantine: Quarantine | None, output: str) -> None:
+    if quarantine is None:
+        require_valid(events)
+    else:
+        quarantine.add(rejected(events), Quarantine.label_for(output))
+
+
+def _judge(events: DataFrame, windows: Windows, quarantine: Quarantine | None, output: str) -> DataFrame:
+    """Deal with the bad records among cached ``events`` and mark the late ones among their clicks."""
+    clicks = logged_clicks(events)
+    pace, _ = side_by_side(
+        events.sparkSession,
+        lambda: materialize(pace_of(clicks, windows)),
+        lambda: _deal_with_bad_records(events, quarantine, output),
+    )
+    return mark_late(clicks, windows, pace=pace)
 
 
 def split_by_lateness(clicks: DataFrame, output: str, windows: Windows = FIVE_SECONDS) -> DataFrame:

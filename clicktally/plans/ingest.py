@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.actions import cached, side_by_side
+from clicktally.actions import side_by_side
 from clicktally.operators.decode import accepted, decode_records, rejected, require_valid
 from clicktally.schemas import DECODED_CLICK, POSITION
 from clicktally.sources.batches import BatchTable, Quarantine
@@ -22,20 +22,16 @@ def click_table(spark: SparkSession, path: str) -> BatchTable:
 def ingest(records: DataFrame, clicks: BatchTable, label: str, quarantine: Quarantine | None = None) -> None:
     """Validate a load of raw records and add the good ones to ``clicks``. Repeating a ``label`` adds nothing.
 
-    Without a ``quarantine``, one bad record raises ``BadRecordError`` and nothing is written.
+    Without a ``quarantine``, one bad record raises ``BadRecordError`` and nothing is written. Bad records
+    are found by a second, lighter pass, which costs less than caching every decoded field would.
     """
-    decoded = decode_records(records)
-    original = F.when(F.col("reason").isNotNull(), F.col("record_value"))
-    with cached(decoded.withColumn("record_value", original)) as decoded:
-        if quarantine is None:
-            require_valid(decoded)
-            clicks.append(decoded, label)
-        else:
-            side_by_side(
-                records.sparkSession,
-                lambda: clicks.append(accepted(decoded), label),
-                lambda: quarantine.add(rejected(decoded), label),
-            )
+    validated = decode_records(records, fields=())
+    steps = [lambda: clicks.append(accepted(decode_records(records)), label)]
+    if quarantine is None:
+        require_valid(validated)
+    else:
+        steps.append(lambda: quarantine.add(rejected(validated), label))
+    side_by_side(records.sparkSession, *steps)
 
 
 def recover_unknown_fields(quarantine: Quarantine, clicks: BatchTable) -> DataFrame:

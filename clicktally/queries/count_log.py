@@ -54,7 +54,8 @@ def repair_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPAIR_COUNT_RECORDS_SQL = f"""WITH {UPDATES}
 SELECT partition_id, record_offset,
-       CASE WHEN escaped IS NULL THEN 'invalid' WHEN escaped = r.record_value THEN 'clean' ELSE 'repaired' END AS status,
+       CASE WHEN escaped IS NULL THEN 'invalid' WHEN escaped = r.record_value THEN 'clean' ELSE 'repaired'
+       END AS status,
        escaped AS record_value
 FROM count_records r
 LEFT JOIN (SELECT partition_id, record_offset, {count_json()} AS escaped FROM updates)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.functions.times import HOUR_MS, SECOND_MS
-from clicktally.operators.clicks import archived_clicks, collapse_copies, decode_events, logged_clicks
+from clicktally.operators.blocked import top_with_share
+from clicktally.operators.clicks import archived_clicks, decode_events, logged_clicks
 from clicktally.operators.lateness import SELLER_CLOCK, count_on_time, running_updates
-from clicktally.operators.ordered import top_with_share
 from clicktally.operators.windows import (
     BY_SELLER,
     Windows,
@@ -29,7 +29,7 @@ LAST_30_SECONDS = Windows(size_ms=30 * SECOND_MS, advance_ms=5 * SECOND_MS)
 
 def _on_time_counts(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
     # The clocks take two passes over the clicks, and decoding costs more than keeping them.
-    clicks = materialize(logged_clicks(decode_events(Dataset(spark, data_dir).click_log().read(), keys)))
+    clicks = materialize(logged_clicks(decode_events(Dataset(spark, data_dir).click_log().read_for_decoding(), keys)))
     return count_on_time(clicks, keys=keys)
 
 
@@ -116,8 +116,7 @@ SESSION_WINDOW_COUNTS_SQL = f"WITH {ARCHIVED_CLICKS} {sessions_of('clicks')}"
 
 def seller_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time archived clicks under one clock per seller, so that no seller closes another's windows."""
-    clicks = collapse_copies(archived_clicks(Dataset(spark, data_dir).click_history()), "arrival_ms")
-    return count_on_time(clicks, clock=SELLER_CLOCK)
+    return count_on_time(archived_clicks(Dataset(spark, data_dir).click_history()), clock=SELLER_CLOCK)
 
 
 SELLER_CLOCK_COUNTS_SQL = f"""WITH {ARCHIVED_CLICKS}
@@ -131,7 +130,7 @@ GROUP BY ALL"""
 
 def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts that a counter flushing once a second would have published for the archive."""
-    return running_updates(collapse_copies(archived_clicks(Dataset(spark, data_dir).click_history()), "arrival_ms"))
+    return running_updates(archived_clicks(Dataset(spark, data_dir).click_history()))
 
 
 COUNT_CHANGELOG_SQL = f"""WITH {ARCHIVED_CLICKS}

@@ -28,7 +28,7 @@ _CLICK_COLUMNS = ", ".join(DECODED_CLICK.names)
 def _ingested(spark: SparkSession, data_dir: str) -> tuple[BatchTable, Quarantine]:
     work = new_workspace(spark)
     clicks, quarantine = click_table(spark, f"{work}/clicks"), Quarantine(spark, f"{work}/quarantine")
-    ingest(Dataset(spark, data_dir).click_log().read(), clicks, "initial", quarantine)
+    ingest(Dataset(spark, data_dir).click_log().read_for_decoding(), clicks, "initial", quarantine)
     return clicks, quarantine
 
 
@@ -105,7 +105,7 @@ FROM click_records LEFT JOIN blockages USING (partition_id) GROUP BY ALL"""
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded click's event time and window, and the window that its payload time would give it."""
-    events = accepted(decode_events(Dataset(spark, data_dir).click_log().read(), ["payload_ts_ms"]))
+    events = accepted(decode_events(Dataset(spark, data_dir).click_log().read_for_decoding(), ["payload_ts_ms"]))
     by_payload = F.when(F.col("payload_ts_ms") >= 0, floor_to("payload_ts_ms", WINDOW_MS))
     return assign_windows(events).select(
         *POSITION.names, "event_ms", "window_start", "window_end", by_payload.alias("payload_window_start")
@@ -121,7 +121,7 @@ FROM decoded WHERE reason IS NULL"""
 
 def drop_null_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded clicks that name a seller: the only ones that can be counted or move a clock."""
-    decoded = decode_records(Dataset(spark, data_dir).click_log().read())
+    decoded = decode_records(Dataset(spark, data_dir).click_log().read_for_decoding())
     return with_seller(accepted(decoded)).select(*DECODED_CLICK.names)
 
 

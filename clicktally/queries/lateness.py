@@ -43,7 +43,7 @@ GROUP BY grace_ms"""
 
 def late_loss_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """What zero grace costs each seller, and how much of that its neighbours in the partition caused."""
-    return loss_by_seller(collapse_copies(_clicks(spark, data_dir)))
+    return loss_by_seller(_clicks(spark, data_dir))
 
 
 LATE_LOSS_BY_SELLER_SQL = f"""WITH {ARCHIVED_CLICKS}
@@ -75,7 +75,7 @@ WHERE c.is_late AND s.record_ms > s.arrival_ms GROUP BY ALL"""
 
 def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw record as rejected, without seller, late or counted."""
-    events = decode_events(Dataset(spark, data_dir).click_log().read())
+    events = decode_events(Dataset(spark, data_dir).click_log().read_for_decoding())
     return account_for_records(materialize(events.select(*POSITION.names, "seller_id", "event_ms", "reason")))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.functions import formats
-from clicktally.operators.clicks import archived_clicks, collapse_copies
+from clicktally.operators.clicks import archived_clicks
 from clicktally.operators.codec import decode_rows, encode_counts
 from clicktally.operators.decode import fail_on_rejected
 from clicktally.operators.lateness import count_on_time
@@ -45,7 +45,7 @@ FROM stored_counts"""
 
 def format_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's on-time counts as the records that a counter would have published last."""
-    return encode_counts(count_on_time(collapse_copies(archived_clicks(Dataset(spark, data_dir).click_history()))))
+    return encode_counts(count_on_time(archived_clicks(Dataset(spark, data_dir).click_history())))
 
 
 FORMAT_COUNT_RECORDS_SQL = f"""WITH {sql_views.ARCHIVED_CLICKS}
@@ -64,14 +64,9 @@ WINDOW_KEY_SQL = "SELECT seller_id, window_start, seller_id || '@' || window_sta
 
 def count_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved count's JSON value, and whether an older counter, which escaped nothing, wrote it differently."""
-    value = formats.count_value()
-    return (
-        Dataset(spark, data_dir)
-        .stored_counts()
-        .withColumn("record_value", value)
-        .withColumn("needs_escaping", F.col("record_value") != formats.count_value(escaped=False))
-        .select("seller_id", "window_start", "record_value", "needs_escaping")
-    )
+    value, differs = formats.count_value(), formats.needs_escaping("seller_id")
+    counts = Dataset(spark, data_dir).stored_counts()
+    return counts.select("seller_id", "window_start", value.alias("record_value"), differs.alias("needs_escaping"))
 
 
 COUNT_JSON_SQL = rf"""

@@ -25,7 +25,7 @@ class CrashDrill(Exception):
 
 def resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the counter half way through the log, restart it from what it saved, and return the published counts."""
-    replay, run = Replay.by_offset(Dataset(spark, data_dir).click_log().read()), CounterFolders(spark)
+    replay, run = Replay.by_offset(Dataset(spark, data_dir).click_log()), CounterFolders(spark)
     replay.play(ClickCounter(run.source(replay.log), run.state, run.sinks).start(WITHOUT_PAUSE), slices=1)
     replay.play(ClickCounter(run.source(replay.log), run.state, run.sinks).start(WITHOUT_PAUSE))
     return run.published_counts()
@@ -36,7 +36,7 @@ RESUME_COUNTS_SQL = f"WITH {LOGGED_CLICKS} {ON_TIME_COUNTS}"
 
 def exactly_once_count_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a crash between publishing and saving progress, restart, and audit the count log for repeats."""
-    replay, run = Replay.by_offset(Dataset(spark, data_dir).click_log().read()), CounterFolders(spark)
+    replay, run = Replay.by_offset(Dataset(spark, data_dir).click_log()), CounterFolders(spark)
 
     def publish_then_crash(updates: DataFrame, label: str) -> None:
         deliver(updates, label, run.sinks)

@@ -104,7 +104,8 @@ ARCHIVED_CLICKS = clicks_from(
     "(SELECT *, epoch_ms(record_ts) AS record_ms, epoch_ms(arrival_ts) AS arrival_ms FROM click_history)"
 )
 
-ON_TIME_COUNTS = "SELECT seller_id, count(*) AS count, window_start, window_end FROM clicks WHERE NOT is_late GROUP BY ALL"
+ON_TIME_COUNTS = """
+SELECT seller_id, count(*) AS count, window_start, window_end FROM clicks WHERE NOT is_late GROUP BY ALL"""
 
 _NUMBER = "(0|[1-9][0-9]{0,17})"
 _UPDATE = rf'(?s)^\{{"seller_id":"(.*)","count":{_NUMBER},"window_start":{_NUMBER},"window_end":{_NUMBER}\}}$'

@@ -72,7 +72,7 @@ FROM latest GROUP BY seller_id QUALIFY rank <= 20"""
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once as soon as a seller's published count for a window reaches 10, and return all alerts."""
-    replay, work = Replay.by_offset(Dataset(spark, data_dir).count_log().read()), new_workspace(spark)
+    replay, work = Replay.by_offset(Dataset(spark, data_dir).count_log()), new_workspace(spark)
     alerts = BatchTable(spark, f"{work}/alerts", THRESHOLD_ALERT)
     updates = read_updates(replay.log.read_stream(), escaped=False)
     replay.play(start_threshold_alerts(updates, f"{work}/checkpoint", [alerts.append], trigger=WITHOUT_PAUSE))

@@ -53,7 +53,7 @@ class CounterFolders:
 
 
 def _replay(spark: SparkSession, data_dir: str) -> tuple[Replay, CounterFolders]:
-    return Replay.by_offset(Dataset(spark, data_dir).click_log().read()), CounterFolders(spark)
+    return Replay.by_offset(Dataset(spark, data_dir).click_log()), CounterFolders(spark)
 
 
 def stream_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,10 +161,8 @@ def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_heavy_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the ads with at least 0.2% of the stream's clicks, in state of a fixed size."""
-    run = CounterFolders(spark)
-    source = run.source(Dataset(spark, data_dir).click_log(in_any_order=True))
-    heavy_ads = HeavyAds(spark, run.state)
-    heavy_ads.start(source, UNTIL_CAUGHT_UP).awaitTermination()
+    heavy_ads = HeavyAds(spark, new_workspace(spark))
+    heavy_ads.start(Dataset(spark, data_dir).click_log(in_any_order=True), UNTIL_CAUGHT_UP).awaitTermination()
     return heavy_ads.read()
 
 

@@ -96,9 +96,10 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_seller_clicks(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 14)) -> DataFrame:
-    """Forecast each seller's hourly clicks on ``day`` from the days before, and log the error against a flat rate."""
-    forecast = write_table(forecast_day(_clicks(spark, data_dir), day), f"{new_workspace(spark)}/forecast")
-    errors = forecast_errors(forecast).first()
+    """Forecast each seller's hourly clicks on ``day`` from the days before; report its and a flat rate's error."""
+    work = new_workspace(spark)
+    forecast = write_table(forecast_day(_clicks(spark, data_dir), day), f"{work}/forecast")
+    errors = write_table(forecast_errors(forecast), f"{work}/errors").first()
     logger.info("Squared error on %s: model %s, baseline %s", day, errors.model_error, errors.baseline_error)
     return forecast
 

@@ -1,25 +1,42 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""Spark settings that suit these jobs. The library gives the same results in any session."""
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Streaming state is kept off the heap, and each batch uploads only its changes.
+# Settings that only take effect when a session starts.
+START_UP_SETTINGS = {
+    # A micro-batch runs several queries; their generated code should still be compiled when the next comes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streaming state is kept off the heap, and each batch uploads only its changes.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+QUERY_SETTINGS = {
     # Clicks and counts shuffle as about 20 bytes each, so a megabyte of them is work for several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A join on a busy key is split even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cached rows are read a few times and dropped, so compressing them does not pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
-def build_session(name: str = "clicktally") -> SparkSession:
-    """Start or join a session. Whatever ``spark-submit`` or the cluster has set is left as it is."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not configured.contains(key):
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those ``settings`` that the user or the cluster has not chosen."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def build_session(name: str = "clicktally", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session with all of the above, and with ``settings`` on top."""
+    spark = SparkSession.builder.appName(name).config(map=START_UP_SETTINGS | (settings or {})).getOrCreate()
+    set_defaults(spark, STATE_SETTINGS | QUERY_SETTINGS)
     return spark

@@ -58,6 +58,10 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def children(self, pattern: str) -> list[Folder]:
         """The paths below this one that match a glob pattern, sorted by name."""
         return [Folder(self.spark, status.getPath().toString()) for status in self._matches(pattern)]

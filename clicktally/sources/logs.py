@@ -15,6 +15,8 @@ from clicktally.schemas import CLICK_RECORD
 from clicktally.sources.folders import Folder
 
 _TOPIC_SCHEME = "kafka://"
+_BYTES_WORTH_A_TASK = 512 * 1024
+_BYTES_PER_SPLIT = 4 * 1024 * 1024
 
 
 class Log(ABC):
@@ -32,6 +34,10 @@ class Log(ABC):
     def read(self) -> DataFrame:
         """All records that are in the log now."""
 
+    def read_for_decoding(self) -> DataFrame:
+        """Like ``read``, but split so that costly work on each record uses all cores."""
+        return self.read()
+
     @abstractmethod
     def read_stream(self) -> DataFrame:
         """The records from the earliest on, or from where the query's checkpoint stands."""
@@ -45,7 +51,10 @@ class Log(ABC):
         """
 
     def forward(self, records: DataFrame, label: str) -> None:
-        """Add whole records of another log, keeping their positions and times if this kind of log can."""
+        """Add whole records of another log, keeping their positions and times if this kind of log can.
+
+        A log is either forwarded to or appended to, since the two number their records independently.
+        """
         self.append(records, label)
 
 
@@ -78,6 +87,14 @@ class FolderLog(Log):
     def read(self) -> DataFrame:
         return self._folder.read(self.schema)
 
+    def read_for_decoding(self) -> DataFrame:
+        # Spark splits files by their size, so a small, well compressed log would go to one or two tasks.
+        cores, size = self.spark.sparkContext.defaultParallelism, self._folder.size()
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        if tasks <= max(1, size // _BYTES_PER_SPLIT):
+            return self.read()
+        return self.read().repartition(tasks, "record_offset")
+
     def read_stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **self._stream_options)
         return reader.parquet(self._folder.path)

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clicktally.sources.folders import Folder
-from clicktally.sources.logs import FolderLog
-from clicktally.sources.workspace import new_workspace
+from clicktally.sources.logs import FolderLog, Log
+from clicktally.sources.workspace import materialize, new_workspace
 
 
 class Replay:
@@ -33,12 +33,13 @@ class Replay:
         self.log = FolderLog(spark, self._live.path, schema).create()
 
     @classmethod
-    def by_offset(cls, records: DataFrame, slices: int = 2) -> Replay:
+    def by_offset(cls, archive: Log, slices: int = 2) -> Replay:
         """Cut the offset range of every partition into ``slices`` equal parts."""
         offset = F.col("record_offset").cast("double")
-        bounds = records.groupBy("partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
+        bounds = archive.read().groupBy("partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
         share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-        return cls(records.join(bounds, "partition_id", "left"), records.schema, F.floor(share * slices))
+        records = archive.read_for_decoding().join(materialize(bounds), "partition_id", "left")
+        return cls(records, archive.schema, F.floor(share * slices))
 
     @classmethod
     def by_time(cls, rows: DataFrame, time_ms: Column, slices: int = 2) -> Replay:

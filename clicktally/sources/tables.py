@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ class DailyTable:
         self._folder = Folder(spark, path)
         self.schema = schema
         self._time = time
-        self._own_days: dict[date, OwnFolder] = {}
-        self._replaced: list[list[OwnFolder]] = []
+        self._own_days: dict[str, OwnFolder] = {}
+        self._replaced: list[dict[str, OwnFolder]] = []
 
     def _day(self) -> Column:
         """Times beyond the calendar go to its first or last day."""
@@ -81,7 +80,7 @@ class DailyTable:
         """Make ``rows`` the whole content of their days. The days in ``also`` are replaced even by nothing."""
         last = self._folder.last_child("version=*")
         number = int(last.value.partition("-")[0]) + 1 if last else 0
-        version = self._folder / f"version={number:010d}-{label or uuid4().hex}"
+        version = self._folder / f"version={number:010d}-{label or ''}"
 
         def write(path: str) -> None:
             dated = rows.select(*self.schema.names, self._day())
@@ -89,17 +88,21 @@ class DailyTable:
             for day in also:
                 Folder(rows.sparkSession, f"{path}/{self.DAY}={day}").create()
 
-        self._retire_replaced_days(version.publish(write))
+        published = version.publish(write)
+        if published is None:
+            raise FileExistsError(f"another job wrote {version.path} at the same time")
+        self._retire_replaced_days(published)
 
     def _retire_replaced_days(self, version: OwnFolder) -> None:
-        written = {
-            date.fromisoformat(day.value): version / day.name for day in version.folder.children(f"{self.DAY}=*")
-        }
-        self._replaced.append([self._own_days[day] for day in written if day in self._own_days])
-        self._own_days.update(written)
+        """Remove the days that this run wrote and has long since replaced, and unlabelled versions left empty."""
+        written = [day.name for day in version.folder.children(f"{self.DAY}=*")]
+        self._replaced.append({day: self._own_days[day] for day in written if day in self._own_days})
+        self._own_days.update(dict.fromkeys(written, version))
         if len(self._replaced) > RETAINED_WRITES:
-            for day in self._replaced.pop(0):
-                day.remove()
+            for day, old in self._replaced.pop(0).items():
+                (old / day).remove()
+                if old.folder.name.endswith("-") and old.folder.last_child(f"{self.DAY}=*") is None:
+                    old.remove()
 
 
 class SnapshotTable:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktally.operators.clicks import decode_events, logged_clicks
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_windows
 from clicktally.schemas import LONG, TEXT, schema_of
+from clicktally.sources.logs import Log
 from clicktally.sources.tables import SnapshotTable
-from clicktally.streaming.clocked import ClickSource
-from clicktally.streaming.intake import click_stream
 from clicktally.streaming.running import EVERY_SECOND, Sink, Trigger, deliver, start_batches
-from clicktally.streaming.state import StateFolder
 
 
 def start_watermark_counter(
@@ -30,12 +29,13 @@ def start_watermark_counter(
     how the stream is cut. Closed windows leave the state.
     """
     size, step, delay = (f"{ms} milliseconds" for ms in (windows.size_ms, windows.step_ms, windows.grace_ms))
+    bounds = [F.unix_millis(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
     counts = (
         clicks.select("seller_id", F.timestamp_millis("event_ms").alias("event_time"))
         .withWatermark("event_time", delay)
         .groupBy("seller_id", F.window("event_time", size, step))
         .count()
-        .select("seller_id", "count", *[F.unix_millis(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")])
+        .select("seller_id", "count", *bounds)
     )
     return _publish_changes(counts, checkpoint, sinks, trigger)
 
@@ -67,21 +67,21 @@ class HeavyAds:
     _COUNTERS_PER_SHARE = 16
 
     def __init__(self, spark: SparkSession, state: str, share: float = 0.002):
-        self._state = StateFolder(spark, state)
-        self._checkpoint = self._state.path_of("checkpoint")
-        self._ads = SnapshotTable(spark, self._state.path_of("ads"), self._SCHEMA)
+        self._checkpoint = f"{state}/checkpoint"
+        self._ads = SnapshotTable(spark, f"{state}/ads", self._SCHEMA)
         self._share = share
 
     def read(self) -> DataFrame:
         """The list after the newest micro-batch."""
         return self._ads.read()
 
-    def start(self, source: ClickSource, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+    def start(self, source: Log, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+        """Follow a raw click log. Bad records are no clicks; keeping them is left to the ingest."""
         candidates, counters = ceil(2 / self._share), ceil(self._COUNTERS_PER_SHARE / self._share)
         ad = F.to_json(F.struct("seller_id", "ad_id"))
         sketch = F.call_function("approx_top_k", ad, F.lit(candidates), F.lit(counters))
         heavy = (
-            click_stream(source, self._state, ("seller_id", "ad_id"))
+            logged_clicks(decode_events(source.read_stream(), ("seller_id", "ad_id")))
             .where(F.col("ad_id").isNotNull())
             .agg(sketch.alias("top"), F.count("*").alias("clicks"))
             .select("clicks", F.inline("top"))

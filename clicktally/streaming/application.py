@@ -44,7 +44,8 @@ def start_counting(
     folder = StateFolder(source.log.spark, state)
     folder.claim(source.settings(lateness.value, windows))
     start_counter = start_watermark_counter if lateness is Lateness.WATERMARK else start_keeping_counter
-    stages = [lambda: start_counter(click_stream(source, folder), folder.path_of("checkpoint"), sinks, windows, trigger)]
+    checkpoint = folder.path_of("checkpoint")
+    stages = [lambda: start_counter(click_stream(source, folder), checkpoint, sinks, windows, trigger)]
     if source.quarantine is not None:
         stages.append(lambda: start_quarantine(source, folder, trigger))
     return _start_all(stages)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktally.actions import side_by_side
-from clicktally.operators.clicks import TimeSource, decode_events, logged_clicks
+from clicktally.actions import cached, side_by_side
+from clicktally.operators.clicks import TimeSource, decode_events, logged_clicks, with_seller
 from clicktally.operators.decode import rejected, require_valid
-from clicktally.operators.lateness import with_stream_time
+from clicktally.operators.lateness import mark_late, time_slot, with_stream_time
 from clicktally.operators.windows import Windows
 from clicktally.sources.batches import Quarantine
 from clicktally.sources.logs import Log
@@ -24,14 +24,20 @@ class ClickSource:
     """A click log and how to read it.
 
     Without a ``quarantine``, a bad record fails its micro-batch before anything is written, and again
-    after every restart. ``partitions`` is how many the log is known to have: nothing is released until
-    that many have delivered a click.
+    after every restart. ``partitions`` is how many the log is known to have, seen yet or not. A partition
+    without a click in ``idle_batches`` micro-batches stops keeping windows in the working state; they are
+    fetched back if it turns out to need them.
     """
 
     log: Log
     quarantine: Quarantine | None = None
     time: TimeSource = TimeSource.RECORD
     partitions: int = 0
+    idle_batches: int = 300
+
+    def __post_init__(self) -> None:
+        if self.idle_batches < 1:
+            raise ValueError("a partition can be idle only after at least one micro-batch")
 
     def events(self, state: StateFolder, fields: Sequence[str]) -> DataFrame:
         """The stream of decoded records, from the offsets chosen at the last reset of ``state``."""
@@ -40,35 +46,56 @@ class ClickSource:
     def settings(self, job: str, windows: Windows) -> str:
         """Names everything that a job's saved state depends on."""
         shape = f"size{windows.size_ms}_advance{windows.step_ms}_grace{windows.grace_ms}"
-        return f"{job}_{shape}_by_{TimeSource(self.time).value}_time"
+        return f"{job}_{shape}_by_{TimeSource(self.time).value}_time_idle{self.idle_batches}"
 
 
 @dataclass(frozen=True)
 class ClockedBatch:
-    """The clicks of a micro-batch, each with its ``stream_time_ms``, and where the clocks stand after it."""
+    """A micro-batch of clicks, and the partition clocks before and after it."""
 
     number: int
     label: str
     clicks: DataFrame
-    clocks: DataFrame
+    pace: DataFrame
+    before: DataFrame
+    after: DataFrame
     slowest_ms: int | None
     """The time that every partition has reached, if all have a clock."""
+    slowest_active_ms: int | None
+    """The time that the partitions with recent clicks have reached."""
     newcomer_ms: int | None
-    """The earliest click of the partitions that had none before this batch, if there are such."""
+    """The time from which the partitions that were new or idle go on in this batch, if there are such."""
+
+    def marked_clicks(self, windows: Windows) -> DataFrame:
+        """The clicks as ``mark_late`` gives them, for the job's own ``windows``."""
+        carried = self._saved_clocks().select("partition_id", time_slot(windows), F.col("record_offset").alias("first"))
+        return mark_late(self.clicks, windows, pace=self.pace.unionByName(carried))
+
+    def timed_clicks(self) -> DataFrame:
+        """The clicks with their ``stream_time_ms``."""
+        sequence = self.clicks.unionByName(self._saved_clocks(), allowMissingColumns=True)
+        return with_seller(with_stream_time(sequence))
+
+    def _saved_clocks(self) -> DataFrame:
+        """Each saved clock as a click without a seller, just ahead of the new ones."""
+        offset, time = (F.col("next_offset") - 1).alias("record_offset"), F.col("stream_time_ms").alias("event_ms")
+        return self.before.select("partition_id", offset, time).dropna()
 
 
 class ClockedJob(ABC):
-    """A streaming job that sees each click with the time of its partition's clock.
+    """A streaming job that judges each click by its partition's clock.
 
     Micro-batches must take each partition in offset order. The order within a batch does not matter.
     """
 
-    def __init__(self, source: ClickSource, state: str, settings: str, fields: Sequence[str] = ("seller_id",)):
+    _NAME: str
+    _FIELDS: Sequence[str] = ("seller_id",)
+
+    def __init__(self, source: ClickSource, state: str, windows: Windows):
         self._source = source
         self._spark = source.log.spark
         self._state = StateFolder(self._spark, state)
-        self._settings = settings
-        self._fields = fields
+        self._windows = windows
         self._checkpoint = self._state.path_of("checkpoint")
         self._clocks = self._state.clocks()
 
@@ -80,45 +107,68 @@ class ClockedJob(ABC):
         """Run from the saved progress, or from the earliest record if there is none."""
         if self._checkpoint != self._state.path_of("checkpoint"):
             raise ValueError("the state was reset after this job was made; make the job again")
-        self._state.claim(self._settings)
-        return start_batches(self._source.events(self._state, self._fields), self._checkpoint, self._handle, trigger)
+        self._state.claim(self._source.settings(self._NAME, self._windows))
+        return start_batches(self._source.events(self._state, self._FIELDS), self._checkpoint, self._handle, trigger)
 
     def _handle(self, batch: MicroBatch) -> None:
         events, quarantine = batch.rows, self._source.quarantine
-        before = self._clocks.read(batch.number - 1)
-        after = _advance_clocks(before, events)
-        summary = _summarize(after)
-        if summary.rewound is not None:
-            raise ValueError(f"partition {summary.rewound} delivered a record below an offset that was already read")
-        if summary.rejected and quarantine is None:
-            require_valid(events)
-        all_running = summary.running >= max(summary.partitions, self._source.partitions)
-
-        def process() -> None:
-            clicks = _continue_clocks(before, logged_clicks(events))
-            slowest_ms = summary.slowest_ms if all_running else None
-            self._process(ClockedBatch(batch.number, batch.label, clicks, after, slowest_ms, summary.newcomer_ms))
-
-        def set_aside() -> None:
+        with cached(_reduce_to_slots(events, self._windows)) as slots:
+            before = self._clocks.read(batch.number - 1)
+            after = _advance_clocks(before, slots, self._source.idle_batches)
+            summary = _summarize(after)
+            if summary.rewound is not None:
+                raise ValueError(f"partition {summary.rewound} has a record below an offset that was already read")
+            if summary.rejected and quarantine is None:
+                require_valid(events)
+            all_running = summary.running >= max(summary.partitions, self._source.partitions)
+            clocked = ClockedBatch(
+                number=batch.number,
+                label=batch.label,
+                clicks=logged_clicks(events),
+                pace=slots.select("partition_id", "slot", "first").dropna(),
+                before=before,
+                after=after,
+                slowest_ms=summary.slowest_ms if all_running else None,
+                slowest_active_ms=summary.slowest_active_ms,
+                newcomer_ms=summary.newcomer_ms,
+            )
+            steps = [lambda: self._process(clocked), lambda: self._clocks.save(after, batch.number)]
             if summary.rejected:
-                quarantine.add(rejected(events), batch.label)
+                steps.append(lambda: quarantine.add(rejected(events), batch.label))
+            side_by_side(events.sparkSession, *steps)
 
-        side_by_side(events.sparkSession, process, set_aside, lambda: self._clocks.save(after, batch.number))
 
+def _reduce_to_slots(events: DataFrame, windows: Windows) -> DataFrame:
+    """The pace of each partition's clock, with a null ``slot`` for the records that are no clicks."""
+    is_click = F.col("reason").isNull() & F.col("seller_id").isNotNull()
+    return (
+        events.withColumn("event_ms", F.when(is_click, F.col("event_ms")))
+        .groupBy("partition_id", time_slot(windows))
+        .agg(
+            F.min("record_offset").alias("first"),
+            F.max("record_offset").alias("last"),
+            F.max("event_ms").alias("newest_ms"),
+            F.count("reason").alias("rejected"),
+        )
+    )
 
-def _advance_clocks(before: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per partition: its clock and position after ``events``, and what was notable on the way."""
-    click_ms = F.when(F.col("reason").isNull() & F.col("seller_id").isNotNull(), F.col("event_ms"))
+
+def _advance_clocks(before: DataFrame, slots: DataFrame, idle_batches: int) -> DataFrame:
+    """One row per partition: its clock and position after the batch, and what was notable on the way."""
+    clock_before, quiet_before, has_clicks = F.max("stream_time_ms"), F.max("quiet_batches"), F.count("slot") > 0
+    is_newcomer = has_clicks & (clock_before.isNull() | (quiet_before >= idle_batches))
     return (
-        events.unionByName(before, allowMissingColumns=True)
+        slots.unionByName(before, allowMissingColumns=True)
         .groupBy("partition_id")
         .agg(
-            F.greatest(F.max("next_offset"), F.max("record_offset") + 1).alias("next_offset"),
-            F.greatest(F.max("stream_time_ms"), F.max(click_ms)).alias("stream_time_ms"),
-            F.when(F.max("stream_time_ms").isNull(), F.min(click_ms)).alias("newcomer_ms"),
-            (F.min("record_offset") < F.max("next_offset")).alias("rewound"),
-            F.count("reason").alias("rejected"),
+            F.greatest(F.max("next_offset"), F.max("last") + 1).alias("next_offset"),
+            F.greatest(clock_before, F.max("newest_ms")).alias("stream_time_ms"),
+            F.when(has_clicks, 0).otherwise(quiet_before + 1).alias("quiet_batches"),
+            F.when(is_newcomer, F.greatest(clock_before, F.min("slot"))).alias("newcomer_ms"),
+            (F.min("first") < F.max("next_offset")).alias("rewound"),
+            F.sum("rejected").alias("rejected"),
         )
+        .withColumn("active_ms", F.when(F.col("quiet_batches") < idle_batches, F.col("stream_time_ms")))
     )
 
 
@@ -127,15 +177,8 @@ def _summarize(clocks: DataFrame) -> Row:
         F.count("*").alias("partitions"),
         F.count("stream_time_ms").alias("running"),
         F.min("stream_time_ms").alias("slowest_ms"),
+        F.min("active_ms").alias("slowest_active_ms"),
         F.min("newcomer_ms").alias("newcomer_ms"),
         F.min(F.when(F.col("rewound"), F.col("partition_id"))).alias("rewound"),
         F.sum("rejected").alias("rejected"),
     ).first()
-
-
-def _continue_clocks(before: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Each saved clock enters the sequence as a click without a seller, just ahead of the new ones."""
-    saved = before.select(
-        "partition_id", (F.col("next_offset") - 1).alias("record_offset"), F.col("stream_time_ms").alias("event_ms")
-    )
-    return with_stream_time(clicks.unionByName(saved, allowMissingColumns=True)).where(F.col("seller_id").isNotNull())

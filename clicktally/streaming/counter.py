@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.actions import cached, side_by_side
-from clicktally.operators.lateness import judge_lateness, on_time
+from clicktally.operators.lateness import on_time
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_assigned
 from clicktally.schemas import BOOLEAN, CLICK, LONG, WINDOW_COUNT, schema_of
 from clicktally.sources.tables import SnapshotTable
@@ -24,7 +24,7 @@ _SEEN_CLICK = schema_of(CLICK, event_ms=LONG, window_start=LONG, window_end=LONG
 
 def _counted(batch: ClockedBatch, windows: Windows) -> DataFrame:
     """A row for each click and window in which it counts. Windows start in 1970 at the earliest."""
-    return on_time(judge_lateness(batch.clicks, windows)).where(F.col("window_start") >= 0)
+    return on_time(batch.marked_clicks(windows)).where(F.col("window_start") >= 0)
 
 
 def _saved_counts(spark: SparkSession, state: StateFolder) -> WindowTable:
@@ -39,19 +39,17 @@ class ClickCounter(ClockedJob):
     """
 
     _NAME = "counts"
-    _FIELDS = ("seller_id",)
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
-        super().__init__(source, state, source.settings(self._NAME, windows), self._FIELDS)
+        super().__init__(source, state, windows)
         self._sinks = sinks
-        self._windows = windows
         self._counts = _saved_counts(self._spark, self._state)
 
     def _process(self, batch: ClockedBatch) -> None:
         self._count(batch, _counted(batch, self._windows))
 
     def _count(self, batch: ClockedBatch, clicks: DataFrame) -> None:
-        rescued = (F.col("stream_time_ms") >= F.col("window_end")).cast("long")
+        rescued = F.col("past_end").cast("long")
         added = clicks.select("partition_id", *_WINDOW, F.col("copies").alias("count"), rescued.alias("rescued"))
         sums = [F.sum("count").alias("count"), F.sum("rescued").alias("rescued"), F.max("changed").alias("changed")]
 
@@ -59,7 +57,7 @@ class ClickCounter(ClockedJob):
             both = saved.drop("changed").unionByName(added.withColumn("changed", F.lit(True)), allowMissingColumns=True)
             return both.groupBy("partition_id", *_WINDOW).agg(*sums).withColumn("closes_ms", self._windows.closes_at())
 
-        self._counts.advance(batch.number, merge, close_up_to=batch.slowest_ms, reopen_from=batch.newcomer_ms)
+        self._counts.advance(batch.number, merge, close_up_to=batch.slowest_active_ms, reopen_from=batch.newcomer_ms)
         totals = self._counts.handled_in(batch.number).groupBy(*_WINDOW).agg(*sums)
         deliver(totals.where("changed").select(*COUNT_UPDATE.names), batch.label, self._sinks)
 
@@ -85,7 +83,7 @@ class DistinctClickCounter(ClickCounter):
             _counted(batch, self._windows)
             .unionByName(known, allowMissingColumns=True)
             .groupBy(*_SEEN_CLICK.names)
-            .agg(*[F.min(name).alias(name) for name in ("partition_id", "stream_time_ms", "copies", "known")])
+            .agg(*[F.min(name).alias(name) for name in ("partition_id", "past_end", "copies", "known")])
         )
         still_open = F.coalesce(self._windows.closes_at() > F.lit(batch.slowest_ms), F.lit(True))
         with cached(distinct):
@@ -102,16 +100,17 @@ class FinalCounter(ClockedJob):
     The rows have the columns of ``PARTITION_COUNT``. The end of the input closes nothing.
     """
 
+    _NAME = "final_counts"
+
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
-        super().__init__(source, state, source.settings("final_counts", windows))
+        super().__init__(source, state, windows)
         self._sinks = sinks
-        self._windows = windows
         self._open = SnapshotTable(self._spark, self._state.path_of("open"), PARTITION_COUNT)
 
     def _process(self, batch: ClockedBatch) -> None:
         saved = self._open.read(batch.number - 1).withColumnRenamed("count", "copies")
         both = _counted(batch, self._windows).unionByName(saved, allowMissingColumns=True)
-        counts = count_assigned(both, ["partition_id", "seller_id"]).join(batch.clocks, "partition_id", "left")
+        counts = count_assigned(both, ["partition_id", "seller_id"]).join(batch.after, "partition_id", "left")
         closed = (self._windows.closes_at() <= F.col("stream_time_ms")).alias("closed")
         with cached(counts.select(*PARTITION_COUNT.names, closed)) as counts:
             side_by_side(
@@ -129,8 +128,10 @@ def open_windows(spark: SparkSession, state: str) -> DataFrame:
     folder = StateFolder(spark, state)
     counts, clocks = _saved_counts(spark, folder), folder.clocks()
     number = min(counts.last_batch(), clocks.last_batch())
+    slowest_ms = clocks.read(number).agg(F.min("stream_time_ms")).first()[0]
     return (
-        counts.handled_in(number)
+        counts.read(number)
+        .where(F.col("closes_ms") > F.lit(slowest_ms))
         .join(clocks.read(number), "partition_id")
         .where(F.col("closes_ms") > F.col("stream_time_ms"))
         .select(*PARTITION_COUNT.names, "stream_time_ms")

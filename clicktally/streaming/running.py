@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.actions import cached, side_by_side
+from clicktally.session import QUERY_SETTINGS, set_defaults
 
 Trigger = Mapping[str, object]
 
@@ -42,12 +43,14 @@ def start_batches(
     renamed = stream.toDF(*[f"_{name}" for name in stream.columns])
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        own_session = batch.sparkSession
+        set_defaults(own_session, QUERY_SETTINGS)
+        query_id = own_session.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch.toDF(*stream.columns)) as rows:
-            if mode != "append":
-                # Spark saves an aggregate's state as its rows are read, and a retried sink may skip them.
-                rows.write.format("noop").mode("append").save()
-            handle(MicroBatch(rows, number, f"{query_id}-{number:010d}"))
+            # Spark saves an aggregate's state as its rows are read, which a sink skips when it is retried.
+            size = None if mode == "append" else rows.count()
+            if mode != "update" or size:
+                handle(MicroBatch(rows, number, f"{query_id}-{number:010d}"))
 
     writer = renamed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()

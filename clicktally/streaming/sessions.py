@@ -18,8 +18,10 @@ class SessionTracker(ClockedJob):
     once every clock is more than two gaps past its end, and it leaves the working state.
     """
 
+    _NAME = "sessions"
+
     def __init__(self, source: ClickSource, state: str, gap_ms: int = SESSION_GAP_MS):
-        super().__init__(source, state, source.settings("sessions", Windows(gap_ms)))
+        super().__init__(source, state, Windows(gap_ms))
         self._gap_ms = gap_ms
         closes_at = F.col("session_end") + 2 * gap_ms + 1
         self._sessions = WindowTable(self._spark, self._state.path_of("sessions"), _SESSION, closes_at)
@@ -29,10 +31,10 @@ class SessionTracker(ClockedJob):
         return self._sessions.read()
 
     def _process(self, batch: ClockedBatch) -> None:
-        clicks = batch.clicks.where(F.col("stream_time_ms") - F.col("event_ms") <= self._gap_ms)
+        clicks = batch.timed_clicks().where(F.col("stream_time_ms") - F.col("event_ms") <= self._gap_ms)
         self._sessions.advance(
             batch.number,
             lambda earlier: count_sessions(clicks, self._gap_ms, earlier),
-            close_up_to=batch.slowest_ms,
+            close_up_to=batch.slowest_active_ms,
             reopen_from=batch.newcomer_ms,
         )

@@ -16,7 +16,7 @@ from clicktally.schemas import LONG, NEXT_OFFSET, schema_of
 from clicktally.sources.folders import Folder, empty_frame
 from clicktally.sources.tables import SnapshotTable
 
-CLOCKS = schema_of(NEXT_OFFSET, stream_time_ms=LONG)
+CLOCKS = schema_of(NEXT_OFFSET, stream_time_ms=LONG, quiet_batches=LONG)
 
 
 class StateFolder:
@@ -39,7 +39,7 @@ class StateFolder:
         return (self._current() / name).path
 
     def clocks(self) -> SnapshotTable:
-        """Each partition's next offset and stream time; the time is null until it has had a click."""
+        """Each partition's next offset, stream time, and the number of micro-batches since its last click."""
         return SnapshotTable(self._root.spark, self.path_of("clocks"), CLOCKS)
 
     def reset(self, start_offsets: DataFrame | None = None) -> None:
@@ -74,8 +74,8 @@ class WindowTable(SnapshotTable):
     """All windows or sessions of a job. Only the open ones pass from one micro-batch to the next.
 
     Rows that close are left behind in that batch's ``status=closed`` folder and are not read again
-    by the job, with one exception. A partition that delivers its first click long after the others
-    may still add to them. They are then carried on, and ``status=reopened`` cancels their closing.
+    by the job, with one exception. A partition that is new or was idle may be behind the others and still
+    add to them. They are then carried on, and ``status=reopened`` cancels their closing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, closes_at: Column):
@@ -92,7 +92,8 @@ class WindowTable(SnapshotTable):
             reopened = self._closed(number - 1, self._closes_at > reopen_from)
         status = F.when(self._closes_at <= F.lit(close_up_to), "closed").otherwise("open")
         merged = merge(rows.unionByName(reopened)).select(*self.schema.names, status.alias("status"))
-        snapshot = self._publish(merged.unionByName(reopened.withColumn("status", F.lit("reopened"))), number, ["status"])
+        cancelled = reopened.withColumn("status", F.lit("reopened"))
+        snapshot = self._publish(merged.unionByName(cancelled), number, ["status"])
         self._retire_later(snapshot and snapshot / "status=open")
 
     def handled_in(self, number: int) -> DataFrame:

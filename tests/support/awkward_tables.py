@@ -108,7 +108,8 @@ def _count_records(random: Random) -> list[tuple]:
         for offset in _offsets(random, 250):
             start = _window_start(random)
             ms = start + random.choice([0, 1_000, 4_999, DAY_MS])
-            *place, key, value = count_record(partition, offset, random.choice(SELLERS), start, random.randrange(14), ms)
+            seller, count = random.choice(SELLERS), random.randrange(14)
+            *place, key, value = count_record(partition, offset, seller, start, count, ms)
             faults = [
                 (None, value),
                 ("x" + key, value),

@@ -40,7 +40,7 @@ def _time(value: object) -> int | None:
         return 0
     if not isinstance(value, Number) and not (isinstance(value, str) and re.fullmatch("-?[0-9]+", value)):
         return None
-    # Decimal refuses enormous exponents, which a float rounds to zero or infinity.
+    # Decimal refuses enormous exponents, which a float turns into zero or infinity.
     number = Decimal(value) if 0.5 < abs(float(value)) < 1e20 else float(value)
     return int(number) if -(2**63) - 1 < number < 2**63 else None
 

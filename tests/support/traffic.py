@@ -20,8 +20,10 @@ def disordered_clicks(seed: int = 0, partitions: int = 3, each: int = 90) -> lis
 
 def _in_step(clicks: list[Click]) -> list[list[Click]]:
     """Every batch has a third of every partition."""
-    partitions = _by_partition(clicks)
-    return [[click for own in partitions for click in own[len(own) * i // 3 : len(own) * (i + 1) // 3]] for i in range(3)]
+    return [
+        [click for own in _by_partition(clicks) for place, click in enumerate(own) if 3 * place // len(own) == third]
+        for third in range(3)
+    ]
 
 
 def _by_partition(clicks: list[Click]) -> list[list[Click]]:

@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 
+from clicktally.operators.blocked import as_of, greatest_of, least_of, running, sum_of
 from clicktally.operators.changelog import deltas
 from clicktally.operators.competitors import connected_components
 from clicktally.operators.offsets import find_gaps
-from clicktally.operators.ordered import as_of, greatest_of, least_of, running, sum_of
 from clicktally.operators.series import smooth
 from clicktally.schemas import POSITION, WINDOW_COUNT, schema_of
 from tests.support.compare import assert_rows

@@ -11,7 +11,6 @@ from clicktally.operators.traffic import estimate_active_sellers, estimate_pages
 from clicktally.queries import recovery, stream_counts, traffic
 from clicktally.queries.sql_views import ARCHIVED_CLICKS, LOGGED_CLICKS, day_of
 from clicktally.streaming.aggregates import HeavyAds
-from clicktally.streaming.clocked import ClickSource
 from clicktally.streaming.running import UNTIL_CAUGHT_UP
 from tests.support.compare import counts_of, rows_of, run_sql
 from tests.support.rows import Click, GrowingLog
@@ -90,7 +89,7 @@ def test_heavy_ads_among_far_more_ads_than_the_sketch_holds(spark, work):
         exact.update(("A", ad) for ad in ads)
         log.add(Click(partition, offset, 0, ad=ad) for offset, ad in enumerate(ads))
         heavy_ads = HeavyAds(spark, f"{work}/state", share=0.02)
-        query = heavy_ads.start(ClickSource(log), UNTIL_CAUGHT_UP)
+        query = heavy_ads.start(log, UNTIL_CAUGHT_UP)
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].numRowsTotal == 1
         _assert_heavy_hitters(heavy_ads.read(), exact, share=0.02)

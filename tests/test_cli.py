@@ -59,12 +59,14 @@ def test_count_log_commands(spark, work, run):
         "publish-counts --counts @stored --sink @log",
         "monitor --source @log --sink @copy --report @report --state @monitor --until-caught-up",
         "alert --source @copy --output @alerts --state @alerting --until-caught-up",
+        "leaderboard --source @copy --state @ranking --until-caught-up",
         "repair --source @copy --output @repaired --quarantine @bad",
         "compact --source @repaired --output @compacted --quarantine @bad",
         "materialize --source @compacted --name from_command_line --output @latest --quarantine @bad",
     ):
         assert run(line) == 0, line
-    assert counts_of(spark.table("from_command_line")) == counts_of(spark.read.parquet(f"{work}/alerts")) == {("A", 0): 12}
+    assert counts_of(spark.table("from_command_line")) == {("A", 0): 12}
+    assert counts_of(spark.read.parquet(f"{work}/alerts")) == {("A", 0): 12}
 
 
 def test_click_log_and_archive_commands(spark, work, run, awkward_dir):
@@ -74,6 +76,10 @@ def test_click_log_and_archive_commands(spark, work, run, awkward_dir):
         "land --source @log --output @landed --state @landing --until-caught-up",
         "ingest --source @landed --clicks @clicks --quarantine @bad --state @ingest --until-caught-up",
         "recover --clicks @clicks --quarantine @bad",
+        "count-final --source @log --output @finals --quarantine @bad2 --state @closing --until-caught-up",
+        "sessions --source @log --quarantine @bad3 --state @sessions --until-caught-up",
+        "heavy-ads --source @log --state @sketch --until-caught-up",
+        "silences --archive @archive --state @watch --until-caught-up",
         "backfill --archive @archive --table @table --first 1970-01-01 --last 1970-01-01",
         "add-hours --archive @archive --table @hours --load-id first",
         f"query --name offset_gaps --data {awkward_dir} --output @gaps",

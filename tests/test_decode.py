@@ -124,7 +124,8 @@ def test_event_time_comes_from_the_record_unless_the_payload_is_chosen(spark):
     records = _records(spark, [b'{"timestamp":99}', b'{"timestamp":-1}'], ms=5)
 
     def times(source):
-        return [(row.event_ms, row.reason) for row in decode_events(records, time=source).orderBy("record_offset").collect()]
+        events = decode_events(records, time=source).orderBy("record_offset")
+        return [(row.event_ms, row.reason) for row in events.collect()]
 
     assert times(TimeSource.RECORD) == [(5, None), (5, None)]
     assert times(TimeSource.PAYLOAD) == [(99, None), (-1, "negative_time")]

@@ -74,7 +74,8 @@ def test_each_distinct_rhythm_gets_a_cluster_when_there_are_few(spark, peaks):
     rows = [Click(0, 0, peak * HOUR_MS, f"seller{index}").archived() for index, peak in enumerate(peaks)]
     result = cluster_rhythms(_clicks(spark, rows), min_clicks=1).collect()
     assert len(result) == len(peaks)
-    assert len({row.cluster for row in result}) == len({(row.peak_hour, row.cluster) for row in result}) == len(set(peaks))
+    assert len({row.cluster for row in result}) == len(set(peaks))
+    assert len({(row.peak_hour, row.cluster) for row in result}) == len(set(peaks))
 
 
 def test_floods_and_delayed_replays_stand_out_against_each_sellers_own_habits(spark):
@@ -99,6 +100,7 @@ def test_floods_and_delayed_replays_stand_out_against_each_sellers_own_habits(sp
 
 def test_every_window_gets_a_finite_score(spark, data_dir):
     scores = traffic.score_click_anomalies(spark, data_dir).collect()
-    assert [(sum(row["count"] for row in scores),)] == run_sql(data_dir, "SELECT count(seller_id) FROM click_history")[1]
+    _, [(clicks,)] = run_sql(data_dir, "SELECT count(seller_id) FROM click_history")
+    assert sum(row["count"] for row in scores) == clicks
     assert all(0 <= row.score < np.inf for row in scores)
     assert np.mean([row.suspicious for row in scores]) < 0.05

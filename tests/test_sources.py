@@ -16,7 +16,7 @@ from clicktally.sources.tables import DailyTable, SnapshotTable
 from clicktally.sources.workspace import new_workspace
 from clicktally.streaming.running import WITHOUT_PAUSE, start_batches
 from tests.support.compare import assert_rows, rows_of
-from tests.support.rows import files_in, frame
+from tests.support.rows import GrowingLog, files_in, frame
 from tests.support.traffic import disordered_clicks
 
 TIMED = schema_of(ms=LONG, value=LONG)
@@ -96,12 +96,12 @@ def test_tables_remove_their_own_old_files_but_not_those_of_another_run(spark, w
 
 def test_a_replay_delivers_every_partition_whole_and_in_order(spark, work):
     clicks, batches = disordered_clicks(), []
-    replay = Replay.by_offset(frame(spark, [click.record() for click in reversed(clicks)], CLICK_RECORD), slices=3)
+    replay = Replay.by_offset(GrowingLog(spark, f"{work}/log").add(reversed(clicks)), slices=3)
 
     def keep(batch):
         batches.append(rows_of(batch.rows.select("partition_id", "record_offset")))
 
-    replay.play(start_batches(replay.log.read_stream(), work, keep, WITHOUT_PAUSE))
+    replay.play(start_batches(replay.log.read_stream(), f"{work}/state", keep, WITHOUT_PAUSE))
     delivered = [position for batch in batches for position in sorted(batch)]
     assert len(batches) == 3
     assert sorted(delivered, key=lambda position: position[0]) == [click[:2] for click in clicks]

@@ -121,7 +121,8 @@ def test_bad_records_and_null_sellers_close_no_window(spark, app, work, lateness
     app.clicks.add([record(0, 0, 99_000, b"{", "key"), Click(0, 1, 99_000, None), Click(0, 2, 1)])
     finish(*app.start(lateness=lateness))
     assert app.published() == {("A", 0): 1}
-    assert_rows(app.source.quarantine.read().select("record_key", "record_value", "reason"), [("key", b"{", "malformed")])
+    set_aside = app.source.quarantine.read().select("record_key", "record_value", "reason")
+    assert_rows(set_aside, [("key", b"{", "malformed")])
 
 
 def test_records_out_of_offset_order_fail_the_counter(app):
@@ -139,6 +140,17 @@ def test_a_window_leaves_the_state_when_every_partition_has_passed_its_grace(spa
     assert_rows(current_counts(spark, app.state).where("window_start = 0"), [("A", 2, 0, 5_000, 1)])
 
 
+def test_an_idle_partition_holds_no_state_back_and_loses_nothing(spark, app):
+    app.source = ClickSource(app.clicks, idle_batches=1)
+    app.run([Click(0, 0, 0), Click(1, 0, 1)], [Click(0, 1, 5_000), Click(0, 2, 60_000)])
+    assert_rows(app.saved("counts/batch=0000000001/status=open").select("window_start"), [(60_000,)])
+    assert_rows(open_windows(spark, app.state).select("partition_id", "window_start"), [(0, 60_000), (1, 0)])
+
+    app.run([Click(1, 1, 2)], [Click(1, 2, 5_001)])
+    assert app.published() == {("A", 0): 3, ("A", 5_000): 2, ("A", 60_000): 1}
+    assert counts_of(current_counts(spark, app.state)) == app.published()
+
+
 def test_open_windows_are_answered_from_the_state_alone(spark, app):
     assert open_windows(spark, app.state).isEmpty()
     app.run([Click(0, 0, 0), Click(0, 1, 7_000), Click(0, 2, 6_000), Click(1, 0, 1, "B"), Click(2, 0, 9, None)])
@@ -195,7 +207,11 @@ def test_final_counts_are_appended_once_as_windows_close(spark, app, work):
         run_batches(FinalCounter(app.source, app.state, [finals.append]).start(WITHOUT_PAUSE), app.clicks, [batch])
         seen += batch
         clocks = {click.partition: clock for click, clock in by_hand.with_clock(seen)}
-        closed = Counter((c.partition, c.seller, s) for c, s in by_hand.counted(seen) if s + 5_000 <= clocks[c.partition])
+        closed = Counter(
+            (click.partition, click.seller, start)
+            for click, start in by_hand.counted(seen)
+            if start + 5_000 <= clocks[click.partition]
+        )
         assert set(emitted) < set(emitted := rows_of(finals.read()))
         assert sorted(emitted) == sorted((p, seller, n, s, s + 5_000) for (p, seller, s), n in closed.items())
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktally.operators.clicks import archived_clicks, collapse_copies, rekey
-from clicktally.operators.lateness import Clock, count_on_time
+from clicktally.operators.lateness import count_on_time, judge_lateness, mark_late, with_stream_time
 from clicktally.operators.windows import Windows, count_sessions, count_sliding, count_table_windows, count_windows
 from clicktally.schemas import ARCHIVED_CLICK
 from tests.support import by_hand
@@ -36,10 +36,13 @@ def test_one_seller_closes_the_window_of_another_only_in_its_own_partition(spark
     assert counts_of(count_on_time(_clicks(spark, clicks))) == {("A", 0): 1, ("A", 5_000): 3, **counts_of_b}
 
 
-@pytest.mark.parametrize("block", [1, 7, 20_000, 2**62])
-def test_the_size_of_a_block_does_not_change_the_counts(spark, block):
-    clock = Clock(by=("partition_id",), block=block)
-    assert counts_of(count_on_time(_clicks(spark, CLICKS), clock=clock)) == by_hand.window_counts(CLICKS)
+@pytest.mark.parametrize("windows", [Windows(), Windows(grace_ms=1), Windows(7_000, 3_000, 1_500)])
+def test_closing_positions_and_exact_stream_times_give_the_same_verdicts(spark, windows):
+    clicks, verdict = _clicks(spark, CLICKS), ["partition_id", "record_offset", "window_start", "is_late", "past_end"]
+    timed = with_stream_time(clicks)
+    assert_rows(timed.select("record_offset", "stream_time_ms"), [(c.offset, t) for c, t in by_hand.with_clock(CLICKS)])
+    judged = judge_lateness(timed, windows).withColumn("past_end", F.col("stream_time_ms") >= F.col("window_end"))
+    assert_rows(mark_late(clicks, windows).select(*verdict), judged.select(*verdict).collect())
 
 
 @pytest.mark.parametrize("size, step, grace", [(5_000, 5_000, 7_001), (30_000, 5_000, 0), (7_000, 3_000, 1_000)])
@@ -61,8 +64,8 @@ def test_hopping_windows_whose_advance_does_not_divide_their_size(spark):
 
 def test_sliding_windows_reach_across_blocks(spark):
     expected = {
-        (click.seller, click.ms - 1_000): sum(c.seller == click.seller and 0 <= click.ms - c.ms <= 1_000 for c in CLICKS)
-        for click in WITH_SELLER
+        (seller, ms - 1_000): sum(click.seller == seller and ms - 1_000 <= click.ms <= ms for click in CLICKS)
+        for _, _, ms, seller, _ in WITH_SELLER
     }
     assert counts_of(count_sliding(_clicks(spark, CLICKS), size_ms=1_000)) == expected
 
