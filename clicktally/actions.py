@@ -7,11 +7,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktally.session import CACHE_SETTINGS, set_defaults
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost partitions are recomputed from their lineage."""
+    # A cache keeps the settings in force when it is declared, so the caller's session can have its own back at once.
+    borrowed = set_defaults(rows.sparkSession, CACHE_SETTINGS)
     rows.persist()
+    for key in borrowed:
+        rows.sparkSession.conf.unset(key)
     try:
         yield rows
     finally:

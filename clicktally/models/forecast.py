@@ -3,7 +3,7 @@
 from datetime import date
 from math import exp
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero, sum_where
@@ -17,6 +17,8 @@ _SMOOTHING_HOURS = 1.5
 _PRIOR_HOURS = 30
 # Likewise for the difference between weekdays and weekends, in active hours of all sellers together.
 _PRIOR_SELLER_HOURS = 1_000
+# The busiest instance of an hour counts for at most this many typical active hours, so a flood is not learned.
+_FLOOD_FACTOR = 20
 
 
 def _is_weekend(epoch_day):
@@ -27,10 +29,10 @@ def _is_weekend(epoch_day):
 def forecast_day(clicks: DataFrame, day: date) -> DataFrame:
     """Predict the 24 hours of the UTC ``day`` for every seller with a click before it.
 
-    ``predicted`` is the seller's mean hourly rate, times a weekday or weekend factor shared by all
-    sellers, times the seller's smoothed daily rhythm. Clicks come in bursts, so evidence is measured in
-    active hours rather than in clicks. ``baseline`` is the mean rate alone and ``actual`` is what
-    happened. Nothing from ``day`` on affects a prediction.
+    ``predicted`` is the seller's mean hourly rate without floods, times a weekday or weekend factor
+    shared by all sellers, times the seller's smoothed daily rhythm. Clicks come in bursts, so evidence
+    is measured in active hours rather than in clicks. ``baseline`` is the plain mean rate and
+    ``actual`` is what happened. Nothing from ``day`` on affects a prediction.
     """
     cutoff = midnight_ms(day)
     hour_start = F.col("hour_start")
@@ -45,34 +47,42 @@ def forecast_day(clicks: DataFrame, day: date) -> DataFrame:
         hours.groupBy("seller_id", utc_hour(hour_start).alias("hour"))
         .agg(
             sum_where(training, "clicks").alias("before"),
+            F.max(F.when(training, F.col("clicks"))).alias("busiest"),
+            sum_where(training, F.log("clicks")).alias("log_clicks"),
             sum_where(~training, "clicks").alias("actual"),
             F.count_if(training).alias("active"),
         )
         .groupBy("seller_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("hour", "before", "actual"))).alias("by_hour"),
+            F.sort_array(F.collect_list(F.struct("hour", "before", "busiest", "actual"))).alias("by_hour"),
             F.sum("before").alias("clicks"),
             F.sum("active").alias("active"),
+            F.exp(F.try_divide(F.sum("log_clicks"), F.sum("active"))).alias("typical"),
         )
         .where(F.col("clicks") > 0)
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
     )
-    hour, bell = F.col("hour"), F.lit(_bell_curve())
-    nearby = F.aggregate(
-        "by_hour", F.lit(0.0), lambda total, seen: total + seen["before"] * bell[F.abs(seen["hour"] - hour)]
-    )
-    trust = F.col("active") / (F.col("active") + _PRIOR_HOURS)
-    rhythm = 1 + trust * (nearby * _HOURS / F.col("clicks") - 1)
-    baseline = F.col("clicks") / (training_days * _HOURS)
+    hour = F.col("hour")
     return sellers.select(
         "seller_id",
         (hour.cast("long") * HOUR_MS + cutoff).alias("hour_start"),
-        (baseline * day_factor * rhythm).alias("predicted"),
-        baseline.alias("baseline"),
+        (_learned_clicks(hour) * day_factor / training_days).alias("predicted"),
+        (F.col("clicks") / (training_days * _HOURS)).alias("baseline"),
         or_zero(F.map_from_arrays("by_hour.hour", "by_hour.actual")[hour]).alias("actual"),
     )
 
 
+def _learned_clicks(hour: Column) -> Column:
+    """How many of a seller's training clicks its rhythm gives to one hour of the day."""
+    trust, bell = F.col("active") / (F.col("active") + _PRIOR_HOURS), F.lit(_bell_curve())
+
+    def add_share(total: Column, seen: Column) -> Column:
+        flood = F.greatest(seen["busiest"] - _FLOOD_FACTOR * F.col("typical"), F.lit(0.0))
+        return total + (seen["before"] - flood) * (trust * bell[F.abs(seen["hour"] - hour)] + (1 - trust) / _HOURS)
+
+    return F.aggregate("by_hour", F.lit(0.0), add_share)
+
+
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """The total squared error of the model and of the baseline, as one row."""
     return forecast.agg(

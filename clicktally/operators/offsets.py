@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero
 from clicktally.functions.times import floor_to
-from clicktally.operators.blocked import OFFSETS_PER_BLOCK, as_of, greatest_of, least_of, sum_of
+from clicktally.operators.blocked import OFFSETS_PER_BLOCK
 from clicktally.sources.workspace import materialize
 
 _READER = ["group_name", "partition_id"]
-_LOWEST_OFFSET = -(2**63)
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
@@ -34,37 +33,32 @@ def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
 def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For each reader and partition, the number of unread records and the time they span.
 
-    Records dated before 1970 count, but do not widen the span. The log is summed up from its end in
-    blocks, once for all readers; only the blocks in which a reader stands keep single offsets.
+    Records dated before 1970 count, but do not widen the span. The log is read once for all readers:
+    their positions cut each partition into stretches, which are summed up and then added from the end.
     """
     committed = materialize(current_commits(commits))
-    block = floor_to("record_offset", OFFSETS_PER_BLOCK)
-    occupied = committed.select("partition_id", floor_to("next_offset", OFFSETS_PER_BLOCK).alias("block")).distinct()
+    cuts = committed.groupBy("partition_id").agg(F.collect_set("next_offset").alias("cuts"))
+    stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     record_ms = F.when(F.unix_millis("record_ts") >= 0, F.unix_millis("record_ts"))
-    start = F.when(F.col("occupied"), F.col("record_offset")).otherwise(F.col("block"))
     stretches = materialize(
-        records.withColumn("block", block)
-        .join(occupied.withColumn("occupied", F.lit(True)), ["partition_id", "block"], "left")
-        .groupBy("partition_id", F.bitwise_not(start).alias("from_end"))
+        records.join(cuts, "partition_id", "left")
+        .groupBy("partition_id", stretch.alias("next_offset"))
         .agg(F.count("*").alias("records"), F.min(record_ms).alias("min_ms"), F.max(record_ms).alias("max_ms"))
     )
     # Every reader is expected on every partition of the log, so the result itself has a row for each pair.
     readers = committed.agg(F.collect_set("group_name")).scalar()
     expected = stretches.select("partition_id").distinct().withColumn("group_name", F.explode(readers))
-    positions = expected.join(committed, _READER, "full")
-    unread = as_of(
-        positions.withColumn("from_end", F.bitwise_not(F.coalesce("next_offset", F.lit(_LOWEST_OFFSET)))),
-        stretches,
-        ["partition_id"],
-        "from_end",
-        OFFSETS_PER_BLOCK**2,
-        unread_records=sum_of("records"),
-        oldest=least_of("min_ms"),
-        newest=greatest_of("max_ms"),
-    )
-    lag_ms = F.col("newest") - F.col("oldest")
-    return unread.select(
-        *_READER, "next_offset", or_zero("unread_records").alias("unread_records"), lag_ms.alias("lag_ms")
+    ahead = Window.partitionBy("partition_id").orderBy(F.desc_nulls_last("next_offset"))
+    return (
+        expected.join(committed, _READER, "full")
+        .unionByName(stretches, allowMissingColumns=True)
+        .select(
+            *_READER,
+            "next_offset",
+            or_zero(F.sum("records").over(ahead)).alias("unread_records"),
+            (F.max("max_ms").over(ahead) - F.min("min_ms").over(ahead)).alias("lag_ms"),
+        )
+        .where(F.col("group_name").isNotNull())
     )
 
 

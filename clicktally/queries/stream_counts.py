@@ -152,7 +152,7 @@ STREAM_SESSION_COUNTS_SQL = f"""WITH {LOGGED_CLICKS}
 
 def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the archive as it arrived under one watermark for the whole stream, allowing 60 seconds of delay."""
-    replay = Replay.by_time(Dataset(spark, data_dir).click_history(), F.unix_millis("arrival_ts"), slices=3)
+    replay = Replay.by_time(Dataset(spark, data_dir).click_history(), F.unix_millis("arrival_ts"), min_slices=3)
     run = CounterFolders(spark)
     clicks = archived_clicks(replay.log.read_stream())
     replay.play(start_watermark_counter(clicks, run.state, run.sinks, Windows(grace_ms=MINUTE_MS), WITHOUT_PAUSE))

@@ -22,21 +22,25 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A join on a busy key is split even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cached rows are read a few times and dropped, so compressing them does not pay.
+}
+
+# Cached rows are read a few times and dropped, so compressing them does not pay.
+CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Apply those ``settings`` that the user or the cluster has not chosen."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those ``settings`` that the user or the cluster has not chosen, and return their names."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    return unchosen
 
 
 def build_session(name: str = "clicktally", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session with all of the above, and with ``settings`` on top."""
+    """Start or join a session that is tuned for these jobs, with ``settings`` on top."""
     spark = SparkSession.builder.appName(name).config(map=START_UP_SETTINGS | (settings or {})).getOrCreate()
     set_defaults(spark, STATE_SETTINGS | QUERY_SETTINGS)
     return spark

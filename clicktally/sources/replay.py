@@ -7,8 +7,7 @@ in a folder that a stream watches. A slice has as many files as the cluster need
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,35 +18,46 @@ from clicktally.sources.folders import Folder
 from clicktally.sources.logs import FolderLog, Log
 from clicktally.sources.workspace import materialize, new_workspace
 
+_ROWS_PER_SLICE = 2_000_000_000
+# Every task writes a file to each slice it has rows for. With more slices than this, rows are gathered first.
+_FILES_PER_TASK = 8
+
 
 class Replay:
     """Slices of a table that are waiting to appear in ``log``."""
 
-    def __init__(self, rows: DataFrame, schema: StructType, slice_number: Column):
+    def __init__(self, rows: DataFrame, schema: StructType, slice_number: Column, slices: int):
         spark = rows.sparkSession
         workspace = Folder(spark, new_workspace(spark))
         waiting = workspace / "waiting"
-        rows.select(*schema.names, slice_number.alias("slice")).write.partitionBy("slice").parquet(waiting.path)
+        numbered = rows.select(*schema.names, slice_number.alias("slice"))
+        if slices > _FILES_PER_TASK:
+            numbered = numbered.hint("rebalance", "slice")
+        numbered.write.partitionBy("slice").parquet(waiting.path)
         self._waiting = sorted(waiting.children("slice=*"), key=lambda folder: int(folder.value))
         self._live = workspace / "live"
         self.log = FolderLog(spark, self._live.path, schema).create()
 
     @classmethod
-    def by_offset(cls, archive: Log, slices: int = 2) -> Replay:
-        """Cut the offset range of every partition into ``slices`` equal parts."""
+    def by_offset(cls, archive: Log, min_slices: int = 2, rows_per_slice: int = _ROWS_PER_SLICE) -> Replay:
+        """Cut the offset range of every partition into equal parts."""
         offset = F.col("record_offset").cast("double")
-        bounds = archive.read().groupBy("partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
+        extent = [F.min(offset).alias("low"), F.max(offset).alias("high"), F.count("*").alias("rows")]
+        bounds = materialize(archive.read().groupBy("partition_id").agg(*extent))
+        slices = max(min_slices, ceil((bounds.agg(F.sum("rows")).first()[0] or 0) / rows_per_slice))
         share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-        records = archive.read_for_decoding().join(materialize(bounds), "partition_id", "left")
-        return cls(records, archive.schema, F.floor(share * slices))
+        records = archive.read_for_decoding().join(bounds, "partition_id", "left")
+        return cls(records, archive.schema, F.floor(share * slices), slices)
 
     @classmethod
-    def by_time(cls, rows: DataFrame, time_ms: Column, slices: int = 2) -> Replay:
+    def by_time(
+        cls, rows: DataFrame, time_ms: Column, min_slices: int = 2, rows_per_slice: int = _ROWS_PER_SLICE
+    ) -> Replay:
         """Cut ``rows`` at the quantiles of a time. Rows of equal time stay together; null times come first."""
+        slices = max(min_slices, ceil(rows.count() / rows_per_slice))
         shares = [(index + 1) / slices for index in range(slices)]
-        cuts = rows.agg(F.percentile_approx(time_ms, shares, 1000)).first()[0] or []
-        passed = [F.when(time_ms > cut, 1).otherwise(0) for cut in cuts]
-        return cls(rows, rows.schema, reduce(add, passed, F.lit(0)))
+        cuts = rows.agg(F.percentile_approx(time_ms, shares, 20 * slices)).first()[0] or [0]
+        return cls(rows, rows.schema, F.size(F.filter(F.lit(cuts), lambda cut: time_ms > cut)), slices)
 
     def feed(self, query: StreamingQuery, slices: int | None = None) -> None:
         """Let the next ``slices`` appear, by default all, and wait after each until ``query`` has taken it."""

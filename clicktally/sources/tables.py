@@ -23,6 +23,7 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> Data
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
     """Make the catalog table ``name`` point to the Parquet folder ``path``. Its former files stay."""
+    path = Folder(spark, path).absolute()
     if spark.catalog.tableExists(name):
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})
         return spark.table(name)

@@ -24,9 +24,9 @@ class ClickSource:
     """A click log and how to read it.
 
     Without a ``quarantine``, a bad record fails its micro-batch before anything is written, and again
-    after every restart. ``partitions`` is how many the log is known to have, seen yet or not. A partition
-    without a click in ``idle_batches`` micro-batches stops keeping windows in the working state; they are
-    fetched back if it turns out to need them.
+    after every restart. A partition without a click in ``idle_batches`` micro-batches stops keeping
+    windows in the working state; they are fetched back if it turns out to need them. ``partitions`` is how
+    many the log is known to have: no click is forgotten by a distinct count before that many have started.
     """
 
     log: Log

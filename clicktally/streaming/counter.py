@@ -128,11 +128,11 @@ def open_windows(spark: SparkSession, state: str) -> DataFrame:
     folder = StateFolder(spark, state)
     counts, clocks = _saved_counts(spark, folder), folder.clocks()
     number = min(counts.last_batch(), clocks.last_batch())
-    slowest_ms = clocks.read(number).agg(F.min("stream_time_ms")).first()[0]
+    # The open windows of an idle partition may have left the working state since its last click.
+    quiet_batches = clocks.read(number).agg(F.max("quiet_batches")).first()[0]
+    recent = counts.read(number, closed_after=number - quiet_batches) if quiet_batches else counts.handled_in(number)
     return (
-        counts.read(number)
-        .where(F.col("closes_ms") > F.lit(slowest_ms))
-        .join(clocks.read(number), "partition_id")
+        recent.join(clocks.read(number), "partition_id")
         .where(F.col("closes_ms") > F.col("stream_time_ms"))
         .select(*PARTITION_COUNT.names, "stream_time_ms")
     )

@@ -100,10 +100,10 @@ class WindowTable(SnapshotTable):
         """The rows as that micro-batch left them: those still open and those it closed."""
         return self._part(number, "open", "closed")
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """All rows, open and closed, after a micro-batch; by default the newest."""
+    def read(self, batch_id: int | None = None, closed_after: int = -1) -> DataFrame:
+        """The rows after a micro-batch, by default the newest, but for those closed by batch ``closed_after``."""
         number = self.last_batch() if batch_id is None else batch_id
-        return self._part(number, "open").unionByName(self._closed(number, F.lit(True)))
+        return self._part(number, "open").unionByName(self._closed(number, F.col("batch") > closed_after))
 
     def _part(self, number: int, *statuses: str) -> DataFrame:
         snapshot = self._snapshot(number)

@@ -3,7 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from clicktally.session import START_UP_SETTINGS
+from tests.support.awkward_tables import write_awkward_tables
+
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=START_UP_SETTINGS)
         .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -34,8 +36,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A small set of tables made of edge cases."""
-    from tests.support.awkward_tables import write_awkward_tables
-
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)

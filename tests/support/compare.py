@@ -1,6 +1,8 @@
 """Comparing results, whatever the order of their rows."""
 
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 

@@ -110,6 +110,10 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert _decode(spark, values) == [by_hand.decode(value) for value in values]
 
 
+def test_half_a_surrogate_pair_becomes_a_question_mark(spark):
+    assert _decode(spark, [b'{"seller_id":"a\\ud800"}']) == [("a?", None, 0, None)]
+
+
 def test_unknown_fields_can_be_ignored(spark):
     values = [b'{"seller_id":"A","AD_ID":"x","more":{"ad_id":[]}}', b'{"more":1,"timestamp":"soon"}']
     assert _decode(spark, values, ignore_unknown_fields=True) == [("A", None, 0, None), "wrong_type"]

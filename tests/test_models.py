@@ -46,6 +46,15 @@ def test_the_forecast_is_measured_against_the_right_figures(spark, data_dir):
     assert all(0 <= row.predicted < np.inf for row in forecast.collect())
 
 
+def test_a_rhythm_is_learned_and_a_single_flood_is_not(spark):
+    evenings = [CUTOFF - days * DAY_MS + hour * HOUR_MS for days in range(11) for hour in (19, 20, 21)]
+    times = evenings * 10 + [CUTOFF - 20 * HOUR_MS] * 20_000
+    forecast = forecast_day(_clicks(spark, [Click(0, 0, ms).archived() for ms in times]), DAY)
+    predicted = [row.predicted for row in forecast.orderBy("hour_start").collect()]
+    assert predicted[20] > 2 * predicted[12]
+    assert sum(predicted) < 3 * 30
+
+
 def test_later_clicks_do_not_change_a_prediction(spark, data_root):
     clicks = archived_clicks(Dataset(spark, f"{data_root}/sf0.001").click_history())
     blind = forecast_day(clicks.where(f"event_ms < {CUTOFF}"), DAY).drop("actual")

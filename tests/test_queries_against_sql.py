@@ -1,13 +1,17 @@
 """Every query that SQL can state gives what DuckDB gives, on sample data and on tables of edge cases."""
 
+import re
+
 import pytest
 
 from clicktally.queries.catalog import all_queries
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, plan_of
 
 STATED = {name: query for name, query in all_queries().items() if query.sql}
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(STATED[name].run(spark, data_dir), data_dir, STATED[name].sql)
+    result = STATED[name].run(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, data_dir, STATED[name].sql)

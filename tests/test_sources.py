@@ -94,16 +94,17 @@ def test_tables_remove_their_own_old_files_but_not_those_of_another_run(spark, w
         assert_rows(kept.select("value"), [(0,), (3,), (4,)])
 
 
-def test_a_replay_delivers_every_partition_whole_and_in_order(spark, work):
+@pytest.mark.parametrize("options, slices", [({"min_slices": 3}, 3), ({"rows_per_slice": 30}, 9)])
+def test_a_replay_delivers_every_partition_whole_and_in_order(spark, work, options, slices):
     clicks, batches = disordered_clicks(), []
-    replay = Replay.by_offset(GrowingLog(spark, f"{work}/log").add(reversed(clicks)), slices=3)
+    replay = Replay.by_offset(GrowingLog(spark, f"{work}/log").add(reversed(clicks)), **options)
 
     def keep(batch):
         batches.append(rows_of(batch.rows.select("partition_id", "record_offset")))
 
     replay.play(start_batches(replay.log.read_stream(), f"{work}/state", keep, WITHOUT_PAUSE))
     delivered = [position for batch in batches for position in sorted(batch)]
-    assert len(batches) == 3
+    assert len(batches) == slices
     assert sorted(delivered, key=lambda position: position[0]) == [click[:2] for click in clicks]
 
 
