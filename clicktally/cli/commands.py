@@ -25,7 +25,7 @@ from clicktally.streaming.application import start_counting, start_live_counting
 from clicktally.streaming.clocked import ClickSource
 from clicktally.streaming.consumers import CountMonitor, Leaderboard, start_upserts
 from clicktally.streaming.intake import start_ingest, start_landing
-from clicktally.streaming.running import EVERY_SECOND, UNTIL_CAUGHT_UP, Trigger, run_until_stopped
+from clicktally.streaming.running import EVERY_SECOND, run_until_stopped
 from clicktally.streaming.sessions import SessionTracker
 from clicktally.streaming.sinks import to_count_log, to_report
 
@@ -37,14 +37,11 @@ COMMANDS: list[Callable[..., None]] = []
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer a function on the command line, under its own name."""
     COMMANDS.append(function)
     return function
 
 
-def _trigger(until_caught_up: bool) -> Trigger:
-    return UNTIL_CAUGHT_UP if until_caught_up else EVERY_SECOND
-
-
 def _quarantine(spark: SparkSession, path: str | None) -> Quarantine | None:
     return Quarantine(spark, path) if path else None
 
@@ -79,7 +76,7 @@ def count(
     time="record",
     distinct=False,
     partitions=0,
-    until_caught_up=False,
+    trigger=EVERY_SECOND,
 ):
     """Count a click stream per seller and window and publish every change. Reports go to STATE/report by default."""
     queries = start_counting(
@@ -89,7 +86,7 @@ def count(
         Windows(window_ms, advance_ms, grace_ms),
         lateness=lateness,
         distinct=distinct,
-        trigger=_trigger(until_caught_up),
+        trigger=trigger,
     )
     run_until_stopped(*queries)
 
@@ -142,44 +139,44 @@ def live(spark, clicks, table, state, source=CLICK_TOPIC, sink=COUNT_TOPIC, wind
 
 
 @command
-def count_final(spark, output, state, source=CLICK_TOPIC, quarantine=None, window_ms=WINDOW_MS, until_caught_up=False):
+def count_final(spark, output, state, source=CLICK_TOPIC, quarantine=None, window_ms=WINDOW_MS, trigger=EVERY_SECOND):
     """Append each partition's count of a window to a table once, when the window closes."""
     sinks = [BatchTable(spark, output, counter.PARTITION_COUNT).append]
     job = counter.FinalCounter(_click_source(spark, source, quarantine), state, sinks, Windows(window_ms))
-    run_until_stopped(job.start(_trigger(until_caught_up)))
+    run_until_stopped(job.start(trigger))
 
 
 @command
 def sessions(
-    spark, state, source=CLICK_TOPIC, quarantine=None, gap_ms=SESSION_GAP_MS, output=None, until_caught_up=False
+    spark, state, source=CLICK_TOPIC, quarantine=None, gap_ms=SESSION_GAP_MS, output=None, trigger=EVERY_SECOND
 ):
     """Keep a table of seller sessions current; show or write it on stopping."""
     tracker = SessionTracker(_click_source(spark, source, quarantine), state, gap_ms)
-    run_until_stopped(tracker.start(_trigger(until_caught_up)))
+    run_until_stopped(tracker.start(trigger))
     _write_or_show(tracker.sessions(), output)
 
 
 @command
-def heavy_ads(spark, state, source=CLICK_TOPIC, output=None, until_caught_up=False):
+def heavy_ads(spark, state, source=CLICK_TOPIC, output=None, trigger=EVERY_SECOND):
     """Track the most clicked ads; show or write them on stopping."""
     job = HeavyAds(spark, state)
-    run_until_stopped(job.start(open_log(spark, source), _trigger(until_caught_up)))
+    run_until_stopped(job.start(open_log(spark, source), trigger))
     _write_or_show(job.read(), output)
 
 
 @command
-def leaderboard(spark, state, source=COUNT_TOPIC, unescaped=False, output=None, until_caught_up=False):
+def leaderboard(spark, state, source=COUNT_TOPIC, unescaped=False, output=None, trigger=EVERY_SECOND):
     """Keep the top twenty sellers of a count log current; show or write them on stopping."""
     job = Leaderboard(spark, state)
-    run_until_stopped(job.start(_count_log(spark, source), _trigger(until_caught_up), escaped=not unescaped))
+    run_until_stopped(job.start(_count_log(spark, source), trigger, escaped=not unescaped))
     _write_or_show(job.read(), output)
 
 
 @command
-def silences(spark, archive, state, output=None, until_caught_up=False):
+def silences(spark, archive, state, output=None, trigger=EVERY_SECOND):
     """Watch a growing archive for sellers whose clicks stop; show or write the silences on stopping."""
     job, history = SilenceWatch(spark, state), FolderLog(spark, archive, ARCHIVED_CLICK).read_stream()
-    run_until_stopped(job.start(archived_clicks(history), _trigger(until_caught_up)))
+    run_until_stopped(job.start(archived_clicks(history), trigger))
     _write_or_show(job.silences(), output)
 
 
@@ -196,16 +193,16 @@ def publish_counts(spark, counts, sink=COUNT_TOPIC):
 
 
 @command
-def land(spark, output, state, source=CLICK_TOPIC, until_caught_up=False):
+def land(spark, output, state, source=CLICK_TOPIC, trigger=EVERY_SECOND):
     """Copy a raw click log into a landing folder."""
-    run_until_stopped(start_landing(open_log(spark, source), output, state, _trigger(until_caught_up)))
+    run_until_stopped(start_landing(open_log(spark, source), output, state, trigger))
 
 
 @command
-def ingest(spark, clicks, state, source=CLICK_TOPIC, quarantine=None, until_caught_up=False):
+def ingest(spark, clicks, state, source=CLICK_TOPIC, quarantine=None, trigger=EVERY_SECOND):
     """Validate raw click records into a typed table. Without a quarantine, a bad record stops the job."""
     log, table = open_log(spark, source), click_table(spark, clicks)
-    run_until_stopped(start_ingest(log, table, state, _quarantine(spark, quarantine), _trigger(until_caught_up)))
+    run_until_stopped(start_ingest(log, table, state, _quarantine(spark, quarantine), trigger))
 
 
 @command
@@ -235,25 +232,25 @@ def repair(spark, source, output, quarantine):
 
 
 @command
-def monitor(spark, sink, report, state, source=COUNT_TOPIC, unescaped=False, until_caught_up=False):
+def monitor(spark, sink, report, state, source=COUNT_TOPIC, unescaped=False, trigger=EVERY_SECOND):
     """Pass a count log on unchanged, reporting every update and keeping metrics."""
-    logs, trigger = (_count_log(spark, source), _count_log(spark, sink)), _trigger(until_caught_up)
+    logs = _count_log(spark, source), _count_log(spark, sink)
     run_until_stopped(CountMonitor(spark, state).start(*logs, report, trigger, escaped=not unescaped))
 
 
 @command
-def alert(spark, output, state, source=COUNT_TOPIC, threshold=10, unescaped=False, until_caught_up=False):
+def alert(spark, output, state, source=COUNT_TOPIC, threshold=10, unescaped=False, trigger=EVERY_SECOND):
     """Append an alert when a window's published count first reaches a threshold."""
     updates = read_updates(_count_log(spark, source).read_stream(), escaped=not unescaped)
     sinks = [BatchTable(spark, output, THRESHOLD_ALERT).append]
-    run_until_stopped(start_threshold_alerts(updates, state, sinks, threshold, _trigger(until_caught_up)))
+    run_until_stopped(start_threshold_alerts(updates, state, sinks, threshold, trigger))
 
 
 @command
-def upsert(spark, table, state, source=COUNT_TOPIC, unescaped=False, until_caught_up=False):
+def upsert(spark, table, state, source=COUNT_TOPIC, unescaped=False, trigger=EVERY_SECOND):
     """Keep a count table current from a count log."""
     log, target = _count_log(spark, source), CountTable(spark, table)
-    run_until_stopped(start_upserts(log, target, state, _trigger(until_caught_up), escaped=not unescaped))
+    run_until_stopped(start_upserts(log, target, state, trigger, escaped=not unescaped))
 
 
 @command

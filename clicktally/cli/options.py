@@ -3,7 +3,8 @@
 from datetime import UTC, date, datetime, timedelta
 
 from clicktally.operators.clicks import TimeSource
-from clicktally.plans.counting import Lateness
+from clicktally.operators.lateness import Lateness
+from clicktally.streaming.running import UNTIL_CAUGHT_UP, Trigger
 
 
 def instant(text: str) -> int:
@@ -12,6 +13,11 @@ def instant(text: str) -> int:
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
 
 
+def trigger(text: str) -> Trigger:
+    """An interval such as ``5 seconds``, or ``catch-up``."""
+    return UNTIL_CAUGHT_UP if text == "catch-up" else {"processingTime": text}
+
+
 def _flag(text: str) -> dict:
     return {"action": "store_true", "help": text}
 
@@ -56,7 +62,11 @@ OPTIONS = {
     "threshold": _number("count that raises an alert"),
     "time": {"choices": [source.value for source in TimeSource], "help": "which time places a click in its window"},
     "to": {"type": instant, "metavar": "TIME", "help": "ISO-8601 time to replay from (default: the earliest record)"},
+    "trigger": {
+        "type": trigger,
+        "metavar": "WHEN",
+        "help": "time between micro-batches (default: '1 second'), or 'catch-up' to stop at the end of the log",
+    },
     "unescaped": _flag("the log is from an older counter, which did not escape sellers"),
-    "until_caught_up": _flag("stop after the records that are there now"),
     "window_ms": _number("length of a window"),
 }

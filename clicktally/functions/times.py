@@ -71,18 +71,18 @@ def iso_instant(ms: Column | str) -> Column:
     """
     day = utc_date(F.pmod(ms, F.lit(_CYCLE_MS)))
     year = F.year(day) + floor_div(ms, _CYCLE_MS) * _CYCLE_YEARS
-    minute, second = (
-        (F.pmod(ms, F.lit(60 * unit)) / unit).cast("int") for unit in (MINUTE_MS, SECOND_MS)
-    )
     millis = F.pmod(ms, F.lit(SECOND_MS))
-    parts = zip("--T::", (F.month(day), F.day(day), utc_hour(ms), minute, second), strict=True)
     return F.concat(
         F.when(year.between(0, 9999), _padded("", year, 4)).otherwise(F.format_string("%+05d", year)),
-        *[_padded(separator, part, 2) for separator, part in parts],
+        _padded("-", F.month(day)),
+        _padded("-", F.day(day)),
+        _padded("T", utc_hour(ms)),
+        _padded(":", (F.pmod(ms, F.lit(HOUR_MS)) / MINUTE_MS).cast("int")),
+        _padded(":", (F.pmod(ms, F.lit(MINUTE_MS)) / SECOND_MS).cast("int")),
         F.when(millis > 0, _padded(".", millis, 3)).otherwise(""),
         F.lit("Z"),
     )
 
 
-def _padded(prefix: str, number: Column, digits: int) -> Column:
+def _padded(prefix: str, number: Column, digits: int = 2) -> Column:
     return F.lpad(number.cast("string"), len(prefix) + digits, prefix + "0" * digits)

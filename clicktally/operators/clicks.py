@@ -5,7 +5,7 @@ records it stands for.
 """
 
 from collections.abc import Sequence
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from clicktally.operators.decode import accepted, decode_records
 from clicktally.schemas import POSITION
 
 
-class TimeSource(str, Enum):
+class TimeSource(StrEnum):
     """Which time places a click in its window."""
 
     RECORD = "record"

@@ -11,6 +11,7 @@ ordinary aggregate whose size depends on the time that the clicks span, not on t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ from clicktally.operators.blocked import OFFSETS_PER_BLOCK, greatest_of, running
 from clicktally.operators.windows import BY_SELLER, FIVE_SECONDS, Windows, assign_windows, count_assigned
 
 
+class Lateness(StrEnum):
+    """What happens to a click whose window has closed."""
+
+    STRICT = "strict"
+    """Each partition has a clock that moves with every click; late clicks are dropped."""
+    WATERMARK = "watermark"
+    """Streams only: one clock for all partitions that moves between micro-batches."""
+    KEEP = "keep"
+    """Windows never close."""
+
+
 @dataclass(frozen=True)
 class Clock:
     """One clock for each value of ``by``, which reads its clicks in ``order``. None of these may be null."""
@@ -28,6 +40,7 @@ class Clock:
     order: tuple[str, ...] = ("record_offset",)
 
     def position(self) -> Column:
+        """A click's place in the order, as one comparable value."""
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
 
@@ -112,7 +125,7 @@ def with_stream_time(clicks: DataFrame) -> DataFrame:
     return running(clicks, clock.by, clock.order, OFFSETS_PER_BLOCK, stream_time_ms=greatest_of("event_ms"))
 
 
-def judge_lateness(timed: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
+def compare_with_clock(timed: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
     """Add windows and ``is_late`` to clicks that already have their ``stream_time_ms``."""
     return assign_windows(timed, windows).withColumn("is_late", windows.closes_at() <= F.col("stream_time_ms"))
 
@@ -121,6 +134,7 @@ def running_updates(clicks: DataFrame, windows: Windows = FIVE_SECONDS, interval
     """The updates of a counter that publishes each changed window at the end of every ``interval_ms``.
 
     ``commit_ms`` is the end of the interval in which the clicks arrived and ``count`` the total so far.
+    Clicks are added up per interval first, so a crowded window has only one row per interval to sort.
     """
     window = ["seller_id", "window_start", "window_end"]
     commit_ms = (floor_to("arrival_ms", interval_ms) + interval_ms).alias("commit_ms")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from clicktally.functions.columns import or_zero, sum_where
 from clicktally.operators.blocked import OFFSETS_PER_BLOCK, greatest_of, running
 from clicktally.operators.clicks import logged_clicks
-from clicktally.operators.lateness import PARTITION_CLOCK, Clock, judge_lateness, mark_late, pace_of, with_stream_time
+from clicktally.operators.lateness import (
+    PARTITION_CLOCK,
+    Clock,
+    compare_with_clock,
+    mark_late,
+    pace_of,
+    with_stream_time,
+)
 from clicktally.operators.windows import FIVE_SECONDS, WINDOW_MS, Windows
 
 
@@ -33,7 +40,7 @@ def sweep_grace(clicks: DataFrame, graces_ms: Sequence[int], size_ms: int = WIND
     # On-time clicks only add to the total, so they share one group, which each task reduces to one row.
     late_window = [F.when(F.col("is_late"), F.col(name)) for name in ("seller_id", "window_start")]
     per_window = (
-        judge_lateness(with_stream_time(clicks), Windows(size_ms))
+        compare_with_clock(with_stream_time(clicks), Windows(size_ms))
         .groupBy(*late_window)
         .agg(
             F.sum("copies").alias("clicks"),
@@ -85,7 +92,7 @@ def blame_clock_jumps(clicks: DataFrame, windows: Windows = FIVE_SECONDS) -> Dat
     timed = running(clicks, clock.by, clock.order, OFFSETS_PER_BLOCK, culprit=greatest_of(setter))
     ahead_ms = F.col("culprit.event_ms") - F.col("culprit.arrival_ms")
     return (
-        judge_lateness(timed.withColumn("stream_time_ms", F.col("culprit.event_ms")), windows)
+        compare_with_clock(timed.withColumn("stream_time_ms", F.col("culprit.event_ms")), windows)
         .where(F.col("is_late") & (ahead_ms > 0))
         .withColumnRenamed("seller_id", "victim")
         .groupBy(

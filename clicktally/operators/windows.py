@@ -97,8 +97,8 @@ def count_sessions(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, earlier: Dat
     """Group each seller's clicks into sessions in which neighbours are at most ``gap_ms`` apart.
 
     ``earlier`` sessions are extended and merged by the clicks. All clicks within one slot of
-    ``gap_ms`` belong together, so they are reduced to one row first: the busiest seller costs no
-    more to sort than one with a click in every slot.
+    ``gap_ms`` belong together, so they are reduced to one row first. Even the busiest seller then has
+    at most one row per slot to sort, which is 2,880 a day at the default gap.
     """
     spans = clicks.groupBy("seller_id", floor_to("event_ms", gap_ms).alias("slot")).agg(
         F.min("event_ms").alias("session_start"), F.max("event_ms").alias("session_end"), F.sum("copies").alias("count")

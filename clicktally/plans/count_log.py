@@ -54,6 +54,6 @@ def _rewrite(
     written, _ = side_by_side(
         source.spark,
         lambda: write_table(transform(accepted(records)), output),
-        lambda: quarantine.add(rejected(records), Quarantine.label_for(output)),
+        lambda: quarantine.add(rejected(records)),
     )
     return written

@@ -1,14 +1,12 @@
 """Counting a whole log or archive in one batch job."""
 
-from enum import Enum
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.actions import cached, side_by_side
 from clicktally.operators.clicks import TimeSource, collapse_copies, decode_events, logged_clicks
 from clicktally.operators.decode import rejected, require_valid
-from clicktally.operators.lateness import judge_lateness, mark_late, on_time, pace_of, with_stream_time
+from clicktally.operators.lateness import Lateness, compare_with_clock, mark_late, on_time, pace_of, with_stream_time
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_assigned, count_windows
 from clicktally.plans.count_table import CountTable
 from clicktally.schemas import POSITION
@@ -18,17 +16,6 @@ from clicktally.sources.tables import write_table
 from clicktally.sources.workspace import materialize
 
 
-class Lateness(str, Enum):
-    """What happens to a click whose window has closed."""
-
-    STRICT = "strict"
-    """Each partition has a clock that moves with every click; late clicks are dropped."""
-    WATERMARK = "watermark"
-    """Streams only: one clock for all partitions that moves between micro-batches."""
-    KEEP = "keep"
-    """Windows never close."""
-
-
 def count_click_log(
     source: Log,
     output: str,
@@ -46,9 +33,9 @@ def count_click_log(
         raise ValueError("a watermark needs a stream; count a whole log with strict or keep")
     with cached(decode_events(source.read_for_decoding(), time=time)) as events:
         if Lateness(lateness) is Lateness.KEEP:
-            _deal_with_bad_records(events, quarantine, output)
+            _deal_with_bad_records(events, quarantine)
             return write_table(count_windows(logged_clicks(events), windows), output)
-        return write_table(count_assigned(on_time(_judge(events, windows, quarantine, output))), output)
+        return write_table(count_assigned(on_time(_marked_clicks(events, windows, quarantine))), output)
 
 
 def count_and_keep_late(
@@ -61,7 +48,7 @@ def count_and_keep_late(
 ) -> DataFrame:
     """Load the on-time counts of a raw log into ``table``; write its late clicks apart and return them."""
     with cached(decode_events(source.read_for_decoding())) as events:
-        marked = _judge(events, windows, quarantine, late_output)
+        marked = _marked_clicks(events, windows, quarantine)
         late, _ = side_by_side(
             source.spark,
             lambda: write_table(marked.where("is_late").drop("is_late", "past_end"), late_output),
@@ -70,20 +57,20 @@ def count_and_keep_late(
         return late
 
 
-def _deal_with_bad_records(events: DataFrame, quarantine: Quarantine | None, output: str) -> None:
+def _deal_with_bad_records(events: DataFrame, quarantine: Quarantine | None) -> None:
     if quarantine is None:
         require_valid(events)
     else:
-        quarantine.add(rejected(events), Quarantine.label_for(output))
+        quarantine.add(rejected(events))
 
 
-def _judge(events: DataFrame, windows: Windows, quarantine: Quarantine | None, output: str) -> DataFrame:
+def _marked_clicks(events: DataFrame, windows: Windows, quarantine: Quarantine | None) -> DataFrame:
     """Deal with the bad records among cached ``events`` and mark the late ones among their clicks."""
     clicks = logged_clicks(events)
     pace, _ = side_by_side(
         events.sparkSession,
         lambda: materialize(pace_of(clicks, windows)),
-        lambda: _deal_with_bad_records(events, quarantine, output),
+        lambda: _deal_with_bad_records(events, quarantine),
     )
     return mark_late(clicks, windows, pace=pace)
 
@@ -94,7 +81,7 @@ def split_by_lateness(clicks: DataFrame, output: str, windows: Windows = FIVE_SE
     Returns both. Clocks are worked out once per place in the log and joined back to all its copies.
     """
     clocks = with_stream_time(collapse_copies(clicks)).select(*POSITION.names, "stream_time_ms")
-    marked = judge_lateness(clicks.join(clocks, POSITION.names, "left"), windows).select(
+    marked = compare_with_clock(clicks.join(clocks, POSITION.names, "left"), windows).select(
         *POSITION.names, "seller_id", F.col("event_ms").alias("record_ms"), "window_end", "stream_time_ms", "is_late"
     )
     return write_table(marked, output, split_by="is_late")

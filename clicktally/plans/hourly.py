@@ -21,9 +21,11 @@ class HourlyCounts:
         self._table = DailyTable(spark, path, _SCHEMA, time="hour_start")
 
     def read(self) -> DataFrame:
+        """The table as it stands after the loads applied so far."""
         return self._table.read().select(*_SCHEMA.names)
 
     def has_applied(self, load_id: str) -> bool:
+        """Whether the load is on record as applied."""
         if not re.fullmatch(r"[\w.-]+", load_id):
             raise ValueError(f"a load id may hold only letters, digits and _ . -, not {load_id!r}")
         return self._table.last_label(load_id) is not None

@@ -19,7 +19,7 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive's on-time and late clicks apart, and return both with the clock that judged them."""
+    """Write the archive's on-time and late clicks apart, and return both with their partition's clock."""
     return split_by_lateness(_clicks(spark, data_dir), f"{new_workspace(spark)}/clicks")
 
 

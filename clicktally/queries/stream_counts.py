@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from clicktally.functions.times import MINUTE_MS, SECOND_MS
 from clicktally.operators.changelog import WINDOW_KEY, latest_counts, latest_records, read_updates
 from clicktally.operators.clicks import TimeSource, archived_clicks
+from clicktally.operators.lateness import Lateness
 from clicktally.operators.windows import Windows
 from clicktally.plans.count_table import CountTable
-from clicktally.plans.counting import Lateness
 from clicktally.plans.publishing import send_clicks
 from clicktally.queries.counts import LAST_30_SECONDS
 from clicktally.queries.sql_views import LOGGED_CLICKS, ON_TIME_COUNTS, count_json, floored, sessions_of

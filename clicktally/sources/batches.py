@@ -1,6 +1,6 @@
 """Outputs that grow batch by batch, each batch exactly once."""
 
-from uuid import NAMESPACE_URL, uuid5
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ class BatchTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add a batch, unless its ``label`` is already there."""
         (self._folder / f"batch={label}").publish(rows.select(*self.schema.names).write.parquet)
 
     def read(self, label_prefix: str = "") -> DataFrame:
@@ -33,7 +34,7 @@ class BatchTable:
 
 
 class Quarantine:
-    """Records that a job could not use, each kept whole with the ``reason`` why.
+    """The records of one log that jobs could not use, each kept whole with the ``reason`` why.
 
     Taking records out only lists them as released, so it is safe while a stream is still adding others.
     """
@@ -42,18 +43,16 @@ class Quarantine:
         self._records = BatchTable(spark, f"{path}/records", schema_of(record_schema, reason=TEXT))
         self._released = BatchTable(spark, f"{path}/released", POSITION)
 
-    @staticmethod
-    def label_for(output: str) -> str:
-        """A label for the rejects of the job that writes ``output``, the same each time that job is tried."""
-        return uuid5(NAMESPACE_URL, output).hex
-
-    def add(self, records: DataFrame, label: str) -> None:
+    def add(self, records: DataFrame, label: str | None = None) -> None:
+        """Set records aside. With a ``label``, a retried batch is written only once."""
         # Rejected records are thinly spread over the input; gather them into files of a sensible size.
-        self._records.append(records.select(*self._records.schema.names).hint("rebalance"), label)
+        self._records.append(records.select(*self._records.schema.names).hint("rebalance"), label or uuid4().hex)
 
     def release(self, records: DataFrame, label: str) -> None:
+        """Take records out, by their partition and offset."""
         self._released.append(records, label)
 
     def read(self) -> DataFrame:
-        """The records that are still held."""
-        return self._records.read().join(self._released.read(), POSITION.names, "left_anti")
+        """The records that are still held, once each however many runs rejected them."""
+        held = self._records.read().join(self._released.read(), POSITION.names, "left_anti")
+        return held.dropDuplicates(POSITION.names)

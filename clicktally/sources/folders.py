@@ -53,6 +53,7 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
+        """The full address, with its file system."""
         return self._file_system.makeQualified(self._location).toString()
 
     def exists(self) -> bool:
@@ -78,6 +79,7 @@ class Folder:
         return self._file_system.globStatus((self / pattern)._location) or []
 
     def move_to(self, target: Folder) -> None:
+        """Rename this folder; ``target`` must not exist."""
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 

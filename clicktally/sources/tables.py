@@ -133,6 +133,7 @@ class SnapshotTable:
         return self._snapshot(batch_id).read(self.schema)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's snapshot, unless an earlier attempt already did."""
         self._retire_later(self._publish(rows.select(*self.schema.names), batch_id))
 
     def _publish(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> OwnFolder | None:

@@ -24,9 +24,9 @@ def start_watermark_counter(
 ) -> StreamingQuery:
     """Count a stream of clicks under one clock for all partitions, and give changed counts to the ``sinks``.
 
-    This is the cheapest counter. The clock moves between micro-batches and ``windows.grace_ms`` is the
+    It takes a single shuffle. The clock moves between micro-batches and ``windows.grace_ms`` is the
     delay allowed behind it. Clicks within that delay always count; whether later ones do depends on
-    how the stream is cut. Closed windows leave the state.
+    how the stream is cut. Closed windows leave the state. The clock starts in 1970.
     """
     size, step, delay = (f"{ms} milliseconds" for ms in (windows.size_ms, windows.step_ms, windows.grace_ms))
     bounds = [F.unix_millis(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]

@@ -62,6 +62,7 @@ class SilenceWatch:
         return self.notices().groupBy("seller_id", "silent_since_ms").agg(F.max("resumed_ms").alias("resumed_ms"))
 
     def start(self, clicks: DataFrame, trigger: Trigger = EVERY_SECOND) -> StreamingQuery:
+        """Follow a stream of clicks that have their ``arrival_ms``, from the saved progress on."""
         return start_batches(clicks.select("seller_id", "arrival_ms"), self._checkpoint, self._watch, trigger)
 
     def _watch(self, batch: MicroBatch) -> None:

@@ -6,9 +6,9 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktally.operators.lateness import Lateness
 from clicktally.operators.windows import FIVE_SECONDS, Windows
 from clicktally.plans.count_table import CountTable
-from clicktally.plans.counting import Lateness
 from clicktally.sources.batches import Quarantine
 from clicktally.sources.logs import Log
 from clicktally.streaming.aggregates import start_keeping_counter, start_watermark_counter

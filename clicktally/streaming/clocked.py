@@ -83,7 +83,7 @@ class ClockedBatch:
 
 
 class ClockedJob(ABC):
-    """A streaming job that judges each click by its partition's clock.
+    """A streaming job that holds each click against its partition's clock.
 
     Micro-batches must take each partition in offset order. The order within a batch does not matter.
     """

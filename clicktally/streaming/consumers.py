@@ -46,6 +46,7 @@ class CountMonitor:
     def start(
         self, source: Log, target: Log, report: str, trigger: Trigger = EVERY_SECOND, *, escaped: bool = True
     ) -> StreamingQuery:
+        """Read ``source`` once for ``target``, the ``report`` folder and the metrics."""
         is_update = F.col("reason").isNull()
         measures = {
             "forwarded": F.lit(1),
@@ -96,6 +97,7 @@ class Leaderboard:
         return self._board.read()
 
     def start(self, source: Log, trigger: Trigger = EVERY_SECOND, *, escaped: bool = True) -> StreamingQuery:
+        """Follow a count log, from the saved progress on."""
         updates = read_updates(source.read_stream(), escaped=escaped)
         return start_batches(updates, self._checkpoint, self._refresh, trigger)
 

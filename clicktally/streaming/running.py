@@ -38,7 +38,10 @@ class MicroBatch:
 def start_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[MicroBatch], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle`` for each micro-batch. Progress is saved in ``checkpoint`` after it returns."""
+    """Call ``handle`` for each micro-batch. Progress is saved in ``checkpoint`` after it returns.
+
+    In ``update`` mode, a micro-batch that changed nothing is passed over.
+    """
     # Spark cannot cache a micro-batch that is sorted by a column of the source, unless that column was renamed.
     renamed = stream.toDF(*[f"_{name}" for name in stream.columns])
 
@@ -47,7 +50,7 @@ def start_batches(
         set_defaults(own_session, QUERY_SETTINGS)
         query_id = own_session.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch.toDF(*stream.columns)) as rows:
-            # Spark saves an aggregate's state as its rows are read, which a sink skips when it is retried.
+            # Spark saves an aggregate's state as its rows are read, so read them all even if no sink will.
             size = None if mode == "append" else rows.count()
             if mode != "update" or size:
                 handle(MicroBatch(rows, number, f"{query_id}-{number:010d}"))

@@ -36,6 +36,7 @@ class StateFolder:
         return self._root / f"generation={number:06d}"
 
     def path_of(self, name: str) -> str:
+        """Where the current generation keeps a table or checkpoint."""
         return (self._current() / name).path
 
     def clocks(self) -> SnapshotTable:

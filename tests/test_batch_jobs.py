@@ -8,11 +8,12 @@ from clicktally.functions.times import DAY_MS, HOUR_MS
 from clicktally.operators.changelog import latest_counts, read_updates
 from clicktally.operators.clicks import archived_clicks
 from clicktally.operators.decode import BadRecordError
+from clicktally.operators.lateness import Lateness
 from clicktally.operators.log_health import drop_copies
 from clicktally.operators.windows import Windows
 from clicktally.plans.count_log import compact, materialize_counts, repair
 from clicktally.plans.count_table import CountTable
-from clicktally.plans.counting import Lateness, count_click_log, split_by_lateness
+from clicktally.plans.counting import count_click_log, split_by_lateness
 from clicktally.plans.hourly import HourlyCounts
 from clicktally.plans.ingest import click_table, ingest, recover_unknown_fields
 from clicktally.schemas import ARCHIVED_CLICK, CLICK_RECORD, COUNT_RECORD, WINDOW_COUNT
@@ -84,9 +85,9 @@ def test_the_batch_count_follows_its_window_size_and_lateness_policy(spark, work
         return counts_of(count_click_log(log, f"{work}/{output}", **options))
 
     assert count("strict", quarantine=quarantine) == {("A", 5_000): 1}
-    assert quarantine.read().count() == 3
     assert count("keep", quarantine=quarantine, lateness=Lateness.KEEP) == {("A", 0): 1, ("A", 5_000): 1}
     assert count("long", quarantine=quarantine, windows=Windows(10_000)) == {("A", 0): 2}
+    assert quarantine.read().count() == 3
     with pytest.raises(BadRecordError):
         count("unguarded")
     with pytest.raises(Exception, match="already exists"):

@@ -34,7 +34,7 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_publish_count_consume_and_export(spark, work, run):
     frame(spark, [("A", "ad", 1_000, "/"), ("A", "ad", 9_000, "/")], CLICK).write.parquet(f"{work}/outbox")
-    count = "count --source @clicks --sink @counts --state @state --time payload --window-ms 10000 --until-caught-up"
+    count = "count --source @clicks --sink @counts --state @state --time payload --window-ms 10000 --trigger catch-up"
     for line in (
         "publish-clicks --clicks @outbox --sink @clicks",
         count,
@@ -42,7 +42,7 @@ def test_publish_count_consume_and_export(spark, work, run):
         "commit-positions --state @state --commits @commits --group first",
         "take-over --state @state --commits @commits --group first",
         "reset --source @clicks --state @state --to 2020-01-01",
-        "upsert --source @counts --table @table --state @consumer --until-caught-up",
+        "upsert --source @counts --table @table --state @consumer --trigger catch-up",
         "age-out --table @table",
         "export --table @table --output @exported",
         "count-batch --source @clicks --output @batch --time payload --window-ms 10000",
@@ -57,9 +57,9 @@ def test_count_log_commands(spark, work, run):
     frame(spark, [("A", 0, 5_000, 12)], STORED_COUNT).write.parquet(f"{work}/stored")
     for line in (
         "publish-counts --counts @stored --sink @log",
-        "monitor --source @log --sink @copy --report @report --state @monitor --until-caught-up",
-        "alert --source @copy --output @alerts --state @alerting --until-caught-up",
-        "leaderboard --source @copy --state @ranking --until-caught-up",
+        "monitor --source @log --sink @copy --report @report --state @monitor --trigger catch-up",
+        "alert --source @copy --output @alerts --state @alerting --trigger catch-up",
+        "leaderboard --source @copy --state @ranking --trigger catch-up",
         "repair --source @copy --output @repaired --quarantine @bad",
         "compact --source @repaired --output @compacted --quarantine @bad",
         "materialize --source @compacted --name from_command_line --output @latest --quarantine @bad",
@@ -73,13 +73,13 @@ def test_click_log_and_archive_commands(spark, work, run, awkward_dir):
     GrowingLog(spark, f"{work}/log").add([Click(0, 0, 0), record(0, 1, 0, b'{"added":1}')])
     frame(spark, [Click(0, 0, 0).archived()], ARCHIVED_CLICK).write.parquet(f"{work}/archive")
     for line in (
-        "land --source @log --output @landed --state @landing --until-caught-up",
-        "ingest --source @landed --clicks @clicks --quarantine @bad --state @ingest --until-caught-up",
+        "land --source @log --output @landed --state @landing --trigger catch-up",
+        "ingest --source @landed --clicks @clicks --quarantine @bad --state @ingest --trigger catch-up",
         "recover --clicks @clicks --quarantine @bad",
-        "count-final --source @log --output @finals --quarantine @bad2 --state @closing --until-caught-up",
-        "sessions --source @log --quarantine @bad3 --state @sessions --until-caught-up",
-        "heavy-ads --source @log --state @sketch --until-caught-up",
-        "silences --archive @archive --state @watch --until-caught-up",
+        "count-final --source @log --output @finals --quarantine @bad2 --state @closing --trigger catch-up",
+        "sessions --source @log --quarantine @bad3 --state @sessions --trigger catch-up",
+        "heavy-ads --source @log --state @sketch --trigger catch-up",
+        "silences --archive @archive --state @watch --trigger catch-up",
         "backfill --archive @archive --table @table --first 1970-01-01 --last 1970-01-01",
         "add-hours --archive @archive --table @hours --load-id first",
         f"query --name offset_gaps --data {awkward_dir} --output @gaps",
@@ -91,7 +91,7 @@ def test_click_log_and_archive_commands(spark, work, run, awkward_dir):
 
 @pytest.mark.parametrize("problem", ["--source @missing", "--source @ --window-ms 0"])
 def test_a_start_up_error_gives_a_failing_status(run, problem):
-    assert run(f"count {problem} --sink @counts --state @state --until-caught-up") == 1
+    assert run(f"count {problem} --sink @counts --state @state --trigger catch-up") == 1
 
 
 def test_a_termination_signal_stops_the_stream_cleanly(spark, work):

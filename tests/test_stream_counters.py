@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktally.operators.changelog import audit_repeats, latest_counts, read_updates
+from clicktally.operators.lateness import Lateness
 from clicktally.operators.windows import Windows
-from clicktally.plans.counting import Lateness
 from clicktally.schemas import COUNT_RECORD, OFFSET_COMMIT
 from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.logs import FolderLog

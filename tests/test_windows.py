@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktally.operators.clicks import archived_clicks, collapse_copies, rekey
-from clicktally.operators.lateness import count_on_time, judge_lateness, mark_late, with_stream_time
+from clicktally.operators.lateness import compare_with_clock, count_on_time, mark_late, with_stream_time
 from clicktally.operators.windows import Windows, count_sessions, count_sliding, count_table_windows, count_windows
 from clicktally.schemas import ARCHIVED_CLICK
 from tests.support import by_hand
@@ -41,8 +41,8 @@ def test_closing_positions_and_exact_stream_times_give_the_same_verdicts(spark,
     clicks, verdict = _clicks(spark, CLICKS), ["partition_id", "record_offset", "window_start", "is_late", "past_end"]
     timed = with_stream_time(clicks)
     assert_rows(timed.select("record_offset", "stream_time_ms"), [(c.offset, t) for c, t in by_hand.with_clock(CLICKS)])
-    judged = judge_lateness(timed, windows).withColumn("past_end", F.col("stream_time_ms") >= F.col("window_end"))
-    assert_rows(mark_late(clicks, windows).select(*verdict), judged.select(*verdict).collect())
+    compared = compare_with_clock(timed, windows).withColumn("past_end", F.col("stream_time_ms") >= F.col("window_end"))
+    assert_rows(mark_late(clicks, windows).select(*verdict), compared.select(*verdict).collect())
 
 
 @pytest.mark.parametrize("size, step, grace", [(5_000, 5_000, 7_001), (30_000, 5_000, 0), (7_000, 3_000, 1_000)])
