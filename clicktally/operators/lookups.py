@@ -30,7 +30,7 @@ def answer_ranges(lookups: DataFrame, counts: DataFrame) -> DataFrame:
     stored = F.col("count").isNotNull()
     answered = as_of(
         lookups.select("lookup_id", "seller_id", "from_ms", F.inline(F.array(*edges))),
-        counts,
+        counts.join(lookups, "seller_id", "left_semi"),
         BY_SELLER,
         "window_start",
         HOUR_MS,
@@ -54,8 +54,10 @@ def answer_as_of(lookups: DataFrame, updates: DataFrame, size_ms: int = WINDOW_M
     """
     requests = lookups.select("lookup_id", "seller_id", floor_to("to_ms", size_ms).alias("window_start"), "asked_ts")
     moments = F.array(F.unix_millis("asked_ts"), F.lit(_END_OF_TIME))
-    published = updates.groupBy(*WINDOW_KEY, F.unix_millis("record_ts").alias("moment")).agg(
-        F.max(F.struct(*POSITION.names, "count")).alias("update")
+    published = (
+        updates.join(requests, WINDOW_KEY, "left_semi")
+        .groupBy(*WINDOW_KEY, F.unix_millis("record_ts").alias("moment"))
+        .agg(F.max(F.struct(*POSITION.names, "count")).alias("update"))
     )
     answered = as_of(
         requests.withColumn("moment", F.explode(moments)),

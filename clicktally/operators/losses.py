@@ -13,10 +13,11 @@ from clicktally.operators.lateness import (
     Clock,
     compare_with_clock,
     mark_late,
-    pace_of,
+    time_slot,
     with_stream_time,
 )
-from clicktally.operators.windows import FIVE_SECONDS, WINDOW_MS, Windows
+from clicktally.operators.windows import FIVE_SECONDS, WINDOW_MS, Windows, assign_windows
+from clicktally.sources.workspace import materialize
 
 
 def account_for_records(events: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
@@ -60,17 +61,25 @@ def sweep_grace(clicks: DataFrame, graces_ms: Sequence[int], size_ms: int = WIND
 
 
 def loss_by_seller(clicks: DataFrame, windows: Windows = FIVE_SECONDS) -> DataFrame:
-    """Each seller's late clicks, how many only other sellers made late, and its wholly lost windows."""
+    """Each seller's late clicks, how many only other sellers made late, and its wholly lost windows.
+
+    The late clicks alone are held against a second clock, which only their own seller moves.
+    """
     own_clock = Clock(by=(*PARTITION_CLOCK.by, "seller_id"))
-    by_own_clock = mark_late(clicks, windows, own_clock).withColumnRenamed("is_late", "own_fault")
-    late = F.col("is_late")
+    cells = clicks.groupBy(*own_clock.by, time_slot(windows)).agg(
+        F.min("record_offset").alias("first"), F.sum("copies").alias("clicks")
+    )
+    own_pace = materialize(cells)
+    shared_pace = own_pace.groupBy(*PARTITION_CLOCK.by, "slot").agg(F.min("first").alias("first"))
+    late = mark_late(clicks, windows, pace=shared_pace).where("is_late")
     per_window = (
-        mark_late(by_own_clock, windows, pace=pace_of(clicks, windows))
+        mark_late(late, windows, own_clock, own_pace)
+        .unionByName(assign_windows(own_pace.withColumnRenamed("slot", "event_ms"), windows), allowMissingColumns=True)
         .groupBy("seller_id", "window_start")
         .agg(
-            F.sum("copies").alias("clicks"),
-            sum_where(late, "copies").alias("late"),
-            sum_where(late & ~F.col("own_fault"), "copies").alias("by_others"),
+            F.sum("clicks").alias("clicks"),
+            or_zero(F.sum("copies")).alias("late"),
+            sum_where(~F.col("is_late"), "copies").alias("by_others"),
         )
     )
     return per_window.groupBy("seller_id").agg(

@@ -9,6 +9,7 @@ from clicktally.operators.blocked import OFFSETS_PER_BLOCK
 from clicktally.sources.workspace import materialize
 
 _READER = ["group_name", "partition_id"]
+_WORD_BITS = 64
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
@@ -62,23 +63,41 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def find_gaps(records: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def find_gaps(records: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK * _WORD_BITS) -> DataFrame:
     """The ranges of offsets that are absent between each partition's lowest and highest one."""
-    offset = F.col("record_offset")
-    offsets = records.select("partition_id", floor_to(offset, offsets_per_block).alias("block"), offset)
-    in_block = Window.partitionBy("partition_id", "block").orderBy(offset)
-    inside = offsets.distinct().select("partition_id", F.lag(offset).over(in_block).alias("low"), offset.alias("high"))
-    blocks = offsets.groupBy("partition_id", "block").agg(F.min(offset).alias("high"), F.max(offset).alias("last"))
-    previous_last = F.lag("last").over(Window.partitionBy("partition_id").orderBy("block"))
-    between = blocks.select("partition_id", previous_last.alias("low"), "high")
-    low, high = F.col("low"), F.col("high")
+    first, previous = F.col("first"), F.col("previous")
+    runs = _unbroken_runs(records).withColumn("block", floor_to(first, offsets_per_block))
+    blocks = runs.groupBy("partition_id", "block").agg(F.min(first).alias("first"), F.max("last").alias("last"))
+    inside, between = (
+        rows.withColumn("previous", F.lag("last").over(Window.partitionBy(*keys).orderBy(first)))
+        for rows, keys in ((runs, ["partition_id", "block"]), (blocks, ["partition_id"]))
+    )
     return (
         inside.unionByName(between)
-        .where(high > low + 1)
+        .where(first > previous + 1)
         .select(
             "partition_id",
-            (low + 1).alias("first_missing"),
-            (high - 1).alias("last_missing"),
-            (high - low - 1).alias("missing"),
+            (previous + 1).alias("first_missing"),
+            (first - 1).alias("last_missing"),
+            (first - previous - 1).alias("missing"),
         )
     )
+
+
+def _unbroken_runs(records: DataFrame) -> DataFrame:
+    """Cover the offsets that are present with ranges from ``first`` to ``last``.
+
+    Neighbouring offsets are gathered as the bits of one number, and only those with holes are spelled out.
+    """
+    offset, base, low, high = (F.col(name) for name in ("record_offset", "base", "low", "high"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (offset - base).cast("int"))
+    words = (
+        records.withColumn("base", floor_to(offset, _WORD_BITS))
+        .groupBy("partition_id", "base")
+        .agg(F.bit_or(bit).alias("bits"), F.min(offset).alias("low"), F.max(offset).alias("high"))
+    )
+    whole = F.bit_count("bits") == high - low + 1
+    present = F.filter(F.sequence(low, high), lambda each: F.getbit("bits", (each - base).cast("int")) == 1)
+    return words.withColumn("first", F.explode(F.when(whole, F.array(low)).otherwise(present))).select(
+        "partition_id", "first", F.when(whole, high).otherwise(F.col("first")).alias("last")
+    )

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from clicktally.functions.times import midnight_ms, utc_date
+from clicktally.functions.times import MINUTE_MS, floor_to, midnight_ms, utc_date
 from clicktally.schemas import schema_of
 from clicktally.sources.folders import Folder, OwnFolder, empty_frame
 
 # Replaced data stays for this many more writes, for readers that are still using it.
 RETAINED_WRITES = 10
+# Rows this close in time are written together: many tasks can share a day without each adding a file to it.
+_FILE_SPAN_MS = 15 * MINUTE_MS
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
@@ -84,8 +86,8 @@ class DailyTable:
         version = self._folder / f"version={number:010d}-{label or ''}"
 
         def write(path: str) -> None:
-            dated = rows.select(*self.schema.names, self._day())
-            dated.hint("rebalance", self.DAY).write.partitionBy(self.DAY).parquet(path)
+            dated = rows.select(*self.schema.names, self._day(), floor_to(self._time, _FILE_SPAN_MS).alias("_span"))
+            dated.hint("rebalance", "_span").drop("_span").write.partitionBy(self.DAY).parquet(path)
             for day in also:
                 Folder(rows.sparkSession, f"{path}/{self.DAY}={day}").create()
 

@@ -39,7 +39,7 @@ def test_every_probe_gets_one_answer(spark):
 
 
 def test_gaps_within_and_between_blocks(spark):
-    offsets = [position for _, position, _ in FACTS[:40]]
+    offsets = [position for _, position, _ in FACTS[:40]] + [*range(60, 300), *range(301, 383), 384, 447]
     gaps = [(0, low + 1, high - 1, high - low - 1) for low, high in pairwise(sorted(offsets)) if high > low + 1]
     assert_rows(find_gaps(frame(spark, [(0, offset) for offset in offsets], POSITION), offsets_per_block=4), gaps)
 

@@ -106,6 +106,20 @@ def test_a_crash_neither_loses_nor_repeats_an_update(app, lateness, written_firs
     assert [row["count"] for row in app.updates().orderBy("record_offset").collect()] == [1, 2]
 
 
+@pytest.mark.parametrize("options", [{"distinct": True}, {"lateness": Lateness.KEEP}])
+def test_losing_all_cached_rows_in_the_middle_of_a_batch_changes_nothing(spark, app, options):
+    (publish,), context = app.sinks, spark.sparkContext._jsc
+
+    def lose_blocks_then_publish(updates, label):
+        for cached_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached_id, True)
+        publish(updates, label)
+
+    app.sinks = [lose_blocks_then_publish]
+    app.run([Click(0, 0, 1), Click(1, 0, 2)], [Click(0, 1, 3)], **options)
+    assert [row["count"] for row in app.updates().orderBy("record_offset").collect()] == [2, 3]
+
+
 @pytest.mark.parametrize("lateness", [Lateness.STRICT, Lateness.KEEP])
 def test_without_a_quarantine_the_counter_never_gets_past_a_bad_record(app, lateness):
     batches = [[Click(0, 0, 0)], [record(0, 1, 0, b"[]"), Click(0, 2, 0)]]
