@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from clicktally.cli.commands import COMMANDS
 from clicktally.cli.options import OPTIONS
+from clicktally.queries.catalog import all_queries
 from clicktally.session import build_session
 
 logger = logging.getLogger("clicktally")
@@ -23,6 +24,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             subparser.add_argument(f"--{_dashed(parameter.name)}", **OPTIONS[parameter.name], **presence)
+    query_parser = subparsers.choices["query"]
+    query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_parser.epilog = _describe_queries()
     return parser
 
 
@@ -40,5 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _describe_queries() -> str:
+    entries = [f"  {name}\n      {query.purpose}" for name, query in sorted(all_queries().items())]
+    return "\n".join(["queries:", *entries])
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

@@ -75,7 +75,7 @@ def count(
     lateness="strict",
     time="record",
     distinct=False,
-    partitions=0,
+    partitions=None,
     trigger=EVERY_SECOND,
 ):
     """Count a click stream per seller and window and publish every change. Reports go to STATE/report by default."""

@@ -35,13 +35,13 @@ def _log(text: str) -> dict:
 
 
 OPTIONS = {
-    "advance_ms": _number("start a window this often, so that windows overlap"),
+    "advance_ms": {"type": int, "metavar": "N", "help": "start a window this often, so that windows overlap"},
     "archive": _folder("typed archive of clicks"),
     "clicks": _folder("table of typed clicks"),
     "commits": _folder("table of committed offsets"),
     "counts": _folder("table with seller_id, count, window_start and window_end"),
     "data": _folder("folder with the click tables"),
-    "distinct": _flag("count a resent click once; needs strict lateness"),
+    "distinct": _flag("count a resent click once; needs strict lateness and --partitions"),
     "first": {"type": date.fromisoformat, "metavar": "DATE", "help": "first UTC day (default: the earliest)"},
     "gap_ms": _number("silence that ends a session"),
     "grace_ms": _number("how long past its end a window still takes clicks"),
@@ -52,7 +52,7 @@ OPTIONS = {
     "load_id": {"help": "name of this load; one that was applied before is skipped"},
     "name": {"help": "name of the table or query"},
     "output": _folder("new folder for the result"),
-    "partitions": _number("number of partitions that the source is known to have"),
+    "partitions": {"type": int, "metavar": "N", "help": "number of partitions of the source"},
     "quarantine": _folder("where to set bad records aside"),
     "report": _folder("where to write a readable line for each update"),
     "sink": _log("log to write"),

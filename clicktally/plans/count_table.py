@@ -68,6 +68,7 @@ class CountTable:
         """Add the clicks that were dropped as late, inserting the windows that had no others.
 
         ``late_counts`` must cover all late clicks of its windows, since it replaces earlier corrections.
+        Days that were backfilled already include their late clicks and must not be corrected.
         """
         late_counts = self._not_aged_out(late_counts)
         days = self._table.days_of(late_counts)

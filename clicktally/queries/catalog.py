@@ -18,6 +18,10 @@ class Query:
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
+    @property
+    def purpose(self) -> str:
+        return inspect.getdoc(self.run).partition("\n")[0]
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of this package that takes ``(spark, data_dir)``."""

@@ -100,7 +100,9 @@ WHERE hop >= 0 AND hop + 30000 > stream_time_ms GROUP BY ALL"""
 def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each on-time click of the stream once, however often its sender retried."""
     replay, run = _replay(spark, data_dir)
-    replay.play(DistinctClickCounter(run.source(replay.log), run.state, run.sinks).start(WITHOUT_PAUSE))
+    partitions = Dataset(spark, data_dir).click_log().read().select("partition_id").distinct().count()
+    source = ClickSource(replay.log, run.quarantine, partitions=partitions)
+    replay.play(DistinctClickCounter(source, run.state, run.sinks).start(WITHOUT_PAUSE))
     return run.published_counts()
 
 

@@ -124,7 +124,7 @@ class FolderLog(Log):
     def _next_offset(self) -> int:
         """One past the greatest offset. The newest batch has it, unless that one is empty."""
         for folder in (self._folder.last_child("batch=*"), self._folder):
-            if folder is not None and folder.exists():
+            if folder is not None and folder.exists() and folder.size():
                 greatest = folder.read(self.schema).agg(F.max("record_offset")).first()[0]
                 if greatest is not None:
                     return greatest + 1

@@ -26,13 +26,13 @@ class ClickSource:
     Without a ``quarantine``, a bad record fails its micro-batch before anything is written, and again
     after every restart. A partition without a click in ``idle_batches`` micro-batches stops keeping
     windows in the working state; they are fetched back if it turns out to need them. ``partitions`` is how
-    many the log is known to have: no click is forgotten by a distinct count before that many have started.
+    many the log has, which only a distinct count needs to know.
     """
 
     log: Log
     quarantine: Quarantine | None = None
     time: TimeSource = TimeSource.RECORD
-    partitions: int = 0
+    partitions: int | None = None
     idle_batches: int = 300
 
     def __post_init__(self) -> None:
@@ -60,7 +60,7 @@ class ClockedBatch:
     before: DataFrame
     after: DataFrame
     slowest_ms: int | None
-    """The time that every partition has reached, if all have a clock."""
+    """The time that every partition has reached, if their number is known and all have a clock."""
     slowest_active_ms: int | None
     """The time that the partitions with recent clicks have reached."""
     newcomer_ms: int | None
@@ -116,11 +116,8 @@ class ClockedJob(ABC):
             before = self._clocks.read(batch.number - 1)
             after = _advance_clocks(before, slots, self._source.idle_batches)
             summary = _summarize(after)
-            if summary.rewound is not None:
-                raise ValueError(f"partition {summary.rewound} has a record below an offset that was already read")
-            if summary.rejected and quarantine is None:
-                require_valid(events)
-            all_running = summary.running >= max(summary.partitions, self._source.partitions)
+            self._check(events, summary)
+            all_running = summary.running == self._source.partitions
             clocked = ClockedBatch(
                 number=batch.number,
                 label=batch.label,
@@ -137,6 +134,15 @@ class ClockedJob(ABC):
                 steps.append(lambda: quarantine.add(rejected(events), batch.label))
             side_by_side(events.sparkSession, *steps)
 
+    def _check(self, events: DataFrame, summary: Row) -> None:
+        """Fail the micro-batch, before anything is written, if it could give wrong counts."""
+        if summary.rewound is not None:
+            raise ValueError(f"partition {summary.rewound} has a record below an offset that was already read")
+        if self._source.partitions is not None and summary.partitions > self._source.partitions:
+            raise ValueError(f"the source has {summary.partitions} partitions, not {self._source.partitions}")
+        if summary.rejected and self._source.quarantine is None:
+            require_valid(events)
+
 
 def _reduce_to_slots(events: DataFrame, windows: Windows) -> DataFrame:
     """The pace of each partition's clock, with a null ``slot`` for the records that are no clicks."""

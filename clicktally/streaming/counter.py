@@ -66,14 +66,16 @@ class DistinctClickCounter(ClickCounter):
     """A counter that counts a click once, however often and on whichever partitions it was resent.
 
     On-time clicks are copies when they agree in time and in all fields of the payload. A click is
-    forgotten once its window has closed in every partition, so set ``ClickSource.partitions`` if some
-    may start delivering much later than the others.
+    forgotten once its window has closed in every partition. One that has not delivered yet might still bring
+    a copy, so the source must say how many ``partitions`` there are.
     """
 
     _NAME = "distinct_counts"
     _FIELDS = tuple(CLICK.names)
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
+        if source.partitions is None:
+            raise ValueError("counting resent clicks once needs the number of partitions of the source")
         super().__init__(source, state, sinks, windows)
         self._seen = SnapshotTable(self._spark, self._state.path_of("seen"), _SEEN_CLICK)
 

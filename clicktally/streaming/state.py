@@ -87,14 +87,18 @@ class WindowTable(SnapshotTable):
         self, number: int, merge: Callable[[DataFrame], DataFrame], *, close_up_to: int | None, reopen_from: int | None
     ) -> None:
         """Save what ``merge`` makes of the open rows, and close those whose time is ``close_up_to`` or less."""
-        rows = self._part(number - 1, "open")
-        reopened = empty_frame(self._folder.spark, self.schema)
-        if reopen_from is not None and number > 0:
-            reopened = self._closed(number - 1, self._closes_at > reopen_from)
         status = F.when(self._closes_at <= F.lit(close_up_to), "closed").otherwise("open")
-        merged = merge(rows.unionByName(reopened)).select(*self.schema.names, status.alias("status"))
-        cancelled = reopened.withColumn("status", F.lit("reopened"))
-        snapshot = self._publish(merged.unionByName(cancelled), number, ["status"])
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return merge(rows).select(*self.schema.names, status.alias("status"))
+
+        still_open = self._part(number - 1, "open")
+        if reopen_from is None or number == 0:
+            result = merged(still_open)
+        else:
+            reopened = self._closed(number - 1, self._closes_at > reopen_from)
+            result = merged(still_open.union(reopened)).union(reopened.withColumn("status", F.lit("reopened")))
+        snapshot = self._publish(result, number, ["status"])
         self._retire_later(snapshot and snapshot / "status=open")
 
     def handled_in(self, number: int) -> DataFrame:

@@ -10,6 +10,7 @@ from clicktally import cli
 from clicktally.cli.commands import COMMANDS
 from clicktally.cli.options import instant
 from clicktally.plans.hourly import HourlyCounts
+from clicktally.queries.catalog import all_queries
 from clicktally.schemas import ARCHIVED_CLICK, CLICK, STORED_COUNT
 from clicktally.streaming.intake import start_landing
 from clicktally.streaming.running import run_until_stopped
@@ -32,6 +33,13 @@ def test_every_command_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_help_for_queries_says_what_each_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.purpose in shown for name, query in all_queries().items())
+
+
 def test_publish_count_consume_and_export(spark, work, run):
     frame(spark, [("A", "ad", 1_000, "/"), ("A", "ad", 9_000, "/")], CLICK).write.parquet(f"{work}/outbox")
     count = "count --source @clicks --sink @counts --state @state --time payload --window-ms 10000 --trigger catch-up"

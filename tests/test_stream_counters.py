@@ -115,7 +115,7 @@ def test_losing_all_cached_rows_in_the_middle_of_a_batch_changes_nothing(spark,
             context.sc().env().blockManager().master().removeRdd(cached_id, True)
         publish(updates, label)
 
-    app.sinks = [lose_blocks_then_publish]
+    app.source, app.sinks = ClickSource(app.clicks, partitions=2), [lose_blocks_then_publish]
     app.run([Click(0, 0, 1), Click(1, 0, 2)], [Click(0, 1, 3)], **options)
     assert [row["count"] for row in app.updates().orderBy("record_offset").collect()] == [2, 3]
 
@@ -215,6 +215,14 @@ def test_resent_clicks_count_once_across_partitions_and_restarts(app, cut):
     assert_rows(remembered, [click for click in distinct if click[1] + 5_000 > slowest])
 
 
+def test_a_distinct_count_insists_on_knowing_all_partitions(app):
+    with pytest.raises(ValueError, match="number of partitions"):
+        app.run(distinct=True)
+    app.source = ClickSource(app.clicks, partitions=1)
+    with pytest.raises(StreamingQueryException, match="has 2 partitions, not 1"):
+        app.run([Click(0, 0, 0), Click(1, 0, 0)], distinct=True)
+
+
 def test_final_counts_are_appended_once_as_windows_close(spark, app, work):
     finals, seen, emitted = BatchTable(spark, f"{work}/finals", PARTITION_COUNT), [], []
     for batch in CUTS["in_step"](CLICKS):
