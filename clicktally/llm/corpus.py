@@ -33,6 +33,11 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shuffled(findings: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, so that it is never broadcast and a trial has the real plan."""
+    return findings.hint("merge")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files that led to it."""
     borrowed = set_defaults(rows.sparkSession, _RELEASE_SHUFFLES)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.arrays import Batches, blobs, chunks, lists, numbers, ranges, record_batches, runs
 from clicktally.llm.buckets import piles
-from clicktally.llm.corpus import stored, text_or_empty, texts_of
+from clicktally.llm.corpus import shuffled, stored, text_or_empty, texts_of
 from clicktally.llm.salting import salt, salted_join
 from clicktally.llm.words import gram_hashes, plain_words
 
@@ -193,7 +193,7 @@ def _excerpts(passages: DataFrame, seeds: DataFrame) -> DataFrame:
         .agg(F.greatest(F.min(begins - length), F.lit(0)).alias("from"), F.max(begins + 2 * length).alias("to"))
     )
     first_byte, size = F.col("from") * _WORD_BYTES + 1, (F.col("to") - F.col("from")) * _WORD_BYTES
-    return places.join(passages, "passage").select(
+    return places.join(shuffled(passages), "passage").select(
         "doc_id",
         "item",
         salt("passage"),

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.corpus import single_spaced, stored, texts_of
+from clicktally.llm.corpus import shuffled, single_spaced, stored, texts_of
 from clicktally.llm.salting import per_salt, salt, salts_seen
 
 
@@ -33,7 +33,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     # A row that is alone with its digest has nothing to be compared with, and that is most of a corpus.
     shared = digests.groupBy("digest").agg(salts_seen(), F.count("*").alias("rows")).where(F.col("rows") > 1)
     rivals = digests.join(per_salt(shared), ["digest", "salt"], "left_semi").select("doc_id")
-    groups = _combine(stored(keyed(texts.join(rivals, "doc_id", "left_semi"))))
+    groups = _combine(stored(keyed(texts.join(shuffled(rivals), "doc_id", "left_semi"))))
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, ["doc_id", "digest"], "left").select(
@@ -47,7 +47,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, unchanged; of a repeated id and text, one."""
-    kept = exact_duplicates(docs).where("kept").select("keep_id")
+    kept = shuffled(exact_duplicates(docs).where("kept").select("keep_id"))
     # The join has brought the rows of an id together, so dropping their repeats needs no further shuffle.
     return docs.join(kept, docs["doc_id"] == kept["keep_id"], "left_semi").dropDuplicates(["doc_id", "text"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.columns import evaluated_once
-from clicktally.llm.corpus import stored, text_or_empty
+from clicktally.llm.corpus import shuffled, stored, text_or_empty
 from clicktally.llm.salting import per_salt, salt, salts_seen
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -29,11 +29,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5
     rows = rows.where(F.col("doc_id").isNotNull()).withColumn("version", F.xxhash64("text"))
     lines = stored(_hashed_lines(rows))
     removals = (
-        lines.join(per_salt(_widespread(lines, min_sites, precision)), ["line", "salt"], "left_semi")
+        lines.join(shuffled(per_salt(_widespread(lines, min_sites, precision))), ["line", "salt"], "left_semi")
         .groupBy("doc_id", "version")
         .agg(F.collect_set("position").alias("removed"))
     )
-    split = rows.join(removals, ["doc_id", "version"], "left").select(
+    split = rows.join(shuffled(removals), ["doc_id", "version"], "left").select(
         "doc_id", evaluated_once(lines=F.split("text", "\n"), removed=F.coalesce("removed", F.array()))
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -63,7 +63,7 @@ def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     spread = stored(spread.where(F.col("sites") >= min_sites - doubt))
     certain = F.col("sites") >= min_sites + doubt
     recounted = (
-        lines.join(per_salt(spread.where(~certain)), ["line", "salt"], "left_semi")
+        lines.join(shuffled(per_salt(spread.where(~certain))), ["line", "salt"], "left_semi")
         .groupBy("line")
         .agg(F.count_distinct("site").alias("sites"), salts_seen())
     )
