@@ -8,7 +8,7 @@ whatever those are called. A null text is empty, a row without a ``doc_id`` goes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm.corpus import read_table, stored
+from clicktally.llm.corpus import read_table, shuffled, stored
 from clicktally.llm.decontamination import find_contamination
 from clicktally.llm.exact_dedup import drop_exact_duplicates
 from clicktally.llm.near_dedup import near_duplicates
@@ -45,7 +45,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = listed.select(F.col("doc_id").alias("listed_id"))
+    ids = shuffled(listed.select(F.col("doc_id").alias("listed_id")))
     return docs.where(docs["doc_id"].isNotNull()).join(ids, docs["doc_id"] == ids["listed_id"], how)
 
 
