@@ -41,6 +41,10 @@ _NEXT_SCALAR_OUTLINE = rf'\G({_NAMES_AND_PUNCTUATION})(?:("){_STRING_BODY}"|(?=-
 
 _LONG_DIGITS = 19
 
+# The parser limits depth and the lengths of numbers, names and strings. No text of this size reaches any limit.
+_BYTES_WITHIN_LIMITS = 1_000
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1))
+
 
 def utf8_text(value: Column) -> Column:
     """The bytes as text, or null if they are not UTF-8."""
@@ -70,6 +74,37 @@ def members(text: Column) -> Column:
     return F.from_json(text, "map<string, string>", _STANDARD_JSON)
 
 
+def may_exceed_limits(text: Column) -> Column:
+    """Whether the parser might refuse the text even if it is valid."""
+    return F.octet_length(text) > _BYTES_WITHIN_LIMITS
+
+
+def _replace_mark(text: Column, mark: str, replacement: str) -> Column:
+    """Replace a bracket or brace wherever it stands outside a string."""
+    return F.regexp_replace(text, rf'\G((?:[^"\{mark}]++|"{_STRING_BODY}")*+)\{mark}', f"$1{replacement}")
+
+
+def all_members(tagged: Column) -> Column:
+    """The ``name`` and ``token`` of each top-level member, in order; null if no valid object starts the text.
+
+    This has no limits, at the price of more rewriting. Each object becomes an array of members, so names are read
+    as strings. A nested value shows only its first character and moves to a field that is not asked for, which the
+    parser validates and skips without recursion.
+    """
+    listed = _replace_mark(_replace_mark(tagged, "{", "[{"), "}", "}]")
+    next_name = rf'\G((?:[^"]++|"{_STRING_BODY}"(?!{_SPACE}:))*+)("{_STRING_BODY}"){_SPACE}:{_SPACE}'
+    named = F.regexp_replace(listed, next_name, '$1"":0},{"name":$2,"token":')
+    next_nested = rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\[))*+):(?=\[(\{{)|(\[))'
+    shallow = F.regexp_replace(named, next_nested, '$1:"$2$3","":')
+    parsed = F.from_json(shallow, "array<struct<name: string, token: string>>", _STANDARD_JSON | _NO_LIMITS)
+    return F.when(_opens_with(tagged, r"\{"), F.filter(parsed, lambda member: member["name"].isNotNull()))
+
+
+def last_value(names: Column, values: Column, name: str) -> Column:
+    """The value beside the last occurrence of ``name``; null if there is none."""
+    return F.get(F.reverse(values), (F.array_position(F.reverse(names), name) - 1).cast("int"))
+
+
 def elements(text: Column) -> Column:
     """The elements of the array that ``text`` starts with, or null if there is no complete one."""
     return F.from_json(text, "array<string>", _STANDARD_JSON)
@@ -78,10 +113,11 @@ def elements(text: Column) -> Column:
 def why_no_object(value: Column) -> Column:
     """Why a record value holds no JSON object: ``null_record``, ``not_object`` or ``malformed``."""
     text = utf8_text(value)
+    as_object = _replace_mark(_replace_mark(tag_scalars(text), "[", '{"":['), "]", "]}")
     return (
         F.when(value.isNull() | _opens_with(text, "null"), "null_record")
         .when(_opens_with(text, f'true|false|{_NUMBER}|"{_STRING_BODY}"'), "not_object")
-        .when(_opens_with(text, r"\[") & elements(text).isNotNull(), "not_object")
+        .when(_opens_with(text, r"\[") & all_members(as_object).isNotNull(), "not_object")
         .otherwise("malformed")
     )
 

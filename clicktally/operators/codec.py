@@ -1,11 +1,12 @@
 """Typed rows to keyed JSON records and back."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from clicktally.functions import json_text
 from clicktally.functions.columns import evaluated_once, or_zero
@@ -36,37 +37,43 @@ def decode_rows(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` and ``reason`` to each record.
 
     ``reason`` is null for a record that fits. Otherwise it is ``null_record``, ``malformed``,
-    ``not_object``, ``unknown_field`` for a name at any depth that the schema lacks, or ``wrong_type``.
+    ``not_object``, ``unknown_field`` for a name at any depth that the schema lacks, or ``wrong_type``,
+    which includes an object or array where text belongs. Of a repeated name the last value counts.
     """
     value, text, parsed = F.col("record_value"), F.col("_text"), F.col("_parsed")
     fits = json_text.is_parsed(parsed)
     is_object = json_text.is_parsed(json_text.parse_object(text, StructType()))
     reason = (
         F.when(~(fits | is_object), json_text.why_no_object(value))
-        .when(_has_unknown_field(text, schema), "unknown_field")
-        .when(~fits, "wrong_type")
+        .when(reduce(or_, _anywhere(F.col("_tagged"), schema, StructType, _has_unknown_field)), "unknown_field")
+        .when(reduce(or_, _anywhere(F.col("_tagged"), schema, StringType, _is_nested), ~fits), "wrong_type")
     )
     return (
         records.withColumn("_text", json_text.utf8_text(value))
-        .withColumn("_parsed", json_text.parse_object(text, schema))
+        .withColumns({"_parsed": json_text.parse_object(text, schema), "_tagged": json_text.tag_scalars(text)})
         .select(*records.columns, evaluated_once(**{name: parsed[name] for name in schema.names}, reason=reason))
     )
 
 
-def _holds_objects(kind: DataType) -> bool:
-    if isinstance(kind, ArrayType):
-        return _holds_objects(kind.elementType)
-    if isinstance(kind, MapType):
-        return _holds_objects(kind.valueType)
-    return isinstance(kind, StructType)
+def _has_unknown_field(token: Column, kind: StructType) -> Column:
+    return F.size(F.array_except(F.json_object_keys(token), F.lit(kind.names))) > 0
 
 
-def _has_unknown_field(text: Column, kind: DataType) -> Column:
-    if isinstance(kind, ArrayType):
-        return F.exists(json_text.elements(text), lambda element: _has_unknown_field(element, kind.elementType))
-    members = json_text.members(text)
-    if isinstance(kind, MapType):
-        return F.exists(F.map_values(members), lambda member: _has_unknown_field(member, kind.valueType))
-    here = F.size(F.array_except(F.json_object_keys(text), F.lit(kind.names))) > 0
-    nested = [field for field in kind if _holds_objects(field.dataType)]
-    return reduce(or_, [_has_unknown_field(members[field.name], field.dataType) for field in nested], here)
+def _is_nested(token: Column, kind: StringType) -> Column:
+    """The parser turns an object or array into text instead of refusing it."""
+    return json_text.token_is_nested(token)
+
+
+def _anywhere(token: Column, kind: DataType, sought: type, test: Callable[..., Column]) -> list[Column]:
+    """Conditions that together apply ``test`` to every value within ``token`` whose declared type is ``sought``."""
+    conditions = [test(token, kind)] if isinstance(kind, sought) else []
+    names, values = F.map_keys(json_text.members(token)), F.map_values(json_text.members(token))
+    if isinstance(kind, StructType):
+        for field in kind:
+            conditions += _anywhere(json_text.last_value(names, values, field.name), field.dataType, sought, test)
+    elif isinstance(kind, ArrayType | MapType):
+        is_map = isinstance(kind, MapType)
+        items, inner = (values, kind.valueType) if is_map else (json_text.elements(token), kind.elementType)
+        if _anywhere(token, inner, sought, test):
+            conditions.append(F.exists(items, lambda item: reduce(or_, _anywhere(item, inner, sought, test))))
+    return conditions

@@ -67,14 +67,18 @@ def is_plain_payload(value: Column) -> Column:
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
     """Working columns; each step uses those before it. Only the step that calls the parser is not compiled."""
     value, plain = F.col("record_value"), F.col("_plain")
-    time_token = F.col("_tokens.timestamp")
+    tagged, members, time_token = F.col("_tagged"), F.col("_members"), F.col("_tokens.timestamp")
+    from_members = [json_text.last_value(members["name"], members["token"], name).alias(name) for name in _TOKENS.names]
+    no_fault = F.lit(None).cast("string").alias(json_text.UNPARSED)
     return (
         {"record_ms": F.unix_millis("record_ts"), "_plain": is_plain_payload(value)},
         {"_tagged": F.when(~plain, json_text.tag_scalars(json_text.utf8_text(value)))},
         {
-            "_tokens": json_text.parse_object(F.col("_tagged"), _TOKENS),
+            "_tokens": F.when(~json_text.may_exceed_limits(tagged), json_text.parse_object(tagged, _TOKENS)),
+            "_members": F.when(json_text.may_exceed_limits(tagged), json_text.all_members(tagged)),
             "_no_object": F.when(~plain, json_text.why_no_object(value)),
         },
+        {"_tokens": F.when(members.isNull(), F.col("_tokens")).otherwise(F.struct(*from_members, no_fault))},
         {"_time": F.when(time_token.isNull(), 0).otherwise(json_text.token_long(time_token))},
     )
 
@@ -89,7 +93,8 @@ def _payload_fault(ignore_unknown_fields: bool) -> Column:
     tokens = F.col("_tokens")
     fault = F.when(F.col("_plain"), None).when(~json_text.is_parsed(tokens), F.col("_no_object"))
     if not ignore_unknown_fields:
-        unknown = F.array_except(F.json_object_keys("_tagged"), F.lit(CLICK_PAYLOAD.names))
+        names = F.coalesce("_members.name", F.json_object_keys("_tagged"))
+        unknown = F.array_except(names, F.lit(CLICK_PAYLOAD.names))
         fault = fault.when(F.size(unknown) > 0, "unknown_field")
     nested = reduce(or_, [json_text.token_is_nested(tokens[name]) for name in _TEXT_FIELDS])
     return fault.when(nested | F.col("_time").isNull(), "wrong_type")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clicktally.functions import json_text
 from clicktally.functions.columns import evaluated_once, or_zero, sum_where
@@ -55,7 +54,7 @@ def find_blockages(records: DataFrame) -> DataFrame:
     )
     blocked = F.count_if(F.col("record_offset") >= F.col("bad_offset"))
     return (
-        records.join(materialize(blockages), "partition_id", "left")
+        records.join(F.broadcast(materialize(blockages)), "partition_id", "left")
         .groupBy("partition_id", "bad_offset", "reason")
         .agg((F.count("*") - blocked).alias("clean_records"), blocked.alias("blocked_records"))
     )
@@ -77,13 +76,12 @@ def profile_fields(records: DataFrame) -> DataFrame:
         .groupBy(blanked.alias("shape"))
         .agg(*seen)
     )
-    shape, index, name = F.col("shape"), F.col("index"), F.col("field_name")
-    is_object = json_text.is_parsed(json_text.parse_object(shape, StructType()))
-    members = F.when(is_object, json_text.members(json_text.tag_scalars(shape)))
-    later_names = F.slice(F.map_keys("members"), index + 2, F.size("members"))
+    index, name = F.col("index"), F.col("field_name")
+    later_names = F.slice("members.name", index + 2, F.size("members"))
     return (
-        shapes.select("*", evaluated_once(members=members))
-        .select("*", F.posexplode("members").alias("index", "field_name", "token"))
+        shapes.select("*", evaluated_once(members=json_text.all_members(json_text.tag_scalars(F.col("shape")))))
+        .select("*", F.posexplode("members").alias("index", "member"))
+        .withColumns({"field_name": F.col("member.name"), "token": F.col("member.token")})
         .where(~F.array_contains(later_names, name))
         .groupBy("field_name", json_text.token_kind(F.col("token")).alias("kind"))
         .agg(*seen)

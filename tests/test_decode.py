@@ -110,6 +110,30 @@ def test_long_and_deep_payloads_are_read_whole(spark):
     assert _decode(spark, values) == [by_hand.decode(value) for value in values]
 
 
+def test_payloads_beyond_the_limits_of_the_parser_follow_the_same_rules(spark):
+    deep, long_name = b'[{"a":' * 2_500 + b"1" + b"}]" * 2_500, "n" * 60_000
+    expected = {
+        b'{"seller_id":%s,"seller_id":"A"}' % deep: ("A", None, 0, None),
+        b'{"ad_id":%s}' % deep: "wrong_type",
+        b'{"seller_id":"B","more":%s}' % deep: "unknown_field",
+        b'{"seller_id":"B","%s":1}' % long_name.encode(): "unknown_field",
+        deep + b" junk": "not_object",
+        b"[%s]" % (b"1" * 1_200): "not_object",
+        b'{"ad_id":%s}' % deep.replace(b"1}]", b"1]}"): "malformed",
+        deep[:-1]: "malformed",
+    }
+    assert _decode(spark, expected) == list(expected.values())
+    assert _decode(spark, list(expected)[2:4], ignore_unknown_fields=True) == [("B", None, 0, None)] * 2
+    profile = {(row.field_name, row.kind): row.records for row in profile_fields(_records(spark, expected)).collect()}
+    once = [("ad_id", "array"), ("more", "array"), (long_name, "number")]
+    assert profile == {("seller_id", "string"): 3, **dict.fromkeys(once, 1)}
+
+
+def test_long_mutated_payloads_decode_like_short_ones(spark, mutated_values):
+    values = [b" " * 1_000 + value for value in mutated_values[:4_000]]
+    assert _decode(spark, values) == [by_hand.decode(value) for value in values]
+
+
 def test_half_a_surrogate_pair_becomes_a_question_mark(spark):
     assert _decode(spark, [b'{"seller_id":"a\\ud800"}']) == [("a?", None, 0, None)]
 

@@ -1,7 +1,7 @@
 """Record keys and values, report lines and the codec. Corrupt records here are made up for the tests."""
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from clicktally.functions.formats import click_description, report_line
 from clicktally.functions.times import iso_instant
@@ -86,3 +86,16 @@ def test_the_codec_rejects_what_the_schema_lacks_at_any_depth(spark):
     }
     records = frame(spark, [(value,) for value in expected], "record_value string")
     assert dict(rows_of(decode_rows(records, NESTED).select("record_value", "reason"))) == expected
+
+
+def test_the_codec_rejects_nested_values_as_text_and_checks_the_last_of_a_repeated_name(spark):
+    schema = StructType.fromDDL("seller_id string, windows array<struct<count: long, tags: map<string, string>>>")
+    expected = {
+        '{"seller_id":"{x}","windows":[{"tags":{"a":"[1]"}}]}': None,
+        '{"seller_id":{"x":1}}': "wrong_type",
+        '{"seller_id":"A","seller_id":[]}': "wrong_type",
+        '{"windows":[{"tags":{"a":{}}}]}': "wrong_type",
+        '{"windows":[],"windows":[{"count":1,"x":2}]}': "unknown_field",
+    }
+    records = frame(spark, [(value,) for value in expected], "record_value string")
+    assert dict(rows_of(decode_rows(records, schema).select("record_value", "reason"))) == expected
