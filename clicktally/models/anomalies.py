@@ -18,6 +18,8 @@ SIGNALS = ("rate", "ads", "pages", "delay")
 _PRIOR_WINDOWS = 20
 # Signals are logarithms. This floor keeps a seller that never varies from being flagged for a few percent.
 _MIN_DEVIATION = 0.1
+# Any one click may be held up. An odd delay counts half when this many more clicks share its window.
+_CLICKS_FOR_HALF_WEIGHT = 5
 
 
 def score_windows(clicks: DataFrame, size_ms: int = MINUTE_MS, threshold: float = 6.0) -> DataFrame:
@@ -26,8 +28,8 @@ def score_windows(clicks: DataFrame, size_ms: int = MINUTE_MS, threshold: float
     The signals are the number of clicks (``rate``), the clicks per distinct ad (``ads``) and per
     distinct page (``pages``), and the typical ``delay`` in reaching the log. Each ``<signal>_z`` says
     by how many standard deviations the window differs. ``score`` is their length as a vector, in which
-    fewer clicks or more variety than usual do not count. ``main_signal`` adds most to it, and a
-    window is ``suspicious`` from ``threshold`` on.
+    fewer clicks or more variety than usual do not count, and the delay counts more the more clicks there are.
+    ``main_signal`` adds most to it, and a window is ``suspicious`` from ``threshold`` on.
     """
     windows = materialize(_measure(clicks, size_ms))
     everyone = windows.agg(
@@ -49,7 +51,9 @@ def score_windows(clicks: DataFrame, size_ms: int = MINUTE_MS, threshold: float
         variance = usual(f"{name}2", _square(name)) - mean * mean
         return (F.col(name) - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_DEVIATION**2)))
 
-    excess = {name: F.abs("delay_z") if name == "delay" else F.greatest(f"{name}_z", F.lit(0.0)) for name in SIGNALS}
+    others = F.col("count") - 1
+    excess = {name: F.greatest(f"{name}_z", F.lit(0.0)) for name in SIGNALS}
+    excess["delay"] = F.abs("delay_z") * others / (others + _CLICKS_FOR_HALF_WEIGHT)
     strongest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items()])
     return (
         overall(windows.withColumn("day", floor_to("window_start", DAY_MS)), ["seller_id"], "day", **habits)

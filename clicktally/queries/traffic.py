@@ -4,7 +4,9 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktally.functions.times import DAY_MS, midnight_ms
 from clicktally.models.anomalies import score_windows
 from clicktally.models.forecast import forecast_day, forecast_errors
 from clicktally.models.rhythms import cluster_rhythms
@@ -98,7 +100,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_seller_clicks(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 14)) -> DataFrame:
     """Forecast each seller's hourly clicks on ``day`` from the days before; report its and a flat rate's error."""
     work = new_workspace(spark)
-    forecast = write_table(forecast_day(_clicks(spark, data_dir), day), f"{work}/forecast")
+    clicks = _clicks(spark, data_dir).where(F.col("record_ts") < F.timestamp_millis(F.lit(midnight_ms(day) + DAY_MS)))
+    forecast = write_table(forecast_day(clicks, day), f"{work}/forecast")
     errors = write_table(forecast_errors(forecast), f"{work}/errors").first()
     logger.info("Squared error on %s: model %s, baseline %s", day, errors.model_error, errors.baseline_error)
     return forecast

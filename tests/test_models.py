@@ -101,6 +101,7 @@ def test_floods_and_delayed_replays_stand_out_against_each_sellers_own_habits(sp
         add("large", minute, random.randint(40, 60))
     add("small", 300, 50, variety=1)
     add("large", 301, 50, delay_ms=DAY_MS)
+    add("small", 302, 1, delay_ms=DAY_MS)
     flagged = score_windows(_clicks(spark, rows)).where("suspicious").collect()
     signals = {(row.seller_id, row.window_start // MINUTE_MS): row.main_signal for row in flagged}
     assert signals.keys() == {("small", 300), ("large", 301)}
