@@ -2,7 +2,7 @@
 
 A window function sends all rows of a key to one task. These operators cut a key into blocks instead,
 so that a task handles one block of one key and only a summary of each block travels further.
-Keys and order columns must not be null.
+Keys and order columns must not be null. The input is read twice, so store one that is costly to compute.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.columns import or_zero
 from clicktally.functions.times import floor_div
+from clicktally.sources.workspace import materialize
 
 OFFSETS_PER_BLOCK = 16_384
 _HASH_BLOCKS = 1_024
@@ -89,7 +90,8 @@ def as_of(probes: DataFrame, facts: DataFrame, by: Sequence[str], at: str, block
     """
     point = [*by, at]
     questions = probes.select(*point).dropna().distinct().withColumn("_asked", F.lit(True))
-    sequence = running(facts.unionByName(questions, allowMissingColumns=True), by, [at], block, **folds)
+    merged = materialize(facts.unionByName(questions, allowMissingColumns=True))
+    sequence = running(merged, by, [at], block, **folds)
     return probes.join(sequence.where("_asked").select(*point, *folds), point, "left")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.formats import page_path
 from clicktally.operators.blocked import least_of, overall, sum_of
-from clicktally.sources.workspace import materialize
+from clicktally.sources.workspace import iterate, materialize
 
 
 def seller_groups(clicks: DataFrame, product_prefix: str = "/goods/") -> DataFrame:
@@ -34,10 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", 2014). Chains shrink geometrically, the number of links never
     grows, and the neighbours of a hub are spread over many tasks.
     """
-    links = materialize(links.where(F.col("high") != F.col("low")).select("high", "low").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    links = links.where(F.col("high") != F.col("low")).select("high", "low").distinct()
+    return iterate(links, lambda current: _small_star(_large_star(current)), until=_only_stars)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ SELECT seller_id, ad_id, count(*) AS count, window_start, window_end FROM clicks
 
 def top_sellers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sellers with the most on-time clicks in each window, with their share of its clicks."""
-    return top_with_share(_on_time_counts(spark, data_dir, BY_SELLER), ["window_start"], "seller_id", limit=3)
+    counts = materialize(_on_time_counts(spark, data_dir, BY_SELLER))
+    return top_with_share(counts, ["window_start"], "seller_id", limit=3)
 
 
 TOP_SELLERS_PER_WINDOW_SQL = f"""WITH {LOGGED_CLICKS}

@@ -29,7 +29,7 @@ SELECT partition_id, record_offset, seller_id, record_ms, window_end, stream_tim
 
 def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of eight grace periods, from none to an hour, would still lose."""
-    return sweep_grace(collapse_copies(_clicks(spark, data_dir)), CANDIDATE_GRACES_MS)
+    return sweep_grace(materialize(collapse_copies(_clicks(spark, data_dir))), CANDIDATE_GRACES_MS)
 
 
 GRACE_PERIOD_SWEEP_SQL = f"""WITH {ARCHIVED_CLICKS}
@@ -60,7 +60,7 @@ GROUP BY seller_id"""
 
 def clock_jump_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The future-dated clicks that pushed a partition's clock ahead, and how many clicks each made late."""
-    return blame_clock_jumps(collapse_copies(_clicks(spark, data_dir), "arrival_ms"))
+    return blame_clock_jumps(materialize(collapse_copies(_clicks(spark, data_dir), "arrival_ms")))
 
 
 CLOCK_JUMP_CULPRITS_SQL = f"""WITH {ARCHIVED_CLICKS},

@@ -1,6 +1,7 @@
 """Working folders under the cluster's shared ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +32,14 @@ def new_workspace(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared table, which survives lost executors and has a known size."""
     return write_table(rows, f"{new_workspace(rows.sparkSession)}/rows")
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` as often as it takes. Each result is materialized, and removed once the next one is written."""
+    workspace, number = OwnFolder(Folder(rows.sparkSession, new_workspace(rows.sparkSession))), 0
+    rows = write_table(rows, (workspace / "step-0").folder.path)
+    while not until(rows):
+        rows = write_table(step(rows), (workspace / f"step-{number + 1}").folder.path)
+        (workspace / f"step-{number}").remove()
+        number += 1
+    return rows
