@@ -3,21 +3,26 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktally.functions.times import DAY_MS
-from clicktally.operators.changelog import read_updates
+from clicktally.operators import series, traffic
+from clicktally.operators.changelog import latest_counts, read_updates
 from clicktally.operators.clicks import archived_clicks
+from clicktally.operators.log_health import drop_copies
 from clicktally.operators.windows import SESSION_GAP_MS, WINDOW_MS, Windows
 from clicktally.plans import count_log
+from clicktally.plans.archiving import archive_read_records
 from clicktally.plans.count_table import CountTable
-from clicktally.plans.counting import count_click_log
+from clicktally.plans.counting import correct_from_log, count_click_log, split_by_lateness
 from clicktally.plans.hourly import HourlyCounts
 from clicktally.plans.ingest import click_table, recover_unknown_fields
-from clicktally.plans.publishing import send_clicks, send_counts
+from clicktally.plans.publishing import RECEIPT, report_send, send_clicks, send_counts, send_with_receipts
 from clicktally.queries.catalog import all_queries
 from clicktally.schemas import ARCHIVED_CLICK, CLICK, COUNT_RECORD, OFFSET_COMMIT
 from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.logs import FolderLog, Log, open_log
+from clicktally.sources.tables import write_table
 from clicktally.streaming import counter, positions
 from clicktally.streaming.aggregates import HeavyAds
 from clicktally.streaming.alerts import THRESHOLD_ALERT, SilenceWatch, start_threshold_alerts
@@ -46,8 +51,19 @@ def _quarantine(spark: SparkSession, path: str | None) -> Quarantine | None:
     return Quarantine(spark, path) if path else None
 
 
-def _click_source(spark: SparkSession, address: str, quarantine: str | None, **options) -> ClickSource:
-    return ClickSource(open_log(spark, address), _quarantine(spark, quarantine), **options)
+def _click_source(
+    spark: SparkSession, address: str, quarantine: str | None, partitions: int | None = None, **options
+) -> ClickSource:
+    log = open_log(spark, address, partitions=partitions)
+    return ClickSource(log, _quarantine(spark, quarantine), partitions=partitions, **options)
+
+
+def _history(spark: SparkSession, archive: str) -> DataFrame:
+    return spark.read.schema(ARCHIVED_CLICK).parquet(archive)
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(OFFSET_COMMIT).parquet(path)
 
 
 def _count_log(spark: SparkSession, address: str) -> Log:
@@ -74,13 +90,14 @@ def count(
     grace_ms=0,
     lateness="strict",
     time="record",
+    key=None,
     distinct=False,
     partitions=None,
     trigger=EVERY_SECOND,
 ):
     """Count a click stream per seller and window and publish every change. Reports go to STATE/report by default."""
     queries = start_counting(
-        _click_source(spark, source, quarantine, time=time, partitions=partitions),
+        _click_source(spark, source, quarantine, partitions, time=time, key=F.expr(key) if key else None),
         state,
         [to_count_log(_count_log(spark, sink)), to_report(report or f"{state}/report")],
         Windows(window_ms, advance_ms, grace_ms),
@@ -93,7 +110,7 @@ def count(
 
 @command
 def count_batch(
-    spark, source, output, quarantine=None, window_ms=WINDOW_MS, grace_ms=0, lateness="strict", time="record"
+    spark, source, output, quarantine=None, window_ms=WINDOW_MS, grace_ms=0, lateness="strict", time="record", key=None
 ):
     """Count a whole click log into a Parquet table."""
     count_click_log(
@@ -102,6 +119,7 @@ def count_batch(
         windows=Windows(window_ms, grace_ms=grace_ms),
         lateness=lateness,
         time=time,
+        key=F.expr(key) if key else None,
         quarantine=_quarantine(spark, quarantine),
     )
 
@@ -115,7 +133,7 @@ def reset(spark, state, source=CLICK_TOPIC, to=None):
 @command
 def take_over(spark, state, commits, group):
     """Make a stopped counter start afresh where another reader left off."""
-    positions.take_over(spark.read.schema(OFFSET_COMMIT).parquet(commits), group, state)
+    positions.take_over(_commits(spark, commits), group, state)
 
 
 @command
@@ -130,6 +148,12 @@ def open_windows(spark, state, output=None):
     _write_or_show(counter.open_windows(spark, state), output)
 
 
+@command
+def progress(spark, state, output=None):
+    """Show or write the figures of a strict counter's micro-batches, newest first."""
+    _write_or_show(counter.progress_lines(spark, state).orderBy(F.desc("batch")), output)
+
+
 @command
 def live(spark, clicks, table, state, source=CLICK_TOPIC, sink=COUNT_TOPIC, window_ms=WINDOW_MS):
     """Run publisher, counter and consumer at once: from CLICKS through SOURCE and SINK into TABLE."""
@@ -181,9 +205,15 @@ def silences(spark, archive, state, output=None, trigger=EVERY_SECOND):
 
 
 @command
-def publish_clicks(spark, clicks, sink=CLICK_TOPIC):
-    """Publish typed clicks as JSON records keyed by seller."""
-    send_clicks(spark.read.parquet(clicks), open_log(spark, sink))
+def publish_clicks(spark, clicks, sink=CLICK_TOPIC, receipts=None, send_no=None):
+    """Publish typed clicks as JSON records keyed by seller, and report what a folder log stored."""
+    outbox, log = spark.read.parquet(clicks), open_log(spark, sink)
+    if (receipts is None) != (send_no is None):
+        raise ValueError("--receipts and --send-no go together")
+    if receipts:
+        send_with_receipts(outbox, log, BatchTable(spark, receipts, RECEIPT), send_no)
+    elif (stored := send_clicks(outbox, log)) is not None:
+        report_send(stored)
 
 
 @command
@@ -211,6 +241,20 @@ def recover(spark, quarantine, clicks):
     recover_unknown_fields(Quarantine(spark, quarantine), click_table(spark, clicks))
 
 
+@command
+def archive_log(spark, source, commits, clicks, quarantine, output=None):
+    """Move what all readers have passed from a folder log into the typed table CLICKS; show or write the totals."""
+    outputs = click_table(spark, clicks), Quarantine(spark, quarantine)
+    _write_or_show(archive_read_records(FolderLog(spark, source), _commits(spark, commits), *outputs), output)
+
+
+@command
+def spent_files(spark, source):
+    """Print the files of a folder log whose records have all been archived. They can be removed."""
+    for file in FolderLog(spark, source).spent_files().toLocalIterator():
+        print(file.path)
+
+
 @command
 def materialize(spark, name, output, quarantine, source=COUNT_TOPIC, unescaped=False):
     """Keep the latest count of each window of a count log as a catalog table."""
@@ -256,8 +300,7 @@ def upsert(spark, table, state, source=COUNT_TOPIC, unescaped=False, trigger=EVE
 @command
 def backfill(spark, archive, table, first=None, last=None, window_ms=WINDOW_MS):
     """Recount a range of days of a count table from the archive, late clicks included."""
-    history = spark.read.schema(ARCHIVED_CLICK).parquet(archive)
-    CountTable(spark, table).backfill(history, first, last, Windows(window_ms))
+    CountTable(spark, table).backfill(_history(spark, archive), first, last, Windows(window_ms))
 
 
 @command
@@ -266,6 +309,46 @@ def age_out(spark, table, keep_ms=DAY_MS):
     CountTable(spark, table).age_out(keep_ms)
 
 
+@command
+def superseded(spark, table):
+    """Print the folders of a count table that only hold replaced rows. They can be removed."""
+    for path in CountTable(spark, table).superseded():
+        print(path)
+
+
+@command
+def correct_late(spark, source, table, quarantine=None, window_ms=WINDOW_MS, grace_ms=0):
+    """Add the clicks of a whole log that a strict counter dropped as late to its count table."""
+    windows, aside = Windows(window_ms, grace_ms=grace_ms), _quarantine(spark, quarantine)
+    correct_from_log(open_log(spark, source), CountTable(spark, table), windows=windows, quarantine=aside)
+
+
+@command
+def split_late(spark, archive, output, window_ms=WINDOW_MS, grace_ms=0):
+    """Write the on-time and the late clicks of an archive apart."""
+    split_by_lateness(archived_clicks(_history(spark, archive)), output, Windows(window_ms, grace_ms=grace_ms))
+
+
+@command
+def drop_resent(spark, archive, output):
+    """Copy an archive without the clicks that were resent or delivered again."""
+    write_table(drop_copies(_history(spark, archive)), output)
+
+
+@command
+def roll_up(spark, output, source=COUNT_TOPIC, unescaped=False):
+    """Write the latest counts of a count log per minute, hour and day."""
+    updates = read_updates(_count_log(spark, source).read(), escaped=not unescaped)
+    write_table(series.roll_up(latest_counts(updates)), output, split_by="grain")
+
+
+@command
+def active_sellers(spark, archive, sketches, output=None):
+    """Store a sketch of each hour's sellers; show or write the estimates per hour, day and week."""
+    hourly = traffic.hourly_seller_sketches(archived_clicks(_history(spark, archive)))
+    _write_or_show(traffic.estimate_active_sellers(write_table(hourly, sketches)), output)
+
+
 @command
 def export(spark, table, output=None):
     """Show the current rows of a count table, or write them as plain Parquet."""
@@ -275,7 +358,7 @@ def export(spark, table, output=None):
 @command
 def add_hours(spark, archive, table, load_id):
     """Add a load of archived clicks to a table of hourly counts."""
-    HourlyCounts(spark, table).apply(spark.read.schema(ARCHIVED_CLICK).parquet(archive), load_id)
+    HourlyCounts(spark, table).apply(_history(spark, archive), load_id)
 
 
 @command

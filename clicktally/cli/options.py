@@ -47,15 +47,19 @@ OPTIONS = {
     "grace_ms": _number("how long past its end a window still takes clicks"),
     "group": {"help": "name of the reader"},
     "keep_ms": _number("how much of the newest data stays in windows"),
+    "key": {"metavar": "SQL", "help": "expression over record_key and the click's fields to count by, not the seller"},
     "last": {"type": date.fromisoformat, "metavar": "DATE", "help": "last UTC day (default: the latest)"},
     "lateness": {"choices": [policy.value for policy in Lateness], "help": "what happens to late clicks"},
     "load_id": {"help": "name of this load; one that was applied before is skipped"},
     "name": {"help": "name of the table or query"},
     "output": _folder("new folder for the result"),
-    "partitions": {"type": int, "metavar": "N", "help": "number of partitions of the source"},
+    "partitions": {"type": int, "metavar": "N", "help": "number of partitions of the source; lets a topic skip ahead"},
     "quarantine": _folder("where to set bad records aside"),
+    "receipts": _folder("table that gets the partition and offset of each published click"),
     "report": _folder("where to write a readable line for each update"),
+    "send_no": {"type": int, "metavar": "N", "help": "number of this send; one that was made before is not repeated"},
     "sink": _log("log to write"),
+    "sketches": _folder("new folder for the hourly sketches"),
     "source": _log("log to read"),
     "state": _folder("shared folder for saved progress"),
     "table": _folder("maintained table"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.operators.decode import accepted, decode_records
-from clicktally.schemas import POSITION
+from clicktally.schemas import CLICK, POSITION
 
 
 class TimeSource(StrEnum):
@@ -22,17 +22,29 @@ class TimeSource(StrEnum):
 
 
 def decode_events(
-    records: DataFrame, fields: Sequence[str] = ("seller_id",), time: TimeSource = TimeSource.RECORD
+    records: DataFrame,
+    fields: Sequence[str] = ("seller_id",),
+    time: TimeSource = TimeSource.RECORD,
+    key: Column | None = None,
 ) -> DataFrame:
     """Decode ``fields`` of raw records and add ``event_ms``. A negative event time rejects the record.
 
+    ``key`` selects what to count by, from ``record_key`` and the click's fields. It takes the seller's place as
+    ``seller_id``, here and in all counts; the payload's own is then ``payload_seller_id``.
+
     Only rejected rows keep their key and value, so the result is small enough to cache.
     """
     by_payload = TimeSource(time) is TimeSource.PAYLOAD
     event_ms = F.col("payload_ts_ms" if by_payload else "record_ms")
     reason = F.coalesce("reason", F.when(event_ms < 0, "negative_time"))
     originals = {name: F.when(reason.isNotNull(), F.col(name)) for name in ("topic", "record_key", "record_value")}
-    decoded = decode_records(records, [*fields, "payload_ts_ms"] if by_payload else fields)
+    wanted = [*fields, "payload_ts_ms"] if by_payload else fields
+    if key is None:
+        decoded = decode_records(records, wanted)
+    else:
+        selected = F.when(reason.isNull(), key.cast("string"))
+        decoded = decode_records(records).withColumns({"payload_seller_id": F.col("seller_id"), "seller_id": selected})
+        decoded = decoded.drop(*[name for name in CLICK.names if name not in wanted])
     return decoded.withColumns({"event_ms": event_ms, "reason": reason, **originals})
 
 

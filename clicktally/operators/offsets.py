@@ -24,11 +24,12 @@ def offsets_at_time(records: DataFrame, time_ms: int) -> DataFrame:
     return records.groupBy("partition_id").agg(F.coalesce(first, F.max("record_offset") + 1).alias("next_offset"))
 
 
-def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records at or after their partition's ``next_offset``; all of them where it has none."""
-    start = F.col("next_offset")
-    unread = records.join(offsets, "partition_id", "left").where(start.isNull() | (F.col("record_offset") >= start))
-    return unread.select(*records.columns)
+def offsets_read_by_all(commits: DataFrame) -> DataFrame:
+    """Each partition's least ``next_offset`` of all readers; null if any reader has no position there."""
+    readers = commits.agg(F.count_distinct("group_name")).scalar()
+    least = [F.min("next_offset").alias("least"), F.count("next_offset").alias("readers")]
+    partitions = current_commits(commits).groupBy("partition_id").agg(*least)
+    return partitions.select("partition_id", F.when(F.col("readers") == readers, F.col("least")).alias("next_offset"))
 
 
 def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     record_ms = F.when(F.unix_millis("record_ts") >= 0, F.unix_millis("record_ts"))
     stretches = materialize(
-        records.join(cuts, "partition_id", "left")
+        records.join(F.broadcast(cuts), "partition_id", "left")
         .groupBy("partition_id", stretch.alias("next_offset"))
         .agg(F.count("*").alias("records"), F.min(record_ms).alias("min_ms"), F.max(record_ms).alias("max_ms"))
     )

@@ -1,6 +1,7 @@
 """The saved table of window counts, and the jobs that fill, update, correct and shrink it."""
 
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +11,52 @@ from clicktally.functions.times import DAY_MS, HOUR_MS, floor_to, midnight_ms
 from clicktally.operators.changelog import WINDOW_KEY, latest_updates
 from clicktally.operators.clicks import archived_clicks
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_windows
-from clicktally.schemas import LONG, POSITION, TEXT, WINDOW_COUNT, schema_of
-from clicktally.sources.tables import DailyTable
+from clicktally.schemas import BOOLEAN, LONG, POSITION, TEXT, WINDOW_COUNT, schema_of
+from clicktally.sources.batches import BatchTable
+from clicktally.sources.tables import RETAIN_S, DailyTable
 
-_SCHEMA = schema_of(WINDOW_COUNT, POSITION, grain=TEXT, late_count=LONG)
+_SCHEMA = schema_of(WINDOW_COUNT, POSITION, grain=TEXT, late_count=LONG, backfilled=BOOLEAN)
+_SET_ASIDE = schema_of(WINDOW_COUNT, POSITION, kind=TEXT, reason=TEXT)
 _AGED_LABEL = "aged_before_"
 
 
 class CountTable:
-    """Window counts split by ``window_date``. Each job rewrites only the days that it touches.
+    """Window counts split by ``window_date``.
 
     Besides its count, a row has its ``grain`` (``window``, or ``hour`` once it has aged out), the
-    ``late_count`` that corrections added to it, and the place of the log update it came from, if any.
-    Every job can be run again with the same input without changing the result.
+    ``late_count`` that corrections added to it, whether it was ``backfilled``, and the place of the log update
+    it came from, if any. Every job can be run again with the same input without changing the result.
+
+    Updates are written as they are and merged into their days once in ``compact_every`` writes. The other jobs
+    rewrite the days that they touch. Readers have ``retain_s`` to finish before this run removes what it replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = DailyTable(spark, path, _SCHEMA, time="window_start")
+    def __init__(self, spark: SparkSession, path: str, *, compact_every: int = 300, retain_s: float = RETAIN_S):
+        self._table = DailyTable(spark, path, _SCHEMA, "window_start", latest_updates, retain_s)
+        self._set_aside = BatchTable(spark, f"{path}/set_aside", _SET_ASIDE)
+        self._compact_every = compact_every
 
     def read(self, days: list[date] | None = None) -> DataFrame:
         """The current rows, of all days or only of ``days``."""
         return self._table.read(days)
 
+    def read_windows_of(self, counts: DataFrame) -> DataFrame:
+        """The current rows of the windows in ``counts``. Only the files of their span of time are read."""
+        first, last = counts.agg(F.min("window_start"), F.max("window_start")).first()
+        nearby = self.read(self._table.days_of(counts)).where(F.col("window_start").between(F.lit(first), F.lit(last)))
+        return nearby.join(counts.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_semi")
+
+    def set_aside(self) -> DataFrame:
+        """Each ``update`` and ``correction`` that could not be applied, with that ``kind`` and the ``reason``.
+
+        ``aged_out`` means that its window is now part of an hour, and ``backfilled`` that its clicks already count.
+        """
+        return self._set_aside.read().distinct()
+
+    def superseded(self) -> list[str]:
+        """The folders that only hold replaced rows. Remove them to free their space, once old readers are done."""
+        return [folder.path for folder in self._table.superseded()]
+
     def load(self, counts: DataFrame) -> None:
         """Replace the days of ``counts`` by them."""
         self._table.replace_days(_as_rows(counts))
@@ -54,26 +79,25 @@ class CountTable:
             in_range &= start < end_ms
         counts = count_windows(archived_clicks(history), windows).where(in_range)
         covered = [day for day in self._table.days() if (first or date.min) <= day <= (last or date.max)]
-        self._table.replace_days(_as_rows(counts), also=covered)
+        self._table.replace_days(_as_rows(counts.withColumn("backfilled", F.lit(True))), also=covered)
 
-    def merge_updates(self, updates: DataFrame) -> list[date]:
-        """Let each window take its latest update, in whatever order they come. Returns the days rewritten."""
-        updates = self._not_aged_out(updates)
-        days = self._table.days_of(updates)
-        if days:
-            self._table.replace_days(latest_updates(_as_rows(self.read(days)).unionByName(_as_rows(updates))))
-        return days
+    def merge_updates(self, updates: DataFrame) -> None:
+        """Let each window take its latest update, in whatever order they come."""
+        latest = latest_updates(_as_rows(updates))
+        self._table.patch_days(self._not_aged_out(latest, "update"), self._compact_every)
 
     def correct(self, late_counts: DataFrame) -> None:
         """Add the clicks that were dropped as late, inserting the windows that had no others.
 
         ``late_counts`` must cover all late clicks of its windows, since it replaces earlier corrections.
-        Days that were backfilled already include their late clicks and must not be corrected.
+        A window that was backfilled already includes its late clicks, so its correction is set aside.
         """
-        late_counts = self._not_aged_out(late_counts)
+        late_counts = self._not_aged_out(_as_rows(late_counts), "correction")
         days = self._table.days_of(late_counts)
         if not days:
             return
+        complete = self.read(days).where("backfilled").select(*WINDOW_KEY)
+        late_counts = self._except(late_counts, complete, "correction", "backfilled")
         late = late_counts.select(*WINDOW_KEY, "window_end", F.col("count").alias("now_late"))
         late_count = F.coalesce("now_late", "late_count")
         corrected = {
@@ -87,7 +111,8 @@ class CountTable:
     def age_out(self, keep_ms: int = DAY_MS) -> None:
         """Fold windows into hours, for all whole hours more than ``keep_ms`` before the newest window.
 
-        Those hours are then final. Their windows are gone, so updates and corrections to them are ignored.
+        The windows of a seller's folded hour are gone, so later updates and corrections to them are set aside.
+        Those for any other seller or hour are still applied, and folded by the next run.
         """
         start, is_window = F.col("window_start"), F.col("grain") == "window"
         newest = self.read().agg(F.max(start)).first()[0]
@@ -105,16 +130,34 @@ class CountTable:
             .withColumns({"window_end": start + HOUR_MS, "grain": F.lit("hour")})
         )
         kept = rows.where(start >= cutoff).unionByName(hours, allowMissingColumns=True)
-        self._table.replace_days(kept, label=f"{_AGED_LABEL}{cutoff}")
+        earlier = self._aged_before()
+        self._table.replace_days(kept, label=f"{_AGED_LABEL}{cutoff if earlier is None else max(cutoff, earlier)}")
+
+    def _aged_before(self) -> int | None:
+        """A time from which on no window has been folded; None if none ever was."""
+        label = self._table.last_label(f"{_AGED_LABEL}*")
+        return int(label.removeprefix(_AGED_LABEL)) if label else None
+
+    def _not_aged_out(self, counts: DataFrame, kind: str) -> DataFrame:
+        cutoff = self._aged_before()
+        days = [] if cutoff is None else self._table.days_of(counts.where(F.col("window_start") < cutoff))
+        if not days:
+            return counts
+        hours = self.read(days).where(F.col("grain") == "hour").select("seller_id", F.col("window_start").alias("hour"))
+        return self._except(counts.withColumn("hour", floor_to("window_start", HOUR_MS)), hours, kind, "aged_out")
 
-    def _not_aged_out(self, counts: DataFrame) -> DataFrame:
-        aged = self._table.last_label(f"{_AGED_LABEL}*")
-        return counts.where(F.col("window_start") >= int(aged.removeprefix(_AGED_LABEL))) if aged else counts
+    def _except(self, counts: DataFrame, refused: DataFrame, kind: str, reason: str) -> DataFrame:
+        """Set aside the counts that match a row of ``refused``, and return the others."""
+        matching = counts.join(refused, refused.columns, "left_semi")
+        if matching.isEmpty():
+            return counts
+        self._set_aside.append(matching.withColumns({"kind": F.lit(kind), "reason": F.lit(reason)}), uuid4().hex)
+        return counts.join(refused, refused.columns, "left_anti")
 
 
 def _as_rows(counts: DataFrame) -> DataFrame:
     """Counts with the table's other columns, which take their defaults where ``counts`` lacks them."""
-    defaults = {"grain": "window", "late_count": 0}
+    defaults = {"grain": "window", "late_count": 0, "backfilled": False}
     missing = {
         field.name: F.lit(defaults.get(field.name)).cast(field.dataType)
         for field in _SCHEMA

@@ -1,6 +1,6 @@
 """Counting a whole log or archive in one batch job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.actions import cached, side_by_side
@@ -15,6 +15,8 @@ from clicktally.sources.logs import Log
 from clicktally.sources.tables import write_table
 from clicktally.sources.workspace import materialize
 
+_COPIES_PER_ROW = 100_000
+
 
 def count_click_log(
     source: Log,
@@ -23,15 +25,17 @@ def count_click_log(
     windows: Windows = FIVE_SECONDS,
     lateness: Lateness = Lateness.STRICT,
     time: TimeSource = TimeSource.RECORD,
+    key: Column | None = None,
     quarantine: Quarantine | None = None,
 ) -> DataFrame:
     """Count the clicks of a raw log per seller and window, write the counts to ``output`` and return them.
 
-    Without a ``quarantine``, one bad record raises ``BadRecordError`` and nothing is written.
+    A ``key`` over ``record_key`` and the click's fields takes the seller's place. Without a ``quarantine``,
+    one bad record raises ``BadRecordError`` and nothing is written.
     """
     if Lateness(lateness) is Lateness.WATERMARK:
         raise ValueError("a watermark needs a stream; count a whole log with strict or keep")
-    with cached(decode_events(source.read_for_decoding(), time=time)) as events:
+    with cached(decode_events(source.read_for_decoding(), time=time, key=key)) as events:
         if Lateness(lateness) is Lateness.KEEP:
             _deal_with_bad_records(events, quarantine)
             return write_table(count_windows(logged_clicks(events), windows), output)
@@ -57,6 +61,14 @@ def count_and_keep_late(
         return late
 
 
+def correct_from_log(
+    source: Log, table: CountTable, *, windows: Windows = FIVE_SECONDS, quarantine: Quarantine | None = None
+) -> None:
+    """Add the late clicks of a raw log to a ``table`` that already holds its on-time counts."""
+    with cached(decode_events(source.read_for_decoding())) as events:
+        table.correct(materialize(count_assigned(_marked_clicks(events, windows, quarantine).where("is_late"))))
+
+
 def _deal_with_bad_records(events: DataFrame, quarantine: Quarantine | None) -> None:
     if quarantine is None:
         require_valid(events)
@@ -78,10 +90,17 @@ def _marked_clicks(events: DataFrame, windows: Windows, quarantine: Quarantine |
 def split_by_lateness(clicks: DataFrame, output: str, windows: Windows = FIVE_SECONDS) -> DataFrame:
     """Write on-time clicks to ``output/is_late=false`` and late ones to ``output/is_late=true``.
 
-    Returns both. Clocks are worked out once per place in the log and joined back to all its copies.
+    Returns both. Clocks are worked out once per place in the log, whose copies are then written out again.
     """
-    clocks = with_stream_time(collapse_copies(clicks)).select(*POSITION.names, "stream_time_ms")
-    marked = compare_with_clock(clicks.join(clocks, POSITION.names, "left"), windows).select(
+    places, copies = materialize(collapse_copies(clicks)), F.col("copies")
+    marked = compare_with_clock(with_stream_time(places), windows)
+    if not places.where(copies > _COPIES_PER_ROW).isEmpty():
+        # The copies of a record that was repeated without end are shared out among all tasks.
+        done = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_ROW)))
+        share = F.least(copies - F.col("done"), F.lit(_COPIES_PER_ROW))
+        tasks = clicks.sparkSession.sparkContext.defaultParallelism
+        marked = marked.withColumn("done", done).withColumn("copies", share).repartition(tasks)
+    marked = marked.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
         *POSITION.names, "seller_id", F.col("event_ms").alias("record_ms"), "window_end", "stream_time_ms", "is_late"
     )
     return write_table(marked, output, split_by="is_late")

@@ -1,5 +1,7 @@
 """Exporting typed rows as JSON records and reports."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -7,15 +9,40 @@ from pyspark.sql.types import ArrayType
 from clicktally.functions.formats import report_line
 from clicktally.functions.times import HOUR_MS, floor_to
 from clicktally.operators.codec import encode_clicks, encode_counts, encode_rows
-from clicktally.schemas import LONG, TEXT, schema_of
-from clicktally.sources.logs import Log
+from clicktally.schemas import INT, LONG, POSITION, TEXT, schema_of
+from clicktally.sources.batches import BatchTable
+from clicktally.sources.logs import FolderLog, Log
+
+logger = logging.getLogger(__name__)
 
+RECEIPT = schema_of(schema_of(seller_id=TEXT, send_no=INT), POSITION)
 SELLER_HOUR = schema_of(seller_id=TEXT, hour_start=LONG, windows=ArrayType(schema_of(window_start=LONG, count=LONG)))
 
 
-def send_clicks(clicks: DataFrame, target: Log, label: str | None = None) -> None:
-    """Publish typed clicks, keyed by seller."""
-    target.append(encode_clicks(clicks), label)
+def send_clicks(clicks: DataFrame, target: Log, label: str | None = None) -> DataFrame | None:
+    """Publish typed clicks, keyed by seller. Returns their records in the log, if it can tell."""
+    return target.append(encode_clicks(clicks), label)
+
+
+def send_with_receipts(clicks: DataFrame, target: Log, receipts: BatchTable, send_no: int) -> None:
+    """Publish typed clicks, then add a ``RECEIPT`` for each record that the log has stored and report the send.
+
+    A number names one send to this log. Repeating it, as after a failure, adds neither records nor receipts twice.
+    """
+    if not isinstance(target, FolderLog):
+        raise ValueError("receipts need a folder log, since Spark's connector does not say where a topic put a record")
+    label = f"send-{send_no:010d}"
+    stored = send_clicks(clicks, target, label)
+    receipts.append(stored.withColumns({"seller_id": F.col("record_key"), "send_no": F.lit(send_no)}), label)
+    report_send(stored, f"Send {send_no}")
+
+
+def report_send(stored: DataFrame, name: str = "The send") -> None:
+    """Log how many records a send wrote, and their range of offsets in each partition."""
+    extent = [F.count("*").alias("records"), F.min("record_offset"), F.max("record_offset")]
+    partitions = sorted(stored.groupBy("partition_id").agg(*extent).collect())
+    ranges = ["partition {}: {} at offsets {} to {}".format(*partition) for partition in partitions]
+    logger.info("%s wrote %d records (%s)", name, sum(row.records for row in partitions), "; ".join(ranges))
 
 
 def send_counts(counts: DataFrame, target: Log, label: str | None = None) -> None:

@@ -49,7 +49,7 @@ FROM clicks GROUP BY ALL HAVING late_count > 0"""
 
 def age_out_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply retention to a copy of the saved counts: the last day stays in windows, the rest becomes hours."""
-    table = CountTable(spark, f"{new_workspace(spark)}/counts")
+    table = CountTable(spark, f"{new_workspace(spark)}/counts", retain_s=0)
     table.load(Dataset(spark, data_dir).stored_counts())
     table.age_out()
     return table.read().select(*WINDOW_COUNT.names, "grain")

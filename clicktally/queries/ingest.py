@@ -16,9 +16,10 @@ from clicktally.queries.sql_views import DECODED, floored
 from clicktally.schemas import CLICK_RECORD, DECODED_CLICK, POSITION
 from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.dataset import Dataset
+from clicktally.sources.replay import Replay
 from clicktally.sources.workspace import new_workspace
 from clicktally.streaming.intake import start_ingest, start_landing
-from clicktally.streaming.running import UNTIL_CAUGHT_UP
+from clicktally.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
 
 logger = logging.getLogger(__name__)
 
@@ -81,9 +82,9 @@ def halt_on_bad_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the strict ingest, which stops at a bad record, and show where each partition is blocked."""
     work = new_workspace(spark)
     source = Dataset(spark, data_dir).click_log()
+    replay, clicks = Replay.by_offset(source), click_table(spark, f"{work}/clicks")
     try:
-        clicks = click_table(spark, f"{work}/clicks")
-        start_ingest(source, clicks, f"{work}/checkpoint", trigger=UNTIL_CAUGHT_UP).awaitTermination()
+        replay.play(start_ingest(replay.log, clicks, f"{work}/checkpoint", trigger=WITHOUT_PAUSE))
     except StreamingQueryException as failure:
         cause = BadRecordError.behind(failure)
         if cause is None:

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.operators.log_health import drop_copies, partition_balance, profile_fields
 from clicktally.operators.offsets import find_gaps, reader_lag
+from clicktally.plans.archiving import archive_read_records
+from clicktally.plans.ingest import click_table
 from clicktally.queries.sql_views import COMMITS, DECODED
 from clicktally.schemas import POSITION
+from clicktally.sources.batches import Quarantine
 from clicktally.sources.dataset import Dataset
+from clicktally.sources.logs import FolderLog
 from clicktally.sources.tables import write_table
 from clicktally.sources.workspace import new_workspace
 
@@ -80,3 +84,26 @@ SELECT first(partition_id ORDER BY arrival_ts, partition_id, record_offset) AS p
        first(record_offset ORDER BY arrival_ts, partition_id, record_offset) AS record_offset, seller_id,
        count(DISTINCT (partition_id, record_offset)) - 1 AS resent, count(*) - resent - 1 AS redelivered
 FROM click_history GROUP BY record_ts, seller_id, ad_id, payload_ts_ms, page_url"""
+
+
+def archive_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move what every reader has passed from a copy of the click log into an archive, and account for all records."""
+    data, work = Dataset(spark, data_dir), new_workspace(spark)
+    log = FolderLog(spark, f"{work}/log")
+    log.forward(data.click_log().read_for_decoding(), "copy")
+    outputs = click_table(spark, f"{work}/archive"), Quarantine(spark, f"{work}/quarantine")
+    return archive_read_records(log, data.offset_commits(), *outputs)
+
+
+ARCHIVE_CLICK_LOG_SQL = f"""WITH {DECODED},{COMMITS},
+cuts AS (
+    SELECT partition_id, min(next_offset) AS cut_offset FROM commits GROUP BY ALL
+    HAVING count(next_offset) = (SELECT count(DISTINCT group_name) FROM offset_commits)
+),
+placed AS (
+    SELECT *, coalesce(record_offset < cut_offset, false) AS leaves FROM decoded LEFT JOIN cuts USING (partition_id)
+)
+SELECT partition_id, cut_offset, count(*) FILTER (leaves AND reason IS NULL) AS archived,
+       count(reason) FILTER (leaves) AS quarantined, count(*) FILTER (NOT leaves) AS kept,
+       min(record_offset) FILTER (NOT leaves) AS first_kept_offset
+FROM placed GROUP BY ALL"""

@@ -8,9 +8,18 @@ from clicktally.operators.clicks import archived_clicks
 from clicktally.operators.codec import decode_rows, encode_counts
 from clicktally.operators.decode import fail_on_rejected
 from clicktally.operators.lateness import count_on_time
-from clicktally.plans.publishing import SELLER_HOUR, send_clicks, send_counts, send_seller_hours, write_report
+from clicktally.plans.publishing import (
+    RECEIPT,
+    SELLER_HOUR,
+    send_clicks,
+    send_counts,
+    send_seller_hours,
+    send_with_receipts,
+    write_report,
+)
 from clicktally.queries import sql_views
-from clicktally.schemas import COUNT_RECORD
+from clicktally.schemas import CLICK, COUNT_RECORD, POSITION
+from clicktally.sources.batches import BatchTable
 from clicktally.sources.dataset import Dataset
 from clicktally.sources.logs import FolderLog
 from clicktally.sources.workspace import new_workspace
@@ -31,6 +40,17 @@ SELECT seller_id AS record_key,
 FROM click_outbox"""
 
 
+def delivery_receipts(spark: SparkSession, data_dir: str, sends: int = 3) -> DataFrame:
+    """Publish the outbox in several sends, and return each click's receipt with what the log holds at that place."""
+    work, outbox = new_workspace(spark), Dataset(spark, data_dir).click_outbox()
+    target, receipts = FolderLog(spark, f"{work}/clicks"), BatchTable(spark, f"{work}/receipts", RECEIPT)
+    for send_no in range(1, sends + 1):
+        share = outbox.where(F.pmod(F.xxhash64(*CLICK.names), F.lit(sends)) == send_no - 1)
+        send_with_receipts(share, target, receipts, send_no)
+    confirmed = receipts.read().join(target.read(), POSITION.names, "left")
+    return confirmed.select(*RECEIPT.names, "record_key", F.col("record_value").cast("string"))
+
+
 def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the saved counts to a count log, to feed or reseed consumers, and return the records written."""
     target = FolderLog(spark, f"{new_workspace(spark)}/counts", COUNT_RECORD)

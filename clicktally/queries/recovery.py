@@ -10,10 +10,12 @@ from clicktally.operators.changelog import audit_repeats, read_updates
 from clicktally.queries.sql_views import COMMITS, DECODED, LOGGED_CLICKS, ON_TIME_COUNTS, clicks_from
 from clicktally.queries.stream_counts import CounterFolders
 from clicktally.sources.dataset import Dataset
+from clicktally.sources.logs import Log
 from clicktally.sources.replay import Replay
 from clicktally.streaming.counter import ClickCounter
 from clicktally.streaming.positions import commit_positions, reset, take_over
-from clicktally.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, deliver
+from clicktally.streaming.running import WITHOUT_PAUSE, deliver
+from clicktally.streaming.state import StateFolder
 
 RESET_TIME_MS = midnight_ms(date(2025, 3, 15))
 COUNTER_GROUP = "seller-counter"
@@ -51,13 +53,19 @@ def exactly_once_count_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_repeats(read_updates(run.count_log.read()))
 
 
+def _count_from_start(log: Log, run: CounterFolders, state: str) -> None:
+    """Count the log in bounded, ordered slices. What lies before the state's start offsets is not read."""
+    replay = Replay.by_offset(log, start=StateFolder(log.spark, state).start_offsets())
+    replay.play(ClickCounter(run.source(replay.log), state, run.sinks).start(WITHOUT_PAUSE))
+
+
 def reset_and_replay(spark: SparkSession, data_dir: str, time_ms: int | None = RESET_TIME_MS) -> DataFrame:
     """Count the log, reset the counter to ``time_ms``, and return what the second run publishes to a new log."""
     log = Dataset(spark, data_dir).click_log()
     first, second = CounterFolders(spark), CounterFolders(spark)
-    ClickCounter(first.source(log), first.state, first.sinks).start(UNTIL_CAUGHT_UP).awaitTermination()
+    _count_from_start(log, first, first.state)
     reset(log, first.state, time_ms)
-    ClickCounter(second.source(log), first.state, second.sinks).start(UNTIL_CAUGHT_UP).awaitTermination()
+    _count_from_start(log, second, first.state)
     return second.published_counts()
 
 
@@ -74,7 +82,7 @@ def take_over_from_commits(spark: SparkSession, data_dir: str, group: str = COUN
     """Start a counter where the reader ``group`` left off, commit its new positions, and return its counts."""
     data, run = Dataset(spark, data_dir), CounterFolders(spark)
     take_over(data.offset_commits(), group, run.state)
-    ClickCounter(run.source(data.click_log()), run.state, run.sinks).start(UNTIL_CAUGHT_UP).awaitTermination()
+    _count_from_start(data.click_log(), run, run.state)
     commit_positions(spark, run.state, group, f"{run.root}/commits")
     return run.published_counts()
 

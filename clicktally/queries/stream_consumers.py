@@ -36,9 +36,9 @@ FROM count_records LEFT JOIN updates USING (partition_id, record_offset) GROUP B
 def upsert_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the count log into a copy of the saved counts, and say how each window changed."""
     data, work = Dataset(spark, data_dir), new_workspace(spark)
-    table, source = CountTable(spark, f"{work}/counts"), data.count_log(in_any_order=True)
+    table, replay = CountTable(spark, f"{work}/counts"), Replay.by_offset(data.count_log())
     table.load(data.stored_counts())
-    start_upserts(source, table, f"{work}/checkpoint", UNTIL_CAUGHT_UP, escaped=False).awaitTermination()
+    replay.play(start_upserts(replay.log, table, f"{work}/checkpoint", WITHOUT_PAUSE, escaped=False))
     before = F.col("before")
     change = F.when(before.isNull(), "inserted").when(before != F.col("count"), "updated").otherwise("unchanged")
     return (
@@ -59,8 +59,8 @@ FROM stored_counts s FULL JOIN latest l USING (seller_id, window_start)"""
 def stream_seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live top twenty of sellers by total clicks from the count log, and return its last state."""
     leaderboard = Leaderboard(spark, new_workspace(spark))
-    source = Dataset(spark, data_dir).count_log(in_any_order=True)
-    leaderboard.start(source, UNTIL_CAUGHT_UP, escaped=False).awaitTermination()
+    replay = Replay.by_offset(Dataset(spark, data_dir).count_log())
+    replay.play(leaderboard.start(replay.log, WITHOUT_PAUSE, escaped=False))
     return leaderboard.read()
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.functions.times import MINUTE_MS, SECOND_MS
+from clicktally.functions.columns import or_zero
+from clicktally.functions.formats import page_path
+from clicktally.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
 from clicktally.operators.changelog import WINDOW_KEY, latest_counts, latest_records, read_updates
 from clicktally.operators.clicks import TimeSource, archived_clicks
 from clicktally.operators.lateness import Lateness
@@ -11,7 +13,15 @@ from clicktally.operators.windows import Windows
 from clicktally.plans.count_table import CountTable
 from clicktally.plans.publishing import send_clicks
 from clicktally.queries.counts import LAST_30_SECONDS
-from clicktally.queries.sql_views import LOGGED_CLICKS, ON_TIME_COUNTS, count_json, floored, sessions_of
+from clicktally.queries.sql_views import (
+    DECODED,
+    LOGGED_CLICKS,
+    ON_TIME_COUNTS,
+    clicks_from,
+    count_json,
+    floored,
+    sessions_of,
+)
 from clicktally.schemas import COUNT_RECORD, WINDOW_COUNT
 from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.dataset import Dataset
@@ -28,6 +38,7 @@ from clicktally.streaming.counter import (
     DistinctClickCounter,
     FinalCounter,
     open_windows,
+    progress_lines,
 )
 from clicktally.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, finish
 from clicktally.streaming.sessions import SessionTracker
@@ -68,6 +79,29 @@ STREAM_SELLER_COUNTS_SQL = f"""WITH {LOGGED_CLICKS}
 SELECT seller_id || '@' || window_start AS record_key, {count_json()} AS record_value FROM ({ON_TIME_COUNTS})"""
 
 
+def stream_counts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming counter with a key of the caller's choice, here the page without its query or fragment."""
+    replay, run = _replay(spark, data_dir)
+    source = ClickSource(replay.log, run.quarantine, key=page_path("page_url"))
+    replay.play(ClickCounter(source, run.state, run.sinks).start(WITHOUT_PAUSE))
+    return run.published_counts().withColumnRenamed("seller_id", "click_key")
+
+
+STREAM_COUNTS_BY_KEY_SQL = f"""WITH {DECODED},
+keyed AS (SELECT * REPLACE (regexp_extract(page_url, '^[^?#]*') AS seller_id) FROM decoded WHERE reason IS NULL),
+{clicks_from("keyed")}
+SELECT seller_id AS click_key, count, window_start, window_end FROM ({ON_TIME_COUNTS})"""
+
+
+def counter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the counter, add up the progress lines that it left, and set them beside the records in its count log."""
+    replay, run = _replay(spark, data_dir)
+    replay.play(ClickCounter(run.source(replay.log), run.state, run.sinks).start(WITHOUT_PAUSE))
+    lines = progress_lines(spark, run.state).drop("batch")
+    sums = lines.agg(F.count("*").alias("batches"), *[or_zero(F.sum(name)).alias(name) for name in lines.columns])
+    return sums.withColumn("logged_updates", run.count_log.read().agg(F.count("*")).scalar())
+
+
 def stream_grace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the click stream with 10 seconds of grace, and say how many clicks of each window that rescued."""
     replay, run = _replay(spark, data_dir)
@@ -152,9 +186,12 @@ STREAM_SESSION_COUNTS_SQL = f"""WITH {LOGGED_CLICKS}
 {sessions_of("(SELECT * FROM clicks WHERE stream_time_ms - record_ms <= 30000)")}"""
 
 
-def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archive as it arrived under one watermark for the whole stream, allowing 60 seconds of delay."""
-    replay = Replay.by_time(Dataset(spark, data_dir).click_history(), F.unix_millis("arrival_ts"), min_slices=3)
+def stream_watermark_counts(spark: SparkSession, data_dir: str, batch_span_ms: int = 3 * DAY_MS) -> DataFrame:
+    """Count the archive as it arrived under one watermark for the whole stream, allowing 60 seconds of delay.
+
+    Each micro-batch holds the arrivals of one ``batch_span_ms``; the shorter that is, the more late clicks go.
+    """
+    replay = Replay.by_span(Dataset(spark, data_dir).click_history(), F.unix_millis("arrival_ts"), batch_span_ms)
     run = CounterFolders(spark)
     clicks = archived_clicks(replay.log.read_stream())
     replay.play(start_watermark_counter(clicks, run.state, run.sinks, Windows(grace_ms=MINUTE_MS), WITHOUT_PAUSE))

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clicktally.schemas import CLICK_RECORD, POSITION, TEXT, schema_of
@@ -19,9 +19,11 @@ class BatchTable:
         self._folder = Folder(spark, path)
         self.schema = schema
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch, unless its ``label`` is already there."""
-        (self._folder / f"batch={label}").publish(rows.select(*self.schema.names).write.parquet)
+    def append(self, rows: DataFrame, label: str, split_by: Column | None = None) -> None:
+        """Add a batch, with a folder for each value of ``split_by``, unless its ``label`` is already there."""
+        rows = rows.select(*self.schema.names, *([] if split_by is None else [split_by]))
+        writer = rows.write.partitionBy(rows.columns[len(self.schema) :])
+        (self._folder / f"batch={label}").publish(writer.parquet)
 
     def read(self, label_prefix: str = "") -> DataFrame:
         """The rows of all batches whose label starts with ``label_prefix``."""

@@ -6,14 +6,15 @@ Spark's own checkpoints. Each output has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -21,6 +22,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows of numbers or text as a constant in the plan, which executors read without Python."""
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 class Folder:
     """A path, which need not exist yet."""
 
@@ -62,9 +69,23 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def size(self) -> int:
-        """The bytes in all files below this path."""
-        return self._file_system.getContentSummary(self._location).getLength()
+    def write_line(self, line: str) -> None:
+        """Make this path a new file that holds one line."""
+        stream = self._file_system.create(self._location, False)
+        try:
+            stream.write(f"{line}\n".encode())
+        finally:
+            stream.close()
+
+    def note(self, **notes: object) -> None:
+        """Record short values in the names of empty files, which readers of the folder ignore."""
+        for name, value in notes.items():
+            self._file_system.createNewFile((self / f"_{name}-{value}")._location)
+
+    def noted(self, name: str) -> str | None:
+        """A value that ``note`` recorded."""
+        note = self.last_child(f"_{name}-*")
+        return note.name.removeprefix(f"_{name}-") if note else None
 
     def children(self, pattern: str) -> list[Folder]:
         """The paths below this one that match a glob pattern, sorted by name."""

@@ -4,19 +4,52 @@ Both kinds present the same columns: ``partition_id``, ``record_offset``, ``reco
 ``record_key`` and ``record_value``. Offsets give the order within a partition and may have gaps.
 """
 
+import json
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktally.schemas import CLICK_RECORD
-from clicktally.sources.folders import Folder
+from clicktally.schemas import CLICK_RECORD, NEXT_OFFSET
+from clicktally.sources.folders import Folder, literal_frame
+from clicktally.sources.tables import estimated_bytes, write_measured
+
+logger = logging.getLogger(__name__)
 
 _TOPIC_SCHEME = "kafka://"
+_EARLIEST_IN_TOPIC = -2
+_FOLDER_PARTITIONS = 3
 _BYTES_WORTH_A_TASK = 512 * 1024
 _BYTES_PER_SPLIT = 4 * 1024 * 1024
+_MOST_APPENDING_TASKS = 1 << 14
+# Spark's increasing ids hold a row's number within its task in this many bits.
+_ROW_NUMBER_BITS = 33
+
+Offsets = Mapping[int, int]
+"""The next offset to read in some partitions. The others are read from their earliest record."""
+
+
+def fetch_offsets(positions: DataFrame) -> dict[int, int]:
+    """The known ``next_offset`` of each ``partition_id``, from a table with one row per partition."""
+    return dict(positions.select(*NEXT_OFFSET.names).dropna().collect())
+
+
+def at_or_after(offsets: Offsets) -> Column:
+    """Whether a record is still to be read. It is a binary search made of constants, so scans can skip files by it."""
+
+    def search(entries: list[tuple[int, int]]) -> str:
+        middle = len(entries) // 2
+        partition, offset = entries[middle]
+        if not middle:
+            return f"(partition_id <> {partition:d} OR record_offset >= {offset:d})"
+        lower, upper = search(entries[:middle]), search(entries[middle:])
+        return f"(partition_id < {partition:d} AND {lower} OR partition_id >= {partition:d} AND {upper})"
+
+    return F.expr(search(sorted(offsets.items()))) if offsets else F.lit(True)
 
 
 class Log(ABC):
@@ -39,15 +72,16 @@ class Log(ABC):
         return self.read()
 
     @abstractmethod
-    def read_stream(self) -> DataFrame:
-        """The records from the earliest on, or from where the query's checkpoint stands."""
+    def read_stream(self, start: Offsets | None = None) -> DataFrame:
+        """The records from ``start`` or the earliest on, or from where the query's checkpoint stands."""
 
     @abstractmethod
-    def append(self, records: DataFrame, label: str | None = None) -> None:
+    def append(self, records: DataFrame, label: str | None = None) -> DataFrame | None:
         """Add rows of ``record_key`` and ``record_value``, stamped with the time of sending.
 
         Records with one key go to one partition. ``label`` names the batch, so that a retry can be
-        recognised. A write that keeps failing fails the job.
+        recognised. A write that keeps failing fails the job. Returns the records as the log now holds
+        them, with their partitions and offsets, if this kind of log can tell.
         """
 
     def forward(self, records: DataFrame, label: str) -> None:
@@ -72,70 +106,133 @@ class FolderLog(Log):
         path: str,
         schema: StructType = CLICK_RECORD,
         *,
-        partitions: int = 3,
+        partitions: int = _FOLDER_PARTITIONS,
         max_files_per_batch: int | None = None,
     ):
         super().__init__(spark, schema)
         self._folder = Folder(spark, path)
         self._partitions = partitions
-        self._stream_options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        # By default Spark passes over files that are a week older than the newest, as copied ones may be.
+        self._stream_options = {"maxFileAge": "100000d"}
+        if max_files_per_batch:
+            self._stream_options["maxFilesPerTrigger"] = max_files_per_batch
+        self._last_known: int | None = None
+
+    def __str__(self) -> str:
+        return self._folder.path
 
     def create(self) -> "FolderLog":
         self._folder.create()
         return self
 
     def read(self) -> DataFrame:
-        return self._folder.read(self.schema)
+        return self._folder.read(self.schema).where(at_or_after(self._first_offsets()))
 
     def read_for_decoding(self) -> DataFrame:
         # Spark splits files by their size, so a small, well compressed log would go to one or two tasks.
-        cores, size = self.spark.sparkContext.defaultParallelism, self._folder.size()
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks <= max(1, size // _BYTES_PER_SPLIT):
-            return self.read()
-        return self.read().repartition(tasks, "record_offset")
+        records = self.read()
+        size = estimated_bytes(records)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        return records.repartition(tasks, "record_offset") if tasks > max(1, size // _BYTES_PER_SPLIT) else records
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, start: Offsets | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **self._stream_options)
-        return reader.parquet(self._folder.path)
+        return reader.parquet(self._folder.path).where(at_or_after(_furthest(self._first_offsets(), start or {})))
 
-    def append(self, records: DataFrame, label: str | None = None) -> None:
-        # Every task numbers its own rows, so nothing is shuffled and a busy key stays spread over many files.
-        stamped = records.withColumns(
+    def append(self, records: DataFrame, label: str | None = None) -> DataFrame:
+        # Tasks take turns at the offsets, so nothing is shuffled and a busy key stays spread over many files.
+        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
+        stamped = records.coalesce(_MOST_APPENDING_TASKS).withColumns(
             {
                 "partition_id": F.pmod(F.xxhash64("record_key"), F.lit(self._partitions)),
-                "record_offset": F.monotonically_increasing_id() + self._next_offset(),
+                "record_offset": self._next_offset() + row_in_task * _MOST_APPENDING_TASKS + F.spark_partition_id(),
                 "record_ts": F.date_trunc("millisecond", F.current_timestamp()),
                 "topic": F.lit(self._folder.name),
                 "record_value": F.col("record_value").cast(self.schema["record_value"].dataType),
             }
         )
-        self.forward(stamped, label or uuid4().hex)
+        return self._add_batch(stamped, label or uuid4().hex).read(self.schema)
 
     def forward(self, records: DataFrame, label: str) -> None:
-        if self._folder.last_child(f"batch={'?' * 10}-{label}") is None:
-            batch = self._folder / f"batch={self._batches():010d}-{label}"
-            batch.publish(records.select(*self.schema.names).write.parquet)
+        self._add_batch(records, label)
 
-    def _batches(self) -> int:
-        last = self._folder.last_child("batch=*")
-        return int(last.value.partition("-")[0]) + 1 if last else 0
+    def trim(self, cuts: Offsets, store: Callable[[DataFrame, str], None]) -> None:
+        """Take the records below ``cuts`` out of the log, once ``store`` has kept them under the given label.
+
+        The plan is saved first. If the job stops half way, the next call finishes that plan with the same records
+        and label. As on a broker, the log's start moves at once and its ``spent_files`` can go later.
+        """
+        self._finish_trim(store)
+        first = self._first_offsets()
+        if (moved := _furthest(first, cuts)) != first:
+            plan = self._folder / f"_trim-{len(self._folder.children('_start-*')):010d}-{uuid4().hex}"
+            plan.publish(lambda path: literal_frame(self.spark, moved.items(), NEXT_OFFSET).write.parquet(f"{path}/at"))
+            self._finish_trim(store)
+
+    def spent_files(self) -> DataFrame:
+        """The ``path`` of each file whose records have all been taken out."""
+        records = self._folder.read(self.schema).withColumn("wanted", at_or_after(self._first_offsets()))
+        files = records.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.max("wanted").alias("wanted"))
+        return files.where(~F.col("wanted")).select("path")
+
+    def _finish_trim(self, store: Callable[[DataFrame, str], None]) -> None:
+        if plan := self._folder.last_child("_trim-*"):
+            label = plan.name.removeprefix("_trim-")
+            store(self.read().where(~at_or_after(fetch_offsets((plan / "at").read(NEXT_OFFSET)))), label)
+            plan.move_to(self._folder / f"_start-{label}")
+
+    def _first_offsets(self) -> Offsets:
+        start = self._folder.last_child("_start-*")
+        return fetch_offsets((start / "at").read(NEXT_OFFSET)) if start else {}
+
+    def _add_batch(self, records: DataFrame, label: str) -> Folder:
+        """The folder of the batch with this label, which is written now if there is none."""
+        # A label is entered before its batch is written, so an entry counts only if that batch bears it out.
+        entry = self._folder / "_labels" / label
+        if (number := entry.noted("batch")) and self._batch(int(number)).noted("label") == label:
+            return self._batch(int(number))
+        batch, next_offset = self._batch(self._last_batch() + 1), self._next_offset()
+
+        def write(path: str) -> None:
+            last = write_measured(records.select(*self.schema.names), path, last=F.max("record_offset"))["last"]
+            Folder(self.spark, path).note(label=label, next=next_offset if last is None else max(next_offset, last + 1))
+
+        entry.note(batch=batch.value)
+        if batch.publish(write) is None:
+            raise FileExistsError(f"another job wrote {batch.path} at the same time")
+        return batch
+
+    def _batch(self, number: int) -> Folder:
+        return self._folder / f"batch={number:010d}"
+
+    def _last_batch(self) -> int:
+        """The newest batch's number, or -1. The log is listed once; after that only the next number is probed."""
+        if self._last_known is None:
+            last = self._folder.last_child("batch=*")
+            self._last_known = int(last.value.partition("-")[0]) if last else -1
+        while self._batch(self._last_known + 1).exists():
+            self._last_known += 1
+        return self._last_known
 
     def _next_offset(self) -> int:
-        """One past the greatest offset. The newest batch has it, unless that one is empty."""
-        for folder in (self._folder.last_child("batch=*"), self._folder):
-            if folder is not None and folder.exists() and folder.size():
-                greatest = folder.read(self.schema).agg(F.max("record_offset")).first()[0]
-                if greatest is not None:
-                    return greatest + 1
-        return 0
+        """One past the greatest offset. Only a log that something else wrote has to be read to find it."""
+        if noted := self._batch(self._last_batch()).noted("next"):
+            return int(noted)
+        if self._folder.last_child("[!_.]*") is None:
+            return 0
+        return self._folder.read(self.schema).agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
+
+
+def _furthest(first: Offsets, second: Offsets) -> dict[int, int]:
+    return {**first, **{partition: max(offset, first.get(partition, offset)) for partition, offset in second.items()}}
 
 
 class TopicLog(Log):
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
     The connector may send a retried batch twice. Count records are absolute, so consumers that keep
-    the latest record of each key are not affected.
+    the latest record of each key are not affected. It can start at chosen offsets only if it is given one
+    for every partition, so it needs the number of ``partitions`` to do that.
     """
 
     # A record counts as sent once every replica has it; failed sends are tried again.
@@ -148,10 +245,12 @@ class TopicLog(Log):
         topic: str,
         schema: StructType = CLICK_RECORD,
         *,
+        partitions: int | None = None,
         max_records_per_batch: int = 500_000_000,
         max_records_per_task: int = 1_000_000,
     ):
         super().__init__(spark, schema)
+        self._servers, self._topic, self._partitions = servers, topic, partitions
         connection = {"kafka.bootstrap.servers": servers}
         self.write_options = {**connection, **self._DELIVERY, "topic": topic}
         self.read_options = {
@@ -162,11 +261,25 @@ class TopicLog(Log):
         }
         self.stream_options = {**self.read_options, "maxOffsetsPerTrigger": str(max_records_per_batch)}
 
+    def __str__(self) -> str:
+        return f"{_TOPIC_SCHEME}{self._servers}/{self._topic}"
+
     def read(self) -> DataFrame:
         return self.from_connector(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def read_stream(self) -> DataFrame:
-        return self.from_connector(self.spark.readStream.format("kafka").options(**self.stream_options).load())
+    def read_stream(self, start: Offsets | None = None) -> DataFrame:
+        messages = self.spark.readStream.format("kafka").options(**self.options_from(start or {})).load()
+        return self.from_connector(messages).where(at_or_after(start or {}))
+
+    def options_from(self, start: Offsets) -> dict[str, str]:
+        """The options of a stream that has the broker skip what lies before ``start``."""
+        if not start:
+            return self.stream_options
+        if self._partitions is None:
+            logger.warning("Reading %s from its earliest record; give its number of partitions to skip ahead", self)
+            return self.stream_options
+        offsets = {partition: start.get(partition, _EARLIEST_IN_TOPIC) for partition in range(self._partitions)}
+        return {**self.stream_options, "startingOffsets": json.dumps({self._topic: offsets})}
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
         self.to_connector(records).write.format("kafka").options(**self.write_options).save()
@@ -183,11 +296,11 @@ class TopicLog(Log):
         return records.select(*[F.col(f"record_{part}").cast("binary").alias(part) for part in ("key", "value")])
 
 
-def open_log(spark: SparkSession, address: str, schema: StructType = CLICK_RECORD) -> Log:
+def open_log(spark: SparkSession, address: str, schema: StructType = CLICK_RECORD, partitions: int | None = None) -> Log:
     """The log at ``kafka://host:port[,host:port]/topic``, or else in the folder ``address``."""
     if not address.startswith(_TOPIC_SCHEME):
-        return FolderLog(spark, address, schema)
+        return FolderLog(spark, address, schema, partitions=partitions or _FOLDER_PARTITIONS)
     servers, _, topic = address.removeprefix(_TOPIC_SCHEME).partition("/")
     if not servers or not topic:
         raise ValueError(f"expected {_TOPIC_SCHEME}host:port/topic, got {address}")
-    return TopicLog(spark, servers, topic, schema)
+    return TopicLog(spark, servers, topic, schema, partitions=partitions)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clicktally.functions.times import floor_div
 from clicktally.sources.folders import Folder
-from clicktally.sources.logs import FolderLog, Log
+from clicktally.sources.logs import FolderLog, Log, Offsets, at_or_after
 from clicktally.sources.workspace import materialize, new_workspace
 
-_ROWS_PER_SLICE = 2_000_000_000
+_ROWS_PER_SLICE = 500_000_000
 # Every task writes a file to each slice it has rows for. With more slices than this, rows are gathered first.
 _FILES_PER_TASK = 8
 
@@ -39,26 +40,38 @@ class Replay:
         self.log = FolderLog(spark, self._live.path, schema).create()
 
     @classmethod
-    def by_offset(cls, archive: Log, min_slices: int = 2, rows_per_slice: int = _ROWS_PER_SLICE) -> Replay:
-        """Cut the offset range of every partition into equal parts."""
+    def by_offset(
+        cls, archive: Log, min_slices: int = 2, rows_per_slice: int = _ROWS_PER_SLICE, start: Offsets | None = None
+    ) -> Replay:
+        """Cut the offset range of every partition, from ``start`` on, into equal parts."""
+        unread = at_or_after(start or {})
         offset = F.col("record_offset").cast("double")
         extent = [F.min(offset).alias("low"), F.max(offset).alias("high"), F.count("*").alias("rows")]
-        bounds = materialize(archive.read().groupBy("partition_id").agg(*extent))
+        bounds = materialize(archive.read().where(unread).groupBy("partition_id").agg(*extent))
         slices = max(min_slices, ceil((bounds.agg(F.sum("rows")).first()[0] or 0) / rows_per_slice))
         share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-        records = archive.read_for_decoding().join(bounds, "partition_id", "left")
+        records = archive.read_for_decoding().where(unread).join(F.broadcast(bounds), "partition_id", "left")
         return cls(records, archive.schema, F.floor(share * slices), slices)
 
     @classmethod
     def by_time(
         cls, rows: DataFrame, time_ms: Column, min_slices: int = 2, rows_per_slice: int = _ROWS_PER_SLICE
     ) -> Replay:
-        """Cut ``rows`` at the quantiles of a time. Rows of equal time stay together; null times come first."""
+        """Cut ``rows`` at the quantiles of a time, for jobs whose result does not depend on the cut.
+
+        Rows of equal time stay together; null times come first.
+        """
         slices = max(min_slices, ceil(rows.count() / rows_per_slice))
         shares = [(index + 1) / slices for index in range(slices)]
         cuts = rows.agg(F.percentile_approx(time_ms, shares, 20 * slices)).first()[0] or [0]
         return cls(rows, rows.schema, F.size(F.filter(F.lit(cuts), lambda cut: time_ms > cut)), slices)
 
+    @classmethod
+    def by_span(cls, rows: DataFrame, time_ms: Column, span_ms: int) -> Replay:
+        """Cut ``rows`` at the multiples of ``span_ms`` of a time that is never null, however many rows there are."""
+        number = floor_div(time_ms, span_ms)
+        return cls(rows, rows.schema, number, rows.select(number).distinct().count())
+
     def feed(self, query: StreamingQuery, slices: int | None = None) -> None:
         """Let the next ``slices`` appear, by default all, and wait after each until ``query`` has taken it."""
         for folder in self._waiting[:slices]:

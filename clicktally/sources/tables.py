@@ -1,9 +1,11 @@
-"""Parquet tables: written once, replaced day by day, or written anew after each micro-batch."""
+"""Parquet tables: written once, replaced or patched day by day, or written after each micro-batch."""
 
-from collections.abc import Iterable, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -11,10 +13,14 @@ from clicktally.functions.times import MINUTE_MS, floor_to, midnight_ms, utc_dat
 from clicktally.schemas import schema_of
 from clicktally.sources.folders import Folder, OwnFolder, empty_frame
 
-# Replaced data stays for this many more writes, for readers that are still using it.
-RETAINED_WRITES = 10
+# Replaced data stays this long, for readers that are still using it.
+RETAIN_S = 3_600
 # Rows this close in time are written together: many tasks can share a day without each adding a file to it.
 _FILE_SPAN_MS = 15 * MINUTE_MS
+_METRICS_TIMEOUT_S = 10
+
+Merge = Callable[[DataFrame], DataFrame]
+"""Reduces a table's rows and the changes made to them, in any order, to its current rows."""
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
@@ -23,6 +29,19 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_measured(rows: DataFrame, path: str, split_by: str | None = None, **measures: Column) -> dict:
+    """Write ``rows`` to the new folder ``path``, and return aggregates of them that were taken on the way."""
+    named, observation = [measure.alias(name) for name, measure in measures.items()], Observation()
+    rows.observe(observation, *named).write.parquet(path, partitionBy=split_by)
+    # The figures come by an event, which a busy driver may drop, and a plan that is known to be empty has none.
+    arrival, deadline = observation._jo.future(), time.monotonic() + _METRICS_TIMEOUT_S
+    while not arrival.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    if arrival.isCompleted() and observation._jo.getRow().length():
+        return observation.get
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).agg(*named).first().asDict()
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
     """Make the catalog table ``name`` point to the Parquet folder ``path``. Its former files stay."""
     path = Folder(spark, path).absolute()
@@ -32,34 +51,75 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
     return spark.catalog.createTable(name, path, source="parquet", schema=schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a size, from the files that it has already listed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+class _Retirement:
+    """Folders of this run that have been replaced. Each is removed by the first sweep after ``retain_s``."""
+
+    def __init__(self, retain_s: float):
+        self._retain_s = retain_s
+        self._waiting: dict[str, tuple[float, OwnFolder]] = {}
+
+    def sweep(self, *replaced: OwnFolder) -> None:
+        now = time.monotonic()
+        for own in replaced:
+            self._waiting.setdefault(own.folder.path, (now + self._retain_s, own))
+        for path in [path for path, (due, _) in self._waiting.items() if due <= now]:
+            self._waiting.pop(path)[1].remove()
+
+
 class DailyTable:
-    """A table split by the UTC day of a time column, in which any set of days is replaced in one step.
+    """A table split by the UTC day of a time column, in which any set of days is changed in one step.
 
     Overwriting Parquet partitions in place can stop half way, and cannot empty a day. Here each write
-    is a folder ``version=<number>-<label>`` with a ``window_date=<day>`` folder for each day it covers,
-    and a day is read from the newest version that has it. The labels record which writes were applied.
+    is a folder ``version=<number>-<label>`` with a ``window_date=<day>`` folder for each day it covers.
+    A day is read from the newest version that replaced it, to which ``merge`` applies the patches written
+    since. The labels record which writes were applied.
     """
 
     DAY = "window_date"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+    _PATCH = "~patch"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time: str,
+        merge: Merge = lambda rows: rows,
+        retain_s: float = RETAIN_S,
+    ):
         self._folder = Folder(spark, path)
         self.schema = schema
         self._time = time
-        self._own_days: dict[str, OwnFolder] = {}
-        self._replaced: list[dict[str, OwnFolder]] = []
+        self._merge = merge
+        self._own: dict[str, OwnFolder] = {}
+        self._retirement = _Retirement(retain_s)
 
     def _day(self) -> Column:
         """Times beyond the calendar go to its first or last day."""
         earliest, latest = F.lit(midnight_ms(date.min)), F.lit(midnight_ms(date.max))
         return utc_date(F.greatest(earliest, F.least(self._time, latest))).alias(self.DAY)
 
-    def _current(self) -> dict[date, Folder]:
-        return {date.fromisoformat(day.value): day for day in self._folder.children(f"version=*/{self.DAY}=*")}
+    def _is_patch(self, day: Folder) -> bool:
+        return day.parent.name.endswith(self._PATCH)
+
+    def _layers(self) -> dict[date, list[Folder]]:
+        """The folders that make up each day, oldest first."""
+        layers = defaultdict(list)
+        for day in self._folder.children(f"version=*/{self.DAY}=*"):
+            folders = layers[date.fromisoformat(day.value)]
+            if not self._is_patch(day):
+                folders.clear()
+            folders.append(day)
+        return dict(layers)
 
     def days(self) -> list[date]:
         """The days that were ever written."""
-        return sorted(self._current())
+        return sorted(self._layers())
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days to which ``rows`` belong."""
@@ -72,18 +132,53 @@ class DailyTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows with their ``window_date``, of all days or only of ``days``."""
-        current = self._current()
-        paths = [current[day].path for day in (current if days is None else set(days)) if day in current]
+        layers, plain, patched = self._layers(), [], []
+        for day in sorted(layers.keys() if days is None else layers.keys() & days):
+            (patched if self._is_patch(layers[day][-1]) else plain).extend(layers[day])
+        rows = self._scan(plain)
+        return rows.union(self._merge(self._scan(patched)).select(*rows.columns)) if patched else rows
+
+    def _scan(self, days: list[Folder]) -> DataFrame:
         spark, schema = self._folder.spark, schema_of(self.schema, **{self.DAY: DateType()})
-        if not paths:
+        if not days:
             return empty_frame(spark, schema)
-        return spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths).select(*schema.names)
+        reader = spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*[day.path for day in days]).select(*schema.names)
 
     def replace_days(self, rows: DataFrame, *, also: Iterable[date] = (), label: str | None = None) -> None:
         """Make ``rows`` the whole content of their days. The days in ``also`` are replaced even by nothing."""
+        self._write(rows, label or "", also)
+        superseded = self.superseded()
+        days = [self._own[day.parent.name] / day.name for day in superseded if day.parent.name in self._own]
+        self._retirement.sweep(*days, *[self._own.pop(old.name) for old in superseded if old.name in self._own])
+
+    def patch_days(self, changes: DataFrame, compact_every: int) -> None:
+        """Write only ``changes``. Once in ``compact_every`` writes, all patches are merged into their days."""
+        if (self._write(changes, self._PATCH) + 1) % compact_every == 0:
+            self.compact()
+        self._retirement.sweep()
+
+    def compact(self) -> None:
+        """Rewrite the days that have patches, so that reading them needs no merge."""
+        if patched := [day for day, folders in self._layers().items() if self._is_patch(folders[-1])]:
+            self.replace_days(self.read(patched))
+
+    def superseded(self) -> list[Folder]:
+        """The folders that no new reader needs: whole versions, and the replaced days of those that must stay."""
+        live = {day.path for folders in self._layers().values() for day in folders}
+        folders = []
+        for version in self._folder.children("version=*")[:-1]:
+            days = version.children(f"{self.DAY}=*")
+            replaced = [day for day in days if day.path not in live]
+            unlabelled = version.value.partition("-")[2] in ("", self._PATCH)
+            folders += [version] if unlabelled and len(replaced) == len(days) else replaced
+        return folders
+
+    def _write(self, rows: DataFrame, label: str, also: Iterable[date] = ()) -> int:
+        """Add a version and return its number."""
         last = self._folder.last_child("version=*")
         number = int(last.value.partition("-")[0]) + 1 if last else 0
-        version = self._folder / f"version={number:010d}-{label or ''}"
+        version = self._folder / f"version={number:010d}-{label}"
 
         def write(path: str) -> None:
             dated = rows.select(*self.schema.names, self._day(), floor_to(self._time, _FILE_SPAN_MS).alias("_span"))
@@ -94,18 +189,8 @@ class DailyTable:
         published = version.publish(write)
         if published is None:
             raise FileExistsError(f"another job wrote {version.path} at the same time")
-        self._retire_replaced_days(published)
-
-    def _retire_replaced_days(self, version: OwnFolder) -> None:
-        """Remove the days that this run wrote and has long since replaced, and unlabelled versions left empty."""
-        written = [day.name for day in version.folder.children(f"{self.DAY}=*")]
-        self._replaced.append({day: self._own_days[day] for day in written if day in self._own_days})
-        self._own_days.update(dict.fromkeys(written, version))
-        if len(self._replaced) > RETAINED_WRITES:
-            for day, old in self._replaced.pop(0).items():
-                (old / day).remove()
-                if old.folder.name.endswith("-") and old.folder.last_child(f"{self.DAY}=*") is None:
-                    old.remove()
+        self._own[version.name] = published
+        return number
 
 
 class SnapshotTable:
@@ -114,14 +199,19 @@ class SnapshotTable:
     A batch reads only the snapshot before its own, so a retried batch starts from the same rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, retain_s: float = RETAIN_S):
         self._folder = Folder(spark, path)
         self.schema = schema
-        self._own: list[OwnFolder] = []
+        self._own: dict[int, OwnFolder] = {}
+        self._retirement = _Retirement(retain_s)
 
     def _snapshot(self, batch_id: int) -> Folder:
         return self._folder / f"batch={batch_id:010d}"
 
+    def _parts_of(self, batch_id: int) -> range:
+        """The batches whose folders hold the rows after ``batch_id``."""
+        return range(batch_id, batch_id + 1)
+
     def last_batch(self) -> int:
         """The number of the newest snapshot; -1 if there is none."""
         last = self._folder.last_child("batch=*")
@@ -132,17 +222,38 @@ class SnapshotTable:
         batch_id = self.last_batch() if batch_id is None else batch_id
         if batch_id < 0:
             return empty_frame(self._folder.spark, self.schema)
-        return self._snapshot(batch_id).read(self.schema)
+        paths = [self._snapshot(part).path for part in self._parts_of(batch_id)]
+        return self._folder.spark.read.schema(self.schema).parquet(*paths)
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's snapshot, unless an earlier attempt already did."""
-        self._retire_later(self._publish(rows.select(*self.schema.names), batch_id))
-
-    def _publish(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> OwnFolder | None:
-        return self._snapshot(batch_id).publish(rows.write.partitionBy(*partition_by).parquet)
+        self._keep(batch_id, self._snapshot(batch_id).publish(rows.select(*self.schema.names).write.parquet))
 
-    def _retire_later(self, snapshot: OwnFolder | None) -> None:
+    def _keep(self, batch_id: int, snapshot: OwnFolder | None) -> None:
+        """Remember a folder of this run, and retire those that not even a retry of its batch would read."""
         if snapshot is not None:
-            self._own.append(snapshot)
-        if len(self._own) > RETAINED_WRITES + 1:
-            self._own.pop(0).remove()
+            self._own[batch_id] = snapshot
+        unused = [number for number in self._own if number < self._parts_of(batch_id - 1).start]
+        self._retirement.sweep(*map(self._own.pop, unused))
+
+
+class ChangeTable(SnapshotTable):
+    """A table to which a micro-batch writes only its changes, except that every 32nd writes it whole."""
+
+    _WHOLE_EVERY = 32
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge, retain_s: float = RETAIN_S):
+        super().__init__(spark, path, schema, retain_s)
+        self._merge = merge
+
+    def _parts_of(self, batch_id: int) -> range:
+        return range(batch_id - batch_id % self._WHOLE_EVERY, batch_id + 1)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        return self._merge(super().read(batch_id))
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's changed ``rows``, unless an earlier attempt already did."""
+        if batch_id % self._WHOLE_EVERY == 0:
+            rows = self._merge(super().read(batch_id - 1).union(rows.select(*self.schema.names)))
+        super().save(rows, batch_id)

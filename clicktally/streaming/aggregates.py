@@ -1,18 +1,20 @@
 """Counts kept in Spark's own streaming state. Tasks add up their clicks before anything is shuffled."""
 
 from collections.abc import Sequence
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktally.functions.times import midnight_ms
 from clicktally.operators.clicks import decode_events, logged_clicks
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_windows
 from clicktally.schemas import LONG, TEXT, schema_of
 from clicktally.sources.logs import Log
 from clicktally.sources.tables import SnapshotTable
-from clicktally.streaming.running import EVERY_SECOND, Sink, Trigger, deliver, start_batches
+from clicktally.streaming.running import EVERY_SECOND, MicroBatch, Sink, Trigger, deliver, start_batches
 
 
 def start_watermark_counter(
@@ -26,12 +28,14 @@ def start_watermark_counter(
 
     It takes a single shuffle. The clock moves between micro-batches and ``windows.grace_ms`` is the
     delay allowed behind it. Clicks within that delay always count; whether later ones do depends on
-    how the stream is cut. Closed windows leave the state. The clock starts in 1970.
+    how the stream is cut. Closed windows leave the state.
     """
     size, step, delay = (f"{ms} milliseconds" for ms in (windows.size_ms, windows.step_ms, windows.grace_ms))
-    bounds = [F.unix_millis(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    # Spark's watermark starts at zero, so times are moved on by whole steps until even the year 1 lies after it.
+    shift = (-midnight_ms(date.min) // windows.step_ms + 1) * windows.step_ms
+    bounds = [(F.unix_millis(f"window.{bound}") - shift).alias(f"window_{bound}") for bound in ("start", "end")]
     counts = (
-        clicks.select("seller_id", F.timestamp_millis("event_ms").alias("event_time"))
+        clicks.select("seller_id", F.timestamp_millis(F.col("event_ms") + shift).alias("event_time"))
         .withWatermark("event_time", delay)
         .groupBy("seller_id", F.window("event_time", size, step))
         .count()
@@ -52,7 +56,11 @@ def start_keeping_counter(
 
 
 def _publish_changes(counts: DataFrame, checkpoint: str, sinks: Sequence[Sink], trigger: Trigger) -> StreamingQuery:
-    return start_batches(counts, checkpoint, lambda batch: deliver(batch.rows, batch.label, sinks), trigger, "update")
+    def publish(batch: MicroBatch) -> None:
+        if batch.size:
+            deliver(batch.rows, batch.label, sinks)
+
+    return start_batches(counts, checkpoint, publish, trigger, "update")
 
 
 class HeavyAds:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.actions import side_by_side
 from clicktally.functions.times import HOUR_MS, floor_to
-from clicktally.schemas import BOOLEAN, LONG, TEXT, schema_of
+from clicktally.schemas import BOOLEAN, LONG, POSITION, TEXT, schema_of
 from clicktally.sources.batches import BatchTable
-from clicktally.sources.tables import SnapshotTable
+from clicktally.sources.tables import ChangeTable, SnapshotTable
 from clicktally.streaming.running import EVERY_SECOND, MicroBatch, Sink, Trigger, deliver, start_batches
 
 THRESHOLD_ALERT = schema_of(partition_id=LONG, seller_id=TEXT, window_start=LONG, record_offset=LONG, count=LONG)
@@ -22,19 +22,25 @@ def start_threshold_alerts(
     """Alert once per partition, seller and window, at the first update whose count reaches ``threshold``.
 
     The state has one small row per alert. It is never dropped, since a replayed log must not alert again.
+    Each partition comes in offset order, so an alert is new if it lies beyond the partition's last one.
     """
-    # In a stream this is the time of the micro-batch, and a retried batch keeps it.
-    batch_time = F.current_timestamp()
+    last_alerts = SnapshotTable(updates.sparkSession, f"{checkpoint}/last_alerts", POSITION)
     alerts = (
         updates.where(F.col("count") >= threshold)
-        .withColumn("raised_at", batch_time)
         .groupBy("partition_id", "seller_id", "window_start")
-        .agg(F.min(F.struct("raised_at", "record_offset", "count")).alias("first"))
-        .select("*", "first.*")
-        .where(F.col("raised_at") == batch_time)
-        .select(*THRESHOLD_ALERT.names)
+        .agg(F.min("record_offset").alias("record_offset"), F.min_by("count", "record_offset").alias("count"))
     )
-    return start_batches(alerts, checkpoint, lambda batch: deliver(batch.rows, batch.label, sinks), trigger, "update")
+
+    def raise_new(batch: MicroBatch) -> None:
+        earlier = last_alerts.read(batch.number - 1)
+        last = earlier.withColumnRenamed("record_offset", "last")
+        new = batch.rows.join(F.broadcast(last), "partition_id", "left").where("last IS NULL OR record_offset > last")
+        if batch.size:
+            deliver(new.select(*THRESHOLD_ALERT.names), batch.label, sinks)
+        positions = earlier.union(batch.rows.select(*POSITION.names)).groupBy("partition_id")
+        last_alerts.save(positions.agg(F.max("record_offset").alias("record_offset")), batch.number)
+
+    return start_batches(alerts, checkpoint, raise_new, trigger, "update")
 
 
 class SilenceWatch:
@@ -49,7 +55,7 @@ class SilenceWatch:
 
     def __init__(self, spark: SparkSession, state: str, limit_ms: int = 6 * HOUR_MS):
         self._checkpoint = f"{state}/checkpoint"
-        self._last_seen = SnapshotTable(spark, f"{state}/last_seen", self._LAST_SEEN)
+        self._last_seen = ChangeTable(spark, f"{state}/last_seen", self._LAST_SEEN, self._latest)
         self._notices = BatchTable(spark, f"{state}/notices", self._SILENCE)
         self._limit_ms = limit_ms
 
@@ -65,6 +71,11 @@ class SilenceWatch:
         """Follow a stream of clicks that have their ``arrival_ms``, from the saved progress on."""
         return start_batches(clicks.select("seller_id", "arrival_ms"), self._checkpoint, self._watch, trigger)
 
+    @staticmethod
+    def _latest(seen: DataFrame) -> DataFrame:
+        latest = seen.groupBy("seller_id").agg(F.max(F.struct("last_ms", "alerted")).alias("latest"))
+        return latest.select("seller_id", "latest.*")
+
     def _watch(self, batch: MicroBatch) -> None:
         clock_ms = batch.rows.agg(F.max("arrival_ms")).first()[0]
         # No silence fits inside a slot as long as the limit, so a slot's first and last click are enough.
@@ -80,7 +91,8 @@ class SilenceWatch:
             .withColumn("silent", quiet_ms > self._limit_ms)
         )
         news = spells.where(F.col("silent") & (resumed_ms.isNotNull() | ~alerted))
-        latest = spells.where(resumed_ms.isNull()).withColumn("alerted", alerted | F.col("silent"))
+        changed = F.col("slot").isNotNull() | (F.col("silent") & ~alerted)
+        latest = spells.where(resumed_ms.isNull() & changed).withColumn("alerted", alerted | F.col("silent"))
         side_by_side(
             batch.rows.sparkSession,
             lambda: self._notices.append(news.withColumnRenamed("last_ms", "silent_since_ms"), batch.label),

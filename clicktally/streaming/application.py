@@ -42,7 +42,7 @@ def start_counting(
     if distinct:
         raise ValueError("counting resent clicks once needs strict lateness")
     folder = StateFolder(source.log.spark, state)
-    folder.claim(source.settings(lateness.value, windows))
+    source.begin(f"{lateness.value}_counts", folder, windows, sinks)
     start_counter = start_watermark_counter if lateness is Lateness.WATERMARK else start_keeping_counter
     checkpoint = folder.path_of("checkpoint")
     stages = [lambda: start_counter(click_stream(source, folder), checkpoint, sinks, windows, trigger)]

@@ -1,22 +1,33 @@
 """Reading the click log with one clock per partition, so that lateness does not depend on batching."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
+from zlib import crc32
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.actions import cached, side_by_side
 from clicktally.operators.clicks import TimeSource, decode_events, logged_clicks, with_seller
 from clicktally.operators.decode import rejected, require_valid
-from clicktally.operators.lateness import mark_late, time_slot, with_stream_time
+from clicktally.operators.lateness import mark_late, pace_of, time_slot, with_stream_time
 from clicktally.operators.windows import Windows
+from clicktally.schemas import LONG, POSITION, schema_of
 from clicktally.sources.batches import Quarantine
+from clicktally.sources.folders import literal_frame
 from clicktally.sources.logs import Log
-from clicktally.streaming.running import EVERY_SECOND, MicroBatch, Trigger, start_batches
-from clicktally.streaming.state import StateFolder
+from clicktally.sources.tables import RETAIN_S, estimated_bytes
+from clicktally.streaming.progress import log_settings
+from clicktally.streaming.running import EVERY_SECOND, MicroBatch, Sink, Trigger, start_batches
+from clicktally.streaming.state import CLOCKS, StateFolder
+
+# Up to these sizes one task is done sooner than a shuffle could be scheduled.
+_RECORDS_FOR_ONE_TASK = 20_000
+_STATE_BYTES_FOR_ONE_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -26,7 +37,8 @@ class ClickSource:
     Without a ``quarantine``, a bad record fails its micro-batch before anything is written, and again
     after every restart. A partition without a click in ``idle_batches`` micro-batches stops keeping
     windows in the working state; they are fetched back if it turns out to need them. ``partitions`` is how
-    many the log has, which only a distinct count needs to know.
+    many the log has, which only a distinct count needs to know. A ``key`` over ``record_key`` and the click's
+    fields takes the seller's place. Readers of the job's state have ``retain_s`` to finish.
     """
 
     log: Log
@@ -34,6 +46,8 @@ class ClickSource:
     time: TimeSource = TimeSource.RECORD
     partitions: int | None = None
     idle_batches: int = 300
+    key: Column | None = None
+    retain_s: float = RETAIN_S
 
     def __post_init__(self) -> None:
         if self.idle_batches < 1:
@@ -41,12 +55,47 @@ class ClickSource:
 
     def events(self, state: StateFolder, fields: Sequence[str]) -> DataFrame:
         """The stream of decoded records, from the offsets chosen at the last reset of ``state``."""
-        return decode_events(state.from_start(self.log.read_stream()), fields, self.time)
+        return decode_events(self.log.read_stream(state.start_offsets()), fields, self.time, self.key)
 
-    def settings(self, job: str, windows: Windows) -> str:
-        """Names everything that a job's saved state depends on."""
+    def begin(self, job: str, state: StateFolder, windows: Windows, sinks: Sequence[Sink]) -> None:
+        """Tie ``state`` to everything that it depends on, and log how the job is about to run."""
+        time = TimeSource(self.time).value
         shape = f"size{windows.size_ms}_advance{windows.step_ms}_grace{windows.grace_ms}"
-        return f"{job}_{shape}_by_{TimeSource(self.time).value}_time_idle{self.idle_batches}"
+        keyed = "" if self.key is None else f"_key{crc32(str(self.key).encode()):08x}"
+        state.claim(f"{job}_{shape}_by_{time}_time_idle{self.idle_batches}{keyed}")
+        log_settings(
+            job=job,
+            source=self.log,
+            sinks=",".join(map(str, sinks)),
+            state=state,
+            window_ms=windows.size_ms,
+            advance_ms=windows.step_ms,
+            grace_ms=windows.grace_ms,
+            time=time,
+            key="seller_id" if self.key is None else self.key,
+        )
+
+
+class PartitionClock(NamedTuple):
+    """A row of ``CLOCKS``. A partition that has had no click yet has only an offset."""
+
+    partition_id: int
+    next_offset: int | None = None
+    stream_time_ms: int | None = None
+    quiet_batches: int | None = None
+
+    def is_active(self, idle_batches: int) -> bool:
+        return self.stream_time_ms is not None and self.quiet_batches < idle_batches
+
+    def after(self, arrivals: Row | None) -> "PartitionClock":
+        """This clock after a micro-batch that brought the partition these ``arrivals``."""
+        clock = self if arrivals is None else self._replace(next_offset=arrivals.last_offset + 1)
+        if arrivals is not None and arrivals.clicks:
+            return clock._replace(stream_time_ms=self.at_least(arrivals.newest_ms), quiet_batches=0)
+        return clock if self.stream_time_ms is None else clock._replace(quiet_batches=self.quiet_batches + 1)
+
+    def at_least(self, ms: int) -> int:
+        return ms if self.stream_time_ms is None else max(ms, self.stream_time_ms)
 
 
 @dataclass(frozen=True)
@@ -56,48 +105,60 @@ class ClockedBatch:
     number: int
     label: str
     clicks: DataFrame
-    pace: DataFrame
-    before: DataFrame
+    saved_clocks: DataFrame
+    """Each clock before the batch as a click without a seller, just ahead of the new ones."""
     after: DataFrame
+    arrivals: Sequence[Row]
+    """A summary for each partition that has records in the batch."""
     slowest_ms: int | None
     """The time that every partition has reached, if their number is known and all have a clock."""
     slowest_active_ms: int | None
     """The time that the partitions with recent clicks have reached."""
     newcomer_ms: int | None
     """The time from which the partitions that were new or idle go on in this batch, if there are such."""
+    caches: ExitStack
+
+    def total(self, figure: str) -> int:
+        """The batch's ``records``, or those of them that are ``rejected`` or are ``clicks``."""
+        return _total(self.arrivals, figure)
 
     def marked_clicks(self, windows: Windows) -> DataFrame:
         """The clicks as ``mark_late`` gives them, for the job's own ``windows``."""
-        carried = self._saved_clocks().select("partition_id", time_slot(windows), F.col("record_offset").alias("first"))
-        return mark_late(self.clicks, windows, pace=self.pace.unionByName(carried))
+        pace = pace_of(self.together(self.saved_clocks, self.clicks), windows)
+        if self.total("records") > _RECORDS_FOR_ONE_TASK:
+            self.caches.enter_context(cached(pace)).write.format("noop").mode("append").save()
+        return mark_late(self.clicks, windows, pace=pace)
 
     def timed_clicks(self) -> DataFrame:
         """The clicks with their ``stream_time_ms``."""
-        sequence = self.clicks.unionByName(self._saved_clocks(), allowMissingColumns=True)
-        return with_seller(with_stream_time(sequence))
+        return with_seller(with_stream_time(self.together(self.saved_clocks, self.clicks)))
 
-    def _saved_clocks(self) -> DataFrame:
-        """Each saved clock as a click without a seller, just ahead of the new ones."""
-        offset, time = (F.col("next_offset") - 1).alias("record_offset"), F.col("stream_time_ms").alias("event_ms")
-        return self.before.select("partition_id", offset, time).dropna()
+    def together(self, saved: DataFrame, new: DataFrame) -> DataFrame:
+        """Saved rows and rows made from this batch. If both are few they go to one task, which needs no shuffles."""
+        both = saved.unionByName(new, allowMissingColumns=True)
+        few = self.total("records") <= _RECORDS_FOR_ONE_TASK and estimated_bytes(saved) <= _STATE_BYTES_FOR_ONE_TASK
+        return both.coalesce(1) if few else both
 
 
 class ClockedJob(ABC):
     """A streaming job that holds each click against its partition's clock.
 
-    Micro-batches must take each partition in offset order. The order within a batch does not matter.
+    Micro-batches must take each partition in offset order. The order within a batch does not matter. The
+    application holds one clock per partition, just as Spark holds one offset; all else stays in tables.
     """
 
     _NAME: str
     _FIELDS: Sequence[str] = ("seller_id",)
 
-    def __init__(self, source: ClickSource, state: str, windows: Windows):
+    def __init__(self, source: ClickSource, state: str, windows: Windows, sinks: Sequence[Sink] = ()):
         self._source = source
         self._spark = source.log.spark
         self._state = StateFolder(self._spark, state)
         self._windows = windows
+        self._sinks = sinks
         self._checkpoint = self._state.path_of("checkpoint")
-        self._clocks = self._state.clocks()
+        self._clocks = self._state.clocks(source.retain_s)
+        self._latest_clocks: tuple[int, list[PartitionClock]] = (-1, [])
 
     @abstractmethod
     def _process(self, batch: ClockedBatch) -> None:
@@ -107,84 +168,71 @@ class ClockedJob(ABC):
         """Run from the saved progress, or from the earliest record if there is none."""
         if self._checkpoint != self._state.path_of("checkpoint"):
             raise ValueError("the state was reset after this job was made; make the job again")
-        self._state.claim(self._source.settings(self._NAME, self._windows))
+        self._source.begin(self._NAME, self._state, self._windows, self._sinks)
         return start_batches(self._source.events(self._state, self._FIELDS), self._checkpoint, self._handle, trigger)
 
+    def _clocks_after(self, number: int) -> list[PartitionClock]:
+        latest, clocks = self._latest_clocks
+        return clocks if latest == number else [PartitionClock(*row) for row in self._clocks.read(number).collect()]
+
     def _handle(self, batch: MicroBatch) -> None:
-        events, quarantine = batch.rows, self._source.quarantine
-        with cached(_reduce_to_slots(events, self._windows)) as slots:
-            before = self._clocks.read(batch.number - 1)
-            after = _advance_clocks(before, slots, self._source.idle_batches)
-            summary = _summarize(after)
-            self._check(events, summary)
-            all_running = summary.running == self._source.partitions
+        events, idle_batches = batch.rows, self._source.idle_batches
+        arrivals = {row.partition_id: row for row in _summarize(events, self._windows).collect()}
+        before = {partition: PartitionClock(partition) for partition in arrivals}
+        before |= {clock.partition_id: clock for clock in self._clocks_after(batch.number - 1)}
+        self._check(events, before, arrivals)
+
+        after = [clock.after(arrivals.get(partition)) for partition, clock in before.items()]
+        times = [clock.stream_time_ms for clock in after if clock.stream_time_ms is not None]
+        newcomers = [row for row in arrivals.values() if row.clicks and not before[row[0]].is_active(idle_batches)]
+        as_clicks = [(partition, offset - 1, ms) for partition, offset, ms, _ in before.values() if ms is not None]
+        with ExitStack() as caches:
             clocked = ClockedBatch(
                 number=batch.number,
                 label=batch.label,
                 clicks=logged_clicks(events),
-                pace=slots.select("partition_id", "slot", "first").dropna(),
-                before=before,
-                after=after,
-                slowest_ms=summary.slowest_ms if all_running else None,
-                slowest_active_ms=summary.slowest_active_ms,
-                newcomer_ms=summary.newcomer_ms,
+                saved_clocks=literal_frame(self._spark, as_clicks, schema_of(POSITION, event_ms=LONG)),
+                after=literal_frame(self._spark, after, CLOCKS),
+                arrivals=list(arrivals.values()),
+                slowest_ms=min(times) if times and len(times) == self._source.partitions else None,
+                slowest_active_ms=min((c.stream_time_ms for c in after if c.is_active(idle_batches)), default=None),
+                newcomer_ms=min((before[row[0]].at_least(row.first_slot) for row in newcomers), default=None),
+                caches=caches,
             )
-            steps = [lambda: self._process(clocked), lambda: self._clocks.save(after, batch.number)]
-            if summary.rejected:
-                steps.append(lambda: quarantine.add(rejected(events), batch.label))
+            steps = [lambda: self._process(clocked), lambda: self._clocks.save(clocked.after, batch.number)]
+            if clocked.total("rejected"):
+                steps.append(lambda: self._source.quarantine.add(rejected(events), batch.label))
             side_by_side(events.sparkSession, *steps)
+        self._latest_clocks = (batch.number, after)
 
-    def _check(self, events: DataFrame, summary: Row) -> None:
+    def _check(self, events: DataFrame, before: dict[int, PartitionClock], arrivals: dict[int, Row]) -> None:
         """Fail the micro-batch, before anything is written, if it could give wrong counts."""
-        if summary.rewound is not None:
-            raise ValueError(f"partition {summary.rewound} has a record below an offset that was already read")
-        if self._source.partitions is not None and summary.partitions > self._source.partitions:
-            raise ValueError(f"the source has {summary.partitions} partitions, not {self._source.partitions}")
-        if summary.rejected and self._source.quarantine is None:
+        for partition, row in arrivals.items():
+            if before[partition].next_offset is not None and row.first_offset < before[partition].next_offset:
+                raise ValueError(f"partition {partition} has a record below an offset that was already read")
+        if self._source.partitions is not None and len(before) > self._source.partitions:
+            raise ValueError(f"the source has {len(before)} partitions, not {self._source.partitions}")
+        if _total(arrivals.values(), "rejected") and self._source.quarantine is None:
             require_valid(events)
 
 
-def _reduce_to_slots(events: DataFrame, windows: Windows) -> DataFrame:
-    """The pace of each partition's clock, with a null ``slot`` for the records that are no clicks."""
-    is_click = F.col("reason").isNull() & F.col("seller_id").isNotNull()
-    return (
-        events.withColumn("event_ms", F.when(is_click, F.col("event_ms")))
-        .groupBy("partition_id", time_slot(windows))
-        .agg(
-            F.min("record_offset").alias("first"),
-            F.max("record_offset").alias("last"),
-            F.max("event_ms").alias("newest_ms"),
-            F.count("reason").alias("rejected"),
-        )
-    )
+def _total(arrivals: Iterable[Row], figure: str) -> int:
+    return sum(row[figure] for row in arrivals)
 
 
-def _advance_clocks(before: DataFrame, slots: DataFrame, idle_batches: int) -> DataFrame:
-    """One row per partition: its clock and position after the batch, and what was notable on the way."""
-    clock_before, quiet_before, has_clicks = F.max("stream_time_ms"), F.max("quiet_batches"), F.count("slot") > 0
-    is_newcomer = has_clicks & (clock_before.isNull() | (quiet_before >= idle_batches))
+def _summarize(events: DataFrame, windows: Windows) -> DataFrame:
+    """One row per partition: the offsets that arrived, what kinds of record they are, and the times of the clicks."""
+    is_click = F.col("reason").isNull() & F.col("seller_id").isNotNull()
     return (
-        slots.unionByName(before, allowMissingColumns=True)
+        events.withColumn("event_ms", F.when(is_click, F.col("event_ms")))
         .groupBy("partition_id")
         .agg(
-            F.greatest(F.max("next_offset"), F.max("last") + 1).alias("next_offset"),
-            F.greatest(clock_before, F.max("newest_ms")).alias("stream_time_ms"),
-            F.when(has_clicks, 0).otherwise(quiet_before + 1).alias("quiet_batches"),
-            F.when(is_newcomer, F.greatest(clock_before, F.min("slot"))).alias("newcomer_ms"),
-            (F.min("first") < F.max("next_offset")).alias("rewound"),
-            F.sum("rejected").alias("rejected"),
+            F.min("record_offset").alias("first_offset"),
+            F.max("record_offset").alias("last_offset"),
+            F.count("*").alias("records"),
+            F.count("reason").alias("rejected"),
+            F.count("event_ms").alias("clicks"),
+            F.min(time_slot(windows)).alias("first_slot"),
+            F.max("event_ms").alias("newest_ms"),
         )
-        .withColumn("active_ms", F.when(F.col("quiet_batches") < idle_batches, F.col("stream_time_ms")))
     )
-
-
-def _summarize(clocks: DataFrame) -> Row:
-    return clocks.agg(
-        F.count("*").alias("partitions"),
-        F.count("stream_time_ms").alias("running"),
-        F.min("stream_time_ms").alias("slowest_ms"),
-        F.min("active_ms").alias("slowest_active_ms"),
-        F.min("newcomer_ms").alias("newcomer_ms"),
-        F.min(F.when(F.col("rewound"), F.col("partition_id"))).alias("rewound"),
-        F.sum("rejected").alias("rejected"),
-    ).first()

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktally.actions import side_by_side
-from clicktally.operators.changelog import decode_updates, read_updates
+from clicktally.actions import cached, side_by_side
+from clicktally.operators.changelog import decode_updates, latest_counts, read_updates
 from clicktally.operators.decode import accepted
 from clicktally.plans.count_table import CountTable
 from clicktally.schemas import INT, LONG, TEXT, schema_of
 from clicktally.sources.batches import BatchTable
 from clicktally.sources.logs import Log
-from clicktally.sources.tables import DailyTable, SnapshotTable
+from clicktally.sources.tables import ChangeTable, SnapshotTable
 from clicktally.streaming.running import EVERY_SECOND, MicroBatch, Trigger, start_batches
 from clicktally.streaming.sinks import to_report
 
@@ -78,17 +78,17 @@ class CountMonitor:
 class Leaderboard:
     """The sellers with the most clicks, where a window's new update replaces its old one.
 
-    Any old window may be updated again, so all latest counts are kept. A micro-batch adds up only the
-    days that it touches; the ranking then reads one subtotal per seller and day.
+    Any old window may be updated again, so all latest counts are kept. A micro-batch looks up the windows that it
+    touches and writes only the differences to their sellers' totals. The ranking reads the totals.
     """
 
-    _SUBTOTALS = schema_of(seller_id=TEXT, first_window_start=LONG, total=LONG, windows=LONG)
-    _BOARD = schema_of(rank=INT, seller_id=TEXT, total=LONG, windows=LONG)
+    _TOTALS = schema_of(seller_id=TEXT, total=LONG, windows=LONG)
+    _BOARD = schema_of(schema_of(rank=INT), _TOTALS)
 
     def __init__(self, spark: SparkSession, state: str, size: int = 20):
         self._checkpoint = f"{state}/checkpoint"
         self._counts = CountTable(spark, f"{state}/counts")
-        self._subtotals = DailyTable(spark, f"{state}/subtotals", self._SUBTOTALS, time="first_window_start")
+        self._totals = ChangeTable(spark, f"{state}/totals", self._TOTALS, self._add_up)
         self._board = SnapshotTable(spark, f"{state}/board", self._BOARD)
         self._size = size
 
@@ -101,25 +101,19 @@ class Leaderboard:
         updates = read_updates(source.read_stream(), escaped=escaped)
         return start_batches(updates, self._checkpoint, self._refresh, trigger)
 
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("seller_id").agg(F.sum("total").alias("total"), F.sum("windows").alias("windows"))
+
     def _refresh(self, batch: MicroBatch) -> None:
-        days = self._counts.merge_updates(batch.rows)
-        if days:
-            subtotals = (
-                self._counts.read(days)
-                .groupBy("seller_id", DailyTable.DAY)
-                .agg(
-                    F.min("window_start").alias("first_window_start"),
-                    F.sum("count").alias("total"),
-                    F.count("*").alias("windows"),
-                )
-            )
-            self._subtotals.replace_days(subtotals)
+        def signed(counts: DataFrame, sign: int) -> DataFrame:
+            return counts.select("seller_id", (sign * F.col("count")).alias("total"), F.lit(sign).alias("windows"))
+
+        # The differences are saved first. A retry would find the batch merged already, and see none.
+        with cached(self._counts.read_windows_of(batch.rows).select(*batch.rows.columns)) as old:
+            new = latest_counts(old.union(batch.rows))
+            self._totals.save(self._add_up(signed(new, 1).union(signed(old, -1))), batch.number)
+        self._counts.merge_updates(batch.rows)
         order = [F.desc("total"), F.asc("seller_id")]
-        leaders = (
-            self._subtotals.read()
-            .groupBy("seller_id")
-            .agg(F.sum("total").alias("total"), F.sum("windows").alias("windows"))
-            .orderBy(*order)
-            .limit(self._size)
-        )
+        leaders = self._totals.read(batch.number).orderBy(*order).limit(self._size)
         self._board.save(leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order))), batch.number)

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktally.actions import cached, side_by_side
 from clicktally.operators.lateness import on_time
 from clicktally.operators.windows import FIVE_SECONDS, Windows, count_assigned
-from clicktally.schemas import BOOLEAN, CLICK, LONG, WINDOW_COUNT, schema_of
-from clicktally.sources.tables import SnapshotTable
+from clicktally.schemas import CLICK, LONG, TEXT, WINDOW_COUNT, schema_of
+from clicktally.sources.tables import RETAIN_S, SnapshotTable
 from clicktally.streaming.clocked import ClickSource, ClockedBatch, ClockedJob
+from clicktally.streaming.progress import Progress, ProgressLog
 from clicktally.streaming.running import Sink, deliver
 from clicktally.streaming.state import StateFolder, WindowTable
 
@@ -18,8 +19,10 @@ COUNT_UPDATE = schema_of(WINDOW_COUNT, rescued=LONG)
 PARTITION_COUNT = schema_of(schema_of(partition_id=LONG), WINDOW_COUNT)
 
 _WINDOW = ["seller_id", "window_start", "window_end"]
-_SAVED_COUNT = schema_of(PARTITION_COUNT, rescued=LONG, closes_ms=LONG, changed=BOOLEAN)
-_SEEN_CLICK = schema_of(CLICK, event_ms=LONG, window_start=LONG, window_end=LONG)
+# What the batch that wrote a row ``counted`` in it. One row of each changed window also carries the update.
+_NEWS = schema_of(counted=LONG, updates=LONG, total=LONG, total_rescued=LONG)
+_SAVED_COUNT = schema_of(PARTITION_COUNT, _NEWS, rescued=LONG, closes_ms=LONG)
+_SEEN_CLICK = schema_of(CLICK, payload_seller_id=TEXT, event_ms=LONG, window_start=LONG, window_end=LONG)
 
 
 def _counted(batch: ClockedBatch, windows: Windows) -> DataFrame:
@@ -27,8 +30,8 @@ def _counted(batch: ClockedBatch, windows: Windows) -> DataFrame:
     return on_time(batch.marked_clicks(windows)).where(F.col("window_start") >= 0)
 
 
-def _saved_counts(spark: SparkSession, state: StateFolder) -> WindowTable:
-    return WindowTable(spark, state.path_of("counts"), _SAVED_COUNT, F.col("closes_ms"))
+def _saved_counts(spark: SparkSession, state: StateFolder, retain_s: float = RETAIN_S) -> WindowTable:
+    return WindowTable(spark, state.path_of("counts"), _SAVED_COUNT, F.col("closes_ms"), retain_s)
 
 
 class ClickCounter(ClockedJob):
@@ -36,30 +39,50 @@ class ClickCounter(ClockedJob):
 
     An update has the columns of ``COUNT_UPDATE``: the window's total so far over all partitions, and
     how many of those clicks the grace period ``rescued``. Changes within a micro-batch are merged.
+    Each micro-batch leaves a line of ``Progress``, in which a click is counted if any of its windows took it.
     """
 
     _NAME = "counts"
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
-        super().__init__(source, state, windows)
-        self._sinks = sinks
-        self._counts = _saved_counts(self._spark, self._state)
+        super().__init__(source, state, windows, sinks)
+        self._counts = _saved_counts(self._spark, self._state, source.retain_s)
+        self._progress = ProgressLog(self._spark, self._state.path_of("progress"))
 
     def _process(self, batch: ClockedBatch) -> None:
         self._count(batch, _counted(batch, self._windows))
 
     def _count(self, batch: ClockedBatch, clicks: DataFrame) -> None:
-        rescued = F.col("past_end").cast("long")
-        added = clicks.select("partition_id", *_WINDOW, F.col("copies").alias("count"), rescued.alias("rescued"))
-        sums = [F.sum("count").alias("count"), F.sum("rescued").alias("rescued"), F.max("changed").alias("changed")]
-
-        def merge(saved: DataFrame) -> DataFrame:
-            both = saved.drop("changed").unionByName(added.withColumn("changed", F.lit(True)), allowMissingColumns=True)
-            return both.groupBy("partition_id", *_WINDOW).agg(*sums).withColumn("closes_ms", self._windows.closes_at())
+        # A click's newest window closes last, so that one says whether it counts at all.
+        in_newest = F.col("event_ms") < F.col("window_start") + self._windows.step_ms
+        figures = {"count": F.col("copies"), "rescued": F.col("past_end"), "counted": in_newest}
+        added = clicks.select("partition_id", *_WINDOW, *[n.cast("long").alias(name) for name, n in figures.items()])
+        both = batch.together(self._counts.carried_into(batch.number, batch.newcomer_ms).drop(*_NEWS.names), added)
+        merged = both.groupBy("partition_id", *_WINDOW).agg(*[F.sum(name).alias(name) for name in figures])
+
+        window, partition = Window.partitionBy(*_WINDOW), F.col("partition_id")
+        first_changed = F.min(F.when(F.col("counted").isNotNull(), partition)).over(window)
+        rows = merged.withColumns(
+            {
+                "updates": (partition == first_changed).cast("long"),
+                "total": F.sum("count").over(window),
+                "total_rescued": F.sum("rescued").over(window),
+                "closes_ms": self._windows.closes_at(),
+            }
+        )
+        sums = self._counts.advance(
+            batch.number, rows, batch.slowest_active_ms, batch.newcomer_ms, sums=("counted", "updates")
+        )
+        changed = self._counts.handled_in(batch.number).where(F.col("updates") == 1)
+        updates = changed.select("seller_id", "total", "window_start", "window_end", "total_rescued")
+        deliver(updates.toDF(*COUNT_UPDATE.names), batch.label, self._sinks)
+        self._report(batch, **sums)
 
-        self._counts.advance(batch.number, merge, close_up_to=batch.slowest_active_ms, reopen_from=batch.newcomer_ms)
-        totals = self._counts.handled_in(batch.number).groupBy(*_WINDOW).agg(*sums)
-        deliver(totals.where("changed").select(*COUNT_UPDATE.names), batch.label, self._sinks)
+    def _report(self, batch: ClockedBatch, counted: int, updates: int) -> None:
+        records, rejected, clicks = map(batch.total, ("records", "rejected", "clicks"))
+        if records:
+            no_seller, late = records - rejected - clicks, clicks - counted
+            self._progress.add(Progress(batch.number, records, rejected, no_seller, late, counted, updates))
 
 
 class DistinctClickCounter(ClickCounter):
@@ -67,32 +90,34 @@ class DistinctClickCounter(ClickCounter):
 
     On-time clicks are copies when they agree in time and in all fields of the payload. A click is
     forgotten once its window has closed in every partition. One that has not delivered yet might still bring
-    a copy, so the source must say how many ``partitions`` there are.
+    a copy, so the source must say how many ``partitions`` there are. Clicks that only an idle partition could
+    still repeat are written once and left behind until it wakes. Progress lines include the copies in ``late``.
     """
 
-    _NAME = "distinct_counts"
+    _NAME = "distinct_click_counts"
     _FIELDS = tuple(CLICK.names)
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
         if source.partitions is None:
             raise ValueError("counting resent clicks once needs the number of partitions of the source")
         super().__init__(source, state, sinks, windows)
-        self._seen = SnapshotTable(self._spark, self._state.path_of("seen"), _SEEN_CLICK)
+        closes_at = windows.closes_at()
+        self._seen = WindowTable(self._spark, self._state.path_of("seen"), _SEEN_CLICK, closes_at, source.retain_s)
 
     def _process(self, batch: ClockedBatch) -> None:
-        known = self._seen.read(batch.number - 1).withColumn("known", F.lit(True))
+        known = self._seen.carried_into(batch.number, batch.newcomer_ms).withColumn("known", F.lit(True))
         distinct = (
             _counted(batch, self._windows)
             .unionByName(known, allowMissingColumns=True)
             .groupBy(*_SEEN_CLICK.names)
             .agg(*[F.min(name).alias(name) for name in ("partition_id", "past_end", "copies", "known")])
         )
-        still_open = F.coalesce(self._windows.closes_at() > F.lit(batch.slowest_ms), F.lit(True))
+        repeatable = distinct.where(F.coalesce(self._windows.closes_at() > F.lit(batch.slowest_ms), F.lit(True)))
         with cached(distinct):
             side_by_side(
                 distinct.sparkSession,
                 lambda: self._count(batch, distinct.where(F.col("known").isNull())),
-                lambda: self._seen.save(distinct.where(still_open), batch.number),
+                lambda: self._seen.advance(batch.number, repeatable, batch.slowest_active_ms, batch.newcomer_ms),
             )
 
 
@@ -105,9 +130,8 @@ class FinalCounter(ClockedJob):
     _NAME = "final_counts"
 
     def __init__(self, source: ClickSource, state: str, sinks: Sequence[Sink], windows: Windows = FIVE_SECONDS):
-        super().__init__(source, state, windows)
-        self._sinks = sinks
-        self._open = SnapshotTable(self._spark, self._state.path_of("open"), PARTITION_COUNT)
+        super().__init__(source, state, windows, sinks)
+        self._open = SnapshotTable(self._spark, self._state.path_of("open"), PARTITION_COUNT, source.retain_s)
 
     def _process(self, batch: ClockedBatch) -> None:
         saved = self._open.read(batch.number - 1).withColumnRenamed("count", "copies")
@@ -144,3 +168,8 @@ def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """The latest count of every seller and window that a ``ClickCounter`` has seen, from its saved state."""
     totals = _saved_counts(spark, StateFolder(spark, state)).read().groupBy(*_WINDOW)
     return totals.agg(F.sum("count").alias("count"), F.sum("rescued").alias("rescued")).select(*COUNT_UPDATE.names)
+
+
+def progress_lines(spark: SparkSession, state: str) -> DataFrame:
+    """The ``Progress`` of each micro-batch of a ``ClickCounter`` since its last reset. It may be running."""
+    return ProgressLog(spark, StateFolder(spark, state).path_of("progress")).read()

@@ -33,15 +33,14 @@ class MicroBatch:
     rows: DataFrame
     number: int
     label: str
+    size: int | None
+    """The number of rows, which is known for the output of an aggregate."""
 
 
 def start_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[MicroBatch], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle`` for each micro-batch. Progress is saved in ``checkpoint`` after it returns.
-
-    In ``update`` mode, a micro-batch that changed nothing is passed over.
-    """
+    """Call ``handle`` for each micro-batch. Progress is saved in ``checkpoint`` after it returns."""
     # Spark cannot cache a micro-batch that is sorted by a column of the source, unless that column was renamed.
     renamed = stream.toDF(*[f"_{name}" for name in stream.columns])
 
@@ -52,8 +51,7 @@ def start_batches(
         with cached(batch.toDF(*stream.columns)) as rows:
             # Spark saves an aggregate's state as its rows are read, so read them all even if no sink will.
             size = None if mode == "append" else rows.count()
-            if mode != "update" or size:
-                handle(MicroBatch(rows, number, f"{query_id}-{number:010d}"))
+            handle(MicroBatch(rows, number, f"{query_id}-{number:010d}", size))
 
     writer = renamed.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()

@@ -24,7 +24,7 @@ class SessionTracker(ClockedJob):
         super().__init__(source, state, Windows(gap_ms))
         self._gap_ms = gap_ms
         closes_at = F.col("session_end") + 2 * gap_ms + 1
-        self._sessions = WindowTable(self._spark, self._state.path_of("sessions"), _SESSION, closes_at)
+        self._sessions = WindowTable(self._spark, self._state.path_of("sessions"), _SESSION, closes_at, source.retain_s)
 
     def sessions(self) -> DataFrame:
         """All sessions after the newest micro-batch, open ones included and superseded ones gone."""
@@ -32,9 +32,5 @@ class SessionTracker(ClockedJob):
 
     def _process(self, batch: ClockedBatch) -> None:
         clicks = batch.timed_clicks().where(F.col("stream_time_ms") - F.col("event_ms") <= self._gap_ms)
-        self._sessions.advance(
-            batch.number,
-            lambda earlier: count_sessions(clicks, self._gap_ms, earlier),
-            close_up_to=batch.slowest_active_ms,
-            reopen_from=batch.newcomer_ms,
-        )
+        sessions = count_sessions(clicks, self._gap_ms, self._sessions.carried_into(batch.number, batch.newcomer_ms))
+        self._sessions.advance(batch.number, sessions, batch.slowest_active_ms, batch.newcomer_ms)

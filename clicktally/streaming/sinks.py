@@ -1,5 +1,7 @@
 """Destinations for count updates. In a folder, a micro-batch that is delivered twice appears once."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from clicktally.plans.publishing import send_counts, write_report
@@ -8,9 +10,23 @@ from clicktally.sources.logs import Log
 from clicktally.streaming.running import Sink
 
 
+@dataclass(frozen=True)
+class _NamedSink:
+    """A sink that shows its address among a job's logged settings."""
+
+    address: str
+    write: Sink
+
+    def __call__(self, rows: DataFrame, label: str) -> None:
+        self.write(rows, label)
+
+    def __str__(self) -> str:
+        return self.address
+
+
 def to_count_log(target: Log) -> Sink:
     """Publish each update as a keyed JSON record."""
-    return lambda updates, label: send_counts(updates, target, label)
+    return _NamedSink(str(target), lambda updates, label: send_counts(updates, target, label))
 
 
 def to_report(path: str) -> Sink:
@@ -19,4 +35,4 @@ def to_report(path: str) -> Sink:
     def report(updates: DataFrame, label: str) -> None:
         Folder(updates.sparkSession, f"{path}/batch={label}").publish(lambda draft: write_report(updates, draft))
 
-    return report
+    return _NamedSink(path, report)

@@ -5,19 +5,23 @@ would pass each partition's clicks through a single task. These jobs therefore k
 open windows in Parquet tables and update them with ordinary joins and aggregates.
 """
 
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktally.operators.offsets import from_offsets
+from clicktally.functions.columns import sum_where
 from clicktally.schemas import LONG, NEXT_OFFSET, schema_of
 from clicktally.sources.folders import Folder, empty_frame
-from clicktally.sources.tables import SnapshotTable
+from clicktally.sources.logs import Offsets, fetch_offsets
+from clicktally.sources.tables import RETAIN_S, SnapshotTable, write_measured
 
 CLOCKS = schema_of(NEXT_OFFSET, stream_time_ms=LONG, quiet_batches=LONG)
 
+_DAWN_OF_TIME, _END_OF_TIME = -(2**63), 2**63 - 1
+
 
 class StateFolder:
     """The saved progress of one job: its checkpoint, its partition clocks and its tables.
@@ -29,6 +33,9 @@ class StateFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
 
+    def __str__(self) -> str:
+        return self._root.path
+
     def _current(self) -> Folder:
         return self._root.last_child("generation=*") or self._generation(0)
 
@@ -39,9 +46,9 @@ class StateFolder:
         """Where the current generation keeps a table or checkpoint."""
         return (self._current() / name).path
 
-    def clocks(self) -> SnapshotTable:
+    def clocks(self, retain_s: float = RETAIN_S) -> SnapshotTable:
         """Each partition's next offset, stream time, and the number of micro-batches since its last click."""
-        return SnapshotTable(self._root.spark, self.path_of("clocks"), CLOCKS)
+        return SnapshotTable(self._root.spark, self.path_of("clocks"), CLOCKS, retain_s)
 
     def reset(self, start_offsets: DataFrame | None = None) -> None:
         """Discard all positions, clocks and counts. The job must not be running.
@@ -57,10 +64,10 @@ class StateFolder:
 
         self._generation(int(self._current().value) + 1).publish(write)
 
-    def from_start(self, records: DataFrame) -> DataFrame:
-        """The records at or after the offsets chosen at the last reset."""
+    def start_offsets(self) -> Offsets:
+        """The offsets chosen at the last reset."""
         offsets = self._current() / "start_offsets"
-        return from_offsets(records, offsets.read(NEXT_OFFSET)) if offsets.exists() else records
+        return fetch_offsets(offsets.read(NEXT_OFFSET)) if offsets.exists() else {}
 
     def claim(self, settings: str) -> None:
         """Tie the state to the settings that shape it. Resuming under others would mix unlike windows."""
@@ -76,30 +83,52 @@ class WindowTable(SnapshotTable):
 
     Rows that close are left behind in that batch's ``status=closed`` folder and are not read again
     by the job, with one exception. A partition that is new or was idle may be behind the others and still
-    add to them. They are then carried on, and ``status=reopened`` cancels their closing.
+    add to them. They are then carried on, and ``status=reopened`` cancels their closing. Each batch notes how far
+    closing has got, so only the batches that can hold such rows are opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, closes_at: Column):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, closes_at: Column, retain_s: float = RETAIN_S
+    ):
+        super().__init__(spark, path, schema, retain_s)
         self._closes_at = closes_at
 
+    def carried_into(self, number: int, reopen_from: int | None) -> DataFrame:
+        """The rows that a micro-batch may add to: the open ones, and closed ones with a time after ``reopen_from``."""
+        still_open = self._part(number - 1, "open")
+        if self._reopens(number, reopen_from):
+            return still_open.union(self._reopened(number, reopen_from))
+        return still_open
+
     def advance(
-        self, number: int, merge: Callable[[DataFrame], DataFrame], *, close_up_to: int | None, reopen_from: int | None
-    ) -> None:
-        """Save what ``merge`` makes of the open rows, and close those whose time is ``close_up_to`` or less."""
+        self, number: int, rows: DataFrame, close_up_to: int | None, reopen_from: int | None, sums: Sequence[str] = ()
+    ) -> dict[str, int]:
+        """Save what a micro-batch made of the carried rows, and close those whose time is ``close_up_to`` or less.
+
+        Returns their totals in the columns ``sums``, also if an earlier attempt had already saved them.
+        """
         status = F.when(self._closes_at <= F.lit(close_up_to), "closed").otherwise("open")
+        rows = rows.select(*self.schema.names, status.alias("status"))
+        if self._reopens(number, reopen_from):
+            rows = rows.union(self._reopened(number, reopen_from).withColumn("status", F.lit("reopened")))
+        totals = {}
 
-        def merged(rows: DataFrame) -> DataFrame:
-            return merge(rows).select(*self.schema.names, status.alias("status"))
+        def measures(wanted: Column) -> dict[str, Column]:
+            return {name: sum_where(wanted, name).alias(name) for name in sums}
 
-        still_open = self._part(number - 1, "open")
-        if reopen_from is None or number == 0:
-            result = merged(still_open)
-        else:
-            reopened = self._closed(number - 1, self._closes_at > reopen_from)
-            result = merged(still_open.union(reopened)).union(reopened.withColumn("status", F.lit("reopened")))
-        snapshot = self._publish(result, number, ["status"])
-        self._retire_later(snapshot and snapshot / "status=open")
+        def write(path: str) -> None:
+            if sums:
+                totals.update(write_measured(rows, path, "status", **measures(F.col("status") != "reopened")))
+            else:
+                rows.write.parquet(path, partitionBy="status")
+            reached = self._closing_reached(number - 1)
+            Folder(rows.sparkSession, path).note(closed=reached if close_up_to is None else max(reached, close_up_to))
+
+        snapshot = self._snapshot(number).publish(write)
+        self._keep(number, snapshot and snapshot / "status=open")
+        if snapshot is None and sums:
+            return self.handled_in(number).agg(*measures(F.lit(True)).values()).first().asDict()
+        return totals
 
     def handled_in(self, number: int) -> DataFrame:
         """The rows as that micro-batch left them: those still open and those it closed."""
@@ -108,24 +137,33 @@ class WindowTable(SnapshotTable):
     def read(self, batch_id: int | None = None, closed_after: int = -1) -> DataFrame:
         """The rows after a micro-batch, by default the newest, but for those closed by batch ``closed_after``."""
         number = self.last_batch() if batch_id is None else batch_id
-        return self._part(number, "open").unionByName(self._closed(number, F.col("batch") > closed_after))
+        return self._part(number, "open").union(self._closed(range(closed_after + 1, number + 1), F.lit(True)))
+
+    def _closing_reached(self, number: int) -> int:
+        """A time that no row exceeds which this or an earlier batch closed."""
+        return _DAWN_OF_TIME if number < 0 else int(self._snapshot(number).noted("closed") or _END_OF_TIME)
+
+    def _reopens(self, number: int, reopen_from: int | None) -> bool:
+        return reopen_from is not None and reopen_from < self._closing_reached(number - 1)
+
+    def _reopened(self, number: int, reopen_from: int) -> DataFrame:
+        first = bisect_right(range(number), reopen_from, key=self._closing_reached)
+        return self._closed(range(first, number), self._closes_at > reopen_from)
 
     def _part(self, number: int, *statuses: str) -> DataFrame:
         snapshot = self._snapshot(number)
         if number >= 0 and not snapshot.exists():
             raise FileNotFoundError(f"the saved state {snapshot.path} is missing")
-        return self._read_matching(f"{snapshot.name}/status={{{','.join(statuses)}}}").select(*self.schema.names)
+        return self._scan(self._paths([number], *statuses))
 
-    def _closed(self, number: int, wanted: Column) -> DataFrame:
-        def history(status: str) -> DataFrame:
-            rows = self._read_matching(f"batch=*/status={status}")
-            return rows.where((F.col("batch") <= number) & wanted).select(*self.schema.names)
+    def _closed(self, batches: range, wanted: Column) -> DataFrame:
+        closed, cancelled = self._scan(self._paths(batches, "closed")).where(wanted), self._paths(batches, "reopened")
+        return closed.exceptAll(self._scan(cancelled).where(wanted)) if cancelled else closed
 
-        ever_reopened = self._folder.last_child("batch=*/status=reopened") is not None
-        return history("closed").exceptAll(history("reopened")) if ever_reopened else history("closed")
+    def _paths(self, batches: Sequence[int], *statuses: str) -> list[str]:
+        folders = (self._snapshot(number) / f"status={status}" for number in batches for status in statuses)
+        return [folder.path for folder in folders if folder.exists()]
 
-    def _read_matching(self, pattern: str) -> DataFrame:
-        spark, schema = self._folder.spark, schema_of(self.schema, batch=LONG)
-        if self._folder.last_child(pattern) is None:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).option("basePath", self._folder.path).parquet((self._folder / pattern).path)
+    def _scan(self, paths: list[str]) -> DataFrame:
+        spark = self._folder.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(spark, self.schema)

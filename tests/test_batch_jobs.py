@@ -1,6 +1,7 @@
 """What the batch jobs write, and that running them again is safe. Corrupt records here are made up."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,13 +12,17 @@ from clicktally.operators.decode import BadRecordError
 from clicktally.operators.lateness import Lateness
 from clicktally.operators.log_health import drop_copies
 from clicktally.operators.windows import Windows
+from clicktally.plans import counting
+from clicktally.plans.archiving import archive_read_records
 from clicktally.plans.count_log import compact, materialize_counts, repair
 from clicktally.plans.count_table import CountTable
 from clicktally.plans.counting import count_click_log, split_by_lateness
 from clicktally.plans.hourly import HourlyCounts
 from clicktally.plans.ingest import click_table, ingest, recover_unknown_fields
-from clicktally.schemas import ARCHIVED_CLICK, CLICK_RECORD, COUNT_RECORD, WINDOW_COUNT
-from clicktally.sources.batches import Quarantine
+from clicktally.plans.publishing import RECEIPT, send_with_receipts
+from clicktally.queries.publishing import delivery_receipts, publish_clicks
+from clicktally.schemas import ARCHIVED_CLICK, CLICK, CLICK_RECORD, COUNT_RECORD, OFFSET_COMMIT, WINDOW_COUNT
+from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.dataset import Dataset
 from clicktally.sources.logs import FolderLog
 from tests.support.compare import assert_rows, counts_of, rows_of
@@ -137,10 +142,115 @@ def test_aged_hours_are_final(spark, work):
 
     before = files_in(work)
     table.age_out()
+    assert files_in(work) == before
     table.merge_updates(_updates(spark, count_record(0, 0, "A", 0, 1)))
+    assert_rows(table.read().select("window_start", "count", "grain"), expected)
+
+
+def test_after_an_age_out_every_change_is_applied_or_set_aside(spark, work):
+    table = CountTable(spark, work)
+    table.load(_counts(spark, {("A", 0): 1, ("ahead", 25 * HOUR_MS): 1}))
+    table.age_out()
+    for _ in range(2):
+        table.merge_updates(_updates(spark, count_record(0, 0, "A", 5_000, 2), count_record(0, 1, "new", 5_000, 3)))
+        table.correct(_counts(spark, {("A", 0): 4, ("new", 5_000): 1}))
+    assert counts_of(table.read()) == {("A", 0): 1, ("ahead", 25 * HOUR_MS): 1, ("new", 5_000): 4}
+    aside = table.set_aside().select("seller_id", "count", "kind", "reason")
+    assert_rows(aside, [("A", 2, "update", "aged_out"), ("A", 4, "correction", "aged_out")])
+
+
+def test_a_correction_cannot_double_the_late_clicks_of_a_backfill(spark, work):
+    table = CountTable(spark, work)
+    table.backfill(_archive(spark, [Click(0, 0, 0), Click(0, 1, 5_000), Click(0, 2, 1)]))
+    table.correct(_counts(spark, {("A", 0): 1}))
+    assert counts_of(table.read()) == {("A", 0): 2, ("A", 5_000): 1}
+    assert_rows(table.set_aside().select("window_start", "reason"), [(0, "backfilled")])
+
+
+def _full_days(spark, days):
+    starts = spark.range(0, days * DAY_MS, 5_000)
+    return starts.selectExpr("'A' AS seller_id", "1L AS count", "id AS window_start", "id + 5000 AS window_end")
+
+
+def test_an_update_writes_one_row_until_the_patches_are_compacted(spark, work):
+    table = CountTable(spark, work, compact_every=4, retain_s=0)
+    table.load(_full_days(spark, 1))
+    on_disk = []
+    for offset in range(3):
+        table.merge_updates(_updates(spark, count_record(0, offset, "A", 0, 10 + offset)))
+        assert table.read().groupBy().sum("count").first()[0] == 17_279 + 10 + offset
+        on_disk.append(spark.read.parquet(work).count())
+    assert on_disk == [17_281, 17_282, 17_280]
+
+
+def test_an_age_out_frees_its_own_space_and_names_that_of_earlier_runs(spark, work):
+    for name in ("own", "earlier"):
+        table = CountTable(spark, f"{work}/{name}", retain_s=0)
+        table.load(_full_days(spark, 3))
+        (table if name == "own" else CountTable(spark, f"{work}/{name}", retain_s=0)).age_out()
+    kept = table.read().count()
+    assert spark.read.parquet(f"{work}/own").count() == kept < 20_000
+    spent = spark.read.option("recursiveFileLookup", True).parquet(*table.superseded())
+    assert spark.read.parquet(f"{work}/earlier").count() - spent.count() == kept
+    assert not set(spent.inputFiles()) & set(table.read().inputFiles())
+
+
+def test_the_copies_of_an_endlessly_repeated_record_are_all_written(spark, work, monkeypatch):
+    monkeypatch.setattr(counting, "_COPIES_PER_ROW", 4)
+    clicks = archived_clicks(_archive(spark, [*[Click(0, 0, 5_000)] * 8, *[Click(0, 1, 0)] * 9, Click(0, 2, 0)]))
+    written = split_by_lateness(clicks, f"{work}/out").groupBy("record_offset", "is_late").count()
+    assert_rows(written, [(0, False, 8), (1, True, 9), (2, True, 1)])
+
+
+def test_archiving_survives_a_crash_and_a_rewind_and_leaves_kept_records_alone(spark, work, monkeypatch):
+    log = GrowingLog(spark, f"{work}/log").add(MIXED_RECORDS).add([Click(0, 7, DAY_MS), Click(0, 9, 0), Click(1, 0, 0)])
+    archive, quarantine = click_table(spark, f"{work}/archive"), Quarantine(spark, f"{work}/bad")
+    unread = rows_of(log.read().where("record_offset = 9 OR partition_id = 1"))
+
+    def run(offset):
+        commits = frame(spark, [("r", 0, offset, 0), ("s", 0, 10, 0), ("s", 1, 1, 0)], OFFSET_COMMIT)
+        return archive_read_records(log, commits, archive, quarantine)
+
+    def crash(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(quarantine, "add", crash)
+        run(8)
+    assert log.read().count() == 8
+    assert_rows(run(1), [(0, 1, 3, 3, 1, 9), (1, None, 0, 0, 1, 0)])
+    assert_rows(log.read(), unread)
+    days = spark.read.parquet(f"{work}/archive").groupBy("record_date").count()
+    assert_rows(days, [(date(1970, 1, 1), 2), (date(1970, 1, 2), 1)])
+    assert [Path(path).name for (path,) in log.spent_files().collect()] == [min(log.path.iterdir()).name]
+
+    before = files_in(work)
+    run(8)
     assert files_in(work) == before
 
 
+def test_each_click_gets_one_receipt_that_names_its_place_in_the_log(spark, data_dir):
+    receipts = delivery_receipts(spark, data_dir)
+    assert_rows(receipts.select("record_key", "record_value"), rows_of(publish_clicks(spark, data_dir)))
+    rows = receipts.orderBy("partition_id", "record_offset").collect()
+    assert len({(row.partition_id, row.record_offset) for row in rows}) == len(rows)
+    assert all(row.seller_id == row.record_key for row in rows)
+    assert len({(row.seller_id, row.partition_id) for row in rows}) == len({row.seller_id for row in rows})
+    sends = [(row.partition_id, row.send_no) for row in rows]
+    assert sends == sorted(sends) and {send_no for _, send_no in sends} == {1, 2, 3}
+
+
+def test_a_failed_send_leaves_no_receipt_and_a_repeated_one_adds_nothing(spark, work):
+    log, receipts = FolderLog(spark, f"{work}/log"), BatchTable(spark, f"{work}/receipts", RECEIPT)
+    clicks = frame(spark, [("A", None, 0, None)] * 2, CLICK)
+    with pytest.raises(Exception, match="unreachable"):
+        send_with_receipts(clicks.repartition(1).where("raise_error('unreachable') IS NULL"), log, receipts, 1)
+    assert receipts.read().isEmpty()
+    for _ in range(2):
+        send_with_receipts(clicks, log, receipts, 1)
+    assert log.read().count() == receipts.read().count() == 2
+
+
 def test_hourly_loads_update_old_hours_once(spark, work):
     first = frame(spark, [Click(0, 0, 0).archived(1), Click(0, 1, DAY_MS).archived()], ARCHIVED_CLICK)
     second = frame(spark, [Click(0, 2, 5).archived(2 * DAY_MS)], ARCHIVED_CLICK)

@@ -9,6 +9,7 @@ import pytest
 from clicktally import cli
 from clicktally.cli.commands import COMMANDS
 from clicktally.cli.options import instant
+from clicktally.plans.count_table import CountTable
 from clicktally.plans.hourly import HourlyCounts
 from clicktally.queries.catalog import all_queries
 from clicktally.schemas import ARCHIVED_CLICK, CLICK, STORED_COUNT
@@ -97,6 +98,47 @@ def test_click_log_and_archive_commands(spark, work, run, awkward_dir):
     assert_rows(HourlyCounts(spark, f"{work}/hours").read(), [("A", 0, 1, 0)])
 
 
+def test_a_count_by_another_key_logs_its_sends_settings_and_progress(spark, work, run, caplog):
+    frame(spark, [("A", "ad", 1, "/"), ("B", "ad", 2, "/")], CLICK).write.parquet(f"{work}/outbox")
+    for line in (
+        "publish-clicks --clicks @outbox --sink @clicks --receipts @receipts --send-no 1",
+        "count --source @clicks --sink @counts --state @state --time payload --key upper(ad_id) --trigger catch-up",
+        "count-batch --source @clicks --output @batch --time payload --key upper(ad_id)",
+        "progress --state @state --output @progress",
+    ):
+        assert run(line) == 0, line
+    assert_rows(spark.read.parquet(f"{work}/counts").select("record_key"), [("AD@0",)])
+    assert counts_of(spark.read.parquet(f"{work}/batch")) == {("AD", 0): 2}
+    assert_rows(spark.read.parquet(f"{work}/progress"), [(0, 2, 0, 0, 0, 2, 1)])
+    settings = f"job=counts source={work}/clicks sinks={work}/counts,{work}/state/report state={work}/state window_ms"
+    assert all(text in caplog.text for text in ("Send 1 wrote 2 records", settings, '"late": 0, "counted": 2'))
+
+
+def test_upkeep_commands_leave_lasting_outputs(spark, work, run, capsys):
+    clicks = [Click(0, 0, 0), Click(0, 1, 5_000), Click(0, 2, 0)]
+    GrowingLog(spark, f"{work}/log").add(clicks)
+    frame(spark, [click.archived() for click in clicks], ARCHIVED_CLICK).write.parquet(f"{work}/archive")
+    for line in (
+        "count --source @log --sink @counts --state @state --trigger catch-up",
+        "upsert --source @counts --table @table --state @consumer --trigger catch-up",
+        "correct-late --source @log --table @table",
+        "superseded --table @table",
+        "roll-up --source @counts --output @rollup",
+        "split-late --archive @archive --output @split",
+        "drop-resent --archive @archive --output @cleaned",
+        "active-sellers --archive @archive --sketches @sketches --output @active",
+        "commit-positions --state @state --commits @commits --group counter",
+        "archive-log --source @log --commits @commits --clicks @typed --quarantine @bad --output @moved",
+        "spent-files --source @log",
+    ):
+        assert run(line) == 0, line
+    assert counts_of(CountTable(spark, f"{work}/table").read()) == {("A", 0): 2, ("A", 5_000): 1}
+    sizes = {"rollup": 3, "split/is_late=true": 1, "cleaned": 2, "sketches": 1, "active": 3, "typed": 3}
+    assert {name: spark.read.parquet(f"{work}/{name}").count() for name in sizes} == sizes
+    superseded, spent = capsys.readouterr().out.split()
+    assert f"{work}/table/version=0000000000" in superseded and f"{work}/log/" in spent
+
+
 @pytest.mark.parametrize("problem", ["--source @missing", "--source @ --window-ms 0"])
 def test_a_start_up_error_gives_a_failing_status(run, problem):
     assert run(f"count {problem} --sink @counts --state @state --trigger catch-up") == 1

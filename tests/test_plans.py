@@ -1,15 +1,18 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clicktally.actions import cached
 from clicktally.operators.clicks import archived_clicks, decode_events, logged_clicks
 from clicktally.operators.lateness import count_on_time, pace_of
 from clicktally.plans.count_table import CountTable
 from clicktally.queries import traffic
+from clicktally.queries.catalog import all_queries
 from clicktally.sources.dataset import Dataset
 from clicktally.sources.tables import DailyTable
 from tests.support.compare import plan_of
@@ -20,6 +23,52 @@ def data(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
+@pytest.fixture
+def plans_of(spark, awkward_dir, monkeypatch):
+    """Runs a query as if no table were small enough to broadcast, and gives the plans of its writes and its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def run(name):
+        result = all_queries()[name].run(spark, awkward_dir)
+        return [*plans, plan_of(result)]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield run
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("drop_late_clicks", "click_history"),
+        ("grace_period_sweep", "click_history"),
+        ("clock_jump_culprits", "click_history"),
+        ("lookup_window_ranges", "stored_counts"),
+        ("lookup_count_as_of", "count_records"),
+        ("top_sellers_per_window", "click_records"),
+    ],
+)
+def test_a_large_input_is_scanned_once_over_all_steps(plans_of, name, table):
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", "".join(plans_of(name))))
+    assert scans[table] == 1
+
+
+@pytest.mark.parametrize("name", ["consumer_lag", "halt_on_bad_record"])
+def test_the_log_is_never_shuffled_to_be_joined_by_partition(plans_of, name):
+    joining_the_log = [plan for plan in plans_of(name) if "click_records.parquet" in plan and "Join" in plan]
+    assert joining_the_log and not any("SortMergeJoin" in plan for plan in joining_the_log)
+
+
+def test_a_take_over_skips_committed_records_in_its_scans(plans_of):
+    scans = [plan for plan in plans_of("take_over_from_commits") if "click_records.parquet" in plan]
+    assert scans and all("GreaterThanOrEqual(record_offset" in plan for plan in scans)
+
+
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(data):
     clicks = logged_clicks(decode_events(data.click_log().read(), ("seller_id", "ad_id"))).where("ad_id <> ''")
     plan = plan_of(clicks)

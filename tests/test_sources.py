@@ -1,5 +1,9 @@
 """Folders, logs, tables and replays."""
 
+import json
+import os
+import re
+import time
 from datetime import date
 from pathlib import Path
 
@@ -8,15 +12,16 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.times import DAY_MS
 from clicktally.schemas import CLICK_RECORD, COUNT_RECORD, LONG, schema_of
-from clicktally.sources import tables
 from clicktally.sources.batches import BatchTable
-from clicktally.sources.logs import FolderLog, TopicLog, open_log
+from clicktally.sources.folders import Folder
+from clicktally.sources.logs import FolderLog, TopicLog, at_or_after, open_log
 from clicktally.sources.replay import Replay
-from clicktally.sources.tables import DailyTable, SnapshotTable
+from clicktally.sources.tables import ChangeTable, DailyTable, SnapshotTable
 from clicktally.sources.workspace import new_workspace
-from clicktally.streaming.running import WITHOUT_PAUSE, start_batches
-from tests.support.compare import assert_rows, rows_of
-from tests.support.rows import GrowingLog, files_in, frame
+from clicktally.streaming.intake import start_landing
+from clicktally.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, start_batches
+from tests.support.compare import assert_rows, plan_of, rows_of
+from tests.support.rows import Click, GrowingLog, files_in, frame
 from tests.support.traffic import disordered_clicks
 
 TIMED = schema_of(ms=LONG, value=LONG)
@@ -75,11 +80,10 @@ def test_a_daily_table_replaces_only_the_days_it_is_given(spark, work):
     assert before.count() == 4
 
 
-def test_tables_remove_their_own_old_files_but_not_those_of_another_run(spark, work, monkeypatch):
-    monkeypatch.setattr(tables, "RETAINED_WRITES", 1)
-
+def test_tables_remove_their_own_old_files_but_not_those_of_another_run(spark, work):
     def run(numbers):
-        daily, snapshots = DailyTable(spark, f"{work}/daily", TIMED, "ms"), SnapshotTable(spark, f"{work}/state", TIMED)
+        daily = DailyTable(spark, f"{work}/daily", TIMED, "ms", retain_s=0)
+        snapshots = SnapshotTable(spark, f"{work}/state", TIMED, retain_s=0)
         for number in numbers:
             daily.replace_days(frame(spark, [(0, number)], TIMED))
             snapshots.save(frame(spark, [(0, number)], TIMED), number)
@@ -89,9 +93,82 @@ def test_tables_remove_their_own_old_files_but_not_those_of_another_run(spark, w
     earlier = files_in(work)
     assert run([1, 2, 3, 4]) == (4, 4)
     assert earlier.items() <= files_in(work).items()
-    for name in ("daily", "state"):
+    for name, values in (("daily", [0, 4]), ("state", [0, 3, 4])):
         kept = spark.read.option("recursiveFileLookup", True).parquet(f"{work}/{name}")
-        assert_rows(kept.select("value"), [(0,), (3,), (4,)])
+        assert_rows(kept.select("value"), zip(values))
+
+
+def test_a_reader_survives_twenty_further_writes(spark, work):
+    daily, snapshots = DailyTable(spark, f"{work}/daily", TIMED, "ms"), SnapshotTable(spark, f"{work}/state", TIMED)
+    readers = []
+    for number in range(21):
+        daily.replace_days(frame(spark, [(0, number)], TIMED))
+        snapshots.save(frame(spark, [(0, number)], TIMED), number)
+        readers = readers or [daily.read(), snapshots.read()]
+    assert [reader.first().value for reader in readers] == [0, 0]
+
+
+def test_a_change_table_writes_only_changes_between_whole_snapshots(spark, work, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "_WHOLE_EVERY", 3)
+    table = ChangeTable(spark, work, TIMED, lambda rows: rows.groupBy("ms").agg(F.sum("value").alias("value")), 0)
+    for number in [0, 1, 2, 3, 3, 4]:
+        table.save(frame(spark, [(number % 2, 1)], TIMED), number)
+    assert_rows(table.read(), [(0, 3), (1, 2)])
+    assert_rows(spark.read.parquet(work).groupBy("batch").count(), [(3, 2), (4, 1)])
+
+
+def test_a_file_with_an_old_date_is_streamed_after_a_restart(spark, work):
+    log, year_ago = GrowingLog(spark, f"{work}/log"), time.time() - 365 * 86_400
+    for offset in range(2):
+        log.add([Click(0, offset, 0)])
+        if offset:
+            os.utime(max(log.path.iterdir()), (year_ago, year_ago))
+        start_landing(log, f"{work}/landed", f"{work}/state", UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(spark.read.parquet(f"{work}/landed").select("record_offset"), [(0,), (1,)])
+
+
+def test_appends_list_the_log_once_and_use_offsets_in_proportion_to_their_rows(spark, work, monkeypatch):
+    log, other_writer = FolderLog(spark, work, COUNT_RECORD), FolderLog(spark, work, COUNT_RECORD)
+    records = spark.range(50, numPartitions=50).selectExpr("string(id) AS record_key", "'' AS record_value")
+    log.append(records)
+    other_writer.append(records)
+    listed, matches = [], Folder._matches
+    monkeypatch.setattr(Folder, "_matches", lambda self, pattern: listed.append(self.path) or matches(self, pattern))
+    log.append(records)
+    assert work not in listed
+    offsets = {offset for (offset,) in log.read().select("record_offset").collect()}
+    assert len(offsets) == 150 and max(offsets) == 149
+
+
+def test_start_offsets_reach_the_folder_scan(spark, work):
+    log = GrowingLog(spark, f"{work}/log").add([Click(part, offset, 0) for part in range(5) for offset in (6, 7)])
+    start, seen = {0: 7, 2: 8, 3: 0}, []
+    (filters,) = re.findall("PushedFilters: (.*)", plan_of(log.read().where(at_or_after(start))))
+    assert "GreaterThanOrEqual(record_offset,7)" in filters and "GreaterThanOrEqual(record_offset,8)" in filters
+
+    def keep(batch):
+        seen.extend(rows_of(batch.rows.select("partition_id", "record_offset")))
+
+    start_batches(log.read_stream(start), f"{work}/state", keep, UNTIL_CAUGHT_UP).awaitTermination()
+    assert sorted(seen) == [(0, 7), (1, 6), (1, 7), (3, 6), (3, 7), (4, 6), (4, 7)]
+
+
+def test_start_offsets_reach_the_broker_for_every_partition(spark):
+    topic = open_log(spark, "kafka://one:9092/clicks", partitions=3)
+    assert json.loads(topic.options_from({1: 2**40})["startingOffsets"]) == {"clicks": {"0": -2, "1": 2**40, "2": -2}}
+    assert topic.options_from({})["startingOffsets"] == "earliest"
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_replay_by_span_is_cut_alike_for_any_number_of_rows(spark, work, copies):
+    rows, batches = frame(spark, [(-1, 0), (9, 0), (10, 0), (95, 0), *[(0, 0)] * copies], TIMED), []
+    replay = Replay.by_span(rows, F.col("ms"), span_ms=10)
+
+    def keep(batch):
+        batches.append({row.ms for row in batch.rows.collect()})
+
+    replay.play(start_batches(replay.log.read_stream(), f"{work}/state", keep, WITHOUT_PAUSE))
+    assert batches == [{-1}, {0, 9}, {10}, {95}]
 
 
 @pytest.mark.parametrize("options, slices", [({"min_slices": 3}, 3), ({"rows_per_slice": 30}, 9)])

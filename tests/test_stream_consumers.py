@@ -7,9 +7,10 @@ from clicktally.operators.changelog import read_updates
 from clicktally.operators.clicks import archived_clicks
 from clicktally.plans.count_table import CountTable
 from clicktally.plans.ingest import click_table
-from clicktally.schemas import ARCHIVED_CLICK, COUNT_RECORD
+from clicktally.schemas import ARCHIVED_CLICK, COUNT_RECORD, WINDOW_COUNT
 from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.logs import FolderLog
+from clicktally.streaming.aggregates import start_watermark_counter
 from clicktally.streaming.alerts import THRESHOLD_ALERT, SilenceWatch, start_threshold_alerts
 from clicktally.streaming.consumers import CountMonitor, Leaderboard, start_upserts
 from clicktally.streaming.intake import start_ingest, start_landing
@@ -106,3 +107,34 @@ def test_a_silence_is_raised_by_the_clock_and_resolved_by_the_next_click(spark,
         expected += notices
         assert_rows(watch.notices(), expected)
     assert_rows(watch.silences(), [("A", 0, 250), ("A", 250, 351), ("B", 201, None)])
+
+
+def test_a_retried_batch_changes_the_leaderboard_once(spark, work, count_log, monkeypatch):
+    merge_updates = CountTable.merge_updates
+
+    def merge_then_crash(table, updates):
+        merge_updates(table, updates)
+        raise InterruptedError
+
+    for batch in UPDATE_BATCHES[:2]:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(CountTable, "merge_updates", merge_then_crash)
+            Leaderboard(spark, f"{work}/state").start(count_log.add(batch), UNTIL_CAUGHT_UP).awaitTermination()
+        Leaderboard(spark, f"{work}/state").start(count_log, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(Leaderboard(spark, f"{work}/state").read(), [(1, "B", 9, 1), (2, "A", 5, 2)])
+
+
+def test_the_state_of_alerts_holds_no_wall_time(spark, work, count_log):
+    updates = read_updates(count_log.add(UPDATE_BATCHES[0]).read_stream())
+    query = start_threshold_alerts(updates, f"{work}/state", [], trigger=UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    state = spark.read.format("statestore").load(f"{work}/state")
+    assert state.count() == 1 and "timestamp" not in state.schema.simpleString()
+
+
+def test_the_watermark_counts_safe_clicks_from_before_1970(spark, work):
+    log, updates = GrowingLog(spark, f"{work}/log", ARCHIVED_CLICK), BatchTable(spark, f"{work}/updates", WINDOW_COUNT)
+    for batch in ([Click(0, 0, -9 * DAY), Click(0, 1, -1)], [Click(0, 2, -1)]):
+        clicks = archived_clicks(log.add([click.archived(0) for click in batch]).read_stream())
+        start_watermark_counter(clicks, f"{work}/state", [updates.append], trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(updates.read().select("window_start", "count"), [(-9 * DAY, 1), (-5_000, 1), (-5_000, 2)])

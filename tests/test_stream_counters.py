@@ -4,16 +4,20 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clicktally.operators.changelog import audit_repeats, latest_counts, read_updates
 from clicktally.operators.lateness import Lateness
 from clicktally.operators.windows import Windows
+from clicktally.queries.counts import seller_window_counts
+from clicktally.queries.lateness import record_accounting
+from clicktally.queries.stream_counts import counter_progress
 from clicktally.schemas import COUNT_RECORD, OFFSET_COMMIT
 from clicktally.sources.batches import BatchTable, Quarantine
 from clicktally.sources.logs import FolderLog
 from clicktally.streaming.application import start_counting
 from clicktally.streaming.clocked import ClickSource
-from clicktally.streaming.counter import PARTITION_COUNT, FinalCounter, current_counts, open_windows
+from clicktally.streaming.counter import PARTITION_COUNT, FinalCounter, current_counts, open_windows, progress_lines
 from clicktally.streaming.positions import commit_positions, reset, take_over
 from clicktally.streaming.running import WITHOUT_PAUSE, finish
 from clicktally.streaming.sessions import SessionTracker
@@ -211,7 +215,7 @@ def test_resent_clicks_count_once_across_partitions_and_restarts(app, cut):
     assert app.published() == Counter(click[:2] for click in distinct) != by_hand.window_counts(CLICKS)
 
     slowest = min({click.partition: clock for click, clock in by_hand.with_clock(CLICKS)}.values())
-    remembered = app.saved("seen/batch=0000000002").select("seller_id", "window_start", "event_ms", "ad_id")
+    remembered = app.saved("seen/batch=0000000002/status=open").select("seller_id", "window_start", "event_ms", "ad_id")
     assert_rows(remembered, [click for click in distinct if click[1] + 5_000 > slowest])
 
 
@@ -261,3 +265,56 @@ def test_the_watermark_moves_between_batches_and_releases_closed_windows(spark,
     app.run(*batches, lateness=Lateness.WATERMARK)
     assert app.published() == {("A", 0): 2, ("A", 5_000): 3}
     assert spark.read.format("statestore").load(StateFolder(spark, app.state).path_of("checkpoint")).count() == 1
+
+
+def test_a_batch_of_one_click_takes_few_jobs(spark, app):
+    (query,), jobs = app.start(), []
+    for offset in range(3):
+        app.clicks.add([Click(0, offset, offset)])
+        query.processAllAvailable()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)))
+    query.stop()
+    assert 0 < jobs[2] - jobs[1] <= 9
+
+
+def test_an_idle_partition_does_not_enlarge_the_rewritten_clicks(app):
+    app.source = ClickSource(app.clicks, partitions=2, idle_batches=1)
+    hours = [[Click(0, 10 * hour + n, 3_600_000 * hour + n) for n in range(10)] for hour in range(3)]
+    app.run([Click(1, 0, 0), *hours[0]], *hours[1:], distinct=True)
+    assert [app.saved(f"seen/batch={number:010d}/status=open").count() for number in range(3)] == [10, 10, 10]
+
+    app.run([Click(1, 1, 3_600_001), Click(1, 2, 3_600_099)], distinct=True)
+    assert app.published() == {("A", 0): 10, ("A", 3_600_000): 11, ("A", 7_200_000): 10}
+
+
+def test_a_selected_key_decides_what_counts_and_moves_the_clock(app):
+    app.source = ClickSource(app.clicks, partitions=1, key=F.col("ad_id"))
+    clicks = [Click(0, 0, 9_000, "A", None), Click(0, 1, 0, None, "x"), Click(0, 2, 0, "B", "x")]
+    app.run([*clicks, Click(0, 3, 0, "B", "x")], distinct=True)
+    assert_rows(app.counts.read().select("record_key"), [("x@0",)])
+    assert app.published() == {("x", 0): 2}
+    app.source = ClickSource(app.clicks, partitions=1, key=F.col("record_key"))
+    with pytest.raises(ValueError, match="reset it"):
+        app.run(distinct=True)
+
+
+def test_each_batch_leaves_one_progress_line_even_if_it_is_retried(spark, app, work):
+    (publish,), app.source = app.sinks, ClickSource(app.clicks, Quarantine(spark, f"{work}/bad"))
+
+    def crash(*_):
+        raise InterruptedError
+
+    app.sinks = [crash]
+    first = [Click(0, 0, 5_000), Click(0, 1, 5_001), Click(0, 2, 0), Click(0, 3, 0, None), record(0, 4, 0, b"{")]
+    with pytest.raises(StreamingQueryException):
+        app.run(first)
+    app.sinks = [publish]
+    app.run([Click(0, 5, 1)])
+    assert_rows(progress_lines(spark, app.state), [(0, 5, 1, 1, 1, 2, 1), (1, 1, 0, 0, 1, 0, 0)])
+
+
+def test_progress_lines_add_up_to_the_accounts_of_the_log(spark, data_dir):
+    (progress,) = counter_progress(spark, data_dir).collect()
+    assert progress[1:6] == tuple(record_accounting(spark, data_dir).drop("partition_id").groupBy().sum().first())
+    assert progress.batches > 1
+    assert seller_window_counts(spark, data_dir).count() <= progress.updates == progress.logged_updates
