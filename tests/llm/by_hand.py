@@ -6,11 +6,24 @@ import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tests.support.rows import frame
 
-def documents(spark: SparkSession, rows: dict | list, partitions: int = 3) -> DataFrame:
-    pairs = list(rows.items()) if isinstance(rows, dict) else rows
-    return spark.createDataFrame(pairs, "doc_id long, text string").coalesce(partitions)
+# Names that the operators use for columns of their own.
+_CLASHING = (
+    "salt salts content digest keep_id kept component cell band sketch start length piece ids line position version "
+    "removed site label score size item words gram spans starts block context window listed_id"
+).split()
+
+
+def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """The rows, with further columns that an operator must not mistake for its own."""
+    return frame(spark, rows, schema).withColumns(dict.fromkeys(_CLASHING, F.lit("clash"))).coalesce(3)
+
+
+def documents(spark: SparkSession, rows: dict | list) -> DataFrame:
+    return table(spark, list(rows.items()) if isinstance(rows, dict) else rows, "doc_id long, text string")
 
 
 def prose(seed: int, length: int, vocabulary: int = 5_000) -> list[str]:
