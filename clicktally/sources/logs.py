@@ -296,7 +296,9 @@ class TopicLog(Log):
         return records.select(*[F.col(f"record_{part}").cast("binary").alias(part) for part in ("key", "value")])
 
 
-def open_log(spark: SparkSession, address: str, schema: StructType = CLICK_RECORD, partitions: int | None = None) -> Log:
+def open_log(
+    spark: SparkSession, address: str, schema: StructType = CLICK_RECORD, partitions: int | None = None
+) -> Log:
     """The log at ``kafka://host:port[,host:port]/topic``, or else in the folder ``address``."""
     if not address.startswith(_TOPIC_SCHEME):
         return FolderLog(spark, address, schema, partitions=partitions or _FOLDER_PARTITIONS)
