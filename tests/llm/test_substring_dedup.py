@@ -30,7 +30,8 @@ def test_texts_spliced_from_each_other_match_brute_force(spark, tiny_batches, wi
     for seed in range(1, 60):
         source, length = random.choice(texts), window + random.choice([-1, 0, 1, 30])
         start = random.randrange(len(source))
-        texts.append(prose(seed, 1 + seed % 20, vocabulary) + source[start : start + length] + [f"end{seed}"][: seed % 2])
+        ending = [f"end{seed}"] if seed % 2 else []
+        texts.append(prose(seed, 1 + seed % 20, vocabulary) + source[start : start + length] + ending)
     shuffled = dict(zip(random.sample(range(-30, 30), 60), map(" ".join, texts)))
     result = remove_repeated_passages(documents(spark, shuffled), window, doublings)
     assert _kept_words(result) == by_hand.without_repeats(shuffled, window)
