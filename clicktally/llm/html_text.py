@@ -38,8 +38,8 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pager pagination popup promo related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-# Class names that describe what an element has or is about, not what it is, as in "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# Words by which a name says what an element has or is about, not what it is, as in "has-sidebar" or "tag-cookies".
+_DESCRIBING_WORDS = set("category has layout no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert decimal numbers with thousands of digits.
@@ -142,11 +142,16 @@ def _furniture(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         return tag
     if not attributes or tag in ("html", "body"):
         return ""
-    names = _DESCRIPTIVE.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names))) and parent.block != "pre"
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+    named = parent.block != "pre" and any(map(_names_furniture, names))
     return tag if named or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") else ""
 
 
+def _names_furniture(name: str) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    return bool(words & _FURNITURE_WORDS) and not words & _DESCRIBING_WORDS
+
+
 def strip_markup(html: str) -> list[Line]:
     stripper = _Stripper()
     stripper.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff")))

@@ -23,6 +23,7 @@ LAYOUTS = {
     "semantic": f"<header>{FIRST}</header><div>{SECOND}</div><article><h1>Title</h1><p>{FIRST}</p><div><div><aside>"
     f"{FIRST}</aside></div></div><p>Yes.</p><form><p>Mail</form><p>{SECOND}<section id=comments><article>{FIRST}"
     f"</article></section></article><div><article>Read also</article></div><footer>{FIRST}",
+    "in a layout": f'<div class="page-with-sidebar"><p>Title<p>{FIRST}<p>Yes.<p>{SECOND}<p class=sidebar>{FIRST}</div>',
     "in one form": f"<form><nav>{LINKS}</nav><article>Title<p>{FIRST}<p>Yes.<p hidden>No.<p>{SECOND}</article></form>",
     "scripted": f'<title>Site</title><script>s="</p><p>{FIRST}"</script><style>p{{}}</style><!-- <p>{FIRST} -->'
     f'<H1 title="a>b">Ti<i>tle</I></H1><p><b>{FIRST}<br><p>\n Yes. </span><p>{SECOND}',
