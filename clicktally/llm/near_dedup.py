@@ -1,55 +1,41 @@
 """Near duplicates: MinHash bands propose, odd sketches verify, and whole shingle sets confirm.
 
-Only the groups are wanted, not every link, so no step lists the pairs of a bucket. The search runs in rounds:
+Only connected components are wanted, not every link, so no step lists the pairs of a bucket:
 
-1. A bucket is cut into blocks. Its members outside its largest group *visit* some blocks, where odd sketches
-   single out the other groups that they might belong to.
-2. A group is cut into *cells*. A document's shingles travel to its most promising cells, and are compared with the
-   members there until one link is confirmed.
-3. Linked groups merge, and buckets that have become one group are finished.
+1. Documents that share MinHash bands meet with nothing but their odd sketches. Those that may well be linked form
+   *clusters*. Most false candidates end here, before any shingles are moved.
+2. The shingles of each clustered document travel to its cluster, where whole sets decide the true components.
 
-In the first round a document visits one block and one cell, which unites most copies at linear cost. The limit then
-grows until no document has a block or cell left untried, so no link between different groups is lost.
+Both steps use ``_connect``, which compares inside tasks and lets only the links of a spanning forest out.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.arrays import (
-    Batches,
-    blobs,
-    chunks,
-    from_blobs,
-    lists,
-    numbers,
-    offsets_of,
-    ranges,
-    record_batches,
-    runs,
-    slices,
-)
+from clicktally.llm.arrays import Batches, blobs, chunks, lists, offsets_of, record_batches
 from clicktally.llm.components import LINKS, components
-from clicktally.llm.corpus import stored, texts_of
+from clicktally.llm.corpus import shuffled, stored, texts_of
 from clicktally.llm.minhash import MinHash, odd_bits
 from clicktally.llm.salting import per_salt, salt, salts_seen
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, bands array<long>, sketch binary"
-_PROPOSALS = "doc_id long, cell long, distance int"
+_CLUSTERED = "doc_id long, group long, n_shingles long, sketch binary, shingles binary"
 
-_LIMIT_GROWTH = 64
-_SHINGLES_PER_MEMBER = 1_024
-_PAIRS_AT_ONCE = 16_384
+_FIRST_VISITS, _VISITS_GROWTH = 2, 64
+# In filling a block, this many bytes of shingles weigh as much as one more document.
+_BYTES_PER_MEMBER = 8_192
 _SHINGLES_AT_ONCE = 16_384
 
 
-def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 512) -> DataFrame:
+def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 2_048) -> DataFrame:
     """Group documents that are linked, directly or through others, by the Jaccard similarity of their shingles.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle.
@@ -72,7 +58,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: i
             salts_seen(),
         )
     )
-    roots = _link(texts, stored(_candidates(distinct, minhash)), minhash, block_size)
+    candidates = stored(_candidates(distinct, minhash))
+    clusters = _connect(candidates.withColumn("group", F.explode("buckets")).drop("buckets"), minhash, block_size)
+    roots = _connect(stored(_with_shingles(candidates, clusters, texts, minhash)), minhash, block_size)
     groups = per_salt(_with_component(distinct, roots).select("fingerprint", "component", "salts"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, ["fingerprint", "salt"], "left").select(
@@ -97,205 +85,142 @@ def _sketch(minhash: MinHash, batches: Batches) -> Batches:
 
 
 def _candidates(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents that share enough buckets with others, each with the ``bands`` in which it must be compared.
+    """The documents that share enough bands with others, each with the ``buckets`` in which it must be compared.
 
-    A linked pair shares several buckets but need only meet in the emptiest. So a document can stay out of its most
-    crowded ones, which keeps texts that merely share a common passage from meeting at all.
+    A linked pair shares several bands but need only meet in the rarest. So a document can stay out of its most
+    crowded ones, which keeps most texts that merely share a common passage from meeting at all. A bucket is named
+    after the first document that has its band, so the many bands of one family of copies make few buckets.
     """
     members = distinct.select("doc_id", salt("doc_id"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size"), salts_seen()).where(F.col("size") > 1)
-    needed = F.size("buckets") - (minhash.shared_bands - 1)
+    bands = members.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("bucket"), salts_seen())
+    needed = F.size("shared") - (minhash.shared_bands - 1)
     return (
-        members.join(per_salt(shared), ["band", "salt"])
+        members.join(per_salt(bands.where(F.col("size") > 1)), ["band", "salt"])
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("size", "band"))).alias("buckets"))
+        .agg(F.sort_array(F.collect_set(F.struct("size", "band", "bucket"))).alias("shared"))
         .where(needed > 0)
-        .select("doc_id", F.slice("buckets.band", 1, needed).alias("bands"))
+        .select("doc_id", F.array_distinct(F.slice("shared.bucket", 1, needed)).alias("buckets"))
         .join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id")
     )
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    named = roots.select(F.col("high").alias("doc_id"), F.col("low").alias("component"))
-    return rows.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def _link(texts: DataFrame, candidates: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    """Run the rounds, and return the links from each document to the least of its group."""
+def _with_shingles(candidates: DataFrame, clusters: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The documents of all clusters, each with its cluster as ``group`` and its whole set of ``shingles``."""
 
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             sets = [shingles.tobytes() for shingles in minhash.shingle_sets(chunk["text"])]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
-
-    wanted = texts.join(candidates, "doc_id", "left_semi").distinct()
-    sets = stored(wanted.mapInArrow(shingle, "doc_id long, shingles binary"))
-    roots = candidates.select(F.col("doc_id").alias("high"), F.col("doc_id").alias("low")).limit(0)
-    members = candidates.withColumns({"component": F.col("doc_id"), "cell": F.col("doc_id"), "pending": F.lit(True)})
-    for limit in (_LIMIT_GROWTH**round_number for round_number in count()):
-        proposals = stored(_propose(members, limit, minhash, block_size))
-        chosen = F.col("cell").isNotNull() & (F.col("rank") <= limit)
-        roots = components(roots.union(_confirm(proposals.where(chosen), members, sets, minhash)))
-        pending = proposals.where(~chosen).select("doc_id")
-        if pending.isEmpty():
-            return roots
-        members = stored(_regroup(candidates, roots, pending, block_size))
+            yield chunk.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
+    firsts = clusters.select("low", "low").toDF("doc_id", "group").distinct()
+    clustered = shuffled(firsts.union(clusters).join(candidates.drop("buckets"), "doc_id"))
+    return clustered.join(texts, "doc_id").distinct().mapInArrow(shingle, _CLUSTERED).where(F.length("shingles") > 0)
 
-def _part(size: Column | str, capacity: int, *spread: str) -> Column:
-    """In which part a row falls when its group is cut evenly, by a hash, into parts of at most ``capacity``."""
-    return F.pmod(F.xxhash64(*spread), F.ceil(F.try_divide(size, F.lit(capacity))))
 
-
-def _regroup(candidates: DataFrame, roots: DataFrame, pending: DataFrame, block_size: int) -> DataFrame:
-    """Give each candidate its ``component`` and ``cell``, and say whether it has comparisons ``pending``."""
-    members = _with_component(candidates, roots).withColumn("salt", salt("doc_id"))
-    weight = F.sum(F.col("n_shingles") + _SHINGLES_PER_MEMBER)
-    sizes = members.groupBy("component").agg(weight.alias("weight"), salts_seen())
-    cell = F.xxhash64("component", _part("weight", 2 * block_size * _SHINGLES_PER_MEMBER, "doc_id", "component"))
-    return (
-        members.join(pending.distinct().withColumn("pending", F.lit(True)), "doc_id", "left")
-        .join(per_salt(sizes), ["component", "salt"])
-        .select(*candidates.columns, "component", cell.alias("cell"), F.col("pending").isNotNull().alias("pending"))
-    )
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    named = roots.select(F.col("high").alias("doc_id"), F.col("low").alias("component"))
+    return rows.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _propose(members: DataFrame, limit: int, minhash: MinHash, block_size: int) -> DataFrame:
-    """Each document's most promising cells by ``rank``, with one beyond ``limit`` if there are more.
+def _connect(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """The ``components`` of all links within each ``group``: by whole sets if there are ``shingles``, else by sketch.
 
-    A null cell says that the document has not visited all blocks of its buckets.
+    A group is cut into blocks that fit a task, and nearly all groups are one block. In a larger one, the members
+    outside its largest component also visit other blocks. One visit each joins the copies of a huge family at
+    linear cost. The number of visits then grows, for the few that are left, until they have seen every block.
     """
-    placed = members.select("*", salt("doc_id"), F.explode("bands").alias("band"))
-    unsettled = (
-        placed.groupBy("band", "component")
-        .agg(F.count("*").alias("size"), F.max("pending").alias("pending"), salts_seen())
-        .groupBy("band")
-        .agg(
-            F.sum("size").alias("size"),
-            F.max(F.struct("size", "component"))["component"].alias("largest"),
-            (F.max("pending") & (F.count("*") > 1)).alias("open"),
-            F.bit_or("salts").alias("salts"),
+    size = 1 + (F.length("shingles") / _BYTES_PER_MEMBER).cast("long") if "shingles" in members.columns else F.lit(1)
+    members, roots = members.withColumns({"component": F.col("doc_id"), "salt": salt("doc_id")}), None
+    for visits in (_FIRST_VISITS * _VISITS_GROWTH**round_number for round_number in count()):
+        groups = stored(
+            members.groupBy("group", "component")
+            .agg(F.sum(size).alias("size"), salts_seen())
+            .groupBy("group")
+            .agg(
+                F.ceil(F.sum("size") / block_size).alias("blocks"),
+                F.max(F.struct("size", "component"))["component"].alias("largest"),
+                F.count("*").alias("components"),
+                F.bit_or("salts").alias("salts"),
+            )
+            .where(F.col("components") > 1)
         )
-        .where("open")
-    )
-    blocks, visits = F.ceil(F.col("size") / block_size), F.col("component") != F.col("largest")
-    steps = F.sequence(F.lit(0), F.when(visits, F.least(blocks, F.lit(limit)) - 1).otherwise(0))
-    block = F.pmod(_part("size", block_size, "doc_id", "band") + F.col("step"), blocks)
-    meetings = (
-        placed.join(per_salt(unsettled), ["band", "salt"])
-        .withColumn("step", F.explode(steps))
+        links = _meet(members, groups, visits).mapInArrow(record_batches(partial(_forest, minhash), LINKS), LINKS)
+        roots = components(links if roots is None else links.union(roots))
+        unfinished = per_salt(groups.where(F.col("blocks") > visits))
+        if unfinished.isEmpty():
+            return roots
+        remaining = members.drop("component").join(unfinished, ["group", "salt"], "left_semi")
+        members = stored(_with_component(remaining, roots))
+
+
+def _meet(members: DataFrame, groups: DataFrame, visits: int) -> DataFrame:
+    """Each member as a ``resident`` of one ``block`` and as a visitor to the next ones, residents first."""
+    last_step = F.when(F.col("component") == F.col("largest"), 0).otherwise(F.least("blocks", F.lit(visits)) - 1)
+    home = F.pmod(F.xxhash64("doc_id", "group"), "blocks")
+    return (
+        members.join(per_salt(groups), ["group", "salt"])
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(
-            F.xxhash64("band", block).alias("block"),
+            F.xxhash64("group", F.pmod(home + F.col("step"), "blocks")).alias("block"),
             (F.col("step") == 0).alias("resident"),
-            visits.alias("visitor"),
-            (visits & (F.col("step") == 0) & (blocks > limit)).alias("cut_short"),
-            *["doc_id", "component", "cell", "n_shingles", "sketch"],
+            *members.drop("group", "salt").columns,
         )
-    )
-    nearest = _residents_first(meetings, "block").mapInArrow(partial(_screen, minhash, limit), _PROPOSALS)
-    ranking = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("distance"), "cell")
-    return (
-        nearest.repartition("doc_id")
-        .groupBy("doc_id", "cell")
-        .agg(F.min("distance").alias("distance"))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= limit + 1)
+        .repartition("block")
+        .sortWithinPartitions("block", F.desc("resident"))
     )
 
 
-def _residents_first(rows: DataFrame, place: str) -> DataFrame:
-    """Order rows so that a task need only hold the residents of one place while its visitors stream by."""
-    return rows.repartition(place).sortWithinPartitions(place, F.desc("resident"))
-
-
-def _screen(minhash: MinHash, limit: int, batches: Batches) -> Batches:
-    """Compare visitors with residents by odd sketch, many small blocks at a time."""
-    carried = []
-    for batch in batches:
-        cut_short = batch["doc_id"].filter(batch["cut_short"])
-        unknown = {"cell": pa.nulls(len(cut_short), pa.int64()), "distance": pa.nulls(len(cut_short), pa.int32())}
-        yield pa.record_batch({"doc_id": cut_short, **unknown})
-
-        rows = pa.concat_batches([*carried, batch])
-        resident, last_block = numbers(rows["resident"]), int(runs(numbers(rows["block"]))[0][-1])
-        # The last block may go on in the next batch. Its visitors wait unless all its residents have come.
-        ready = last_block if resident[-1] else len(rows)
-        yield from _nearest_cells(rows[:ready], minhash, limit + 1)
-        staying = rows[last_block:].filter(resident[last_block:])
-        if not resident[-1]:
-            done = pa.array(np.zeros(len(staying), bool))
-            staying = staying.set_column(rows.schema.get_field_index("visitor"), rows.schema.field("visitor"), done)
-        carried = [staying]
-    for rows in carried:
-        yield from _nearest_cells(rows, minhash, limit + 1)
-
-
-def _nearest_cells(rows: pa.RecordBatch, minhash: MinHash, most: int) -> Batches:
-    """For each visitor, the ``most`` nearest cells of other groups that have a plausible partner in its block."""
-    doc_id, component, cell, size = (numbers(rows[name]) for name in ("doc_id", "component", "cell", "n_shingles"))
-    sketch = from_blobs(rows["sketch"], np.uint64).reshape(len(rows), minhash.sketch_bits // 64)
-    starts, lengths = runs(numbers(rows["block"]))
-    block_start = np.repeat(starts, lengths)
-    residents = np.repeat(np.add.reduceat(numbers(rows["resident"]), starts, dtype=np.int64), lengths)
-    visitors = np.flatnonzero(numbers(rows["visitor"]))
-    for some in (visitors[part] for part in slices(residents[visitors], _PAIRS_AT_ONCE)):
-        guest, host = np.repeat(some, residents[some]), ranges(block_start[some], residents[some])
-        possible = (component[guest] != component[host]) & _sizes_allow(size[guest], size[host], minhash)
-        guest, host = guest[possible], host[possible]
-        distance = odd_bits(sketch[guest], sketch[host])
-        close = np.flatnonzero(distance <= minhash.most_odd_bits)
-        close = close[np.lexsort((distance[close], cell[host[close]], guest[close]))]
-        close = close[runs(guest[close], cell[host[close]])[0]]
-        close = close[np.lexsort((distance[close], guest[close]))]
-        close = close[ranges(0, runs(guest[close])[1]) < most]
-        yield pa.record_batch({"doc_id": doc_id[guest[close]], "cell": cell[host[close]], "distance": distance[close]})
-
-
-def _sizes_allow(left: np.ndarray | int, right: np.ndarray, minhash: MinHash) -> np.ndarray:
-    return 100 * np.minimum(left, right) >= minhash.percent * np.maximum(left, right)
-
-
-def _confirm(proposals: DataFrame, members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each proposal, one link that whole shingle sets confirm between the document and the cell, if any."""
-    residents = members.select("doc_id", "cell").join(proposals.select("cell").distinct(), "cell", "left_semi")
-    journeys = residents.withColumn("resident", F.lit(True)).unionByName(
-        proposals.select("doc_id", "cell", F.lit(False).alias("resident"))
-    )
-    rows = journeys.join(members.select("doc_id", "sketch"), "doc_id").join(sets, "doc_id")
-    return _residents_first(rows, "cell").mapInArrow(record_batches(partial(_confirmed_links, minhash), LINKS), LINKS)
-
-
-def _confirmed_links(minhash: MinHash, batches: Batches) -> Iterator[tuple[int, int]]:
-    rows = (row for chunk in chunks(batches, "shingles") for row in chunk.to_pylist())
-    for (_, resident), group in groupby(rows, lambda row: (row["cell"], row["resident"])):
-        if resident:
-            cell = _Cell(list(group), minhash)
-        else:
-            partners = ((visitor["doc_id"], cell.partner_of(visitor)) for visitor in group)
-            yield from ((max(link), min(link)) for link in partners if link[1] is not None)
-
-
-class _Cell:
-    """Some members of one group, with their sketches and shingle sets."""
-
-    def __init__(self, members: list[dict], minhash: MinHash):
-        self._minhash = minhash
-        self._ids = [member["doc_id"] for member in members]
-        self._sketches = np.stack([np.frombuffer(member["sketch"], np.uint64) for member in members])
-        self._sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
-        self._sizes = np.array([len(shingles) for shingles in self._sets])
-
-    def partner_of(self, visitor: dict) -> int | None:
-        """A member whose whole set is similar enough to the visitor's; those with the nearest sketch come first."""
-        own, minhash = np.frombuffer(visitor["shingles"], np.uint64), self._minhash
-        distance = odd_bits(self._sketches, np.frombuffer(visitor["sketch"], np.uint64))
-        likely = np.flatnonzero((distance <= minhash.most_odd_bits) & _sizes_allow(len(own), self._sizes, minhash))
-        likely = likely[np.argsort(distance[likely], kind="stable")] if len(own) else likely[:0]
-        for some in (likely[part] for part in slices(self._sizes[likely], _SHINGLES_AT_ONCE)):
-            theirs, sizes = np.concatenate([self._sets[member] for member in some]), self._sizes[some]
-            found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            shared = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
-            linked = some[100 * shared >= minhash.percent * (len(own) + sizes - shared)]
-            if len(linked):
-                return self._ids[linked[0]]
-        return None
+def _forest(minhash: MinHash, batches: Batches) -> Iterator[tuple[int, int]]:
+    """A task holds the residents of one block at a time, while that block's visitors stream by."""
+    rows = (row for chunk in chunks(batches, "sketch") for row in chunk.to_pylist())
+    for _, meeting in groupby(rows, itemgetter("block")):
+        block = None
+        for resident, documents in groupby(meeting, itemgetter("resident")):
+            if resident:
+                block = _Block(list(documents), minhash)
+                yield from block.inner_links()
+            elif block is not None:
+                yield from (link for visitor in documents for link in block.links_of(visitor, visitor["component"]))
+
+
+class _Block:
+    """Some members of a group, and which of them are already known to be connected."""
+
+    def __init__(self, residents: list[dict], minhash: MinHash):
+        self._minhash, self._residents = minhash, residents
+        self._components = np.array([member["component"] for member in residents])
+        self._sizes = np.array([member["n_shingles"] for member in residents])
+        self._sketches = np.stack([np.frombuffer(member["sketch"], np.uint64) for member in residents])
+
+    def inner_links(self) -> Iterator[tuple[int, int]]:
+        for number in range(1, len(self._residents)):
+            yield from self.links_of(self._residents[number], self._components[number], among=number)
+
+    def links_of(self, document: dict, component: int, among: int | None = None) -> Iterator[tuple[int, int]]:
+        """One link from the document to each other component that it reaches ``among`` the first residents."""
+        size, sizes, minhash = document["n_shingles"], self._sizes[:among], self._minhash
+        close_in_size = 100 * np.minimum(size, sizes) >= minhash.percent * np.maximum(size, sizes)
+        others = np.flatnonzero(close_in_size & (self._components[:among] != component))
+        distance = odd_bits(self._sketches[others], np.frombuffer(document["sketch"], np.uint64))
+        plausible = distance <= minhash.most_odd_bits
+        untried, at_once = others[plausible][np.argsort(distance[plausible], kind="stable")], 1
+        # The nearest sketch usually settles its component, so it is tried alone.
+        while len(untried):
+            for member in self._confirmed(document, untried[:at_once]):
+                if self._components[member] != component:
+                    self._components[self._components == self._components[member]] = component
+                    ends = document["doc_id"], self._residents[member]["doc_id"]
+                    yield max(ends), min(ends)
+            untried, at_once = untried[at_once:], 1 + _SHINGLES_AT_ONCE // size
+            untried = untried[self._components[untried] != component]
+
+    def _confirmed(self, document: dict, members: np.ndarray) -> np.ndarray:
+        """Those of ``members`` whose whole sets are similar enough to the document's; all if there are no sets."""
+        if "shingles" not in document:
+            return members
+        own = np.frombuffer(document["shingles"], np.uint64)
+        sets = [self._residents[member]["shingles"] for member in members]
+        theirs, sizes = np.frombuffer(b"".join(sets), np.uint64), np.array([len(data) // own.itemsize for data in sets])
+        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        shared = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
+        return members[100 * shared >= self._minhash.percent * (len(own) + sizes - shared)]
