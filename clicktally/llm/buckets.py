@@ -14,7 +14,7 @@ from clicktally.llm.arrays import blobs, mix, runs
 
 PACKED = "bucket long, records binary"
 
-_RECORDS_PER_BUCKET = 400_000
+_RECORDS_PER_BUCKET = 150_000
 _RECORDS_PER_PILE = 800_000
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from clicktally.llm.arrays import Batches, chunks, from_blobs, lists, mix, numbers, offsets_of, ranges, runs
 from clicktally.llm.buckets import PACKED, bucket_count, pack, piles
-from clicktally.llm.corpus import stored, text_bytes, texts_of
+from clicktally.llm.corpus import shuffled, stored, text_bytes, texts_of
 from clicktally.llm.words import Words, gram_hashes, sliding_minimum
 
 # A window's 96-bit hash, and the words of the full windows for which it stands.
@@ -55,10 +55,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
         if not size:
             break
         repeated = _find_repeats(candidates, size, levels[: level + 1], window)
-        candidates = stored(candidates.join(repeated, "doc_id").mapInArrow(_keep_found, _EXCERPTS))
+        candidates = stored(candidates.join(shuffled(repeated), "doc_id").mapInArrow(_keep_found, _EXCERPTS))
         size = text_bytes(candidates)
     copied = _find_repeats(candidates, size, levels, window)
-    return texts.join(copied, "doc_id", "left").mapInArrow(_remove_found, _RESULT)
+    return texts.join(shuffled(copied), "doc_id", "left").mapInArrow(_remove_found, _RESULT)
 
 
 def _find_repeats(candidates: DataFrame, size: int, levels: list[int], window: int) -> DataFrame:
