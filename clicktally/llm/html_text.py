@@ -1,12 +1,16 @@
 """The main text of web pages, by the distribution of line blocks.
 
-Stripping the markup leaves a line for each block of text, and blank lines where containers or page furniture
-stood. Text lengths are summed over a sliding window of lines. The article lies between a *surge*, where that sum
-rises above a threshold, and the following *dive*, where it falls to nothing.
+Stripping the markup leaves a line for each block of text, and blank lines where the text passes from one box of
+the page to another. Text lengths are summed over a sliding window of lines. The article lies between a *surge*,
+where that sum rises above a threshold, and a following *dive*, where it falls to nothing.
 """
 
+from __future__ import annotations
+
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -22,9 +26,9 @@ from clicktally.llm.corpus import text_or_empty
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = set(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "table tbody tfoot th thead tr ul".split()
 )
-_CONTAINERS = set("article aside body center dialog div fieldset footer form header main menu nav section".split())
+_BOXES = set("article aside body center dialog div fieldset footer form header main menu nav section td".split())
 _FURNITURE = set(
     "aside audio button canvas dialog footer form header iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
@@ -34,9 +38,9 @@ _ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"
 # Words by which a class, id or role marks an element as page furniture.
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 # Words by which a name says what an element has or is about, not what it is, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = set("category has layout no tag with without".split())
@@ -46,9 +50,30 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+@dataclass(eq=False)
+class _Box:
+    """An element that holds blocks: a hash of the tags and classes on its ``path``, and its range of lines."""
+
+    parent: _Box | None = None
+    path: int = 0
+    start: int = 0
+    end: int = 0
+
+    def holds(self, other: _Box) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
+    def unwrapped(self) -> _Box:
+        """The nearest box with several lines, since one around a single line is just a paragraph of its parent."""
+        box = self
+        while box.parent and box.end - box.start < 2:
+            box = box.parent
+        return box
+
+
 class _Element(NamedTuple):
-    """An open element, and what it inherits: its block, and the furniture, link and article that it lies in."""
+    """An open element, and what it inherits: its box and block, and the furniture, link and article it lies in."""
 
+    box: _Box
     tag: str = ""
     block: str = ""
     furniture: str = ""
@@ -58,15 +83,30 @@ class _Element(NamedTuple):
 
 
 class Line(NamedTuple):
-    """A block's text, its characters outside links, the blank lines before it, and its ``rank``.
-
-    The rank is 2 in an ``article``, 1 elsewhere in ``main``, and otherwise 0.
-    """
+    """A block's text, its characters outside links, and its ``rank``: 2 in an ``article``, 1 in ``main``, else 0."""
 
     text: str
     length: int
-    blanks_before: int
+    box: _Box
     rank: int
+    is_headline: bool
+
+
+class _Stretch(NamedTuple):
+    """The lines between two dives: their ``size``, greatest window sum, and the number of links skipped before them."""
+
+    lines: list[Line]
+    size: int
+    peak: int
+    skipped_before: int
+
+    @property
+    def box(self) -> _Box:
+        return self.lines[0].box
+
+    @property
+    def headline_size(self) -> int:
+        return sum(line.length for line in self.lines if line.is_headline)
 
 
 class _Stripper(HTMLParser):
@@ -75,24 +115,27 @@ class _Stripper(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self._stack, self._open = [_Element()], Counter()
-        self._parts, self._length, self._blanks, self._in_article = [], 0, 0, False
+        self._stack, self._open = [_Element(_Box())], Counter()
+        self._parts, self._length, self._after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
+        is_block = tag in _PARAGRAPHS or tag in _BOXES
         if is_block:
             around = self._stack[-1].block
             if around == "p" or around in _ENDED_BY_NEXT.get(tag, ()):
                 self.handle_endtag(around)
-            self._end_line(tag)
+        if is_block or tag == "br" and self._after_break:
+            self._end_line()
         if tag == "br":
-            self.handle_data(" ")
+            self._parts.append(" ")
+            self._after_break = True
         if tag not in _VOID:
             parent, attributes = self._stack[-1], dict(attrs)
             is_main = tag == "main" or attributes.get("role") == "main"
             self._open[tag] += 1
             self._stack.append(
                 _Element(
+                    self._box_of(tag, attributes, parent),
                     tag,
                     tag if is_block else parent.block,
                     "" if is_main else _furniture(tag, attributes, parent),
@@ -104,33 +147,39 @@ class _Stripper(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         while self._open[tag]:
-            closed = self._stack[-1].tag
-            if closed in _PARAGRAPHS or closed in _CONTAINERS:
-                self._end_line(closed)
+            closed = self._stack[-1]
+            if closed.tag == closed.block:
+                self._end_line()
+                closed.box.end = len(self.lines)
             self._open[self._stack.pop().tag] -= 1
-            self._in_article &= self._stack[-1].article
-            if closed == tag:
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
+        element, visible = self._stack[-1], len(data.strip())
         if not element.furniture:
             self._parts.append(data)
-            self._length += 0 if element.link and not element.article else len(data.strip())
+            self._length += 0 if element.link and not element.article else visible
+            self._after_break &= not visible
 
     def close(self) -> None:
         super().close()
-        self._end_line("body")
+        self._end_line()
+        for element in self._stack:
+            element.box.end = len(self.lines)
 
-    def _end_line(self, boundary: str) -> None:
+    def _box_of(self, tag: str, attributes: dict[str, str | None], parent: _Element) -> _Box:
+        # The author has said where an article ends, so a box within it is no dive. Nor is a plain section.
+        if tag not in _BOXES or parent.article and tag != "article" or tag == "section" and not attributes:
+            return parent.box
+        return _Box(parent.box, hash((parent.box.path, tag, attributes.get("class"))), len(self.lines))
+
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._stack[-1]
-            # The author has said where an article ends, so a picture or advert within it is no dive.
-            blanks = 0 if self._in_article else self._blanks
-            self.lines.append(Line(text, min(self._length, len(text)), blanks, 2 if element.article else element.main))
-            self._blanks, self._in_article = 0, element.article
+            rank = 2 if element.article else int(element.main)
+            self.lines.append(Line(text, min(self._length, len(text)), element.box, rank, element.block == "h1"))
         self._parts, self._length = [], 0
-        self._blanks += boundary in _CONTAINERS
 
 
 def _furniture(tag: str, attributes: dict[str, str | None], parent: _Element) -> str:
@@ -138,63 +187,88 @@ def _furniture(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     # Some frameworks wrap the whole page in one form.
     if parent.furniture and (parent.furniture, tag) != ("form", "article"):
         return tag if tag in _FURNITURE else parent.furniture
-    if tag in _FURNITURE:
+    # The header of an article is its headline, not the site's.
+    exempt = {"header"} if parent.article else set()
+    if tag in _FURNITURE and tag not in exempt:
         return tag
     if not attributes or tag in ("html", "body"):
         return ""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    named = parent.block != "pre" and any(map(_names_furniture, names))
+    named = parent.block != "pre" and any(_furniture_words(name) - exempt for name in names)
     return tag if named or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") else ""
 
 
-def _names_furniture(name: str) -> bool:
+def _furniture_words(name: str) -> set[str]:
     words = {word.lower() for word in _NAME_WORD.findall(name)}
-    return bool(words & _FURNITURE_WORDS) and not words & _DESCRIBING_WORDS
+    return set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
 
 
 def strip_markup(html: str) -> list[Line]:
     stripper = _Stripper()
     stripper.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff")))
     stripper.close()
-    return stripper.lines
+    return [line._replace(box=line.box.unwrapped()) for line in stripper.lines]
 
 
-def dense_lines(lines: list[Line], window: int, surge: int, share: float) -> list[str]:
-    """The texts between each surge and its dive, for all such stretches with ``share`` of the largest one's text."""
+def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
+    """Cut the page wherever the sum of lengths over ``window`` lines dives to nothing."""
     top_rank = max((line.rank for line in lines if line.length), default=0)
-    rows: list[Line | None] = [None] * (window - 1)
-    for line in lines:
-        rows += [None] * min(line.blanks_before, window) + [line if line.rank >= top_rank else None]
+    rows: list[Line | None] = []
+    for _, in_box in groupby(lines, lambda line: line.box):
+        rows += [None] * window + [line if line.rank >= top_rank else None for line in in_box]
     before = list(accumulate((row.length if row else 0 for row in rows), initial=0))
     sums = [before[min(at + window, len(rows))] - before[at] for at in range(len(rows))]
-    if not any(sums):
-        return []
+    skipped = dive = 0
+    for filled, windows in groupby(range(len(rows)), lambda at: sums[at] > 0):
+        if filled:
+            first, *others = windows
+            start = first + window - 1
+            skipped, dive = skipped + sum(map(bool, rows[dive:start])), first + len(others) + 1
+            kept = list(filter(None, rows[start:dive]))
+            yield _Stretch(kept, before[dive] - before[start], max(sums[first:dive]), skipped)
 
+
+def dense_lines(lines: list[Line], window: int, surge: int, share: float) -> list[str]:
+    """The texts from the article's first surge to its last dive."""
+    stretches = list(_stretches(lines, window))
+    if not stretches:
+        return []
     # The threshold gives way on a page whose whole article is short.
-    threshold, stretches = min(surge, max(sums)), []
-    for filled, windows in groupby(range(len(rows)), lambda at: sums[at] > 0):
-        first, *others = windows
-        dive = first + len(others) + 1
-        if filled and max(sums[first:dive]) >= threshold:
-            stretches.append((first + window - 1, dive))
-    least = share * max(before[dive] - before[start] for start, dive in stretches)
-    kept = (rows[start:dive] for start, dive in stretches if before[dive] - before[start] >= least)
-    return [row.text for stretch in kept for row in stretch if row]
+    threshold = min(surge, max(stretch.peak for stretch in stretches))
+
+    def weight(stretch: _Stretch) -> float:
+        has_headline = 0 < stretch.headline_size <= stretch.size - threshold
+        return (stretch.peak >= threshold) * stretch.size * (1 if has_headline else share)
+
+    main_at, main = max(enumerate(stretches), key=lambda numbered: weight(numbered[1]))
+
+    def belongs(at: int, stretch: _Stretch) -> bool:
+        no_menu_between = stretch.skipped_before == main.skipped_before
+        if no_menu_between and (stretch.box is main.box or at < main_at and stretch.headline_size > main.headline_size):
+            return True
+        akin = main.box.holds(stretch.box) or stretch.box.path == main.box.path
+        return akin and stretch.peak >= threshold and stretch.size >= share * main.size
+
+    parts = [at for at, stretch in enumerate(stretches) if belongs(at, stretch)]
+    return [line.text for stretch in stretches[parts[0] : parts[-1] + 1] for line in stretch.lines]
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, share: float = 0.25) -> DataFrame:
     """A row for each input row: ``page_id``, ``url``, and the main ``text`` of its ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page
-    order by an empty line. Sums run over ``window`` lines and must reach ``surge`` characters. A page may have
-    several dense stretches; those with less than ``share`` of the largest one's text go, so equal ones all stay.
-    Where a page marks its article or main part, lines outside it count as blank.
+    order by an empty line. Sums run over ``window`` lines and must reach ``surge`` characters. Where a page marks its
+    article or main part, lines outside it count as blank.
+
+    Of several dense stretches the largest is the article, or the first of equals; one without a headline counts for
+    ``share`` of its size. The article extends to its headline, to the rest of its own box unless a menu intervenes,
+    and to stretches in nested or like boxes that have ``share`` of its size.
 
     Null or empty HTML, and a page of nothing but links and furniture, give an empty text. A null URL stays null,
     repeated rows get the same answer, and pages of any length or depth are read whole.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if window < 1 or not 0 < share <= 1:
+        raise ValueError("window must be positive, and share above 0 and at most 1")
 
     def extract(batches: Batches) -> Batches:
         for chunk in chunks(batches, "html"):

@@ -14,6 +14,8 @@ from tests.support.compare import assert_rows
 PAGES = "page_id long, url string, html string"
 FIRST, SECOND = ("The first paragraph goes on. " * 8).strip(), ("The second one does too. " * 8).strip()
 LINKS = "".join(f'<li><a href="/{number}">Another section of this site</a>' for number in range(12))
+ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+NOTICE, REMARK = "This site keeps small files on your device. " * 4, "I read this and have views of my own. " * 6
 
 LAYOUTS = {
     "unmarked": f"<div><ul>{LINKS}</ul></div><div><div>Sign in</div></div><div><div><h1>Title</h1><p>{FIRST}</p>"
@@ -27,6 +29,18 @@ LAYOUTS = {
     "in one form": f"<form><nav>{LINKS}</nav><article>Title<p>{FIRST}<p>Yes.<p hidden>No.<p>{SECOND}</article></form>",
     "scripted": f'<title>Site</title><script>s="</p><p>{FIRST}"</script><style>p{{}}</style><!-- <p>{FIRST} -->'
     f'<H1 title="a>b">Ti<i>tle</I></H1><p><b>{FIRST}<br><p>\n Yes. </span><p>{SECOND}',
+    "with meaningless names": f"<div class=a><p>{NOTICE}</div><div class=b>{ARTICLE}</div><div class=c>"
+    f"{f'<p><b>Reader</b> {REMARK}' * 5}</div><div class=d><h3>About</h3><p>{NOTICE}</div><div>{NOTICE}</div>",
+    "before many comments": f"<div>{ARTICLE}</div><div>{f'<div><h4>Reader</h4><p>{REMARK}</div>' * 40}</div>",
+    "in a table": f"<table><tr><td colspan=3>{NOTICE}<tr><td><ul>{LINKS}</ul><td>{ARTICLE}<td>{REMARK}</table>",
+    "of divisions": f"<div>{NOTICE}</div><div><div class=a>Title</div><div class=b>{FIRST}</div><div><p>Yes.</p></div>"
+    f"<div class=c>{SECOND}</div></div><div>{REMARK}</div>",
+    "of line breaks": f"<div>{NOTICE}</div><div><b>Title</b><br><br>{FIRST}<br/> <br/>Yes.<br><br><br>{SECOND}</div>",
+    "with its headline apart": f"<p>{NOTICE}<div><h1>Title</h1><div><p>{FIRST}<p>Yes.<p>{SECOND}</div><p>Tags</div>",
+    "with its own header": f'<header><h1>Site</h1></header><article><header class="entry-header"><h1>Title</h1>'
+    f"</header><p>{FIRST}<p>Yes.<p>{SECOND}<footer>Filed under news</footer></article>",
+    "in sections": f"<div><h1>Title</h1><section><p>{FIRST}<p>Yes.</section><p>{SECOND}</div><p>{NOTICE}",
+    "flat": f"<p>Welcome<ul>{LINKS}</ul><h1>Title</h1><p>{FIRST}<ul>{LINKS}</ul><p>Yes.<p>{SECOND}<ul>{LINKS}</ul>Bye",
 }
 
 
@@ -44,6 +58,11 @@ def test_references_are_decoded_once_and_white_space_is_folded():
     assert _main_text(page) == ["a&lt;b <i> 😀 c d e \N{REPLACEMENT CHARACTER}"]
 
 
+def test_a_box_within_the_article_does_not_end_it():
+    page = f"<div>{ARTICLE}<div class=note><p>Note<p>Mind this.</div><p>The end.</div><p>{NOTICE}"
+    assert _main_text(page) == ["Title", FIRST, "Yes.", SECOND, "Note", "Mind this.", "The end."]
+
+
 def test_stretches_of_equal_weight_all_stay():
     assert _main_text(f"<div><div>{FIRST}</div></div>" * 2) == [FIRST, FIRST]
 
