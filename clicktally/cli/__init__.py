@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from clicktally.cli.commands import COMMANDS
 from clicktally.cli.options import OPTIONS
@@ -13,26 +13,33 @@ from clicktally.session import build_session
 logger = logging.getLogger("clicktally")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def add_commands(
+    parser: argparse.ArgumentParser, commands: Sequence[Callable[..., None]], options: Mapping[str, dict]
+) -> Mapping[str, argparse.ArgumentParser]:
     """Each command's options are the parameters of its function; those without a default are required."""
-    parser = argparse.ArgumentParser(prog="clicktally", description="Count and analyse ad clicks on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         subparser = subparsers.add_parser(_dashed(command.__name__), help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            subparser.add_argument(f"--{_dashed(parameter.name)}", **OPTIONS[parameter.name], **presence)
-    query_parser = subparsers.choices["query"]
+            subparser.add_argument(f"--{_dashed(parameter.name)}", **options[parameter.name], **presence)
+    return subparsers.choices
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one of the commands on clicks, and return the exit status."""
+    parser = argparse.ArgumentParser(prog="clicktally", description="Count and analyse ad clicks on Spark.")
+    query_parser = add_commands(parser, COMMANDS, OPTIONS)["query"]
     query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
     query_parser.epilog = _describe_queries()
-    return parser
+    return run_command(parser.parse_args(arguments))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it cannot start or fails later."""
-    options = vars(build_parser().parse_args(arguments))
+def run_command(parsed: argparse.Namespace) -> int:
+    """Run the chosen command. The exit status is 1 if it cannot start or fails later."""
+    options = vars(parsed)
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
