@@ -1,5 +1,8 @@
 """What the operators read from a table of documents, and where they keep tables between their steps."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +41,18 @@ def shuffled(findings: DataFrame) -> DataFrame:
     return findings.hint("merge")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that led to it."""
-    borrowed = set_defaults(rows.sparkSession, _RELEASE_SHUFFLES)
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each query's shuffle files as soon as it ends, rather than at some later garbage collection."""
+    borrowed = set_defaults(spark, _RELEASE_SHUFFLES)
     try:
-        return materialize(rows)
+        yield
     finally:
         for key in borrowed:
-            rows.sparkSession.conf.unset(key)
+            spark.conf.unset(key)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that led to it."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
