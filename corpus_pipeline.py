@@ -5,15 +5,20 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 whatever those are called. A null text is empty, a row without a ``doc_id`` goes, and no rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm.corpus import read_table, shuffled, stored
+from clicktally.llm.corpus import read_table, releasing_shuffles, shuffled
 from clicktally.llm.decontamination import find_contamination
 from clicktally.llm.exact_dedup import drop_exact_duplicates
 from clicktally.llm.near_dedup import near_duplicates
 from clicktally.llm.packing import pack_documents
 from clicktally.llm.toxicity import fit_toxicity, held_out
+from clicktally.session import build_session
+from clicktally.sources.folders import Folder
+from clicktally.sources.workspace import new_workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +63,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet``. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents.parquet``, each to the Parquet table that the one before it wrote.
+
+    The tables appear, each in one step, as numbered folders of ``output``. A run that finds some there goes on after
+    them. Without ``output`` they go to the shared folder and last until the application ends.
+    """
+    tables, docs = Folder(spark, output or new_workspace(spark)), read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        table = tables / f"{number}_{name}"
+        if not table.exists():
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                table.publish(result.write.parquet)
+        docs = spark.read.parquet(table.path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="gets each stage's table; reuse it to resume")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
