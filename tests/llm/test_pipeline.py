@@ -1,6 +1,8 @@
 """The corpus pipeline. The documents added to the sample here are made up."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,6 +45,19 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tex
     assert sorted(doc_id for (doc_id,) in first_pieces) == sorted(texts)
 
 
+def test_a_run_that_failed_goes_on_after_its_last_complete_stage(spark, text_dir, sample_texts, work, monkeypatch):
+    def use_stages(*conditions: str) -> None:
+        stages = [("filter", lambda spark, docs, folder, test=test: docs.where(test)) for test in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    use_stages("length(text) > 100", "assert_true(length(text) < 900) IS NULL")
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, text_dir, work)
+    use_stages("false", "length(text) < 900")
+    expected = sum(100 < len(text or "") < 900 for text in sample_texts.values())
+    assert corpus_pipeline.run(spark, text_dir, work).count() == expected > 0
+
+
 def test_empty_tables_give_no_pieces(spark, text_dir, work):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{text_dir}/{name}.parquet").slice(0, 0), f"{work}/{name}.parquet")
