@@ -38,7 +38,11 @@ def piles(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 def pack(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Rows of ``PACKED`` in which records with equal 64-bit ``keys`` have the same bucket."""
-    bucket = (mix(keys.view(np.uint64)) % buckets).view(np.int64)
+    return address(records, (mix(keys.view(np.uint64)) % buckets).view(np.int64))
+
+
+def address(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``PACKED`` that take each record to the ``bucket`` given for it."""
     order = np.argsort(bucket, kind="stable")
     starts, counts = runs(bucket[order])
     return pa.record_batch({"bucket": bucket[order[starts]], "records": blobs(records[order], counts)})

@@ -17,17 +17,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.arrays import Batches, blobs, chunks, lists, offsets_of, record_batches
 from clicktally.llm.components import LINKS, components
 from clicktally.llm.corpus import shuffled, stored, texts_of
 from clicktally.llm.minhash import MinHash, odd_bits
+from clicktally.llm.overlap import shared_shingles
 from clicktally.llm.salting import per_salt, salt, salts_seen
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, bands array<long>, sketch binary"
-_CLUSTERED = "doc_id long, group long, n_shingles long, sketch binary, shingles binary"
+_COMPARED = ("doc_id", "component", "agreements", "n_shingles", "sketch", "shingles")
 
 _FIRST_VISITS, _VISITS_GROWTH = 2, 64
 # In filling a block, this many bytes of shingles weigh as much as one more document.
@@ -59,8 +60,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: i
         )
     )
     candidates = stored(_candidates(distinct, minhash))
-    clusters = _connect(candidates.withColumn("group", F.explode("buckets")).drop("buckets"), minhash, block_size)
-    roots = _connect(stored(_with_shingles(candidates, clusters, texts, minhash)), minhash, block_size)
+    bucketed = candidates.withColumn("group", F.explode("buckets")).drop("buckets")
+    clustered = _in_clusters(candidates.drop("buckets"), _connect(bucketed, texts, minhash, block_size))
+    roots = _connect(stored(_with_shingles(clustered, texts, minhash)), texts, minhash, block_size)
     groups = per_salt(_with_component(distinct, roots).select("fingerprint", "component", "salts"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, ["fingerprint", "salt"], "left").select(
@@ -90,83 +92,125 @@ def _candidates(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     A linked pair shares several bands but need only meet in the rarest. So a document can stay out of its most
     crowded ones, which keeps most texts that merely share a common passage from meeting at all. A bucket is named
     after the first document that has its band, so the many bands of one family of copies make few buckets.
+    ``agreements`` is how often a document's bands occur, which is greatest for the original of a family.
     """
     members = distinct.select("doc_id", salt("doc_id"), F.explode("bands").alias("band"))
     bands = members.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("bucket"), salts_seen())
-    needed = F.size("shared") - (minhash.shared_bands - 1)
+    rarest_first = F.sort_array(F.collect_set(F.struct("size", "band", "bucket")))
+    needed = F.size("bands") - (minhash.shared_bands - 1)
     return (
         members.join(per_salt(bands.where(F.col("size") > 1)), ["band", "salt"])
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("size", "band", "bucket"))).alias("shared"))
+        .agg(rarest_first.alias("bands"), F.sum("size").alias("agreements"))
         .where(needed > 0)
-        .select("doc_id", F.array_distinct(F.slice("shared.bucket", 1, needed)).alias("buckets"))
+        .select("doc_id", "agreements", F.array_distinct(F.slice("bands.bucket", 1, needed)).alias("buckets"))
         .join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id")
     )
 
 
-def _with_shingles(candidates: DataFrame, clusters: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents of all clusters, each with its cluster as ``group`` and its whole set of ``shingles``."""
+def _in_clusters(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The documents of all clusters, each with its cluster as ``group``."""
+    firsts = clusters.select("low", "low").toDF("doc_id", "group").distinct()
+    return firsts.union(clusters).join(candidates, "doc_id")
+
+
+def _with_shingles(rows: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each row with the whole set of ``shingles`` of its document."""
 
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             sets = [shingles.tobytes() for shingles in minhash.shingle_sets(chunk["text"])]
             yield chunk.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
-    firsts = clusters.select("low", "low").toDF("doc_id", "group").distinct()
-    clustered = shuffled(firsts.union(clusters).join(candidates.drop("buckets"), "doc_id"))
-    return clustered.join(texts, "doc_id").distinct().mapInArrow(shingle, _CLUSTERED).where(F.length("shingles") > 0)
+    with_texts = shuffled(rows).join(texts, "doc_id").distinct()
+    schema = with_texts.drop("text").withColumn("shingles", F.lit(b"")).schema.toNullable()
+    return with_texts.mapInArrow(shingle, schema).where(F.length("shingles") > 0)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    named = roots.select(F.col("high").alias("doc_id"), F.col("low").alias("component"))
-    return rows.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    named = roots.select(F.col("high").alias("doc_id"), F.col("low").alias("root"))
+    return rows.join(named, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _connect(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+def _connect(members: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """The ``components`` of all links within each ``group``: by whole sets if there are ``shingles``, else by sketch.
 
     A group is cut into blocks that fit a task, and nearly all groups are one block. In a larger one, the members
     outside its largest component also visit other blocks. One visit each joins the copies of a huge family at
-    linear cost. The number of visits then grows, for the few that are left, until they have seen every block.
+    linear cost. Members that cannot have another link, such as texts that only share a passage, then leave. The
+    number of visits grows for the few that stay, until they have seen every block.
     """
-    size = 1 + (F.length("shingles") / _BYTES_PER_MEMBER).cast("long") if "shingles" in members.columns else F.lit(1)
-    members, roots = members.withColumns({"component": F.col("doc_id"), "salt": salt("doc_id")}), None
+    at_first = {"component": F.col("doc_id"), "shared": F.col("n_shingles"), "salt": salt("doc_id")}
+    members, roots = members.withColumns(at_first), None
     for visits in (_FIRST_VISITS * _VISITS_GROWTH**round_number for round_number in count()):
-        groups = stored(
-            members.groupBy("group", "component")
-            .agg(F.sum(size).alias("size"), salts_seen())
-            .groupBy("group")
-            .agg(
-                F.ceil(F.sum("size") / block_size).alias("blocks"),
-                F.max(F.struct("size", "component"))["component"].alias("largest"),
-                F.count("*").alias("components"),
-                F.bit_or("salts").alias("salts"),
-            )
-            .where(F.col("components") > 1)
-        )
-        links = _meet(members, groups, visits).mapInArrow(record_batches(partial(_forest, minhash), LINKS), LINKS)
+        groups, unfinished = stored(_open_groups(members, block_size)), F.col("blocks") > visits
+        grouped = members.join(per_salt(groups), ["group", "salt"]).where(_may_link(minhash, F.col("smallest")))
+        links = _meet(grouped, visits).mapInArrow(record_batches(partial(_forest, minhash), LINKS), LINKS)
         roots = components(links if roots is None else links.union(roots))
-        unfinished = per_salt(groups.where(F.col("blocks") > visits))
-        if unfinished.isEmpty():
+        if groups.where(unfinished).isEmpty():
             return roots
-        remaining = members.drop("component").join(unfinished, ["group", "salt"], "left_semi")
-        members = stored(_with_component(remaining, roots))
+        crowd = stored(_with_component(grouped.where(unfinished).select(members.columns), roots))
+        still_open = stored(_open_groups(crowd, block_size))
+        if still_open.isEmpty():
+            return roots
+        members = stored(_thinned(crowd.join(per_salt(still_open), ["group", "salt"], "left_semi"), texts, minhash))
 
 
-def _meet(members: DataFrame, groups: DataFrame, visits: int) -> DataFrame:
-    """Each member as a ``resident`` of one ``block`` and as a visitor to the next ones, residents first."""
-    last_step = F.when(F.col("component") == F.col("largest"), 0).otherwise(F.least("blocks", F.lit(visits)) - 1)
+def _open_groups(members: DataFrame, block_size: int) -> DataFrame:
+    """The groups of several components: their ``blocks``, ``largest`` component, ``smallest`` set and ``hub``."""
+    size = 1 + (F.length("shingles") / _BYTES_PER_MEMBER).cast("long") if "shingles" in members.columns else F.lit(1)
+    return (
+        members.groupBy("group", "component")
+        .agg(
+            F.sum(size).alias("size"),
+            F.min("n_shingles").alias("smallest"),
+            F.max(F.struct("agreements", "doc_id")).alias("hub"),
+            salts_seen(),
+        )
+        .groupBy("group")
+        .agg(
+            F.ceil(F.sum("size") / block_size).alias("blocks"),
+            F.max(F.struct("size", "component"))["component"].alias("largest"),
+            F.min("smallest").alias("smallest"),
+            F.max("hub")["doc_id"].alias("hub"),
+            F.count("*").alias("components"),
+            F.bit_or("salts").alias("salts"),
+        )
+        .where(F.col("components") > 1)
+    )
+
+
+def _may_link(minhash: MinHash, smallest: Column) -> Column:
+    """Whether a partner of ``smallest`` shingles or more could be similar enough, if it had all the ``shared`` ones."""
+    least_union = F.col("n_shingles") + F.greatest(smallest - F.col("shared"), F.lit(0))
+    return 100 * F.col("shared") >= minhash.percent * least_union
+
+
+def _thinned(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that have enough shingles ``shared`` with other components for a link to one."""
+    sets = crowd
+    if "shingles" not in crowd.columns:
+        sets = stored(_with_shingles(crowd.select("doc_id", "component").distinct(), texts, minhash))
+    return crowd.drop("shared").join(shared_shingles(sets), "doc_id").where(_may_link(minhash, F.lit(0)))
+
+
+def _meet(grouped: DataFrame, visits: int) -> DataFrame:
+    """Each member as a ``resident`` of one ``block`` and as a visitor to the next ones, residents first.
+
+    The hub comes first in every block, because edited copies are often linked with their original alone.
+    """
+    is_hub, in_largest = F.col("doc_id") == F.col("hub"), F.col("component") == F.col("largest")
+    steps = F.when(is_hub, F.col("blocks")).when(in_largest, 1).otherwise(F.least("blocks", F.lit(visits)))
     home = F.pmod(F.xxhash64("doc_id", "group"), "blocks")
     return (
-        members.join(per_salt(groups), ["group", "salt"])
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        grouped.withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
         .select(
             F.xxhash64("group", F.pmod(home + F.col("step"), "blocks")).alias("block"),
-            (F.col("step") == 0).alias("resident"),
-            *members.drop("group", "salt").columns,
+            (is_hub | (F.col("step") == 0)).alias("resident"),
+            *[name for name in _COMPARED if name in grouped.columns],
         )
         .repartition("block")
-        .sortWithinPartitions("block", F.desc("resident"))
+        .sortWithinPartitions("block", F.desc("resident"), F.desc("agreements"))
     )
 
 

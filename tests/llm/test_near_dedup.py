@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicktally.llm import queries
+from clicktally.llm import near_dedup, queries
 from clicktally.llm.components import LINKS, components
 from clicktally.llm.minhash import MinHash, odd_bits
 from clicktally.llm.near_dedup import near_duplicates
+from clicktally.llm.overlap import shared_shingles
 from tests.llm import by_hand
 from tests.llm.by_hand import documents, edited, prose
 from tests.support.compare import assert_rows
@@ -36,6 +37,33 @@ def test_crowded_buckets_of_borderline_copies_lose_no_link(spark, tiny_batches):
     assert_rows(near_duplicates(documents(spark, texts), block_size=8), _expected(texts))
 
 
+def test_crowds_around_a_passage_or_an_original_are_not_compared_pair_by_pair(spark, monkeypatch):
+    meetings, meet = [], near_dedup._meet
+
+    def recording(grouped, visits):
+        meetings.append((visits, meet(grouped, visits)))
+        return meetings[-1][1]
+
+    monkeypatch.setattr(near_dedup, "_meet", recording)
+    passage, original = prose(1, 100), prose(2, 400)
+    sharing = [passage + [f"own{seed}x{at}" for at in range(20 + seed % 40)] for seed in range(150)]
+    everything = [*sharing, *[edited(original, 10, seed) for seed in range(100)], original]
+    texts = dict(enumerate(map(" ".join, everything)))
+    assert_rows(near_duplicates(documents(spark, texts), block_size=8), _expected(texts))
+    assert [rows.count() for visits, rows in meetings if visits > 2] == [0, 0]
+
+
+def test_shared_shingles_are_those_that_another_component_has(spark):
+    random = Random(0)
+    sets = {doc_id: (doc_id % 7, set(random.sample(range(2_000), 1 + doc_id))) for doc_id in range(60)}
+    rows = [(doc_id, part, np.array(sorted(held), np.uint64).tobytes()) for doc_id, (part, held) in sets.items()]
+    expected = [
+        (doc_id, len(held & {shingle for other, theirs in sets.values() if other != part for shingle in theirs}))
+        for doc_id, (part, held) in sets.items()
+    ]
+    assert_rows(shared_shingles(frame(spark, rows, "doc_id long, component long, shingles binary")), expected)
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     long, edge, below = prose(1, 150_000), prose(2, 404), prose(3, 404)
     texts = {1: None, 2: "", 3: " \n", 4: "One two", 5: "one\tTWO ", 6: "two one", 7: "É", 8: "é", 9: "a " * 9}
