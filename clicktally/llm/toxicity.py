@@ -129,14 +129,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     its words look telling. Without examples of both classes, every text gets the class that was seen, and
     without any it is ordinary.
     """
-    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int")).dropna()
-    sample = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_labels)
-    # Both broadcasts have at most max_labels rows, and they spare the corpus a shuffle.
-    texts = texts_of(docs)
-    examples = stored(_one_of_each_family(texts.join(F.broadcast(sample), "doc_id")))
+    # Both broadcasts have at most max_labels rows, so the corpus is read once and is not shuffled.
+    sample = F.broadcast(_sample(labels, training.max_labels))
+    sampled = stored(texts_of(docs).join(sample, "doc_id").distinct())
+    examples = stored(_one_of_each_family(sampled))
     size, n_examples, n_toxic = examples.agg(F.sum("size"), F.count("*"), F.sum("label")).fillna(0).first()
-    labelled = texts.join(F.broadcast(examples.select("doc_id", "label")), "doc_id")
+    labelled = sampled.join(F.broadcast(examples), "doc_id", "left_semi")
 
     buckets = bucket_count(docs.sparkSession, size / (2 * _STEM_BYTES))
     packed = labelled.mapInArrow(partial(_count_bigrams, buckets), PACKED)
@@ -144,6 +142,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return _estimate(counts, math.log((n_toxic + 0.5) / (n_examples - n_toxic + 1)), training)
 
 
+def _sample(labels: DataFrame, most: int) -> DataFrame:
+    """The ``label`` of the ``most`` documents whose ids have the least hashes."""
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean").cast("int")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    # A limit ends in one task. Hashes are uniform, so twice the share that is needed is all it has to be sent.
+    draw, share = F.xxhash64("doc_id"), 2 * (most + 100) / max(known.count(), 1)
+    return known.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(most)
+
+
 def _one_of_each_family(labelled: DataFrame) -> DataFrame:
     """The examples that share no MinHash sample with an earlier one of their class, with their ``size`` in bytes."""
     minhash = MinHash(samples=4)
