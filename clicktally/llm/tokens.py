@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-# How byte-level BPE vocabularies split text before they merge bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split text before they merge bytes. The commonest case comes first, for speed.
+_SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # tiktoken is slow on, or fails at, very long runs; and the two libraries know different versions of Unicode.
 _LONG_RUN = r"\S{500}|\s{500}"
