@@ -93,21 +93,15 @@ class Line(NamedTuple):
 
 
 class _Stretch(NamedTuple):
-    """The lines between two dives: their ``size``, greatest window sum, and the number of links skipped before them."""
+    """The lines between two dives, with their greatest window sum and the number of links skipped before them."""
 
     lines: list[Line]
+    box: _Box
     size: int
+    headline_size: int
     peak: int
     skipped_before: int
 
-    @property
-    def box(self) -> _Box:
-        return self.lines[0].box
-
-    @property
-    def headline_size(self) -> int:
-        return sum(line.length for line in self.lines if line.is_headline)
-
 
 class _Stripper(HTMLParser):
     """Turns HTML, however badly nested, into lines."""
@@ -225,7 +219,8 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
             start = first + window - 1
             skipped, dive = skipped + sum(map(bool, rows[dive:start])), first + len(others) + 1
             kept = list(filter(None, rows[start:dive]))
-            yield _Stretch(kept, before[dive] - before[start], max(sums[first:dive]), skipped)
+            size, headline_size = before[dive] - before[start], sum(line.length for line in kept if line.is_headline)
+            yield _Stretch(kept, kept[0].box, size, headline_size, max(sums[first:dive]), skipped)
 
 
 def dense_lines(lines: list[Line], window: int, surge: int, share: float) -> list[str]:
