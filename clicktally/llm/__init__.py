@@ -1,8 +1,9 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, formatting and packing.
 
 The operators share these conventions. They read only the columns that they name, so other columns cannot
-clash with their own. A null text is empty. A row without an id cannot be named in a result and is left out.
-An empty table gives an empty result. Nothing else in the library depends on this package.
+clash with their own. A null text is empty, and bytes that are not UTF-8 read as U+FFFD. A row without an id cannot
+be named in a result and is left out. An empty table gives an empty result. Nothing else in the library depends on
+this package.
 """
 
 import sys

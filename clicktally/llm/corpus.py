@@ -18,7 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+    """The column as valid UTF-8, since Parquet does not enforce that and one broken byte would fail a Python task."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def texts_of(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
