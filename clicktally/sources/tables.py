@@ -33,7 +33,7 @@ def write_measured(rows: DataFrame, path: str, split_by: str | None = None, **me
     """Write ``rows`` to the new folder ``path``, and return aggregates of them that were taken on the way."""
     named, observation = [measure.alias(name) for name, measure in measures.items()], Observation()
     rows.observe(observation, *named).write.parquet(path, partitionBy=split_by)
-    # The figures come by an event, which a busy driver may drop, and a plan that is known to be empty has none.
+    # The figures come by an event, which Spark may drop under load, and a plan known to be empty has none.
     arrival, deadline = observation._jo.future(), time.monotonic() + _METRICS_TIMEOUT_S
     while not arrival.isCompleted() and time.monotonic() < deadline:
         time.sleep(0.002)
