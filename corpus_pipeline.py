@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``labels.parquet`` and
 ``benchmark.parquet``. All but the last return the rows of ``docs`` that they keep, with all their columns unchanged,
 whatever those are called. A null text is empty, a row without a ``doc_id`` goes, and no rows in give no rows out.
+Long texts are judged whole and ties go to the least id. Repeated rows share their fate, except that exact
+deduplication keeps one of them.
 """
 
 import argparse
