@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicktally.llm import queries
+from clicktally.llm import queries, toxicity
 from clicktally.llm.corpus import read_table
 from clicktally.llm.toxicity import Training, fit_toxicity, tokenize
 from tests.llm.by_hand import documents, edited, prose, table
@@ -111,6 +111,12 @@ def test_the_sample_and_the_model_keep_their_bounds(spark):
     assert [score >= 0.5 for score in _scores(spark, bounded, [_text(999, True), _text(999, False)])] == [True, False]
 
 
+def test_the_sample_has_the_least_hashes_of_many_labels(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    expected = sorted(labels.selectExpr("xxhash64(doc_id)", "*").collect())[:50]
+    assert toxicity._sample(labels, 50).collect() == [row[1:] for row in expected]
+
+
 @pytest.mark.parametrize("examples, toxic", [({}, False), ({1: (None, 0)}, False), ({1: ("grrr", 1)}, True)])
 def test_without_both_classes_the_one_seen_is_predicted(spark, examples, toxic):
     assert (_scores(spark, _fit(spark, examples), ["any text"])[0] >= 0.5) == toxic
