@@ -156,6 +156,10 @@ class _Stripper(HTMLParser):
             self._length += 0 if element.link and not element.article else visible
             self._after_break &= not visible
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read ``<![`` as the start of a comment, whereas the base class fails on most that can follow."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()

@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import pytest
 
@@ -67,6 +68,13 @@ def test_stretches_of_equal_weight_all_stay():
     assert _main_text(f"<div><div>{FIRST}</div></div>" * 2) == [FIRST, FIRST]
 
 
+def test_no_broken_markup_fails_a_page():
+    assert _main_text("<p>a<![unknown]> b<![ 1 ]> c<![if IE]>") == ["a b c"]
+    parts = "<div> </div> <p> <td> <article> <h1> <br> <script> <!-- --> <![ ]]> <? <! < > &# &#xD800; word".split()
+    for seed in range(2_000):
+        assert all(block.encode() for block in _main_text("".join(Random(seed).choices(parts, k=seed % 30))))
+
+
 def test_the_query_gives_the_blocks_of_each_article(spark, text_dir):
     expected = []
     for page in read_table(spark, text_dir, "pages").collect():
