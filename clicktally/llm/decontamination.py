@@ -1,8 +1,12 @@
 """Finding benchmark items in training documents, also when they were edited or paraphrased.
 
-Rare n-grams of the items serve as seeds. The passages around their occurrences are joined to the items, and a
-Smith-Waterman alignment of words scores each pair. The corpus is read twice, to count n-grams and to cut out
-passages, and is never shuffled. Only a Bloom filter of bounded size is sent to all tasks, whatever the benchmark.
+The n-grams of the items serve as seeds. The passages around their occurrences are joined to the items, and a
+Smith-Waterman alignment of words scores each pair. A place with a rare seed is aligned directly. The many places
+with only common seeds are first narrowed by an exact bound on the score, and equal ones are aligned once. So how
+common a seed is changes the cost, but never the result.
+
+The corpus is read twice, to count n-grams and to cut out passages, and only those passages are shuffled. Only a
+Bloom filter of bounded size is sent to all tasks, whatever the benchmark.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.llm.arrays import Batches, blobs, chunks, lists, numbers, ranges, record_batches, runs
+from clicktally.llm.arrays import Batches, blobs, chunks, lists, numbers, offsets_of, ranges, record_batches, runs
 from clicktally.llm.buckets import piles
 from clicktally.llm.corpus import shuffled, stored, text_or_empty, texts_of
 from clicktally.llm.salting import salt, salted_join
@@ -23,7 +27,8 @@ from clicktally.llm.words import gram_hashes, plain_words
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _PASSAGES = "doc_id long, first_word long, words binary, hits array<struct<gram: long, at: long>>"
-_ALIGNED = "doc_id long, item_id long, score int, similarity double, start long, end long"
+_NARROWED = "doc_id long, item long, first_word long, words binary"
+_ALIGNED = "item_id long, score int, similarity double, start long, end long"
 _WORD_BYTES = 8
 
 
@@ -63,15 +68,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     items = stored(items.withColumn("item", F.xxhash64("item_id", "item_words")))
     length = (F.length("item_words") / _WORD_BYTES).cast("long").alias("length")
     grams = items.select("item", length, salt("item"), F.posexplode("grams").alias("offset", "gram"))
-    seeds = stored(_rare(grams, texts, matching))
+    seeds = stored(_seeds(grams, texts, matching))
 
     longest = seeds.agg(F.max("length")).first()[0] or 0
     cut = partial(_cut_passages, _BloomFilter(seeds), matching.seed_words, 2 * longest)
     passages = texts.mapInArrow(cut, _PASSAGES)
     passages = stored(passages.withColumn("passage", F.xxhash64("doc_id", "first_word", "words")))
 
-    pairs = salted_join(stored(_excerpts(passages, seeds)), items.drop("grams"), "item")
-    copies = pairs.mapInArrow(record_batches(partial(_align, matching), _ALIGNED), _ALIGNED)
+    excerpts, items = stored(_excerpts(passages, seeds)), items.drop("grams")
+    copies = _aligned(salted_join(excerpts.where("rare"), items, "item"), "doc_id", matching)
+    copies = copies.unionByName(_common_copies(excerpts.where("NOT rare"), items, matching))
     best_first = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "start", "end", "similarity")
     return copies.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1).drop("rank")
 
@@ -134,12 +140,8 @@ def _split_items(matching: Matching, batches: Batches) -> Batches:
         )
 
 
-def _rare(grams: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The items' n-grams that serve as seeds, by their counts over the whole corpus and benchmark.
-
-    An item that has leaked a million times has no rare n-gram left. So rarity is also relative: an n-gram that is
-    at most twice as common as its item's median is a seed, which is at least half of them.
-    """
+def _seeds(grams: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """All n-grams of the items that the corpus has, and whether their counts on both sides make them ``rare``."""
     wanted = _BloomFilter(grams)
 
     def count(batches: Batches) -> Batches:
@@ -153,12 +155,10 @@ def _rare(grams: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
         .groupBy("gram")
         .agg(F.coalesce(F.sum("in_corpus") * F.sum("in_items"), F.lit(0)).alias("pairs"))
     )
-    usual = F.median("pairs").over(Window.partitionBy("item"))
     return (
         salted_join(grams, counts, "gram")
-        .withColumn("most", F.greatest(2 * usual, F.lit(matching.rare_pairs)))
-        .where(F.col("pairs").between(1, F.col("most")))
-        .select("gram", "item", "offset", "length")
+        .where(F.col("pairs") > 0)
+        .select("gram", "item", "offset", "length", (F.col("pairs") <= matching.rare_pairs).alias("rare"))
     )
 
 
@@ -190,18 +190,52 @@ def _excerpts(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     places = (
         salted_join(hits, seeds, "gram")
         .groupBy("passage", "item", F.floor(begins / length))
-        .agg(F.greatest(F.min(begins - length), F.lit(0)).alias("from"), F.max(begins + 2 * length).alias("to"))
+        .agg(
+            F.greatest(F.min(begins - length), F.lit(0)).alias("from"),
+            F.max(begins + 2 * length).alias("to"),
+            F.bool_or("rare").alias("rare"),
+        )
     )
     first_byte, size = F.col("from") * _WORD_BYTES + 1, (F.col("to") - F.col("from")) * _WORD_BYTES
     return places.join(shuffled(passages), "passage").select(
         "doc_id",
         "item",
+        "rare",
         salt("passage"),
         (F.col("first_word") + F.col("from")).alias("first_word"),
         F.substring("words", first_byte.cast("int"), size.cast("int")).alias("words"),
     )
 
 
+def _common_copies(excerpts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The copies in excerpts that mostly hold just a common phrase, or else the same copy as many others."""
+    narrow = record_batches(partial(_narrow, matching), _NARROWED)
+    places = salted_join(excerpts, items, "item").mapInArrow(narrow, _NARROWED)
+    excerpt = F.concat_ws(":", "item", F.sha2("words", 256))
+    places = stored(places.withColumns({"excerpt": excerpt, "salt": salt("doc_id", "first_word")}))
+    distinct = places.select("excerpt", "item", "words").distinct()
+    distinct = distinct.withColumns({"first_word": F.lit(0), "salt": salt("excerpt")})
+    copies = _aligned(salted_join(distinct, items, "item"), "excerpt", matching)
+    bounds = [(F.col("first_word") + F.col(name)).alias(name) for name in ("start", "end")]
+    return salted_join(places, copies, "excerpt").select("doc_id", "item_id", "score", "similarity", *bounds)
+
+
+def _narrow(matching: Matching, batches: Batches) -> Iterator[tuple]:
+    """Each excerpt from the first to the last word that an alignment of the required score could match, if any.
+
+    No alignment scores more over a stretch than if every word there that the item has were a match.
+    """
+    for pair, item, passage in _pairs(batches):
+        known = np.sort(item)
+        matches = known.take(known.searchsorted(passage), mode="clip") == passage
+        sums = offsets_of(np.where(matches, MATCH, max(MISMATCH, GAP)))
+        best_through = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        possible = np.flatnonzero(matches & (best_through >= matching.required_score(len(item))))
+        if len(possible):
+            start, end = int(possible[0]), int(possible[-1]) + 1
+            yield pair["doc_id"], pair["item"], pair["first_word"] + start, passage[start:end].tobytes()
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score of a local alignment, and where the first such alignment ends in the item and the passage."""
     gaps = GAP * np.arange(len(passage) + 1)
@@ -217,9 +251,20 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
-def _align(matching: Matching, batches: Batches) -> Iterator[tuple]:
+def _pairs(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Each row, with the words of its item and of its excerpt."""
     for pair in (row for chunk in chunks(batches, "words") for row in chunk.to_pylist()):
-        item, passage = np.frombuffer(pair["item_words"], np.uint64), np.frombuffer(pair["words"], np.uint64)
+        yield pair, np.frombuffer(pair["item_words"], np.uint64), np.frombuffer(pair["words"], np.uint64)
+
+
+def _aligned(pairs: DataFrame, key: str, matching: Matching) -> DataFrame:
+    """The ``key`` and the best alignment of each excerpt that holds a copy of its item."""
+    schema = f"{key} {pairs.schema[key].dataType.simpleString()}, {_ALIGNED}"
+    return pairs.mapInArrow(record_batches(partial(_align, matching, key), schema), schema)
+
+
+def _align(matching: Matching, key: str, batches: Batches) -> Iterator[tuple]:
+    for pair, item, passage in _pairs(batches):
         required, present = matching.required_score(len(item)), set(passage.tolist())
         if MATCH * sum(word in present for word in item.tolist()) < required:
             continue
@@ -227,4 +272,4 @@ def _align(matching: Matching, batches: Batches) -> Iterator[tuple]:
         if score >= required:
             length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2]
             end += pair["first_word"]
-            yield pair["doc_id"], pair["item_id"], score, score / (MATCH * len(item)), end - length, end
+            yield pair[key], pair["item_id"], score, score / (MATCH * len(item)), end - length, end
