@@ -52,20 +52,24 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class _Box:
-    """An element that holds blocks: a hash of the tags and classes on its ``path``, and its range of lines."""
+    """An element that holds blocks: a hash of the tags and classes on its ``path``, and its range of lines.
+
+    It is ``marked`` if the page calls it an article or its main part.
+    """
 
     parent: _Box | None = None
     path: int = 0
     start: int = 0
     end: int = 0
+    marked: bool = False
 
     def holds(self, other: _Box) -> bool:
         return self.start <= other.start and other.end <= self.end
 
     def unwrapped(self) -> _Box:
-        """The nearest box with several lines, since one around a single line is just a paragraph of its parent."""
+        """The nearest box with a mark or several lines, since any other is just a paragraph of its parent."""
         box = self
-        while box.parent and box.end - box.start < 2:
+        while box.parent and not box.marked and box.end - box.start < 2:
             box = box.parent
         return box
 
@@ -101,6 +105,7 @@ class _Stretch(NamedTuple):
     headline_size: int
     peak: int
     skipped_before: int
+    rank: int
 
 
 class _Stripper(HTMLParser):
@@ -129,7 +134,7 @@ class _Stripper(HTMLParser):
             self._open[tag] += 1
             self._stack.append(
                 _Element(
-                    self._box_of(tag, attributes, parent),
+                    self._box_of(tag, attributes, parent, is_main or tag == "article"),
                     tag,
                     tag if is_block else parent.block,
                     "" if is_main else _furniture(tag, attributes, parent),
@@ -166,11 +171,11 @@ class _Stripper(HTMLParser):
         for element in self._stack:
             element.box.end = len(self.lines)
 
-    def _box_of(self, tag: str, attributes: dict[str, str | None], parent: _Element) -> _Box:
+    def _box_of(self, tag: str, attributes: dict[str, str | None], parent: _Element, marked: bool) -> _Box:
         # The author has said where an article ends, so a box within it is no dive. Nor is a plain section.
         if tag not in _BOXES or parent.article and tag != "article" or tag == "section" and not attributes:
             return parent.box
-        return _Box(parent.box, hash((parent.box.path, tag, attributes.get("class"))), len(self.lines))
+        return _Box(parent.box, hash((parent.box.path, tag, attributes.get("class"))), len(self.lines), marked=marked)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -210,10 +215,9 @@ def strip_markup(html: str) -> list[Line]:
 
 def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
     """Cut the page wherever the sum of lengths over ``window`` lines dives to nothing."""
-    top_rank = max((line.rank for line in lines if line.length), default=0)
     rows: list[Line | None] = []
     for _, in_box in groupby(lines, lambda line: line.box):
-        rows += [None] * window + [line if line.rank >= top_rank else None for line in in_box]
+        rows += [None] * window + list(in_box)
     before = list(accumulate((row.length if row else 0 for row in rows), initial=0))
     sums = [before[min(at + window, len(rows))] - before[at] for at in range(len(rows))]
     skipped = dive = 0
@@ -224,7 +228,8 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
             skipped, dive = skipped + sum(map(bool, rows[dive:start])), first + len(others) + 1
             kept = list(filter(None, rows[start:dive]))
             size, headline_size = before[dive] - before[start], sum(line.length for line in kept if line.is_headline)
-            yield _Stretch(kept, kept[0].box, size, headline_size, max(sums[first:dive]), skipped)
+            rank = max(line.rank for line in kept)
+            yield _Stretch(kept, kept[0].box, size, headline_size, max(sums[first:dive]), skipped, rank)
 
 
 def dense_lines(lines: list[Line], window: int, surge: int, share: float) -> list[str]:
@@ -237,13 +242,16 @@ def dense_lines(lines: list[Line], window: int, surge: int, share: float) -> lis
 
     def weight(stretch: _Stretch) -> float:
         has_headline = 0 < stretch.headline_size <= stretch.size - threshold
-        return (stretch.peak >= threshold) * stretch.size * (1 if has_headline else share)
+        return (stretch.peak >= threshold) * stretch.size * (1 if has_headline else share) * (1 + stretch.rank)
 
     main_at, main = max(enumerate(stretches), key=lambda numbered: weight(numbered[1]))
 
     def belongs(at: int, stretch: _Stretch) -> bool:
         no_menu_between = stretch.skipped_before == main.skipped_before
-        if no_menu_between and (stretch.box is main.box or at < main_at and stretch.headline_size > main.headline_size):
+        # Above a marked article that has its own headline, another one is the site's.
+        heads_site = main.headline_size and stretch.rank < main.rank
+        heads_article = at < main_at and stretch.headline_size > main.headline_size and not heads_site
+        if no_menu_between and (stretch.box is main.box or heads_article):
             return True
         akin = main.box.holds(stretch.box) or stretch.box.path == main.box.path
         return akin and stretch.peak >= threshold and stretch.size >= share * main.size
@@ -256,12 +264,13 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, share:
     """A row for each input row: ``page_id``, ``url``, and the main ``text`` of its ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page
-    order by an empty line. Sums run over ``window`` lines and must reach ``surge`` characters. Where a page marks its
-    article or main part, lines outside it count as blank.
+    order by an empty line. Sums run over ``window`` lines, of all that are not furniture, and must reach ``surge``
+    characters.
 
     Of several dense stretches the largest is the article, or the first of equals; one without a headline counts for
-    ``share`` of its size. The article extends to its headline, to the rest of its own box unless a menu intervenes,
-    and to stretches in nested or like boxes that have ``share`` of its size.
+    ``share`` of its size, one in ``main`` counts twice, and one in an ``article`` element three times. The article
+    extends to its headline, to the rest of its own box unless a menu intervenes, and to stretches in nested or like
+    boxes that have ``share`` of its size.
 
     Null or empty HTML, and a page of nothing but links and furniture, give an empty text. A null URL stays null,
     repeated rows get the same answer, and pages of any length or depth are read whole.

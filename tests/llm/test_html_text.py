@@ -64,6 +64,18 @@ def test_a_box_within_the_article_does_not_end_it():
     assert _main_text(page) == ["Title", FIRST, "Yes.", SECOND, "Note", "Mind this.", "The end."]
 
 
+@pytest.mark.parametrize("tag", ["div", "main"])
+@pytest.mark.parametrize("teaser", ["Read also", REMARK], ids=["short", "dense"])
+def test_a_story_outside_an_article_element_outweighs_a_teaser(tag, teaser):
+    story, aside = f"<{tag}>{ARTICLE}</{tag}>", f"<div><article>{teaser}</article></div>"
+    assert _main_text(story + aside) == _main_text(aside + story) == ["Title", FIRST, "Yes.", SECOND]
+
+
+def test_an_article_element_decides_between_dense_stretches():
+    assert _main_text(f"<p>{FIRST}</p><article><p>{SECOND}</article><p>{NOTICE}") == [SECOND]
+    assert _main_text(f"<h1>The site</h1><p>{NOTICE}<article>{ARTICLE}</article>") == ["Title", FIRST, "Yes.", SECOND]
+
+
 def test_stretches_of_equal_weight_all_stay():
     assert _main_text(f"<div><div>{FIRST}</div></div>" * 2) == [FIRST, FIRST]
 
