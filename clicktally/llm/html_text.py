@@ -54,7 +54,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class _Box:
     """An element that holds blocks: a hash of the tags and classes on its ``path``, and its range of lines.
 
-    It is ``marked`` if the page calls it an article or its main part.
+    It is ``marked`` if the page calls it an article or its main part, and ``named`` if it is a section or has a class.
     """
 
     parent: _Box | None = None
@@ -62,6 +62,7 @@ class _Box:
     start: int = 0
     end: int = 0
     marked: bool = False
+    named: bool = False
 
     def holds(self, other: _Box) -> bool:
         return self.start <= other.start and other.end <= self.end
@@ -87,13 +88,17 @@ class _Element(NamedTuple):
 
 
 class Line(NamedTuple):
-    """A block's text, its characters outside links, and its ``rank``: 2 in an ``article``, 1 in ``main``, else 0."""
+    """A block's text, its characters outside links, and its ``rank``: 2 in an ``article``, 1 in ``main``, else 0.
+
+    ``part`` is the path of the named box around it, by which a section of one paragraph is known to be like others.
+    """
 
     text: str
     length: int
     box: _Box
     rank: int
     is_headline: bool
+    part: int | None
 
 
 class _Stretch(NamedTuple):
@@ -175,13 +180,15 @@ class _Stripper(HTMLParser):
         # The author has said where an article ends, so a box within it is no dive. Nor is a plain section.
         if tag not in _BOXES or parent.article and tag != "article" or tag == "section" and not attributes:
             return parent.box
-        return _Box(parent.box, hash((parent.box.path, tag, attributes.get("class"))), len(self.lines), marked=marked)
+        path, named = hash((parent.box.path, tag, attributes.get("class"))), tag == "section" or "class" in attributes
+        return _Box(parent.box, path, len(self.lines), marked=marked, named=named)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._stack[-1]
             rank = 2 if element.article else int(element.main)
-            self.lines.append(Line(text, min(self._length, len(text)), element.box, rank, element.block == "h1"))
+            part = element.box.path if element.box.named else None
+            self.lines.append(Line(text, min(self._length, len(text)), element.box, rank, element.block == "h1", part))
         self._parts, self._length = [], 0
 
 
@@ -253,8 +260,8 @@ def dense_lines(lines: list[Line], window: int, surge: int, share: float) -> lis
         heads_article = at < main_at and stretch.headline_size > main.headline_size and not heads_site
         if no_menu_between and (stretch.box is main.box or heads_article):
             return True
-        akin = main.box.holds(stretch.box) or stretch.box.path == main.box.path
-        return akin and stretch.peak >= threshold and stretch.size >= share * main.size
+        alike = stretch.box.path == main.box.path or any(line.part == main.box.path for line in stretch.lines)
+        return (alike or main.box.holds(stretch.box)) and stretch.peak >= threshold
 
     parts = [at for at, stretch in enumerate(stretches) if belongs(at, stretch)]
     return [line.text for stretch in stretches[parts[0] : parts[-1] + 1] for line in stretch.lines]
@@ -269,8 +276,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, share:
 
     Of several dense stretches the largest is the article, or the first of equals; one without a headline counts for
     ``share`` of its size, one in ``main`` counts twice, and one in an ``article`` element three times. The article
-    extends to its headline, to the rest of its own box unless a menu intervenes, and to stretches in nested or like
-    boxes that have ``share`` of its size.
+    extends to its headline, to the rest of its own box unless a menu intervenes, and to every dense stretch in a nested
+    or like box, whatever its size.
 
     Null or empty HTML, and a page of nothing but links and furniture, give an empty text. A null URL stays null,
     repeated rows get the same answer, and pages of any length or depth are read whole.

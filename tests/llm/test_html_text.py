@@ -76,6 +76,19 @@ def test_an_article_element_decides_between_dense_stretches():
     assert _main_text(f"<h1>The site</h1><p>{NOTICE}<article>{ARTICLE}</article>") == ["Title", FIRST, "Yes.", SECOND]
 
 
+@pytest.mark.parametrize("box", ["<section id=s{}>{}</section>", "<div class=part id=s{}>{}</div>"])
+@pytest.mark.parametrize("closing", [["End", SECOND], [SECOND]], ids=["headed", "bare"])
+def test_very_unequal_sections_all_stay(box, closing):
+    sections = [["Opening", SECOND], ["Middle", *[FIRST] * 20], closing]
+    page = "".join(box.format(number, "<p>" + "<p>".join(blocks)) for number, blocks in enumerate(sections))
+    assert _main_text(f"<div>{page}</div><p>{NOTICE}") == [block for blocks in sections for block in blocks]
+
+
+def test_a_small_dense_box_at_the_end_of_a_long_article_stays():
+    page = f"<div>{f'<p>{FIRST}' * 20}<div class=closing><h2>End</h2><p>{SECOND}</div></div><p>{NOTICE}"
+    assert _main_text(page) == [*[FIRST] * 20, "End", SECOND]
+
+
 def test_stretches_of_equal_weight_all_stay():
     assert _main_text(f"<div><div>{FIRST}</div></div>" * 2) == [FIRST, FIRST]
 
