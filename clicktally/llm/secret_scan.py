@@ -37,6 +37,11 @@ _KNOWN = re.compile(
 # One part of a name, path, date or number: a word in lower, upper or camel case, and then any digits.
 _NAME_PART = re.compile(r"(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+|[0-9]++T[0-9]++Z?")
 _NAME_SEPARATOR = re.compile(r"[-_/+=]")
+# Fewer random letters than this cannot be told from an abbreviation.
+_ONE_CASE = re.compile(r"[a-z]{12,}|[A-Z]{12,}")
+# Rare words take nearly as many tokens as random letters. So the limit is stricter for what is spelled like a word,
+# in that this share of its triples of letters occurs in the vocabulary.
+_FAMILIAR_SHARE, _WORD_CHARS_PER_TOKEN = 0.4, 1.5
 
 # Merging takes time quadratic in the length of a run, so very long ones are counted in stretches.
 _CHARACTERS_AT_ONCE = 2_048
@@ -60,12 +65,14 @@ def find_secrets(
     ties by ``KINDS``; those of different kinds may overlap. Besides the matches of ``PATTERNS``, which always count,
     a run of at least ``min_length`` key characters is ``random`` if the ``.tiktoken`` vocabulary encodes it with
     fewer than ``max_chars_per_token`` characters per token. Known digests, ids, and names made of words and numbers
-    are exempt from that test, and so is a run of letters in a single case.
+    are exempt from that test, but twelve or more letters in a single case take it by themselves, also within a name.
+    If they are spelled like a word, they must have fewer than 1.5 characters per token.
 
     Texts without secrets, among them null and empty ones, have no spans and a null ``redacted``. Repeated rows get
     the same answer, and texts of any length are scanned whole.
     """
     ranks = read_ranks(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))
+    familiar = {triple for token in ranks for triple in _triples(token) if triple.isalpha()}
     run = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
 
     def scan(batches: Batches) -> Batches:
@@ -77,7 +84,7 @@ def find_secrets(
                 found += [
                     ("random", *match.span())
                     for match in _outside(found, run.finditer(text))
-                    if not _is_known(match[0]) and chars_per_token(match[0], encoder) < max_chars_per_token
+                    if _is_random(match[0], encoder, familiar, max_chars_per_token)
                 ]
                 found.sort(key=_start)
             redacted = [_redact(text, found, mask) if found else None for text, found in zip(texts, spans)]
@@ -112,11 +119,25 @@ def _outside(spans: list[Span], matches: Iterable[re.Match]) -> list[re.Match]:
     return [match for match in matches if reach[bisect_right(spans, match.start(), key=_start)] < match.end()]
 
 
-def _is_known(run: str) -> bool:
-    """Whether the run is a digest or id, or a name or path made of words, numbers, digests and ids."""
-    return bool(_KNOWN.fullmatch(run)) or all(
-        _KNOWN.fullmatch(step) or all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(step))) for step in run.split("/")
-    )
+def _triples(word: bytes) -> list[bytes]:
+    return [word[at : at + 3].lower() for at in range(len(word) - 2)]
+
+
+def _is_random(run: str, encoder: tiktoken.Encoding, familiar: set[bytes], limit: float) -> bool:
+    """Whether the run takes too many tokens. Digests and ids are exempt, and a name is judged by its long words."""
+    if _KNOWN.fullmatch(run):
+        return False
+    parts = [part for step in run.split("/") if not _KNOWN.fullmatch(step) for part in _NAME_SEPARATOR.split(step)]
+    if not all(map(_NAME_PART.fullmatch, parts)):
+        return chars_per_token(run, encoder) < limit
+    return any(_is_random_word(word, encoder, familiar, limit) for part in parts for word in _ONE_CASE.findall(part))
+
+
+def _is_random_word(word: str, encoder: tiktoken.Encoding, familiar: set[bytes], limit: float) -> bool:
+    triples = _triples(word.encode())
+    if sum(triple in familiar for triple in triples) / len(triples) >= _FAMILIAR_SHARE:
+        return chars_per_token(word.lower(), encoder) < min(limit, _WORD_CHARS_PER_TOKEN)
+    return chars_per_token(word, encoder) < limit
 
 
 def _redact(text: str, spans: list[Span], mask: str) -> str:

@@ -47,6 +47,14 @@ def test_random_strings_are_exposed_and_names_and_digests_are_not(spark):
     assert found == [[("random", 7, 7 + len(key))] for key in keys] + [[]] * len(HARMLESS)
 
 
+def test_random_letters_in_one_case_are_exposed_and_long_words_are_not(spark):
+    # These keys are made up for the test.
+    keys = ["xkqzjwvbhtmfpgdr", "QZXKVJWPBHTMFGDR4821", "sk_qzxkvjwpbhtmfgdrlcyn", "production/qzxkvjwpbhtm4821"]
+    words = ["donaudampfschifffahrt", "GESCHWINDIGKEITSBEGRENZUNG", "anticonstitutionnellement2", "dieeinkeitpfkeit"]
+    found = _spans(spark, [f"é uses {text}, they said" for text in keys + words])
+    assert found == [[("random", 7, 7 + len(key))] for key in keys] + [[]] * len(words)
+
+
 def test_odd_rows_and_redaction(spark):
     digest, filler = "0123456789abcdef" * 2, "text " * 400_000
     blob = "".join(Random(0).choices(string.ascii_letters + string.digits, k=300_000))
