@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.arrays import Batches, chunks, from_blobs, mix, numbers, offsets_of, runs
 from clicktally.llm.buckets import PACKED, bucket_count, pack, piles
-from clicktally.llm.corpus import stored, text_or_empty, texts_of
-from clicktally.llm.minhash import MinHash
-from clicktally.llm.salting import per_salt, salt, salts_seen
+from clicktally.llm.corpus import shuffled, stored, text_or_empty, texts_of
+from clicktally.llm.near_dedup import near_duplicates
 from clicktally.llm.words import plain_words, span_hashes
 
 _STEM_BYTES = 4
@@ -126,8 +125,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     Null labels and labels without a document are ignored, and a document with both labels is toxic. Repeated rows
     and near copies count once, as does a bigram within a document; otherwise one much-copied text would make all
-    its words look telling. Without examples of both classes, every text gets the class that was seen, and
-    without any it is ordinary.
+    its words look telling. Near copies are linked, directly or through others, by a Jaccard similarity of at least
+    0.75, and count once in each class; texts that merely share a passage all count. Without examples of both
+    classes, every text gets the class that was seen, and without any it is ordinary.
     """
     # Both broadcasts have at most max_labels rows, so the corpus is read once and is not shuffled.
     sample = F.broadcast(_sample(labels, training.max_labels))
@@ -152,24 +152,14 @@ def _sample(labels: DataFrame, most: int) -> DataFrame:
 
 
 def _one_of_each_family(labelled: DataFrame) -> DataFrame:
-    """The examples that share no MinHash sample with an earlier one of their class, with their ``size`` in bytes."""
-    minhash = MinHash(samples=4)
-
-    def sample(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            rows = chunk.drop_columns("text")
-            for samples in minhash.signatures(minhash.shingle_sets(chunk["text"])).view(np.int64).T:
-                yield rows.append_column("sample", pa.array(samples))
-
-    sized = labelled.select("doc_id", "label", F.octet_length("text").alias("size"), "text")
-    samples = stored(sized.mapInArrow(sample, "doc_id long, label int, size int, sample long"))
-    samples = samples.withColumn("salt", salt("doc_id"))
-    firsts = samples.groupBy("label", "sample").agg(F.min("doc_id").alias("first"), salts_seen())
+    """The first example of each class in each group of near duplicates, with its ``size`` in bytes."""
+    sizes = labelled.groupBy("doc_id", "label").agg(F.max(F.octet_length("text")).alias("size"))
     return (
-        samples.join(per_salt(firsts), ["label", "sample", "salt"])
-        .groupBy("doc_id", "label")
-        .agg(F.min("first").alias("first"), F.max("size").alias("size"))
-        .where("first = doc_id")
+        near_duplicates(labelled)
+        .join(shuffled(sizes), "doc_id")
+        .groupBy("component_id", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
+        .drop("component_id")
     )
 
 

@@ -98,6 +98,14 @@ def test_a_much_copied_example_does_not_taint_its_ordinary_words(spark):
     assert _scores(spark, _fit(spark, EXAMPLES | copies), [harmless])[0] < 0.5
 
 
+def test_only_near_copies_leave_the_fit_and_not_texts_that_share_a_passage(spark):
+    words = {seed: prose(1_000, 100) + prose(seed, 40) for seed in range(40)}
+    distinct = [(seed, " ".join(text), 1) for seed, text in words.items()] + [(40, " ".join(words[0]), 0)]
+    copies = [(100 + seed, " ".join(edited(text, 1, seed)), 1) for seed, text in words.items()]
+    kept = toxicity._one_of_each_family(spark.createDataFrame(distinct + copies, "doc_id long, text string, label int"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(41))
+
+
 def test_odd_labels_and_repeated_rows_change_nothing(spark, model):
     docs = [(doc_id, text) for doc_id, (text, _) in EXAMPLES.items()] * 2 + [(None, "grrr"), (900, "grrr")]
     labels = [(doc_id, label) for doc_id, (_, label) in EXAMPLES.items()] + [(0, 0), (900, None), (None, 1), (901, 1)]
