@@ -25,6 +25,7 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 KINDS = [*PATTERNS, "random"]
+_MATCHERS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in PATTERNS.items()}
 
 # Strings that look random but are no secrets: MD5 and SHA digests, integrity attributes, UUIDs and ULIDs.
 _KNOWN = re.compile(
@@ -68,6 +69,9 @@ def find_secrets(
     are exempt from that test, but twelve or more letters in a single case take it by themselves, also within a name.
     If they are spelled like a word, they must have fewer than 1.5 characters per token.
 
+    A pattern's span is its whole match, so an ``assign`` span begins at the name, such as ``password``. Only the value
+    is redacted, which leaves the name readable.
+
     Texts without secrets, among them null and empty ones, have no spans and a null ``redacted``. Repeated rows get
     the same answer, and texts of any length are scanned whole.
     """
@@ -108,8 +112,8 @@ def _pattern_spans(column: pa.Array, texts: list[str]) -> list[list[Span]]:
     spans = [[] for _ in texts]
     for kind, (pattern, least) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            matches = re.finditer(pattern, texts[row], re.ASCII)
-            spans[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            matches = _MATCHERS[kind].finditer(texts[row])
+            spans[row] += [(kind, *match.span()) for match in matches if len(match[1]) >= least]
     return [sorted(found, key=_start) for found in spans]
 
 
@@ -140,9 +144,15 @@ def _is_random_word(word: str, encoder: tiktoken.Encoding, familiar: set[bytes],
     return chars_per_token(word, encoder) < limit
 
 
+def _secret_part(text: str, span: Span) -> tuple[int, int]:
+    """Where the secret itself lies within a span."""
+    kind, start, end = span
+    return _MATCHERS[kind].match(text, start, end).span(1) if kind in _MATCHERS else (start, end)
+
+
 def _redact(text: str, spans: list[Span], mask: str) -> str:
     kept, reach = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(_secret_part(text, span) for span in spans):
         if start > reach or not kept:
             kept.append(text[reach:start])
         reach = max(reach, end)

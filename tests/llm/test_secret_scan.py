@@ -40,6 +40,25 @@ def test_patterns_match_leftmost_and_are_checked_for_length_afterwards(spark):
     assert found == [by_hand.pattern_spans(text) for text in texts]
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark, work):
+    # These credentials are made up for the test.
+    digest = "0af3" * 8
+    cases = [
+        ("password=12345678", (1, 0, 0), "assign:0:17", "password=[SECRET]"),
+        ("password=1234567", (0, 0, 0), "", None),
+        ('😀 {"API_KEY" : "AKIA123456789012"}', (1, 1, 0), "assign:4:32,access:16:32", '😀 {"API_KEY" : "[SECRET]"}'),
+        (f"my_token = '{digest}'", (1, 0, 1), "assign:3:44,hex:12:44", "my_token = '[SECRET]'"),
+        (f"{digest}apikey: notarealone", (1, 0, 1), "hex:0:33,assign:32:51", "[SECRET]: [SECRET]"),
+    ]
+    docs = documents(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    docs.write.parquet(f"{work}/documents.parquet")
+    report = queries.secret_report(spark, work).join(find_secrets(docs).drop("spans"), "doc_id")
+    assert_rows(
+        report.drop("spans"),
+        [(doc_id, *counts, by_hand.sha256(base), redacted) for doc_id, (_, counts, base, redacted) in enumerate(cases)],
+    )
+
+
 def test_random_strings_are_exposed_and_names_and_digests_are_not(spark):
     random, alphabet = Random(0), string.ascii_letters + string.digits
     keys = [prefix + "".join(random.choices(alphabet, k=size)) for prefix in ("", "key_") for size in range(20, 70)]
